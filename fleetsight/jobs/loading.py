@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from fleetsight.tables import SECURITY_LOGS, SESSIONS, Table
 Deliveries = Mapping[Table, DataFrame]
 
 
+class BatchRefusedError(ValueError):
+    """A batch that had to be faultless holds a row that the store would refuse."""
+
+
 def store_log(
     store: LogStore, table: Table, rows: DataFrame, batch: str, servers: DataFrame
 ) -> None:
@@ -54,16 +59,24 @@ def write_batch(store: LogStore, batch: str, deliveries: Deliveries) -> None:
         raise_security_alerts(store, store.log(SECURITY_LOGS).read_batch(batch), batch)
 
 
-def load_batches(store: LogStore, batches: Mapping[str, Deliveries]) -> None:
+def load_batches(
+    store: LogStore,
+    batches: Mapping[str, Deliveries],
+    on_error: Literal["quarantine", "fail"] = "quarantine",
+) -> None:
     """Load named batches in order, picking up where an earlier call stopped.
 
     A batch is finished only once all its tables have it. Finished batches are skipped, and an
-    unfinished one is written again in full.
+    unfinished one is written again in full. With `on_error="fail"`, a batch with any bad row
+    raises `BatchRefusedError` before anything of it is written.
     """
     for batch, deliveries in batches.items():
-        if not store.is_finished(batch):
-            write_batch(store, batch, deliveries)
-            store.mark_finished(batch)
+        if store.is_finished(batch):
+            continue
+        if on_error == "fail":
+            _require_faultless(store, batch, deliveries)
+        write_batch(store, batch, deliveries)
+        store.mark_finished(batch)
 
 
 def reconcile(store: LogStore, batches: Mapping[str, Deliveries]) -> DataFrame:
@@ -124,6 +137,14 @@ def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
     )
 
 
+def _require_faultless(store: LogStore, batch: str, deliveries: Deliveries) -> None:
+    for table, rows in deliveries.items():
+        judged = judge_log(rows, table, store.servers.read(), _stored_before(store, table, batch))
+        fault = rejected(judged).select(*table.key, REASONS).first()
+        if fault is not None:
+            raise BatchRefusedError(f"Batch {batch} has a bad row in {table.name}: {fault.asDict()}")
+
+
 def _stored_before(store: LogStore, table: Table, batch: str) -> DataFrame | None:
     log = store.log(table)
     return log.read_except(batch) if log.has_rows() else None

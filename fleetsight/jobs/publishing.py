@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,14 +17,17 @@ from fleetsight.tables import APP_LOGS, METRICS, PRODUCTION_LOGS, SECURITY_LOGS,
 
 
 def standard_reports(
-    store: LogStore, cost_from: datetime, cost_until: datetime
+    store: LogStore,
+    cost_from: datetime,
+    cost_until: datetime,
+    server_ids: Sequence[int] | None = None,
 ) -> dict[str, DataFrame]:
-    """The standard reports over the validated rows of `store`, by name."""
-    sessions = store.log(SESSIONS).read()
-    metrics = store.log(METRICS).read()
-    requests = store.log(APP_LOGS).read()
-    events = store.log(SECURITY_LOGS).read()
-    messages = store.log(PRODUCTION_LOGS).read()
+    """The standard reports, by name, over the validated rows of some servers or of all."""
+    sessions = store.log(SESSIONS).read(server_ids)
+    metrics = store.log(METRICS).read(server_ids)
+    requests = store.log(APP_LOGS).read(server_ids)
+    events = store.log(SECURITY_LOGS).read(server_ids)
+    messages = store.log(PRODUCTION_LOGS).read(server_ids)
     return {
         "server_health": health.server_health(metrics),
         "peak_hours": traffic.peak_hours(requests),

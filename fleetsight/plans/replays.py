@@ -23,7 +23,7 @@ from fleetsight.tables import APP_LOGS, METRICS, SECURITY_LOGS, SESSIONS, Table
 def stream_fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's status after the live monitor has taken in three logs."""
     store = store_with_servers(spark, data_dir)
-    _replay(store, data_dir, monitor.start_fleet_monitor, SESSIONS, APP_LOGS, SECURITY_LOGS)
+    _replay(store, data_dir, monitor.start_fleet_monitor, *monitor.MONITORED_LOGS)
     return fleet_status(store).drop("brute_force_alerts")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import moment
+from fleetsight.sources.files import SharedPath
 from fleetsight.tables import Table
 
 
@@ -17,6 +18,10 @@ def input_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return SharedPath(spark, input_path(data_dir, table)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The rows of `table` as delivered. The schema is declared, so no job runs to infer it."""
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))

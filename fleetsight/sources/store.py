@@ -50,6 +50,11 @@ class LogStore:
         logs = [self.log(table) for table in LOGS]
         return [self.servers, self.event_types, *logs, self.alerts, self.hourly_rollup]
 
+    def register_views(self) -> None:
+        """Make the nine tables, as they are now, available to Spark SQL under their names."""
+        for stored in self.tables():
+            stored.read().createOrReplaceTempView(stored.table.name)
+
     def is_finished(self, batch: str) -> bool:
         return self._marker(batch).exists()
 

@@ -22,6 +22,8 @@ from fleetsight.sources.workspace import materialize
 from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob
 from fleetsight.tables import APP_LOGS, SECURITY_LOGS, SESSIONS, Table
 
+MONITORED_LOGS = (SESSIONS, APP_LOGS, SECURITY_LOGS)
+
 
 def start_ingest(
     store: LogStore, rows: DataFrame, table: Table, every: str = CONTINUOUSLY
