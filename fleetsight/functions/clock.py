@@ -1,17 +1,20 @@
 """Arithmetic on wall-clock times (`timestamp_ntz`).
 
 `date_trunc`, `date_format` and `timestamp_diff` pass such times through the session's time zone,
-which moves those that fall in a daylight-saving gap. These functions use interval arithmetic
-instead, so they give the same answer in every session.
+which moves those that fall in a daylight-saving gap. These functions avoid them, and so give the
+same answer in every session.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetsight.functions.numbers import div
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -21,6 +24,7 @@ MICROS_PER_SECOND = 1_000_000
 # A Monday at midnight that precedes every log time, so that integer division rounds down.
 _ORIGIN = datetime.min
 _UNIX_EPOCH = datetime(1970, 1, 1)
+_SECONDS_TO_EPOCH = (_UNIX_EPOCH - _ORIGIN).days * DAY
 
 Time = Column | str
 
@@ -29,6 +33,7 @@ def _column(time: Time) -> Column:
     return F.col(time) if isinstance(time, str) else time
 
 
+@lru_cache
 def moment(value: datetime | None) -> Column:
     """A constant wall-clock time; the current one for `None`."""
     if value is None:
@@ -36,6 +41,7 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
+@lru_cache
 def duration(seconds: float) -> Column:
     """A constant interval that can be added to a time."""
     return F.expr(f"INTERVAL {seconds:f} SECOND")
@@ -43,7 +49,21 @@ def duration(seconds: float) -> Column:
 
 def slot_of(time: Time, width: int) -> Column:
     """Number the consecutive stretches of `width` seconds, and give the one holding `time`."""
-    return F.call_function("div", _column(time) - moment(_ORIGIN), duration(width))
+    time = _column(time)
+    # `unix_timestamp` takes a wall-clock time as it is and costs almost nothing, but before 1970
+    # it would round up.
+    seconds = F.when(
+        time < moment(_UNIX_EPOCH), whole_seconds_between(moment(_ORIGIN), time)
+    ).otherwise(F.unix_timestamp(time) + _SECONDS_TO_EPOCH)
+    return div(seconds, width)
+
+
+def slot_key(time: Time, width: int) -> Column:
+    """`slot_of` for join keys, with a null time in slot -1.
+
+    For a key that may be null, Spark would compute it a second time to filter each side.
+    """
+    return F.coalesce(slot_of(time, width), F.lit(-1))
 
 
 def slot_start(slot: Column | str, width: int) -> Column:
@@ -68,7 +88,7 @@ def nearest_second(time: Time) -> Column:
 
 def micros_between(start: Time, end: Time) -> Column:
     """`end` minus `start` as an exact number of microseconds."""
-    return F.call_function("div", _column(end) - _column(start), duration(1 / MICROS_PER_SECOND))
+    return div(_column(end) - _column(start), duration(1 / MICROS_PER_SECOND))
 
 
 def seconds_between(start: Time, end: Time) -> Column:
@@ -78,7 +98,7 @@ def seconds_between(start: Time, end: Time) -> Column:
 
 def whole_seconds_between(start: Time, end: Time) -> Column:
     """`end` minus `start` in seconds, the fraction cut toward zero."""
-    return F.call_function("div", _column(end) - _column(start), duration(1))
+    return div(_column(end) - _column(start), duration(1))
 
 
 def print_time(time: Time) -> Column:

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HALF_WORD = 2**32
+
 
 def wide(count: Column | str) -> Column:
     """An integer in a type that can hold the product of two counts."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
 
 
-def rounded_quotient(total: Column, count: Column, places: int) -> Column:
-    """A decimal `total` divided by `count`, halves going away from zero; null for a zero count.
+def div(dividend: Column, divisor: Column | int) -> Column:
+    """The whole part of a quotient of integers or of intervals."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def exact_mean(column: str) -> Column:
+    """The mean of a bigint column as a decimal that is safe to cast to a few places.
 
-    Dividing wide decimals keeps few fraction digits, and rounding that result would round twice.
-    So the whole part is split off, and only the small remainder is divided.
+    `avg` works in doubles, which lose the low digits of large sums, and summing wide decimals is
+    several times slower than summing integers. So the upper and lower halves of the values are
+    summed apart, and put together by long division.
     """
-    divisor = F.nullif(count, F.lit(0))
-    remainder = (total % divisor).cast("decimal(18,2)")
-    return F.call_function("div", total, divisor) + F.round(remainder / divisor, places)
+    count = F.count(column)
+    upper, lower = F.sum(div(F.col(column), _HALF_WORD)), F.sum(F.col(column) % _HALF_WORD)
+    rest = upper % count * _HALF_WORD + lower
+    whole = div(upper, count) * _HALF_WORD + div(rest, count)
+    return whole + (rest % count / count).cast("decimal(17,16)")

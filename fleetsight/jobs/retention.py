@@ -15,7 +15,7 @@ from fleetsight.reports.traffic import thin_requests
 from fleetsight.sources.files import SharedPath
 from fleetsight.sources.parquet_tables import BATCH, BatchTable, ServerTable
 from fleetsight.sources.store import LogStore
-from fleetsight.sources.workspace import Workspace
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import BIGINT, TEXT, TIME, Table
 
 THINNED_REQUESTS = Table.of(
@@ -60,7 +60,7 @@ def apply_retention(log: ServerTable, as_of: datetime, keep_days: int) -> Expiry
     is_kept = F.col(log.table.time) >= moment(as_of - timedelta(days=keep_days))
     layout = list(log.partitions)
     rows = log.scan()
-    partitions = Workspace(rows.sparkSession).save(
+    partitions = stage(
         rows.groupBy(layout).agg(
             F.count_if(is_kept).alias("kept_rows"),
             (F.count("*") - F.count_if(is_kept)).alias("dropped_rows"),

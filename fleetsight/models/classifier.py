@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsight.sources.workspace import Workspace
+from fleetsight.sources.workspace import stage
 
 _REGULARISATION = 1e-3
 _TOLERANCE = 1e-4
@@ -33,7 +33,7 @@ def score_later_cases(
     smoothed share of positives.
     """
     values = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
-    prepared = Workspace(cases.sparkSession).save(
+    prepared = stage(
         cases.select(*identity, label, values.alias("values"), is_training.alias("is_training"))
     )
     prepared = prepared.withColumns(

@@ -14,6 +14,7 @@ from fleetsight.operators.temporal import has_neighbour
 from fleetsight.operators.validation import without_impossible_values
 from fleetsight.reports.scoring import BRUTE_FORCE, CRASH, SPIKE
 from fleetsight.reports.security import CLIENT_KEY
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import CPU, MEMORY, METRICS, SESSION_KEY, TEMPERATURE
 
 # How long a labelled attack is taken to last, and how far a labelled spike reaches either way.
@@ -132,7 +133,7 @@ def learn_crash_risk(
     readings = _plausible_readings(metrics)
     starts = readings.groupBy(*SESSION_KEY).agg(F.min("metric_timestamp").alias("first_reading"))
     openings = (
-        readings.join(starts, list(SESSION_KEY))
+        readings.join(stage(starts), list(SESSION_KEY))
         .withColumn("elapsed", seconds_between("first_reading", "metric_timestamp"))
         .where(F.col("elapsed") <= observe_seconds)
         .groupBy(*SESSION_KEY, "first_reading")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import WEEK, duration
-from fleetsight.sources.workspace import Workspace
+from fleetsight.sources.workspace import stage
 
 WILDCARD = "<*>"
 
@@ -35,11 +35,10 @@ def mine_message_templates(
     marks an older one whose share of all lines in that period is `surge_factor` times its share
     before. A message without a credible time is dated by its arrival.
     """
-    workspace = Workspace(production_logs.sparkSession)
-    lines = workspace.save(_distinct_lines(production_logs, recent_seconds))
-    templates = workspace.save(_combine(_mask_rare_words(lines)))
+    lines = stage(_distinct_lines(production_logs, recent_seconds))
+    templates = stage(_combine(_mask_rare_words(lines)))
     for _ in range(_MERGE_PASSES):
-        templates = workspace.save(_combine(_mask_varying_words(templates)))
+        templates = stage(_combine(_mask_varying_words(templates)))
 
     recent, earlier = F.col("recent_count"), F.col("line_count") - F.col("recent_count")
     growth = templates.agg(F.try_divide(F.sum(recent), F.sum(earlier))).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsight.functions.signals import all_of, present
 from fleetsight.operators.validation import are_possible
-from fleetsight.sources.workspace import materialize
+from fleetsight.sources.workspace import materialize, stage
 from fleetsight.tables import CPU, DISK, MEMORY, METRICS, SESSION_KEY, TEMPERATURE
 
 _LOAD_MEANS = {"avg_cpu": CPU, "avg_memory": MEMORY, "avg_disk": DISK}
@@ -86,7 +86,7 @@ def metric_anomaly_scores(
         (F.col("readings") >= min_readings) & F.col("all_vary") & (determinant >= min_determinant)
     )
     distance = F.sqrt(F.greatest(F.try_divide(adjugate_form, determinant), F.lit(0.0)))
-    return readings.join(profiles, "server_id").select(
+    return readings.join(stage(profiles), "server_id").select(
         "server_id",
         "metric_id",
         "metric_timestamp",

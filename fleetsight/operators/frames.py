@@ -46,6 +46,15 @@ def attach(rows: DataFrame, keys: Sequence[str], *summaries: DataFrame) -> DataF
     return reduce(lambda joined, more: joined.join(more, list(keys), "left"), summaries, rows)
 
 
+def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are few compared with the work of finding them.
+
+    A sort runs the stage before it twice, first to sample it. After a shuffle, that stage is
+    only a read of the rows already found.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def sort_and_repeat(rows: DataFrame, order: Sequence[str], copies: Column) -> DataFrame:
     """Sort `rows`, and return each `copies` times.
 
@@ -53,11 +62,9 @@ def sort_and_repeat(rows: DataFrame, order: Sequence[str], copies: Column) -> Da
     small and still spreads a heavily repeated row over many tasks.
     """
     chunk_size = F.least(copies - F.col("_chunk"), F.lit(_COPIES_PER_CHUNK))
+    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK)))
     return (
-        rows.withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK)))
-        )
-        .orderBy(*order, "_chunk")
+        sort_result(rows.withColumn("_chunk", chunks), *order, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop("_chunk", "_copy")
     )

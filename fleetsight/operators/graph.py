@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsight.sources.workspace import Workspace
+from fleetsight.sources.workspace import stage
 
 # Steps chained into one Spark job between two looks at whether a loop has converged.
 _STEPS_PER_JOB = 12
@@ -21,8 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood with the lowest hash. The graph shrinks by a constant share per step whatever
     its shape, so even a long chain takes a logarithmic number of steps.
     """
-    workspace = Workspace(edges.sparkSession)
-    remaining = workspace.save(_undirected(edges))
+    remaining = stage(_undirected(edges))
     components = remaining.toDF("vertex", "component").limit(0)
     merges = []
     while not remaining.isEmpty():
@@ -33,12 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.toDF("target", "new_target"), "target")
             .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
         )
-        remaining = workspace.save(_undirected(contracted))
+        remaining = stage(_undirected(contracted))
     for merged in reversed(merges):
         components = merged.join(components.toDF("into", "component"), "into", "left").select(
             "vertex", F.coalesce("component", "into").alias("component")
         )
-    return workspace.save(components)
+    return stage(components)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -67,10 +66,9 @@ def shortest_paths_to(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     `via` is the smallest next vertex on a shortest path, and null for a root.
     """
-    workspace = Workspace(edges.sparkSession)
     known = roots.select("vertex").union(edges.select("source")).distinct()
     # A loop on each vertex carries what is known about it into the next step.
-    moves = workspace.save(edges.select("source", "target").union(known.select("vertex", "vertex")))
+    moves = stage(edges.select("source", "target").union(known.select("vertex", "vertex")))
     stays = F.col("source") == F.col("target")
     extended = F.struct((F.col("path.hops") + 1).alias("hops"), F.col("target").alias("via"))
     no_vertex = F.lit(None).cast(roots.schema["vertex"].dataType)
@@ -87,7 +85,7 @@ def shortest_paths_to(roots: DataFrame, edges: DataFrame) -> DataFrame:
                 .groupBy(F.col("source").alias("vertex"))
                 .agg(F.min(F.when(stays, F.col("path")).otherwise(extended)).alias("path"))
             )
-        reached = workspace.save(reached)
+        reached = stage(reached)
         steps += _STEPS_PER_JOB
         farthest = reached.agg(F.max("path.hops")).first()[0]
     return reached.select("vertex", "path.*")
@@ -102,13 +100,12 @@ def page_rank(
     `mass = 1 + damping * inflow`. So that simpler system is solved, and normalised at the end.
     Its total mass grows geometrically toward its limit, which bounds the remaining error.
     """
-    workspace = Workspace(edges.sparkSession)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = edges.join(outgoing, "source").select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
     # An empty loop on each vertex keeps those without inflow in the result.
-    flows = workspace.save(shares.union(vertices.select("vertex", "vertex", F.lit(0.0))))
+    flows = stage(shares.union(vertices.select("vertex", "vertex", F.lit(0.0))))
     decay = damping**_STEPS_PER_JOB
 
     masses = vertices.select("vertex", F.lit(1.0).alias("mass"))
@@ -121,7 +118,7 @@ def page_rank(
                 .groupBy(F.col("target").alias("vertex"))
                 .agg((1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"))
             )
-        masses = workspace.save(masses)
+        masses = stage(masses)
         previous, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
         if (total - previous) * decay / (1 - decay) <= tolerance * total:
             return masses.select("vertex", (F.col("mass") / total).alias("score"))

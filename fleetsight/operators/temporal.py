@@ -12,9 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsight.functions.clock import HOUR, MINUTE, duration, slot_of
+from fleetsight.functions.clock import HOUR, MINUTE, duration, slot_key
 from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import SLICE, fold_earlier, greatest, least, total
+from fleetsight.sources.workspace import stage
+
+_COUNT_SLOT = 10 * MINUTE
 
 
 def interval_join(
@@ -30,11 +33,11 @@ def interval_join(
     Each row of `later` is sent to two slots, so it should be the smaller side. Works on streams.
     """
     width = max(within_seconds, 1)
-    own_slot = slot_of(later_time, width)
+    own_slot = slot_key(later_time, width)
     doubled = later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
     latest = F.col(earlier_time) + duration(within_seconds)
     return (
-        earlier.withColumn("_slot", slot_of(earlier_time, width))
+        earlier.withColumn("_slot", slot_key(earlier_time, width))
         .join(doubled, [*keys, "_slot"])
         .where(F.col(later_time).between(F.col(earlier_time), latest))
         .drop("_slot")
@@ -59,7 +62,7 @@ def has_neighbour(
     reach = duration(within_seconds)
     nearest = (
         others.select(*keys, time, F.explode(F.lit([-1, 0, 1])).alias("_shift"))
-        .groupBy(*keys, (slot_of(time, width) + F.col("_shift")).alias("_slot"))
+        .groupBy(*keys, (slot_key(time, width) + F.col("_shift")).alias("_slot"))
         .agg(
             F.max(F.when(F.col("_shift") >= 0, F.col(time))).alias("_behind"),
             F.min(F.when(F.col("_shift") < 0, F.col(time))).alias("_ahead"),
@@ -68,7 +71,7 @@ def has_neighbour(
     distance = F.least(F.col(time) - F.col("_behind"), F.col("_ahead") - F.col(time))
     is_near = distance <= reach if ends_included else distance < reach
     return (
-        rows.withColumn("_slot", slot_of(time, width))
+        rows.withColumn("_slot", slot_key(time, width))
         .join(nearest, [*keys, "_slot"], "left")
         .select(*rows.columns, F.coalesce(is_near, F.lit(False)).alias(name))
     )
@@ -110,7 +113,7 @@ def _nearest_event(
     )
     direction, pick, sign = (F.desc, least, -1) if forward else (F.asc, greatest, 1)
     found = fold_earlier(
-        timeline.withColumn(SLICE, slot_of("_time", HOUR) * sign),
+        timeline.withColumn(SLICE, slot_key("_time", HOUR) * sign),
         keys,
         [direction("_time"), direction("_asks")],
         {"_nearest": pick("_event")},
@@ -141,16 +144,19 @@ def count_between(
     def edge(time: Column, turn: int, sign: int) -> Column:
         return F.struct(time.alias("_time"), F.lit(turn).alias("_turn"), F.lit(sign).alias("_sign"))
 
-    edges = ranges.select(
-        "*", F.inline(F.array(edge(start, start_turn, -1), edge(end, end_turn, 1)))
-    )
+    both_edges = F.inline(F.array(edge(start, start_turn, -1), edge(end, end_turn, 1)))
+    edges = stage(ranges.select("*", both_edges).withColumn(SLICE, slot_key("_time", _COUNT_SLOT)))
+    # Exact times matter only in the slots that hold an edge. Any other shrinks to a single row.
+    with_edge = edges.groupBy(*keys, SLICE).agg(F.lit(True).alias("_has_edge"))
     arrivals = (
-        events.groupBy(*keys, F.col(event_time).alias("_time"))
+        events.withColumn(SLICE, slot_key(event_time, _COUNT_SLOT))
+        .join(with_edge, [*keys, SLICE], "left")
+        .groupBy(*keys, SLICE, F.when(F.col("_has_edge"), F.col(event_time)).alias("_time"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
         .withColumn("_turn", F.lit(1))
     )
     totals = fold_earlier(
-        union_all([edges, arrivals]).withColumn(SLICE, slot_of("_time", 10 * MINUTE)),
+        union_all([edges, arrivals]),
         keys,
         ["_time", "_turn"],
         {name: total(name) for name in counts},
@@ -211,7 +217,7 @@ def _with_expiries(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     return (
         rows.withColumn("_expiry", F.explode(F.lit([False, True])))
         .withColumn("_time", F.col(time) + delay)
-        .withColumn("_slot", slot_of("_time", seconds))
+        .withColumn("_slot", slot_key("_time", seconds))
     )
 
 
@@ -223,7 +229,7 @@ def label_chains(
     Spans that start in the same gap-wide slot always share a chain, so chains are found on one
     row per slot: the calendar, not the traffic, limits how many rows a key brings to one task.
     """
-    slotted = spans.withColumn("_slot", slot_of(start, gap_seconds))
+    slotted = spans.withColumn("_slot", slot_key(start, gap_seconds))
     by_slot = Window.partitionBy(*keys).orderBy("_slot")
     reached = F.max("_end").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(F.col("_start") <= reached + duration(gap_seconds), F.lit(False))

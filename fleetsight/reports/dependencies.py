@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsight.functions.signals import client_address
 from fleetsight.operators.graph import page_rank, shortest_paths_to
 from fleetsight.reports.traffic import requests_per_server
-from fleetsight.sources.workspace import materialize
+from fleetsight.sources.workspace import stage
 
 
 def server_calls(app_logs: DataFrame, servers: DataFrame) -> DataFrame:
@@ -44,14 +44,14 @@ def outage_blast_radius(
     `hops` is the length of the shortest chain, and `via_server_id` the first server on it.
     """
     failed = busiest_server(app_logs, servers) if failed is None else failed
-    roots = materialize(failed.select(F.col("server_id").alias("vertex")))
+    roots = stage(failed.select(F.col("server_id").alias("vertex")))
     paths = shortest_paths_to(roots, server_calls(app_logs, servers))
     return paths.toDF("server_id", "hops", "via_server_id")
 
 
 def server_dependency_rank(app_logs: DataFrame, servers: DataFrame) -> DataFrame:
     """Each registered server's PageRank among the calls: how much the fleet depends on it."""
-    calls = materialize(server_calls(app_logs, servers))
+    calls = stage(server_calls(app_logs, servers))
     received = calls.groupBy(F.col("target").alias("vertex")).agg(F.sum("weight").alias("calls"))
     return (
         page_rank(servers.select(F.col("server_id").alias("vertex")), calls)

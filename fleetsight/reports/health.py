@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsight.functions.clock import HOUR, MINUTE, seconds_between, slot_of
-from fleetsight.functions.numbers import rounded_quotient
+from fleetsight.functions.clock import HOUR, MINUTE, seconds_between, slot_key, slot_of
+from fleetsight.functions.numbers import exact_mean
 from fleetsight.functions.signals import (
     GOOD_LIMITS,
     MODERATE_LIMITS,
@@ -63,19 +63,16 @@ def high_cpu_readings(metrics: DataFrame, server_id: int | None, above: int = 90
 
 def session_resources(metrics: DataFrame) -> DataFrame:
     """Each session's reading count and exact mean use, to two places, highest CPU first."""
-
-    def mean(measure: str, summed_as: str, returned_as: str) -> Column:
-        total = F.sum(F.col(measure).cast(summed_as))
-        return rounded_quotient(total, F.count(measure), places=2).cast(returned_as)
-
+    # `avg` of a decimal keeps only four more places, so casting it would round twice.
+    mean_cpu = F.sum(F.col(CPU).cast("decimal(8,2)")) / F.count(CPU)
     return (
         metrics.where(present("log_id"))
         .groupBy(*SESSION_KEY)
         .agg(
             F.count("*").alias("entry_count"),
-            mean(CPU, "decimal(8,2)", "decimal(5,2)").alias("avg_cpu"),
-            mean(MEMORY, "decimal(20,0)", "decimal(21,2)").alias("avg_memory"),
-            mean(DISK, "decimal(20,0)", "decimal(21,2)").alias("avg_disk"),
+            mean_cpu.cast("decimal(5,2)").alias("avg_cpu"),
+            exact_mean(MEMORY).cast("decimal(21,2)").alias("avg_memory"),
+            exact_mean(DISK).cast("decimal(21,2)").alias("avg_disk"),
         )
         .orderBy(F.desc("avg_cpu"))
     )
@@ -145,7 +142,7 @@ def overload_episodes(metrics: DataFrame, limits: HealthLimits = MODERATE_LIMITS
     )
     # Looking back from the future, the times of one run all find the same next calm time.
     overloaded = fold_earlier(
-        times.withColumn(SLICE, -slot_of("time", HOUR)),
+        times.withColumn(SLICE, -slot_key("time", HOUR)),
         SESSION_KEY,
         [F.desc("time")],
         {"recovered_at": least(F.when(~F.col("overloaded"), F.col("time")))},

@@ -15,9 +15,9 @@ from fleetsight.functions.signals import (
     mentions_crash,
     present,
 )
-from fleetsight.operators.frames import attach
+from fleetsight.operators.frames import attach, sort_result
 from fleetsight.operators.temporal import count_between, earliest_after, latest_at_or_before
-from fleetsight.sources.workspace import materialize
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import CPU, MEMORY, SESSION_KEY
 
 # A whole run of letters and digits that holds a digit. Anchoring it at the start of the run and
@@ -29,10 +29,9 @@ def crash_messages(
     production_logs: DataFrame, keywords: Sequence[str] = CRASH_KEYWORDS
 ) -> DataFrame:
     """Messages that contain any of `keywords`, whatever their status, newest first."""
-    return (
-        production_logs.where(mentions_crash(keywords))
-        .select("server_id", "prod_timestamp", "message")
-        .orderBy(F.desc("prod_timestamp"))
+    found = production_logs.where(mentions_crash(keywords))
+    return sort_result(
+        found.select("server_id", "prod_timestamp", "message"), F.desc("prod_timestamp")
     )
 
 
@@ -93,7 +92,7 @@ def crash_context(
 
     A crash is a time at which a session logged a 5xx message with a crash keyword.
     """
-    crashes = materialize(
+    crashes = stage(
         production_logs.where(has_error_status(500, 599) & mentions_crash())
         .where(present("log_id", "prod_timestamp"))
         .select(*SESSION_KEY, F.col("prod_timestamp").alias("crash_time"))

@@ -12,6 +12,7 @@ from fleetsight.functions.signals import any_of, present
 from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import fold_earlier, greatest, slice_evenly
 from fleetsight.operators.validation import Rule, domain_rules, range_rules, required_rules
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import SESSION_KEY, Table
 
 Logs = Mapping[Table, DataFrame]
@@ -45,22 +46,22 @@ def check_domains(logs: Logs) -> DataFrame:
 
 def check_key_collisions(logs: Logs) -> DataFrame:
     """Keys delivered more than once. Over one version means that the deliveries disagree."""
-
-    def collisions(table: Table, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(table.content)
-            .agg(F.count("*").alias("copies"), *_received_span())
-            .groupBy("server_id", _row_id(table))
-            .agg(
-                F.sum("copies").alias("deliveries"),
-                F.count("*").alias("versions"),
-                F.min("first_received").alias("first_received"),
-                F.max("last_received").alias("last_received"),
-            )
-            .where(F.col("deliveries") > 1)
-        )
-
-    return _for_each(logs, collisions)
+    # Few keys are repeated, so contents are compared only after keys alone have shown which.
+    key = [*_SOURCE, "row_id"]
+    repeated = stage(
+        _for_each(logs, lambda table, rows: rows.select("server_id", _row_id(table), "received_at"))
+        .groupBy(key)
+        .agg(F.count("*").alias("deliveries"), *_received_span())
+        .where(F.col("deliveries") > 1)
+    )
+    return (
+        _for_each(logs, lambda table, rows: rows.select(_row_id(table), *table.content))
+        .join(repeated, key)
+        .distinct()
+        .groupBy(repeated.columns)
+        .agg(F.count("*").alias("versions"))
+        .select(*key, "deliveries", "versions", "first_received", "last_received")
+    )
 
 
 def check_unknown_servers(logs: Logs, servers: DataFrame, applications: DataFrame) -> DataFrame:
@@ -129,16 +130,17 @@ def _runs_of_ids(ids: DataFrame) -> DataFrame:
     words = ids.groupBy(*_SOURCE, (F.col("row_id") - bit).alias("base")).agg(
         F.bit_or(mask).alias("bits")
     )
-
-    def ids_without(neighbours: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        positions = F.sequence(F.lit(0), F.lit(_BITS_PER_WORD - 1))
-        set_positions = F.filter(positions, lambda position: F.getbit(edges, position) == 1)
-        return F.transform(set_positions, lambda position: F.col("base") + position)
-
-    firsts = ids_without(F.shiftleft("bits", 1)).alias("first")
-    lasts = ids_without(F.shiftrightunsigned("bits", 1)).alias("last")
-    return words.select(*_SOURCE, F.inline(F.arrays_zip(firsts, lasts)))
+    opens_run = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    # Adding 1 flips the ones of a run and the zero above them, unless that zero is the sign.
+    from_start = F.call_function("shiftrightunsigned", F.col("bits"), F.col("position"))
+    flipped = from_start.bitwiseXOR(F.try_add(from_start, F.lit(1)))
+    length = F.bit_count(F.coalesce(from_start.bitwiseAND(flipped), from_start))
+    first = F.col("base") + F.col("position")
+    return (
+        words.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_BITS_PER_WORD - 1))))
+        .where(F.getbit(opens_run, "position") == 1)
+        .select(*_SOURCE, first.alias("first"), (first + (length - 1)).alias("last"))
+    )
 
 
 def _for_each(logs: Logs, audit: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:

@@ -17,10 +17,11 @@ from fleetsight.functions.signals import (
     is_sign_in,
     present,
 )
+from fleetsight.operators.frames import sort_result
 from fleetsight.operators.graph import connected_components
 from fleetsight.operators.temporal import interval_join, trailing_sum
 from fleetsight.reports.traffic import request_counts
-from fleetsight.sources.workspace import materialize
+from fleetsight.sources.workspace import stage
 
 CLIENT_KEY = ("server_id", "client_ip")
 
@@ -120,12 +121,10 @@ def correlate_security(
     within_seconds: int = 10 * MINUTE,
 ) -> DataFrame:
     """The requests that came shortly before serious security events, in order of time."""
-    request = [*CLIENT_KEY, "end_point", "app_timestamp"]
-    return (
-        request_event_pairs(app_logs, security_logs, level, within_seconds)
-        .select(*request, "sec_timestamp", "security_level", "event_type_id")
-        .orderBy(*CLIENT_KEY, "app_timestamp")
+    pairs = request_event_pairs(app_logs, security_logs, level, within_seconds).select(
+        *CLIENT_KEY, "end_point", "app_timestamp", "sec_timestamp", "security_level", "event_type_id"
     )
+    return sort_result(pairs, *CLIENT_KEY, "app_timestamp")
 
 
 def signins_after_bursts(
@@ -189,7 +188,7 @@ def attack_campaigns(security_logs: DataFrame, rule: BurstRule = BurstRule()) ->
     Addresses with a burst on the same server in the same hour are linked, and links chain. Joining
     each to one leader per server-hour connects the same groups without listing their pairs.
     """
-    strikes = materialize(
+    strikes = stage(
         find_bursts(security_logs, rule)
         .groupBy(*CLIENT_KEY, slot_of("minute_start", HOUR).alias("hour"))
         .count()

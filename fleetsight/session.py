@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a micro-batch generates more classes than the default cache of 100 holds, so
+    # every repeat would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running monitors would otherwise keep the checkpoint files of every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No stream waits for a watermark to emit, so state can be evicted by the next real batch.

@@ -27,23 +27,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark knows.
+
+    Staging the small side of a join lets Spark broadcast it, if it does prove small, without
+    first shuffling the large side. In a loop, it keeps size estimates from multiplying.
+    """
+    path = str(_new_folder(rows.sparkSession))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> SharedPath:
+    return SharedPath(spark, shared_folder(spark)) / f"fleetsight-{uuid.uuid4().hex}"
+
+
 class Workspace:
     """A new, uniquely named folder that belongs to this run alone."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.root = SharedPath(spark, shared_folder(spark)) / f"fleetsight-{uuid.uuid4().hex}"
+        self.root = _new_folder(spark)
         self.root.make_folder()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and read them back.
-
-        Loops use this instead of `materialize`: Spark then plans each step from true sizes, not
-        from estimates that multiply with every join.
-        """
-        path = str(self.root / uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
     def discard(self, folder: SharedPath) -> None:
         """Delete a folder that this run wrote into the workspace. Any other path is refused."""
         if not folder.qualified().startswith(f"{self.root.qualified()}/"):

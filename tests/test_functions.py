@@ -1,4 +1,4 @@
-"""Wall-clock arithmetic and exact division."""
+"""Wall-clock arithmetic and exact means."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetsight.functions import clock
 from fleetsight.functions.clock import HOUR, MINUTE, WEEK, moment
-from fleetsight.functions.numbers import rounded_quotient
+from fleetsight.functions.numbers import exact_mean
 from tests.builders import at
 
 
@@ -51,15 +51,18 @@ def test_whole_seconds_are_cut_toward_zero(evaluate, seconds, expected):
 
 
 @pytest.mark.parametrize(
-    "total, count, expected",
+    "first, others, count, expected",
     [
-        ("2.01", 2, Decimal("1.01")),
-        ("-2.01", 2, Decimal("-1.01")),
-        ("1004999999999", 10**12, Decimal("1.00")),
-        (str(3 * (2**63 - 1) - 1), 3, 2**63 - Decimal("1.33")),
-        ("0", 0, None),
+        (1, 0, 200, Decimal("0.01")),
+        (-1, 0, 200, Decimal("-0.01")),
+        (50_000, 0, 10_000_001, Decimal("0.00")),
+        (2**32 + 102, -1, 200, Decimal("21474836.00")),
+        (2**63 - 2, 2**63 - 1, 3, 2**63 - Decimal("1.33")),
+        (-(2**63), -(2**63), 3, Decimal(-(2**63))),
+        (None, None, 2, None),
     ],
 )
-def test_quotients_are_rounded_once(evaluate, total, count, expected):
-    dividend = F.lit(total).cast("decimal(32,2)")
-    assert evaluate(rounded_quotient(dividend, F.lit(count).cast("bigint"), 2)) == expected
+def test_means_are_exact(spark, first, others, count, expected):
+    value = F.when(F.col("id") == 0, first).otherwise(others).cast("bigint")
+    numbers = spark.range(count).select(value.alias("value"))
+    assert numbers.agg(exact_mean("value").cast("decimal(21,2)")).first()[0] == expected

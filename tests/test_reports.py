@@ -8,7 +8,16 @@ import pytest
 
 from fleetsight.functions.clock import DAY, HOUR
 from fleetsight.functions.signals import GOOD_LIMITS, MODERATE_LIMITS, HealthLimits
-from fleetsight.reports import alerts, health, production, scoring, security, traffic, uptime
+from fleetsight.reports import (
+    alerts,
+    health,
+    production,
+    quality,
+    scoring,
+    security,
+    traffic,
+    uptime,
+)
 from fleetsight.tables import (
     APP_LOGS,
     CPU,
@@ -203,3 +212,14 @@ def test_recall_and_precision(rows):
 
     scores = scoring.score_detections(crashes(-300, 300, 301), crashes(0, DAY), kinds=["crash"])
     assert values(scores, "recall", "precision") == [(1 / 2, 2 / 3)]
+
+
+def test_holes_are_found_at_every_place_in_a_bit_set(rows):
+    holes = {-129, -65, -64, 63, 128, 192, 255, 300, 301}
+    ids = [-(2**63), *(n for n in range(-200, 400) if n not in holes), 2**63 - 2, 2**63 - 1]
+    found = quality.missing_id_ranges({METRICS: rows(METRICS, *({"metric_id": n} for n in ids))})
+    inner = [(-129, -129), (-65, -64), (63, 63), (128, 128), (192, 192), (255, 255), (300, 301)]
+    ranges = [(1 - 2**63, -201), *inner, (400, 2**63 - 3)]
+    assert values(found, "first_missing", "last_missing", "missing_count") == [
+        (first, last, last - first + 1) for first, last in ranges
+    ]
