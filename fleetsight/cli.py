@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetsight.jobs import fleet, loading, publishing, registry, retention
+from fleetsight.jobs import fleet, loading, publishing, quarantine, registry, retention
 from fleetsight.plans.catalog import all_plans
 from fleetsight.plans.defaults import PERIOD_END, PERIOD_START
 from fleetsight.session import build_session
@@ -51,6 +51,11 @@ def onboard(options: Options) -> None:
     registry.onboard_servers(store, applications, options.batch)
 
 
+def readmit(options: Options) -> None:
+    """Load the quarantined rows of servers that have been registered since."""
+    quarantine.readmit_registered_servers(_open_store(options), options.batch)
+
+
 def maintain(options: Options) -> None:
     """Recount the hourly rollup and alert on new bursts of password guessing."""
     fleet.run_maintenance(_open_store(options))
@@ -77,6 +82,12 @@ def status(options: Options) -> None:
     _emit(fleet.fleet_status(_open_store(options)).orderBy("server_id"), options)
 
 
+def refusals(options: Options) -> None:
+    """Show why rows are in the quarantine."""
+    summary = quarantine.quarantine_summary(_open_store(options))
+    _emit(summary.orderBy("row_count", ascending=False), options)
+
+
 def report(options: Options) -> None:
     """Run one standard report on the store."""
     reports = publishing.standard_reports(
@@ -131,7 +142,7 @@ _ARGUMENTS = {
         "default": UNTIL_CAUGHT_UP,
         "help": "interval such as '1 minute'; by default, stop when the inbox is drained",
     },
-    "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "date to count back from"},
+    "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "date to count from"},
     "--keep-days": {"type": int, "required": True, "help": "days of logs to keep"},
     "--start": {"type": datetime.fromisoformat, "default": PERIOD_START, "help": "costs from"},
     "--end": {"type": datetime.fromisoformat, "default": PERIOD_END, "help": "costs until"},
@@ -145,10 +156,12 @@ _COMMANDS = {
     init: ("store", "--input"),
     load: ("store", "input", "--batch", "--on-error"),
     onboard: ("store", "input", "--batch"),
+    readmit: ("store", "--batch"),
     maintain: ("store",),
     monitor: ("store", "inbox", "--every"),
     expire: ("store", "--as-of", "--keep-days"),
     status: ("store", *_RESULT),
+    refusals: ("store", *_RESULT),
     report: ("store", "name", "--server", *_PERIOD, *_RESULT),
     publish: ("store", "folder", *_PERIOD),
     sql: ("store", "query", *_RESULT),

@@ -1,17 +1,19 @@
-"""Submitting independent Spark jobs at the same time."""
+"""How much runs side by side: independent jobs, and the tasks of one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 _MAX_JOBS_AT_ONCE = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -22,3 +24,30 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, but no more than one per core or per split of `rows`.
+
+    For stages that adaptive execution does not resize, such as cached and stateful ones.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    return min(configured, max(cores, rows.rdd.getNumPartitions()))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session's shuffle partitions inside the block.
+
+    A stream keeps its state in as many partitions as were set when it first started.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

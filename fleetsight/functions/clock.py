@@ -8,7 +8,6 @@ same answer in every session.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
-# A Monday at midnight that precedes every log time, so that integer division rounds down.
+# A Monday at midnight that precedes every log time, so that slot numbers are never negative.
 _ORIGIN = datetime.min
 _UNIX_EPOCH = datetime(1970, 1, 1)
 _SECONDS_TO_EPOCH = (_UNIX_EPOCH - _ORIGIN).days * DAY
@@ -33,15 +32,13 @@ def _column(time: Time) -> Column:
     return F.col(time) if isinstance(time, str) else time
 
 
-@lru_cache
 def moment(value: datetime | None) -> Column:
     """A constant wall-clock time; the current one for `None`."""
     if value is None:
         return F.localtimestamp()
-    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
-@lru_cache
 def duration(seconds: float) -> Column:
     """A constant interval that can be added to a time."""
     return F.expr(f"INTERVAL {seconds:f} SECOND")
@@ -51,7 +48,7 @@ def slot_of(time: Time, width: int) -> Column:
     """Number the consecutive stretches of `width` seconds, and give the one holding `time`."""
     time = _column(time)
     # `unix_timestamp` takes a wall-clock time as it is and costs almost nothing, but before 1970
-    # it would round up.
+    # it would give the next second.
     seconds = F.when(
         time < moment(_UNIX_EPOCH), whole_seconds_between(moment(_ORIGIN), time)
     ).otherwise(F.unix_timestamp(time) + _SECONDS_TO_EPOCH)

@@ -22,7 +22,7 @@ from fleetsight.operators.validation import (
     rejected,
 )
 from fleetsight.reports.uptime import latest_deliveries
-from fleetsight.sources.parquet_tables import BATCH, BY_SERVER, KeyedTable
+from fleetsight.sources.parquet_tables import BATCH, BY_SERVER_GROUP, KeyedTable
 from fleetsight.sources.store import LogStore
 from fleetsight.tables import SECURITY_LOGS, SESSIONS, Table
 
@@ -83,7 +83,8 @@ def reconcile(store: LogStore, batches: Mapping[str, Deliveries]) -> DataFrame:
     """Per table and batch: the rows delivered, and how many the store and the quarantine hold."""
 
     def tagged(rows: DataFrame, table: Table, place: str) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), BATCH, F.lit(place).alias("place"))
+        tags = {"table_name": F.lit(table.name), "place": F.lit(place)}
+        return rows.select(BATCH).withColumns(tags)
 
     expected = [(table, batch) for batch, deliveries in batches.items() for table in deliveries]
     found = [
@@ -127,7 +128,7 @@ def delivery_verdicts(store: LogStore, table: Table) -> DataFrame:
 
 def current_sessions(store: LogStore) -> KeyedTable:
     """Sessions as last delivered. The session log, by contrast, keeps the first delivery."""
-    return KeyedTable(store.root / "current_sessions", SESSIONS, BY_SERVER)
+    return KeyedTable(store.root / "current_sessions", SESSIONS, BY_SERVER_GROUP)
 
 
 def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
@@ -142,7 +143,7 @@ def _require_faultless(store: LogStore, batch: str, deliveries: Deliveries) -> N
         judged = judge_log(rows, table, store.servers.read(), _stored_before(store, table, batch))
         fault = rejected(judged).select(*table.key, REASONS).first()
         if fault is not None:
-            raise BatchRefusedError(f"Batch {batch} has a bad row in {table.name}: {fault.asDict()}")
+            raise BatchRefusedError(f"Batch {batch} has a bad row in {table.name}: {fault}")
 
 
 def _stored_before(store: LogStore, table: Table, batch: str) -> DataFrame | None:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.concurrency import run_together
-from fleetsight.operators.frames import attach, cached
+from fleetsight.operators.frames import attach
 from fleetsight.operators.validation import accepted, judge_new_entries, rejected
 from fleetsight.reports.traffic import requests_per_server
 from fleetsight.sources.parquet_tables import BatchTable
 from fleetsight.sources.store import LogStore
+from fleetsight.sources.workspace import materialize
 from fleetsight.tables import NEW_SERVERS
 
 
@@ -57,9 +58,9 @@ def onboard_servers(store: LogStore, applications: DataFrame, batch: str) -> Non
     """
     step = f"onboarding-{batch}"
     if not store.is_finished(step):
-        with cached(judge_new_entries(applications, NEW_SERVERS, store.servers.read())) as judged:
-            store.quarantine(NEW_SERVERS).append(rejected(judged), batch)
-            registrations(store).append(accepted(judged), batch)
+        judged = materialize(judge_new_entries(applications, NEW_SERVERS, store.servers.read()))
+        store.quarantine(NEW_SERVERS).append(rejected(judged), batch)
+        registrations(store).append(accepted(judged), batch)
         store.mark_finished(step)
     store.servers.insert_missing(registrations(store).read_batch(batch))
 

@@ -29,7 +29,7 @@ def mine_message_templates(
     surge_factor: float = 3,
     min_surge_lines: int = 10,
 ) -> DataFrame:
-    """One row per template, with its line counts, an example and two flags.
+    """One row per template, in lower case, with its line counts, an example and two flags.
 
     `is_new` marks a template first seen in the last `recent_seconds` of the log. `is_surging`
     marks an older one whose share of all lines in that period is `surge_factor` times its share
@@ -69,7 +69,7 @@ def _distinct_lines(production_logs: DataFrame, recent_seconds: int) -> DataFram
             F.max("time").alias("last_seen"),
         )
         .where(F.col("example") != "")
-        .withColumn("words", F.split("example", " "))
+        .withColumn("words", F.split(F.lower("example"), " "))
     )
 
 

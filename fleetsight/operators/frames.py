@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COPIES_PER_CHUNK = 100_000
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -50,21 +48,7 @@ def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows that are few compared with the work of finding them.
 
     A sort runs the stage before it twice, first to sample it. After a shuffle, that stage is
-    only a read of the rows already found.
-    """
-    return rows.hint("rebalance").orderBy(*order)
-
-
-def sort_and_repeat(rows: DataFrame, order: Sequence[str], copies: Column) -> DataFrame:
-    """Sort `rows`, and return each `copies` times.
-
-    A row's copies are sorted as a few chunks and written out afterwards, which keeps the shuffle
-    small and still spreads a heavily repeated row over many tasks.
+    only a read of the rows already found. Ties are broken by partition, so that rows with the
+    same value can be split over tasks.
     """
-    chunk_size = F.least(copies - F.col("_chunk"), F.lit(_COPIES_PER_CHUNK))
-    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK)))
-    return (
-        sort_result(rows.withColumn("_chunk", chunks), *order, "_chunk")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .drop("_chunk", "_copy")
-    )
+    return rows.hint("rebalance").orderBy(*order, F.spark_partition_id())

@@ -71,21 +71,16 @@ def shortest_paths_to(roots: DataFrame, edges: DataFrame) -> DataFrame:
     moves = stage(edges.select("source", "target").union(known.select("vertex", "vertex")))
     stays = F.col("source") == F.col("target")
     extended = F.struct((F.col("path.hops") + 1).alias("hops"), F.col("target").alias("via"))
+    best_path = F.min(F.when(stays, F.col("path")).otherwise(extended))
     no_vertex = F.lit(None).cast(roots.schema["vertex"].dataType)
 
-    reached = roots.select(
-        "vertex", F.struct(F.lit(0).alias("hops"), no_vertex.alias("via")).alias("path")
-    )
+    reached = roots.select("vertex", F.struct(F.lit(0).alias("hops"), no_vertex.alias("via")))
     steps = farthest = 0
     while farthest == steps:
         for _ in range(_STEPS_PER_JOB):
-            reached = (
-                reached.toDF("target", "path")
-                .join(moves, "target")
-                .groupBy(F.col("source").alias("vertex"))
-                .agg(F.min(F.when(stays, F.col("path")).otherwise(extended)).alias("path"))
-            )
-        reached = stage(reached)
+            offers = reached.toDF("target", "path").join(moves, "target")
+            reached = offers.groupBy("source").agg(best_path)
+        reached = stage(reached.toDF("vertex", "path"))
         steps += _STEPS_PER_JOB
         farthest = reached.agg(F.max("path.hops")).first()[0]
     return reached.select("vertex", "path.*")
@@ -106,19 +101,16 @@ def page_rank(
     )
     # An empty loop on each vertex keeps those without inflow in the result.
     flows = stage(shares.union(vertices.select("vertex", "vertex", F.lit(0.0))))
+    next_mass = 1 + damping * F.sum(F.col("mass") * F.col("share"))
     decay = damping**_STEPS_PER_JOB
 
-    masses = vertices.select("vertex", F.lit(1.0).alias("mass"))
+    masses = vertices.select("vertex", F.lit(1.0))
     total = 0.0
     while True:
         for _ in range(_STEPS_PER_JOB):
-            masses = (
-                masses.toDF("source", "mass")
-                .join(flows, "source")
-                .groupBy(F.col("target").alias("vertex"))
-                .agg((1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"))
-            )
-        masses = stage(masses)
+            inflows = masses.toDF("source", "mass").join(flows, "source")
+            masses = inflows.groupBy("target").agg(next_mass)
+        masses = stage(masses.toDF("vertex", "mass"))
         previous, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
         if (total - previous) * decay / (1 - decay) <= tolerance * total:
             return masses.select("vertex", (F.col("mass") / total).alias("score"))

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsight.sources.workspace import materialize
+from fleetsight.operators.frames import union_all
+from fleetsight.sources.workspace import materialize, stage
 
 SLICE = "_slice"
 _ORIGIN = "_origin"
@@ -92,60 +93,54 @@ def slice_evenly(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
     return materialize(spread.withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each key from 1, without gaps. No keys means one sequence for all rows.
+def assign_ids(
+    rows: DataFrame,
+    id_column: str,
+    order: Order,
+    existing: DataFrame | None = None,
+    per: Sequence[str] = ("server_id",),
+) -> DataFrame:
+    """Add `id_column`, counting without gaps from its highest value in `existing`, or from 1.
 
-    After a distributed sort, each partition counts its own rows, and then adds the number of rows
-    that its key has in the partitions before it. Keys must not be null.
+    Each value of `per` has its own sequence, and must not be null; no columns means one sequence
+    for all rows. After a distributed sort, each partition counts its own rows and adds the ids
+    that the partitions before it use up.
     """
     positioned = materialize(
         rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .orderBy(*keys, *order, _ORIGIN)
+        .orderBy(*per, *order, _ORIGIN)
         .withColumns({SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
         .drop(_ORIGIN)
     )
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE))
-    offsets = (
-        positioned.groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
-        .select(*keys, SLICE, (rows_so_far - F.col("_last")).alias("_offset"))
+    slices = positioned.groupBy(*per, SLICE).agg(
+        F.count("*").alias("_ids"), F.max("_position").alias("_last_position")
     )
-    return positioned.join(offsets, [*keys, SLICE]).select(
-        *rows.columns, (F.col("_position") + F.col("_offset")).alias(name)
+    if existing is not None:
+        used = existing.groupBy(*per).agg(F.lit(-1).alias(SLICE), F.max(id_column).alias("_ids"))
+        slices = union_all([slices, used])
+    last_id = F.sum("_ids").over(Window.partitionBy(*per).orderBy(SLICE))
+    offsets = slices.select(*per, SLICE, (last_id - F.col("_last_position")).alias("_offset"))
+    # A single sequence has one offset per partition; several have as many as there are keys.
+    offsets = stage(offsets) if per else F.broadcast(offsets)
+    return positioned.join(offsets, [*per, SLICE]).select(
+        *rows.columns, (F.col("_position") + F.col("_offset")).alias(id_column)
     )
 
 
-def assign_ids(
-    rows: DataFrame,
-    id_column: str,
-    order: Order,
-    existing: DataFrame,
-    per: Sequence[str] = ("server_id",),
+def mark_first(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, partitions: int
 ) -> DataFrame:
-    """Add `id_column`, counting on from its highest value in `existing`, or else from 1."""
-    numbered = number_rows(rows, per, order, id_column)
-    highest = existing.groupBy(*per).agg(F.max(id_column).alias("_highest"))
-    if per:
-        numbered = numbered.join(highest, list(per), "left")
-    else:
-        numbered = numbered.withColumn("_highest", highest.scalar())
-    return numbered.select(
-        *rows.columns, (F.col(id_column) + F.zeroifnull("_highest")).alias(id_column)
-    )
-
-
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add a boolean column that is true for exactly one row of each key: the first in `order`.
 
     Rows first compete with those from the same input partition, and only the winners meet, so a
-    key that is repeated everywhere is never gathered in one task. The result is range-partitioned
-    and sorted by key, ready to be written.
+    key that is repeated everywhere is never gathered in one task. The result is cut into
+    `partitions` even ranges of keys, ready to be written.
     """
     is_first = F.row_number().over(Window.partitionBy(*keys, _ORIGIN).orderBy(*order)) == 1
     return (
         rows.withColumn(_ORIGIN, F.spark_partition_id())
         .withColumn(_ORIGIN, F.when(~is_first, F.col(_ORIGIN)))
-        .repartitionByRange(*keys, _ORIGIN)
+        .repartitionByRange(partitions, *keys, _ORIGIN)
         .withColumn(name, F.col(_ORIGIN).isNull() & is_first)
         .drop(_ORIGIN)
     )

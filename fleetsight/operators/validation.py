@@ -9,13 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsight.concurrency import tasks_for
 from fleetsight.functions.clock import moment, nearest_second
 from fleetsight.functions.signals import any_of, is_one_of, respell
 from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import mark_first
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import Field, Table
 
 REASONS = "reasons"
+UNREGISTERED = "server_id:unregistered"
 REFUSED_WITH_DELIVERY = "delivery:refused"
 
 
@@ -132,12 +135,12 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
 
 def flag_unknown_servers(rows: DataFrame, servers: DataFrame) -> DataFrame:
     registered = servers.select("server_id", F.lit(True).alias("_registered"))
-    rule = Rule("server_id", "unregistered", F.col("_registered").isNull())
+    rule = Rule(*UNREGISTERED.split(":"), F.col("_registered").isNull())
     return flag(rows.join(registered, "server_id", "left"), [rule]).drop("_registered")
 
 
 def flag_repeated_keys(
-    judged: DataFrame, table: Table, stored: DataFrame | None = None
+    judged: DataFrame, table: Table, stored: DataFrame | None, partitions: int
 ) -> DataFrame:
     """Of the accepted rows with one key, refuse all but the first, or all if the key is stored.
 
@@ -150,7 +153,7 @@ def flag_repeated_keys(
         contenders = union_all([contenders, taken.withColumn("_stored", F.lit(True))])
     values = ["received_at", *(name for name in table.content if name not in key)]
     order = [F.desc("_stored"), F.asc_nulls_first(REASONS), *map(F.asc_nulls_last, values)]
-    ranked = mark_first(contenders, key, order, "_first").where(~F.col("_stored"))
+    ranked = mark_first(contenders, key, order, "_first", partitions).where(~F.col("_stored"))
     rule = Rule(table.row_id, "repeated", is_accepted() & ~F.col("_first"))
     return flag(ranked, [rule]).drop("_stored", "_first")
 
@@ -163,8 +166,8 @@ def judge_log(
     now: datetime | None = None,
 ) -> DataFrame:
     """Every delivered row, cleaned, with the reasons to refuse it. Sorted by key."""
-    checked = flag(conform(rows, table, now), value_rules(table))
-    return flag_repeated_keys(flag_unknown_servers(checked, servers), table, stored)
+    checked = flag_unknown_servers(flag(conform(rows, table, now), value_rules(table)), servers)
+    return flag_repeated_keys(checked, table, stored, tasks_for(rows))
 
 
 def judge_deliveries(
@@ -180,7 +183,7 @@ def judge_deliveries(
     if stored is not None:
         # A null time sorts first and equals nothing, so a stored key beats every delivery.
         arrivals = union_all([arrivals, stored.select(key).join(arrivals, key, "left_semi")])
-    contested = (
+    contested = stage(
         arrivals.groupBy(*key, "received_at")
         .count()
         .groupBy(*key)
@@ -195,7 +198,7 @@ def judge_deliveries(
         [*value_rules(table), Rule(table.row_id, "repeated", is_repeat)],
     )
     refused = rejected(checked).groupBy(delivery).agg(F.lit(REFUSED_WITH_DELIVERY).alias("_why"))
-    return checked.join(refused, delivery, "left").select(
+    return checked.join(stage(refused), delivery, "left").select(
         *table.columns, F.coalesce(REASONS, "_why").alias(REASONS)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import moment
-from fleetsight.jobs import fleet, loading, registry
+from fleetsight.jobs import fleet, loading, quarantine, registry
 from fleetsight.operators.ordered import assign_ids
 from fleetsight.plans.defaults import PERIOD_END, PERIOD_START
 from fleetsight.plans.stores import FIRST_BATCH, store_with_logs, store_with_servers
@@ -20,6 +20,7 @@ from fleetsight.tables import (
     APP_LOGS,
     CHILD_LOGS,
     EVENT_TYPES,
+    LOGS,
     METRICS,
     NEW_SERVERS,
     PRODUCTION_LOGS,
@@ -119,6 +120,19 @@ def onboard_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_overview(store, read_input(spark, data_dir, APP_LOGS))
 
 
+def readmit_onboarded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the quarantine the requests that new servers sent before they were let in."""
+    store = store_with_logs(spark, data_dir, APP_LOGS)
+    registry.onboard_servers(store, read_input(spark, data_dir, NEW_SERVERS), FIRST_BATCH)
+    quarantine.readmit_registered_servers(store, "readmitted", [APP_LOGS])
+    return store.log(APP_LOGS).read_batch("readmitted").select(APP_LOGS.content)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five logs, and show which faults cost the most rows."""
+    return quarantine.quarantine_summary(store_with_logs(spark, data_dir, *LOGS))
+
+
 def consolidate_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn text exports of the old per-server request tables into one typed table."""
     merged = LogStore.scratch(spark).log(shards.MERGED_REQUESTS)

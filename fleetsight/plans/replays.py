@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsight.concurrency import shuffle_partitions, tasks_for
 from fleetsight.jobs.fleet import fleet_status
 from fleetsight.plans.stores import store_with_earlier_rollup, store_with_servers
 from fleetsight.sources.inputs import read_inputs
@@ -102,5 +103,6 @@ def _replay(
 ) -> None:
     inbox = Inbox(store.spark, store.root / "inbox")
     streams = [inbox.stream(table) for table in logs]
-    catch_up = partial(start, store, *streams, every=UNTIL_CAUGHT_UP)
-    replay(inbox, read_inputs(store.spark, data_dir, logs), catch_up)
+    archive = read_inputs(store.spark, data_dir, logs)
+    with shuffle_partitions(store.spark, max(map(tasks_for, archive.values()))):
+        replay(inbox, archive, partial(start, store, *streams, every=UNTIL_CAUGHT_UP))

@@ -9,5 +9,7 @@ signed AS (
 SELECT signature, count(*) AS occurrences, count(DISTINCT server_id) AS server_count,
        min(prod_timestamp) AS first_seen, max(prod_timestamp) AS last_seen,
        first(developer_id ORDER BY owned DESC, developer_id) AS top_developer_id
-FROM (SELECT *, count(developer_id) OVER (PARTITION BY signature, developer_id) AS owned FROM signed)
+FROM (
+    SELECT *, count(developer_id) OVER (PARTITION BY signature, developer_id) AS owned FROM signed
+)
 GROUP BY signature

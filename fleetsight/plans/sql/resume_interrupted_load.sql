@@ -25,7 +25,8 @@ judged (table_name, server_id, row_id, received_at, is_valid) AS (
     FROM production_logs
 ),
 batched AS (
-    SELECT *, 1 + (received_at >= '2025-03-01')::INT + (received_at >= '2025-04-01')::INT AS batch_no
+    SELECT *,
+           1 + (received_at >= '2025-03-01')::INT + (received_at >= '2025-04-01')::INT AS batch_no
     FROM judged
 ),
 stored AS (

@@ -8,7 +8,7 @@ from fleetsight.jobs import rollups
 from fleetsight.reports import estimates, traffic
 from fleetsight.sources.inputs import read_input
 from fleetsight.sources.store import LogStore
-from fleetsight.tables import APP_LOGS, EVENT_TYPES, SERVERS
+from fleetsight.tables import APP_LOGS, EVENT_TYPES, SERVERS, STORED_ROLLUP
 
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,13 @@ def multi_server_ips(spark: SparkSession, data_dir: str, min_servers: int = 2) -
     return traffic.multi_server_ips(read_input(spark, data_dir, APP_LOGS), min_servers)
 
 
+def audit_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where an existing hourly rollup disagrees with the requests that it summarises."""
+    return traffic.audit_hourly_rollup(
+        read_input(spark, data_dir, STORED_ROLLUP), read_input(spark, data_dir, APP_LOGS)
+    )
+
+
 def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a server failed far more often than in the week before."""
     hourly = traffic.hourly_traffic(read_input(spark, data_dir, APP_LOGS))

@@ -19,7 +19,7 @@ from fleetsight.functions.signals import (
     present,
     reaches,
 )
-from fleetsight.operators.frames import sort_and_repeat
+from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.ordered import SLICE, fold_earlier, least
 from fleetsight.operators.temporal import count_between, interval_join, trailing_minima
 from fleetsight.tables import CPU, DISK, MEMORY, SESSION_KEY, TEMPERATURE
@@ -63,7 +63,7 @@ def high_cpu_readings(metrics: DataFrame, server_id: int | None, above: int = 90
 
 def session_resources(metrics: DataFrame) -> DataFrame:
     """Each session's reading count and exact mean use, to two places, highest CPU first."""
-    # `avg` of a decimal keeps only four more places, so casting it would round twice.
+    # `avg` of a decimal keeps only four more places, which would mean rounding twice.
     mean_cpu = F.sum(F.col(CPU).cast("decimal(8,2)")) / F.count(CPU)
     return (
         metrics.where(present("log_id"))
@@ -74,42 +74,45 @@ def session_resources(metrics: DataFrame) -> DataFrame:
             exact_mean(MEMORY).cast("decimal(21,2)").alias("avg_memory"),
             exact_mean(DISK).cast("decimal(21,2)").alias("avg_disk"),
         )
-        .orderBy(F.desc("avg_cpu"))
+        .orderBy(F.desc("avg_cpu"), *SESSION_KEY)
     )
 
 
+def distinct_readings(metrics: DataFrame) -> DataFrame:
+    """What `spike_pairs` compares, with copies counted so that they never meet each other."""
+    dated = metrics.where(present("log_id", "metric_timestamp"))
+    time = F.col("metric_timestamp").alias("reading_time")
+    return count_copies(dated.select(*SESSION_KEY, time, CPU, MEMORY))
+
+
 def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """Every pair of readings in a session that meets `rule`, in no order. Works on streams.
+    """The pairs of `distinct_readings` that meet `rule`, with their copies. Works on streams.
 
     Besides `SPIKE_COLUMNS`, the result has the later reading's columns, and the earlier one's
     under the prefix `previous_`.
     """
-    later = readings.where(present("log_id", "metric_timestamp")).withColumnRenamed(
-        "metric_timestamp", "reading_time"
-    )
-    earlier = later.toDF(
-        *(name if name in SESSION_KEY else f"previous_{name}" for name in later.columns)
+    earlier = readings.toDF(
+        *(name if name in SESSION_KEY else f"previous_{name}" for name in readings.columns)
     )
     pairs = interval_join(
-        earlier, later, SESSION_KEY, "previous_reading_time", "reading_time", rule.within_seconds
+        earlier, readings, SESSION_KEY, "previous_reading_time", "reading_time", rule.within_seconds
     )
+    compared = {
+        "cpu_spike": F.col(CPU) - F.col(f"previous_{CPU}"),
+        "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
+        COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
+    }
     return (
         pairs.where(F.col("reading_time") > F.col("previous_reading_time"))
-        .withColumn("cpu_spike", F.col(CPU) - F.col(f"previous_{CPU}"))
-        .withColumn("mem_jump", F.try_subtract(MEMORY, f"previous_{MEMORY}"))
+        .withColumns(compared)
         .where(rule.is_met(F.col("cpu_spike"), F.col("mem_jump")))
     )
 
 
 def resource_spikes(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """Every pair of readings in a session that meets `rule`, not only neighbouring ones.
-
-    Copies of a reading are compared once, and their pairs are multiplied afterwards.
-    """
-    readings = metrics.groupBy(*SESSION_KEY, "metric_timestamp", CPU, MEMORY).count()
-    copies = F.col("count") * F.col("previous_count")
-    pairs = sort_and_repeat(spike_pairs(readings, rule), [*SESSION_KEY, "reading_time"], copies)
-    return pairs.select(*SPIKE_COLUMNS)
+    """Every pair of readings in a session that meets `rule`, not only neighbouring ones."""
+    pairs = spike_pairs(distinct_readings(metrics), rule)
+    return repeat_rows(pairs, F.col(COPIES), [*SESSION_KEY, "reading_time"]).select(*SPIKE_COLUMNS)
 
 
 def spike_times(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:

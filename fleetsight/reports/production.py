@@ -39,13 +39,10 @@ def production_errors(
     production_logs: DataFrame, lowest: int = 400, highest: int = 599
 ) -> DataFrame:
     """Messages with a status from `lowest` to `highest`, newest first."""
-    return (
-        production_logs.where(has_error_status(lowest, highest))
-        .select(
-            "server_id", "prod_timestamp", "status_code", "message", "developer_id", "process_id"
-        )
-        .orderBy(F.desc("prod_timestamp"))
+    errors = production_logs.where(has_error_status(lowest, highest)).select(
+        "server_id", "prod_timestamp", "status_code", "message", "developer_id", "process_id"
     )
+    return sort_result(errors, F.desc("prod_timestamp"))
 
 
 def error_signature(message: Column) -> Column:

@@ -37,11 +37,11 @@ def check_value_ranges(logs: Logs) -> DataFrame:
 
 def check_domains(logs: Logs) -> DataFrame:
     """One row for each unknown security level and each text too long for the store."""
-    return _violations(
-        logs,
-        domain_rules,
-        lambda rule: [F.lit(rule.reason).alias("reason"), F.length(rule.column).alias("char_count")],
-    )
+
+    def describe(rule: Rule) -> list[Column]:
+        return [F.lit(rule.reason).alias("reason"), F.length(rule.column).alias("char_count")]
+
+    return _violations(logs, domain_rules, describe)
 
 
 def check_key_collisions(logs: Logs) -> DataFrame:

@@ -62,7 +62,8 @@ def find_bursts(security_logs: DataFrame, rule: BurstRule = BurstRule()) -> Data
 
 def brute_force_bursts(security_logs: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """Bursts of password guessing within one calendar minute, largest first."""
-    return find_bursts(security_logs, rule).drop("minute_start").orderBy(F.desc("attempt_count"))
+    bursts = find_bursts(security_logs, rule).drop("minute_start")
+    return bursts.orderBy(F.desc("attempt_count"), "first_attempt", *CLIENT_KEY)
 
 
 def sliding_brute_force(security_logs: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
@@ -121,10 +122,9 @@ def correlate_security(
     within_seconds: int = 10 * MINUTE,
 ) -> DataFrame:
     """The requests that came shortly before serious security events, in order of time."""
-    pairs = request_event_pairs(app_logs, security_logs, level, within_seconds).select(
-        *CLIENT_KEY, "end_point", "app_timestamp", "sec_timestamp", "security_level", "event_type_id"
-    )
-    return sort_result(pairs, *CLIENT_KEY, "app_timestamp")
+    pairs = request_event_pairs(app_logs, security_logs, level, within_seconds)
+    shown = ["end_point", "app_timestamp", "sec_timestamp", "security_level", "event_type_id"]
+    return sort_result(pairs.select(*CLIENT_KEY, *shown), *CLIENT_KEY, "app_timestamp")
 
 
 def signins_after_bursts(

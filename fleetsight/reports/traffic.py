@@ -66,7 +66,7 @@ def endpoint_hits(app_logs: DataFrame) -> DataFrame:
         .groupBy("server_id", F.lower("end_point").alias("folded"))
         .agg(F.min("end_point").alias("end_point"), F.sum("count").alias("hit_count"))
         .drop("folded")
-        .orderBy("server_id", F.desc("hit_count"))
+        .orderBy("server_id", F.desc("hit_count"), "end_point")
     )
 
 
@@ -98,7 +98,7 @@ def peak_hours(app_logs: DataFrame, server_id: int | None = None, sigmas: float
     )
     return hourly.withColumns(
         {"time_period": period, "traffic_status": F.when(is_peak, "Peak").otherwise("Normal")}
-    ).orderBy(F.desc("total_requests"))
+    ).orderBy(F.desc("total_requests"), "server_id", "hour_of_day")
 
 
 def multi_server_ips(app_logs: DataFrame, min_servers: int = 2) -> DataFrame:
@@ -124,6 +124,29 @@ def hourly_traffic(app_logs: DataFrame) -> DataFrame:
     )
 
 
+def audit_hourly_rollup(rollup: DataFrame, app_logs: DataFrame) -> DataFrame:
+    """The server-hours with requests that `rollup` lacks (`missing`) or miscounts (`stale`).
+
+    Stored hours without any request are not reported, since the rollup outlives expired logs.
+    """
+    stored = rollup.select(
+        "server_id",
+        "hour_bucket",
+        F.col("request_count").alias("stored_requests"),
+        F.col("error_count").alias("stored_errors"),
+    )
+    differs = (F.col("stored_requests") != F.col("request_count")) | (
+        F.col("stored_errors") != F.col("error_count")
+    )
+    finding = F.when(~present("stored_requests"), "missing").when(differs, "stale")
+    return (
+        hourly_traffic(app_logs)
+        .join(stored, ["server_id", "hour_bucket"], "left")
+        .withColumn("finding", finding)
+        .where(present("finding"))
+    )
+
+
 def error_rate_anomalies(
     hourly: DataFrame,
     factor: int = 3,
@@ -183,7 +206,7 @@ def client_visits(app_logs: DataFrame, idle_seconds: int = 30 * MINUTE) -> DataF
     """Each address's requests, across all servers, cut into visits at longer pauses."""
     spans = (
         app_logs.where(present("client_ip", "app_timestamp"))
-        .groupBy(client_address(), "server_id", slot_of("app_timestamp", idle_seconds).alias("slot"))
+        .groupBy(client_address(), "server_id", slot_of("app_timestamp", idle_seconds))
         .agg(
             F.min("app_timestamp").alias("first"),
             F.max("app_timestamp").alias("last"),

@@ -46,7 +46,7 @@ def server_cost(
         )
     )
     registered = servers.select("server_id", "ip_address", "location")
-    return registered.join(totals, "server_id").orderBy(F.desc("total_cost"))
+    return registered.join(totals, "server_id").orderBy(F.desc("total_cost"), "server_id")
 
 
 def avg_uptime(sessions: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def frequent_restarts(sessions: DataFrame, more_than: int = 2) -> DataFrame:
         .groupBy("server_id", F.to_date("startup").alias("restart_date"))
         .agg(F.count("*").alias("restart_count"))
         .where(F.col("restart_count") > more_than)
-        .orderBy(F.desc("restart_count"))
+        .orderBy(F.desc("restart_count"), "server_id", "restart_date")
     )
 
 

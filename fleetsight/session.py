@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins carry no broadcast hints: Spark broadcasts a side after checking its size, and
-    # otherwise splits the partitions of hot keys.
+    # A table that grows with the fleet is broadcast only after Spark has checked its size.
+    # Otherwise the join is shuffled, and these settings split the partitions of its hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -7,6 +7,7 @@ the partitions that it replaces. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,14 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from fleetsight.functions.clock import WEEK, floor_time
-from fleetsight.operators.frames import cached, no_rows
+from fleetsight.operators.frames import cached, no_rows, union_all
+from fleetsight.operators.ordered import greatest_row
 from fleetsight.sources.files import SharedPath
 from fleetsight.tables import BIGINT, TEXT, Table
 
 BATCH = "batch"
 _MAX_ROWS_PER_FILE = 20_000_000
+_SERVER_GROUPS = 16
 _SCHEMA_FILE = "_schema.json"
 _ANY_PARTITION = "*=*"
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+
+
+def checked_batch_name(batch: str) -> str:
+    """`batch`, if it is safe to use as part of a path."""
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
 
 
 class ParquetTable:
@@ -47,7 +58,7 @@ class ParquetTable:
 
     def scan(self) -> DataFrame:
         """All rows, with their partition columns."""
-        return self._scan_folders([self.path])
+        return self._scan_folders([self.path] if self.has_rows() else [])
 
     def read(self) -> DataFrame:
         return self.scan().select(self.table.columns)
@@ -70,10 +81,10 @@ class ParquetTable:
             if name not in self.table.columns:
                 schema.add(name, data_type)
         spark = self.path.spark
-        filled = [str(folder) for folder in folders if folder.holds(_ANY_PARTITION)]
-        if not filled:
+        if not folders:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).option("basePath", str(self.path)).parquet(*filled)
+        reader = spark.read.schema(schema).option("basePath", str(self.path))
+        return reader.parquet(*map(str, folders))
 
 
 class BatchTable(ParquetTable):
@@ -84,18 +95,24 @@ class BatchTable(ParquetTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows` as they are partitioned now: each task writes its own files."""
-        self.replace_partitions(rows.select(*self.table.columns, F.lit(batch).alias(BATCH)))
+        name = F.lit(checked_batch_name(batch)).alias(BATCH)
+        self.replace_partitions(rows.select(*self.table.columns, name))
 
     def has_batch(self, batch: str) -> bool:
-        return self.path.holds("*/" * (len(self.partitions) - 1) + f"{BATCH}={batch}")
+        return self.path.holds(self._folders_of(batch))
 
     def read_batch(self, batch: str) -> DataFrame:
-        return self.scan().where(F.col(BATCH) == batch).select(self.table.columns)
+        """The rows of one batch. The files of other batches are not even listed."""
+        folders = [self.path / self._folders_of(batch)] if self.has_batch(batch) else []
+        return self._scan_folders(folders).select(self.table.columns)
 
     def read_except(self, batch: str) -> DataFrame:
         """The table without whatever an earlier, interrupted attempt at `batch` wrote."""
         return self.scan().where(F.col(BATCH) != batch).select(self.table.columns)
 
+    def _folders_of(self, batch: str) -> str:
+        return "*=*/" * (len(self.partitions) - 1) + f"{BATCH}={checked_batch_name(batch)}"
+
 
 class ServerTable(BatchTable):
     """An append-only table with a folder for each server."""
@@ -117,9 +134,9 @@ class ServerTable(BatchTable):
         """The rows of some servers, or of all. Other servers' folders are not even listed."""
         if server_ids is None:
             return super().read()
-        folders = [self.path / f"server_id={server_id}" for server_id in sorted(set(server_ids))]
-        rows = self._scan_folders(folders).where(F.col("server_id").isin(list(server_ids)))
-        return rows.select(self.table.columns)
+        folders = (self.path / f"server_id={server_id}" for server_id in sorted(set(server_ids)))
+        rows = self._scan_folders([folder for folder in folders if folder.holds(_ANY_PARTITION)])
+        return rows.where(F.col("server_id").isin(list(server_ids))).select(self.table.columns)
 
 
 @dataclass(frozen=True)
@@ -132,7 +149,9 @@ class Partitioning:
 
 
 IN_ONE_PIECE = Partitioning("snapshot", TEXT, lambda table: F.lit("current"))
-BY_SERVER = Partitioning("server_id", BIGINT, lambda table: F.col("server_id"))
+BY_SERVER_GROUP = Partitioning(
+    "server_group", BIGINT, lambda table: F.pmod("server_id", F.lit(_SERVER_GROUPS))
+)
 BY_WEEK = Partitioning(
     "week", TEXT, lambda table: F.to_date(floor_time(table.time, WEEK)).cast("string")
 )
@@ -166,10 +185,14 @@ class KeyedTable(ParquetTable):
             self._write(combine(self.scan().where(in_touched).select(self.table.columns), changes))
 
     def _prefer(self, preferred: DataFrame, others: DataFrame) -> DataFrame:
-        remaining = others.join(preferred, list(self.table.key), "left_anti")
-        return preferred.unionByName(remaining, allowMissingColumns=True)
+        """One row per key. Unlike an anti-join, this reads a stream's micro-batch only once."""
+        ranked = union_all([preferred.withColumn("_preferred", F.lit(True)), others])
+        values = [name for name in self.table.columns if name not in self.table.key]
+        return greatest_row(ranked, self.table.key, ["_preferred", *values])
 
     def _write(self, rows: DataFrame) -> None:
         column = self._partitioning.column
         placed = rows.to(self.table.schema).withColumn(column, self._partitioning.value(self.table))
-        self.replace_partitions(placed.hint("rebalance", column))
+        if self._partitioning is not IN_ONE_PIECE:
+            placed = placed.hint("rebalance", column)
+        self.replace_partitions(placed)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType
 
@@ -15,12 +13,11 @@ from fleetsight.sources.parquet_tables import (
     KeyedTable,
     ParquetTable,
     ServerTable,
+    checked_batch_name,
 )
 from fleetsight.sources.workspace import Workspace
 from fleetsight.tables import ALERTS, EVENT_TYPES, HOURLY_ROLLUP, LOGS, SERVERS, TEXT, Field, Table
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-
 
 class LogStore:
     """The tables under one root folder. Any Parquet reader can open them directly."""
@@ -62,6 +59,4 @@ class LogStore:
         self._marker(batch).write_text("")
 
     def _marker(self, batch: str) -> SharedPath:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
-        return self.root / "_finished_batches" / batch
+        return self.root / "_finished_batches" / checked_batch_name(batch)

@@ -8,7 +8,8 @@ from pyspark.sql.types import DecimalType
 
 from fleetsight.functions.clock import HOUR, duration
 from fleetsight.functions.signals import health_grade, health_label, present, reaches
-from fleetsight.reports.health import SpikeRule, spike_pairs
+from fleetsight.operators.copies import COPIES, repeat_rows
+from fleetsight.reports.health import SpikeRule, distinct_readings, spike_pairs
 from fleetsight.sources.parquet_tables import IN_ONE_PIECE, KeyedTable
 from fleetsight.sources.store import LogStore
 from fleetsight.streaming.lateness import disorder_seconds, timely_rows, with_watermark
@@ -72,14 +73,13 @@ def start_resource_spikes(
 ) -> StreamingJob:
     """Append each spike to `RESOURCE_SPIKES` as soon as both of its readings have arrived."""
     with StreamingJob.starting(store, every) as job:
+        timely = timely_rows(job, RESOURCE_SPIKES, METRICS, metrics, lateness_seconds)
         readings = with_watermark(
-            timely_rows(job, RESOURCE_SPIKES, METRICS, metrics, lateness_seconds),
-            "metric_timestamp",
-            "instant",
-            disorder_seconds(lateness_seconds),
+            distinct_readings(timely), "reading_time", "instant", disorder_seconds(lateness_seconds)
         )
         # Restating the time range on the watermarked columns lets Spark evict old readings.
         earlier = F.col("previous_instant")
         in_reach = F.col("instant").between(earlier, earlier + duration(rule.within_seconds))
-        job.append_to(RESOURCE_SPIKES, spike_pairs(readings, rule).where(in_reach))
+        pairs = spike_pairs(readings, rule).where(in_reach)
+        job.append_to(RESOURCE_SPIKES, repeat_rows(pairs, F.col(COPIES)))
     return job

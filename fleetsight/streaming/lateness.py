@@ -37,5 +37,5 @@ def disorder_seconds(lateness_seconds: int) -> int:
 
 
 def with_watermark(rows: DataFrame, time: str, name: str, disorder: int) -> DataFrame:
-    """Add the instant `name`, with a watermark that drops no row up to `disorder` seconds behind."""
+    """Add the instant `name`, with a watermark that keeps rows up to `disorder` seconds behind."""
     return rows.withColumn(name, as_instant(time)).withWatermark(name, f"{disorder + 1} seconds")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from fleetsight.concurrency import tasks_for
 from fleetsight.functions.clock import HOUR, MINUTE, duration, floor_time
 from fleetsight.functions.signals import client_address, is_flagged, present
 from fleetsight.jobs.alerting import alert_on_bursts
+from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.frames import cached
 from fleetsight.operators.temporal import label_chains
 from fleetsight.reports.alerts import security_alerts
@@ -130,17 +132,20 @@ def start_correlate_security(
     """Append requests and the events that followed them to `CORRELATED_REQUESTS`."""
     with StreamingJob.starting(store, every) as job:
 
-        def bounded(log: Table, rows: DataFrame, instant: str) -> DataFrame:
+        def bounded(log: Table, rows: DataFrame, detail: str, instant: str) -> DataFrame:
             timely = timely_rows(job, CORRELATED_REQUESTS, log, rows, lateness_seconds)
-            return with_watermark(timely, log.time, instant, disorder_seconds(lateness_seconds))
+            counted = count_copies(timely.select(*CLIENT_KEY, log.row_id, log.time, detail))
+            return with_watermark(counted, log.time, instant, disorder_seconds(lateness_seconds))
 
-        requests = bounded(APP_LOGS, app_logs, "requested")
-        events = bounded(SECURITY_LOGS, security_logs, "graded")
+        requests = bounded(APP_LOGS, app_logs, "end_point", "requested")
+        events = bounded(SECURITY_LOGS, security_logs, "security_level", "graded")
+        events = events.withColumnRenamed(COPIES, "event_copies")
         # Restating the time range on the watermarked columns lets Spark evict old rows.
         requested = F.col("requested")
         in_reach = F.col("graded").between(requested, requested + duration(within_seconds))
-        pairs = request_event_pairs(requests, events, level, within_seconds)
-        job.append_to(CORRELATED_REQUESTS, pairs.where(in_reach))
+        pairs = request_event_pairs(requests, events, level, within_seconds).where(in_reach)
+        copies = F.col(COPIES) * F.col("event_copies")
+        job.append_to(CORRELATED_REQUESTS, repeat_rows(pairs, copies))
     return job
 
 
@@ -174,8 +179,9 @@ def start_alert_episodes(
             F.col("sec_timestamp").alias("first_event"),
             F.col("sec_timestamp").alias("last_event"),
         ).agg(F.count("*").alias("event_count"))
-        left_open = table.read_batch(str(batch_id - 1)).where("is_open").drop("is_open")
-        with cached(moments.unionByName(left_open)) as spans:
+        previous_batch, this_batch = str(batch_id), str(batch_id + 1)
+        left_open = table.read_batch(previous_batch).where("is_open").drop("is_open")
+        with cached(moments.unionByName(left_open).coalesce(tasks_for(events))) as spans:
             newest = spans.agg(F.max("last_event")).scalar()
             episodes = (
                 label_chains(spans, CLIENT_KEY, "first_event", "last_event", gap_seconds, "began")
@@ -186,7 +192,7 @@ def start_alert_episodes(
                 )
                 .withColumn("is_open", F.col("last_event") + reach >= newest)
             )
-            table.append(episodes, str(batch_id))
+            table.append(episodes, this_batch)
 
     with StreamingJob.starting(store, every) as job:
         timely = timely_rows(job, ALERT_EPISODES, SECURITY_LOGS, security_logs, lateness_seconds)

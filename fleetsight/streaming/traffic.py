@@ -58,7 +58,11 @@ def start_multi_server_ips(
     lateness_seconds: int = HOUR,
     min_servers: int = 2,
 ) -> StreamingJob:
-    """Keep a list of the addresses that reach several servers within one calendar hour."""
+    """Keep a list of the addresses that reach several servers within one calendar hour.
+
+    The state of an address's hour is a set of server ids: however many requests it sends, they are
+    combined before the shuffle and never outgrow the fleet.
+    """
     with StreamingJob.starting(store, every) as job:
         visits = (
             timely_rows(job, MULTI_SERVER_IPS, APP_LOGS, app_logs, lateness_seconds)
@@ -68,9 +72,8 @@ def start_multi_server_ips(
         )
         reach = (
             with_watermark(visits, "hour_start", "hour", disorder_seconds(lateness_seconds) + HOUR)
-            .dropDuplicates()
             .groupBy("client_ip", "hour_start", "hour")
-            .agg(F.count("*").alias("servers_accessed"))
+            .agg(F.size(F.collect_set("server_id")).alias("servers_accessed"))
             .where(F.col("servers_accessed") >= min_servers)
         )
         job.for_each_batch(

@@ -22,7 +22,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,17 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import DAY, HOUR
-from fleetsight.jobs import alerting, fleet, loading, publishing, registry, retention, rollups
+from fleetsight.jobs import (
+    alerting,
+    fleet,
+    loading,
+    publishing,
+    quarantine,
+    registry,
+    retention,
+    rollups,
+)
+from fleetsight.reports import quality
 from fleetsight.reports.traffic import endpoint_hits
 from fleetsight.sources.inputs import read_inputs
 from fleetsight.sources.store import LogStore
@@ -172,3 +183,33 @@ def test_retention_rewrites_only_partly_expired_partitions(spark, rows):
     assert current_file in log.read().inputFiles()
     again = retention.apply_retention(log, as_of=at(30 * DAY), keep_days=30)
     assert values(retention.retention_summary(again), "dropped_rows") == [0, 0]
+
+
+def test_early_rows_of_a_new_server_are_readmitted_once(store, rows):
+    early = [{"server_id": 4}, {"server_id": 4, "client_ip": None}, {"server_id": 5}]
+    loading.load_batches(store, {"early": {SECURITY_LOGS: rows(SECURITY_LOGS, *early)}})
+    registry.onboard_servers(store, rows(NEW_SERVERS, {"server_id": 4, "ip_address": "::4"}), "a")
+    for batch in ("once", "twice"):
+        quarantine.readmit_registered_servers(store, batch, [SECURITY_LOGS])
+    assert values(store.log(SECURITY_LOGS).read(), "sec_log_id") == [1]
+    assert values(store.alerts.read(), "server_id") == [4]
+    assert store.quarantine(SECURITY_LOGS).read().count() == len(early)
+
+
+def test_the_quarantine_summary_agrees_with_the_audits(spark, loaded_store, awkward_dir):
+    logs = read_inputs(spark, awkward_dir, LOGS)
+    audits = [
+        quality.check_required_values(logs).withColumn("reason", F.lit("missing")),
+        quality.check_value_ranges(logs).withColumn("reason", F.lit("out_of_range")),
+        quality.check_domains(logs),
+    ]
+    expected = Counter(
+        (row.table_name, f"{row.column_name}:{row.reason}")
+        for audit in audits
+        for row in audit.collect()
+    )
+    summary = quarantine.quarantine_summary(loaded_store).collect()
+    found = {(row.table_name, row.reason): row.row_count for row in summary}
+    assert expected.items() <= found.items()
+    others = {reason.split(":")[1] for _, reason in found.keys() - expected.keys()}
+    assert others == {"unregistered", "repeated"}

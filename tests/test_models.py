@@ -126,9 +126,8 @@ def test_the_traffic_forecast_beats_last_week_and_the_mean(spark, large_sample_d
 
     forecast = models.forecast_hourly_traffic(spark, large_sample_dir).toArrow().to_pandas()
     predicted = forecast.pivot(index="hour_bucket", columns="server_id").to_numpy()
-    error, *baselines = (
-        np.sum((guess - coming_week) ** 2) for guess in (predicted, march[-168:], march.mean(axis=0))
-    )
+    guesses = predicted, march[-168:], march.mean(axis=0)
+    error, *baselines = (np.sum((guess - coming_week) ** 2) for guess in guesses)
     assert error <= 0.85 * min(baselines)
 
 
@@ -223,5 +222,5 @@ def test_every_line_fits_the_template_it_is_counted_under(spark, awkward_dir):
     mined = models.mine_message_templates(spark, awkward_dir).collect()
     assert sum(row.line_count for row in mined) == sum(bool(line.strip()) for line in lines)
     for row in mined:
-        for slot, word in zip(row.template.split(), row.example.split(), strict=True):
+        for slot, word in zip(row.template.split(), row.example.lower().split(), strict=True):
             assert slot in (word, templates.WILDCARD)

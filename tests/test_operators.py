@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import duration, moment
 from fleetsight.operators import graph, ordered, temporal
-from fleetsight.operators.frames import sort_and_repeat
+from fleetsight.operators.copies import repeat_rows
+from fleetsight.operators.frames import sort_result
+from fleetsight.sources.workspace import materialize
 from tests.builders import START, values
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 # Key, second and value. Seconds lie on or beside multiples of 300, across several hours.
-seconds = st.builds(lambda step, nudge: 300 * step + nudge, st.integers(-14, 14), st.integers(-1, 1))
-points = st.lists(st.tuples(st.integers(1, 2), seconds, st.integers(0, 9)), min_size=40, max_size=70)
+seconds = st.builds(lambda step, off: 300 * step + off, st.integers(-14, 14), st.integers(-1, 1))
+point = st.tuples(st.integers(1, 2), seconds, st.integers(0, 9))
+points = st.lists(point, min_size=40, max_size=70)
 
 
 def integers(spark, rows, *columns):
@@ -41,7 +44,10 @@ def test_interval_join(spark, earlier, later, width):
         timed(spark, earlier), timed(spark, later, "b_"), ["key"], "time", "b_time", width
     )
     assert values(pairs, "key", "second", "b_second") == sorted(
-        (key, a, b) for key, a, _ in earlier for k, b, _ in later if k == key and 0 <= b - a <= width
+        (key, a, b)
+        for key, a, _ in earlier
+        for k, b, _ in later
+        if k == key and 0 <= b - a <= width
     )
 
 
@@ -161,7 +167,7 @@ def largest_partition(rows):
 
 
 def test_rows_are_numbered_without_gaps_or_a_hot_task(half_copies):
-    numbered = ordered.number_rows(half_copies, ["key"], ["value"], "number")
+    numbered = ordered.assign_ids(half_copies, "number", ["value"], per=["key"])
     seen = Counter()
     for key, _, number in values(numbered, "key", "value", "number"):
         seen[key] += 1
@@ -170,12 +176,18 @@ def test_rows_are_numbered_without_gaps_or_a_hot_task(half_copies):
 
 
 def test_one_row_per_key_is_first_without_a_hot_task(half_copies):
-    marked = ordered.mark_first(half_copies, ["key"], ["value"], "first")
+    marked = ordered.mark_first(half_copies, ["key"], ["value"], "first", partitions=8)
     assert values(marked.where("first"), "value") == [0, *range(1, 100, 2)]
     assert marked.count() == 8000
     assert largest_partition(marked) < 2000
 
 
+def test_a_sort_spreads_tied_rows(half_copies):
+    in_order = sort_result(half_copies, "key")
+    assert in_order.toArrow()["key"].to_pylist() == values(half_copies, "key")
+    assert largest_partition(materialize(in_order)) < 2000
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_ids_continue_from_the_stored_maximum(spark, partitions):
     new = integers(spark, [(1, 30), (1, 10), (2, 10), (1, 20)], "server_id", "time")
@@ -194,7 +206,7 @@ def test_ids_continue_from_the_stored_maximum(spark, partitions):
 
 def test_rows_are_repeated_in_order_across_chunks(spark):
     counted = integers(spark, [(2, 250_001), (3, 1), (1, 100_000)], "key", "copies")
-    keys = sort_and_repeat(counted, ["key"], F.col("copies")).toArrow()["key"].to_pylist()
+    keys = repeat_rows(counted, F.col("copies"), ["key"]).toArrow()["key"].to_pylist()
     assert keys == [1] * 100_000 + [2] * 250_001 + [3]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetsight.plans import loading, maintenance, replays, sql
@@ -13,6 +15,11 @@ STATEMENTS = sql.statements()
 
 _WRITING_MODULES = {loading.__name__, maintenance.__name__, replays.__name__}
 REPORTS = [name for name in STATEMENTS if PLANS[name].__module__ not in _WRITING_MODULES]
+CASES = [
+    *((name, "awkward") for name in STATEMENTS),
+    *((name, "sample") for name in REPORTS),
+    *((name, "empty") for name in [*REPORTS, "apply_retention", "stream_fleet_monitor"]),
+]
 
 # The columns that each sorted report is sorted by; a minus means descending, with nulls last.
 ORDERS = {
@@ -30,19 +37,23 @@ ORDERS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql_on_awkward_logs(spark, awkward_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql_on_sample_logs(spark, sample_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+    """The selected comparisons, running side by side because none alone keeps the cores busy."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
 
+    def compare(name: str, logs: str) -> int:
+        result = PLANS[name](spark, folders[logs])
+        return assert_matches_sql(result, STATEMENTS[name], folders[logs])
 
-@pytest.mark.parametrize("name", [*REPORTS, "apply_retention", "stream_fleet_monitor"])
-def test_plan_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["logs"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys() - {"publish_report_pack"}))
@@ -58,3 +69,9 @@ def test_report_is_sorted(spark, awkward_dir, name):
     ]
     keys = PLANS[name](spark, awkward_dir).toArrow().select([column for column, _ in order])
     assert keys.equals(keys.sort_by(order))
+
+
+@pytest.mark.parametrize("name, logs", CASES)
+def test_plan_matches_sql(comparisons, name, logs):
+    row_count = comparisons[name, logs].result()
+    assert row_count > 0 or logs == "empty"
