@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -26,7 +27,7 @@ Options = argparse.Namespace
 
 def init(options: Options) -> None:
     """Create a store, with the servers and event types of --input or else a starter set."""
-    store = _open_store(options)
+    store = LogStore(build_session(), options.store)
     if options.input:
         dimensions = read_inputs(store.spark, options.input, [SERVERS, EVENT_TYPES]).values()
     else:
@@ -180,11 +181,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in names:
             subparser.add_argument(name, **_ARGUMENTS[name])
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fleetsight").setLevel(logging.INFO)
     options.command(options)
 
 
 def _open_store(options: Options) -> LogStore:
-    return LogStore(build_session(), options.store)
+    store = LogStore(build_session(), options.store)
+    if not store.exists():
+        raise SystemExit(f"There is no store at {options.store}; `init` creates one")
+    return store
 
 
 def _emit(result: DataFrame, options: Options) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import Literal
@@ -26,6 +27,8 @@ from fleetsight.sources.parquet_tables import BATCH, BY_SERVER_GROUP, KeyedTable
 from fleetsight.sources.store import LogStore
 from fleetsight.tables import SECURITY_LOGS, SESSIONS, Table
 
+logger = logging.getLogger(__name__)
+
 Deliveries = Mapping[Table, DataFrame]
 
 
@@ -72,11 +75,13 @@ def load_batches(
     """
     for batch, deliveries in batches.items():
         if store.is_finished(batch):
+            logger.info("Batch %s is already in %s", batch, store.root)
             continue
         if on_error == "fail":
             _require_faultless(store, batch, deliveries)
         write_batch(store, batch, deliveries)
         store.mark_finished(batch)
+        logger.info("Loaded batch %s into %s", batch, store.root)
 
 
 def reconcile(store: LogStore, batches: Mapping[str, Deliveries]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -15,6 +16,8 @@ from fleetsight.reports import health, production, security, traffic, uptime
 from fleetsight.sources.store import LogStore
 from fleetsight.tables import APP_LOGS, METRICS, PRODUCTION_LOGS, SECURITY_LOGS, SESSIONS
 
+logger = logging.getLogger(__name__)
+
 
 def standard_reports(
     store: LogStore,
@@ -57,6 +60,7 @@ def publish_report_pack(
     def publish(name: str, report: DataFrame) -> DataFrame:
         folder = f"{output_dir}/{name}"
         report.write.parquet(folder)
+        logger.info("Published %s", folder)
         written = store.spark.read.schema(report.schema).parquet(folder)
         return written.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 

@@ -17,12 +17,15 @@ _HOURS_PER_DAY = 24
 _DAYS_PER_WEEK = 7
 _HOURS_PER_WEEK = _DAYS_PER_WEEK * _HOURS_PER_DAY
 
+# The share of requests that wrong clocks may have dated before the log really began.
+_STRAY_SHARE = 0.005
+
 # Trends count days from a recent date, which keeps fractions of a second within double precision.
 _TREND_ORIGIN = datetime(2025, 1, 1)
 
 
 def forecast_hourly_traffic(
-    app_logs: DataFrame, start: datetime, history_weeks: int = 5
+    app_logs: DataFrame, start: datetime, history_weeks: int = 8
 ) -> DataFrame:
     """Each known server's expected requests in every hour of the week from `start`.
 
@@ -54,15 +57,16 @@ def forecast_hourly_traffic(
 def _weekly_shape(history: np.ndarray) -> np.ndarray:
     """Requests expected in each hour of the next week, per request in whole weeks of `history`.
 
-    A weekday's mean volume times the hour's share of a day. Days before the first request are
-    taken as not recorded, and a weekday never recorded gets the mean of the others.
+    A weekday's mean volume times the hour's share of a day. Days before the log begins are left
+    out, and a weekday never recorded gets the mean of the others.
     """
     total = history.sum()
     if total == 0:
         return np.zeros(_HOURS_PER_WEEK)
     by_day = history.reshape(-1, _HOURS_PER_DAY)
     volumes = by_day.sum(axis=1)
-    days_recorded = (volumes.cumsum() > 0).reshape(-1, _DAYS_PER_WEEK).sum(axis=0)
+    is_recorded = volumes.cumsum() > _STRAY_SHARE * total
+    days_recorded = is_recorded.reshape(-1, _DAYS_PER_WEEK).sum(axis=0)
     weekday_means = np.divide(
         volumes.reshape(-1, _DAYS_PER_WEEK).sum(axis=0),
         days_recorded,

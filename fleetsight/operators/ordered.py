@@ -106,23 +106,22 @@ def assign_ids(
     for all rows. After a distributed sort, each partition counts its own rows and adds the ids
     that the partitions before it use up.
     """
+    sequence = {name: F.col(name) for name in per} or {"_sequence": F.lit(0)}
+    place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     positioned = materialize(
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .orderBy(*per, *order, _ORIGIN)
-        .withColumns({SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-        .drop(_ORIGIN)
+        rows.orderBy(*per, *order, F.spark_partition_id()).withColumns({**sequence, **place})
     )
-    slices = positioned.groupBy(*per, SLICE).agg(
+    slices = positioned.groupBy(*sequence, SLICE).agg(
         F.count("*").alias("_ids"), F.max("_position").alias("_last_position")
     )
     if existing is not None:
-        used = existing.groupBy(*per).agg(F.lit(-1).alias(SLICE), F.max(id_column).alias("_ids"))
-        slices = union_all([slices, used])
-    last_id = F.sum("_ids").over(Window.partitionBy(*per).orderBy(SLICE))
-    offsets = slices.select(*per, SLICE, (last_id - F.col("_last_position")).alias("_offset"))
+        used = existing.withColumns(sequence).groupBy(*sequence).agg(F.max(id_column).alias("_ids"))
+        slices = union_all([slices, used.withColumn(SLICE, F.lit(-1))])
+    last_id = F.sum("_ids").over(Window.partitionBy(*sequence).orderBy(SLICE))
+    offsets = slices.select(*sequence, SLICE, (last_id - F.col("_last_position")).alias("_offset"))
     # A single sequence has one offset per partition; several have as many as there are keys.
     offsets = stage(offsets) if per else F.broadcast(offsets)
-    return positioned.join(offsets, [*per, SLICE]).select(
+    return positioned.join(offsets, [*sequence, SLICE]).select(
         *rows.columns, (F.col("_position") + F.col("_offset")).alias(id_column)
     )
 

@@ -30,7 +30,8 @@ def interval_join(
 ) -> DataFrame:
     """Pair rows of one key whose times are 0 to `within_seconds` apart, both ends included.
 
-    Each row of `later` is sent to two slots, so it should be the smaller side. Works on streams.
+    Each row of `later` is sent to two slots, so it should be the smaller side. Streams are joined
+    on their watermarked columns, which lets Spark evict the rows that can no longer match.
     """
     width = max(within_seconds, 1)
     own_slot = slot_key(later_time, width)

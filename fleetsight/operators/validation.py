@@ -18,6 +18,8 @@ from fleetsight.sources.workspace import stage
 from fleetsight.tables import Field, Table
 
 REASONS = "reasons"
+
+# Reasons that other jobs look for in the quarantine.
 UNREGISTERED = "server_id:unregistered"
 REFUSED_WITH_DELIVERY = "delivery:refused"
 
@@ -135,7 +137,7 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
 
 def flag_unknown_servers(rows: DataFrame, servers: DataFrame) -> DataFrame:
     registered = servers.select("server_id", F.lit(True).alias("_registered"))
-    rule = Rule(*UNREGISTERED.split(":"), F.col("_registered").isNull())
+    rule = Rule("server_id", "unregistered", F.col("_registered").isNull())
     return flag(rows.join(registered, "server_id", "left"), [rule]).drop("_registered")
 
 

@@ -85,25 +85,25 @@ def distinct_readings(metrics: DataFrame) -> DataFrame:
     return count_copies(dated.select(*SESSION_KEY, time, CPU, MEMORY))
 
 
-def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """The pairs of `distinct_readings` that meet `rule`, with their copies. Works on streams.
+def spike_pairs(
+    readings: DataFrame, rule: SpikeRule = SpikeRule(), time: str = "reading_time"
+) -> DataFrame:
+    """The pairs of `distinct_readings` that meet `rule`, with their number of copies.
 
     Besides `SPIKE_COLUMNS`, the result has the later reading's columns, and the earlier one's
-    under the prefix `previous_`.
+    under the prefix `previous_`. For a stream, `time` names its watermarked column.
     """
     earlier = readings.toDF(
         *(name if name in SESSION_KEY else f"previous_{name}" for name in readings.columns)
     )
-    pairs = interval_join(
-        earlier, readings, SESSION_KEY, "previous_reading_time", "reading_time", rule.within_seconds
-    )
     compared = {
         "cpu_spike": F.col(CPU) - F.col(f"previous_{CPU}"),
         "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
         COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
     }
     return (
-        pairs.where(F.col("reading_time") > F.col("previous_reading_time"))
+        interval_join(earlier, readings, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
+        .where(F.col(time) > F.col(f"previous_{time}"))
         .withColumns(compared)
         .where(rule.is_met(F.col("cpu_spike"), F.col("mem_jump")))
     )

@@ -93,11 +93,16 @@ def sliding_brute_force(security_logs: DataFrame, rule: BurstRule = BurstRule())
 
 
 def request_event_pairs(
-    app_logs: DataFrame, security_logs: DataFrame, level: str, within_seconds: int
+    app_logs: DataFrame,
+    security_logs: DataFrame,
+    level: str,
+    within_seconds: int,
+    times: tuple[str, str] = ("app_timestamp", "sec_timestamp"),
 ) -> DataFrame:
     """Each request with every event of `level` from its server and address soon after it.
 
-    `end_point` is the request's and `event_type_id` the event's. Works on streams.
+    `end_point` is the request's and `event_type_id` the event's. For streams, `times` names their
+    watermarked columns.
     """
     requests = (
         app_logs.where(present("client_ip", "app_timestamp"))
@@ -110,9 +115,7 @@ def request_event_pairs(
         .withColumns({"client_ip": client_address(), "security_level": F.lit(level)})
         .drop("log_id", "received_at", "end_point")
     )
-    return interval_join(
-        requests, events, CLIENT_KEY, "app_timestamp", "sec_timestamp", within_seconds
-    )
+    return interval_join(requests, events, CLIENT_KEY, *times, within_seconds)
 
 
 def correlate_security(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,20 +100,16 @@ class BatchTable(ParquetTable):
         self.replace_partitions(rows.select(*self.table.columns, name))
 
     def has_batch(self, batch: str) -> bool:
-        return self.path.holds(self._folders_of(batch))
+        outer_folders = f"{_ANY_PARTITION}/" * (len(self.partitions) - 1)
+        return self.path.holds(f"{outer_folders}{BATCH}={checked_batch_name(batch)}")
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one batch. The files of other batches are not even listed."""
-        folders = [self.path / self._folders_of(batch)] if self.has_batch(batch) else []
-        return self._scan_folders(folders).select(self.table.columns)
+        return self.scan().where(F.col(BATCH) == batch).select(self.table.columns)
 
     def read_except(self, batch: str) -> DataFrame:
         """The table without whatever an earlier, interrupted attempt at `batch` wrote."""
         return self.scan().where(F.col(BATCH) != batch).select(self.table.columns)
 
-    def _folders_of(self, batch: str) -> str:
-        return "*=*/" * (len(self.partitions) - 1) + f"{BATCH}={checked_batch_name(batch)}"
-
 
 class ServerTable(BatchTable):
     """An append-only table with a folder for each server."""
@@ -168,11 +165,11 @@ class KeyedTable(ParquetTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows with these keys, add those with new keys and keep all others."""
-        self.merge(rows, lambda stored, changes: self._prefer(changes, stored))
+        self.merge(rows, partial(self._one_per_key, keep_stored=False))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows with new keys, leaving every stored row as it is."""
-        self.merge(rows, self._prefer)
+        self.merge(rows, partial(self._one_per_key, keep_stored=True))
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(their rows, changes)`."""
@@ -180,13 +177,18 @@ class KeyedTable(ParquetTable):
             self._write(combine(self.read(), changes))
             return
         with cached(changes):
+            # One value per partition, of which a table has few.
             touched = changes.select(self._partitioning.value(self.table)).distinct().collect()
             in_touched = F.col(self._partitioning.column).isin([row[0] for row in touched])
             self._write(combine(self.scan().where(in_touched).select(self.table.columns), changes))
 
-    def _prefer(self, preferred: DataFrame, others: DataFrame) -> DataFrame:
-        """One row per key. Unlike an anti-join, this reads a stream's micro-batch only once."""
-        ranked = union_all([preferred.withColumn("_preferred", F.lit(True)), others])
+    def _one_per_key(self, stored: DataFrame, changes: DataFrame, keep_stored: bool) -> DataFrame:
+        # Unlike an anti-join, this reads a micro-batch only once. And starting from `stored` runs
+        # it in the table's session, not in the stream's, where adaptive execution is off.
+        ranked = union_all(
+            rows.withColumn("_preferred", F.lit(preferred))
+            for rows, preferred in [(stored, keep_stored), (changes, not keep_stored)]
+        )
         values = [name for name in self.table.columns if name not in self.table.key]
         return greatest_row(ranked, self.table.key, ["_preferred", *values])
 

@@ -35,6 +35,9 @@ class LogStore:
         """An empty store in a new workspace."""
         return cls(spark, Workspace(spark).root)
 
+    def exists(self) -> bool:
+        return self.servers.path.exists()
+
     def log(self, table: Table) -> ServerTable:
         return ServerTable(self.root / table.name, table)
 

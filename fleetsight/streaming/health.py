@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fleetsight.functions.clock import HOUR, duration
+from fleetsight.functions.clock import HOUR
 from fleetsight.functions.signals import health_grade, health_label, present, reaches
 from fleetsight.operators.copies import COPIES, repeat_rows
 from fleetsight.reports.health import SpikeRule, distinct_readings, spike_pairs
@@ -77,9 +77,6 @@ def start_resource_spikes(
         readings = with_watermark(
             distinct_readings(timely), "reading_time", "instant", disorder_seconds(lateness_seconds)
         )
-        # Restating the time range on the watermarked columns lets Spark evict old readings.
-        earlier = F.col("previous_instant")
-        in_reach = F.col("instant").between(earlier, earlier + duration(rule.within_seconds))
-        pairs = spike_pairs(readings, rule).where(in_reach)
+        pairs = spike_pairs(readings, rule, time="instant")
         job.append_to(RESOURCE_SPIKES, repeat_rows(pairs, F.col(COPIES)))
     return job

@@ -140,10 +140,9 @@ def start_correlate_security(
         requests = bounded(APP_LOGS, app_logs, "end_point", "requested")
         events = bounded(SECURITY_LOGS, security_logs, "security_level", "graded")
         events = events.withColumnRenamed(COPIES, "event_copies")
-        # Restating the time range on the watermarked columns lets Spark evict old rows.
-        requested = F.col("requested")
-        in_reach = F.col("graded").between(requested, requested + duration(within_seconds))
-        pairs = request_event_pairs(requests, events, level, within_seconds).where(in_reach)
+        pairs = request_event_pairs(
+            requests, events, level, within_seconds, times=("requested", "graded")
+        )
         copies = F.col(COPIES) * F.col("event_copies")
         job.append_to(CORRELATED_REQUESTS, repeat_rows(pairs, copies))
     return job

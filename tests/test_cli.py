@@ -44,8 +44,10 @@ def test_plans_are_listed_and_run(fleetsight, sample_dir):
     assert "request_count" in fleetsight("run", "total_requests", sample_dir)
 
 
-def test_mistakes_are_explained(fleetsight, tmp_path):
+def test_mistakes_are_explained(fleetsight, store, tmp_path):
     with pytest.raises(SystemExit, match="no plan named"):
         fleetsight("run", "nonsense", tmp_path)
+    with pytest.raises(SystemExit, match="no store at"):
+        fleetsight("status", tmp_path / "mistyped")
     with pytest.raises(SystemExit, match="holds no logs"):
-        fleetsight("load", tmp_path / "store", tmp_path, "--batch", "monday")
+        fleetsight("load", store.root, tmp_path, "--batch", "monday")
