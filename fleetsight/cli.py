@@ -172,6 +172,7 @@ _COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, or else the process's own, name."""
     parser = argparse.ArgumentParser(prog="fleetsight", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in _COMMANDS.items():

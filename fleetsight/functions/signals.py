@@ -50,6 +50,7 @@ def present(*columns: str) -> Column:
 
 
 def is_one_of(column: str, values: Sequence[str]) -> Column:
+    """`column` equals one of `values`, ignoring case."""
     return F.lower(column).isin([value.lower() for value in values])
 
 
@@ -59,22 +60,27 @@ def client_address() -> Column:
 
 
 def is_failed_request() -> Column:
+    """The status is 400 or more. An impossible code above 599 counts as a failure too."""
     return F.col("status_code") >= 400
 
 
 def has_error_status(lowest: int = 400, highest: int = 599) -> Column:
+    """A process message reports an error."""
     return F.col("status_code").between(lowest, highest)
 
 
 def is_flagged(levels: Sequence[str] = FLAGGED_LEVELS) -> Column:
+    """A security event is serious enough for an alert."""
     return is_one_of("security_level", levels)
 
 
 def is_sign_in(endpoints: Sequence[str] = SIGN_IN_ENDPOINTS) -> Column:
+    """The endpoint takes a password."""
     return is_one_of("end_point", endpoints)
 
 
 def mentions_crash(keywords: Sequence[str] = CRASH_KEYWORDS) -> Column:
+    """A keyword occurs anywhere in the message."""
     message = F.lower("message")
     return any_of(message.contains(keyword.lower()) for keyword in keywords)
 
@@ -92,6 +98,7 @@ def health_grade(
 
 
 def health_label(grade: Column) -> Column:
+    """The label for a result of `health_grade`."""
     return F.elt(grade + 1, *map(F.lit, HEALTH_LABELS))
 
 

@@ -41,6 +41,7 @@ def with_last_seen(servers: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def update_last_seen(store: LogStore, sessions: DataFrame) -> None:
+    """Record the startups in `sessions` in the registry. Their order and repeats do not matter."""
     store.servers.merge(sessions, with_last_seen)
 
 

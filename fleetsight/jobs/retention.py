@@ -97,4 +97,5 @@ def thinned_requests(store: LogStore) -> BatchTable:
 def archive_thinned_requests(
     store: LogStore, app_logs: DataFrame, batch: str, keep_one_in: int = 10
 ) -> None:
+    """Add the errors of `app_logs`, and a sample of its clients, to the archive as `batch`."""
     thinned_requests(store).append(thin_requests(app_logs, keep_one_in), batch)

@@ -80,7 +80,7 @@ def _mask_rare_words(lines: DataFrame) -> DataFrame:
     median = F.get("ranked", F.floor(F.size("ranked") / 2).cast("int"))["support"]
     rare = F.filter("ranked", lambda word: word["support"] < _PARAMETER_SHARE * median)
     parameters = (
-        words.join(supports, "place")
+        words.join(stage(supports), "place")
         .groupBy("id")
         .agg(by_support.alias("ranked"))
         .select("id", rare["position"].alias("positions"))
@@ -107,7 +107,7 @@ def _mask_varying_words(templates: DataFrame) -> DataFrame:
     # One word per pass, since masking two at once could leave a template with no fixed word.
     parameters = (
         words.where(~is_wildcard)
-        .join(varying, "rest", "left_semi")
+        .join(stage(varying), "rest", "left_semi")
         .groupBy("id")
         .agg(F.array(F.min("position")).alias("positions"))
     )

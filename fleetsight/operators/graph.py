@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = remaining.toDF("vertex", "component").limit(0)
     merges = []
     while not remaining.isEmpty():
-        merged = _lowest_neighbours(remaining, seed=len(merges))
+        merged = stage(_lowest_neighbours(remaining, seed=len(merges)))
         merges.append(merged)
         contracted = (
             remaining.join(merged.toDF("source", "new_source"), "source")
@@ -93,7 +93,7 @@ def page_rank(
 
     Vertices without edges spread their score evenly, which only rescales the solution of
     `mass = 1 + damping * inflow`. So that simpler system is solved, and normalised at the end.
-    Its total mass grows geometrically toward its limit, which bounds the remaining error.
+    A step adds at most `damping` times what the last one added, which bounds the remaining error.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = edges.join(outgoing, "source").select(
@@ -101,16 +101,15 @@ def page_rank(
     )
     # An empty loop on each vertex keeps those without inflow in the result.
     flows = stage(shares.union(vertices.select("vertex", "vertex", F.lit(0.0))))
-    next_mass = 1 + damping * F.sum(F.col("mass") * F.col("share"))
-    decay = damping**_STEPS_PER_JOB
+    mass_inflow = damping * F.sum(F.col("mass") * F.col("share"))
+    gain_inflow = damping * F.sum(F.col("gain") * F.col("share"))
 
-    masses = vertices.select("vertex", F.lit(1.0))
-    total = 0.0
+    masses = vertices.select("vertex", F.lit(1.0), F.lit(1.0))
     while True:
         for _ in range(_STEPS_PER_JOB):
-            inflows = masses.toDF("source", "mass").join(flows, "source")
-            masses = inflows.groupBy("target").agg(next_mass)
-        masses = stage(masses.toDF("vertex", "mass"))
-        previous, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
-        if (total - previous) * decay / (1 - decay) <= tolerance * total:
+            passed_on = masses.toDF("source", "mass", "gain").join(flows, "source")
+            masses = passed_on.groupBy("target").agg(1 + mass_inflow, gain_inflow)
+        masses = stage(masses.toDF("vertex", "mass", "gain"))
+        total, last_gain = masses.agg(F.sum("mass"), F.sum("gain")).first()
+        if total is None or last_gain * damping / (1 - damping) <= tolerance * total:
             return masses.select("vertex", (F.col("mass") / total).alias("score"))

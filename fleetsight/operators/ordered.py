@@ -35,10 +35,12 @@ def total(value: Column | str) -> Fold:
 
 
 def greatest(value: Column | str) -> Fold:
+    """The maximum, which is null over no rows."""
     return Fold(value, F.max, F.greatest)
 
 
 def least(value: Column | str) -> Fold:
+    """The minimum, which is null over no rows."""
     return Fold(value, F.min, F.least)
 
 
@@ -138,6 +140,7 @@ def mark_first(
     is_first = F.row_number().over(Window.partitionBy(*keys, _ORIGIN).orderBy(*order)) == 1
     return (
         rows.withColumn(_ORIGIN, F.spark_partition_id())
+        .repartition(partitions, *keys, _ORIGIN)
         .withColumn(_ORIGIN, F.when(~is_first, F.col(_ORIGIN)))
         .repartitionByRange(partitions, *keys, _ORIGIN)
         .withColumn(name, F.col(_ORIGIN).isNull() & is_first)

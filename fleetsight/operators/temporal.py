@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsight.functions.clock import HOUR, MINUTE, duration, slot_key
+from fleetsight.functions.clock import HOUR, MINUTE, duration, slot_key, slot_start
 from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import SLICE, fold_earlier, greatest, least, total
-from fleetsight.sources.workspace import stage
+from fleetsight.sources.workspace import materialize, stage
 
 _COUNT_SLOT = 10 * MINUTE
 
@@ -146,15 +146,20 @@ def count_between(
         return F.struct(time.alias("_time"), F.lit(turn).alias("_turn"), F.lit(sign).alias("_sign"))
 
     both_edges = F.inline(F.array(edge(start, start_turn, -1), edge(end, end_turn, 1)))
-    edges = stage(ranges.select("*", both_edges).withColumn(SLICE, slot_key("_time", _COUNT_SLOT)))
+    edges = materialize(
+        ranges.select("*", both_edges).withColumn(SLICE, slot_key("_time", _COUNT_SLOT))
+    )
     # Exact times matter only in the slots that hold an edge. Any other shrinks to a single row.
-    with_edge = edges.groupBy(*keys, SLICE).agg(F.lit(True).alias("_has_edge"))
+    with_edge = stage(edges.groupBy(*keys, SLICE).agg(F.lit(True).alias("_has_edge")))
+    coarse_time = F.when(F.col("_has_edge"), F.col(event_time)).otherwise(
+        slot_start(SLICE, _COUNT_SLOT)
+    )
     arrivals = (
         events.withColumn(SLICE, slot_key(event_time, _COUNT_SLOT))
         .join(with_edge, [*keys, SLICE], "left")
-        .groupBy(*keys, SLICE, F.when(F.col("_has_edge"), F.col(event_time)).alias("_time"))
+        .groupBy(*keys, coarse_time.alias("_time"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
-        .withColumn("_turn", F.lit(1))
+        .withColumns({"_turn": F.lit(1), SLICE: slot_key("_time", _COUNT_SLOT)})
     )
     totals = fold_earlier(
         union_all([edges, arrivals]),

@@ -33,6 +33,7 @@ class Rule(NamedTuple):
 
 
 def required_rules(table: Table) -> list[Rule]:
+    """Required values are not null. Empty text is a value."""
     return [
         Rule(field.name, "missing", F.col(field.name).isNull())
         for field in table.fields
@@ -41,6 +42,7 @@ def required_rules(table: Table) -> list[Rule]:
 
 
 def range_rules(table: Table) -> list[Rule]:
+    """Numbers lie within their range. Null passes."""
     rules = []
     for field in table.fields:
         beyond = []
@@ -54,6 +56,7 @@ def range_rules(table: Table) -> list[Rule]:
 
 
 def domain_rules(table: Table) -> list[Rule]:
+    """Text fits its column, and is a listed level where there are any. Null passes."""
     rules = []
     for field in table.fields:
         if field.max_length is not None:
@@ -95,6 +98,7 @@ def is_accepted() -> Column:
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The rows that broke no rule."""
     return judged.where(is_accepted()).drop(REASONS)
 
 
@@ -136,6 +140,7 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
 
 
 def flag_unknown_servers(rows: DataFrame, servers: DataFrame) -> DataFrame:
+    """Refuse the rows of servers that are not in the registry `servers`."""
     registered = servers.select("server_id", F.lit(True).alias("_registered"))
     rule = Rule("server_id", "unregistered", F.col("_registered").isNull())
     return flag(rows.join(registered, "server_id", "left"), [rule]).drop("_registered")
@@ -151,8 +156,8 @@ def flag_repeated_keys(
     key = list(table.key)
     contenders = judged.withColumn("_stored", F.lit(False))
     if stored is not None:
-        taken = stored.select(key).join(judged.select(key), key, "left_semi")
-        contenders = union_all([contenders, taken.withColumn("_stored", F.lit(True))])
+        taken = _keys_also_in(stored, judged, key).withColumn("_stored", F.lit(True))
+        contenders = union_all([contenders, taken])
     values = ["received_at", *(name for name in table.content if name not in key)]
     order = [F.desc("_stored"), F.asc_nulls_first(REASONS), *map(F.asc_nulls_last, values)]
     ranked = mark_first(contenders, key, order, "_first", partitions).where(~F.col("_stored"))
@@ -184,7 +189,7 @@ def judge_deliveries(
     arrivals = rows.select(*key, "received_at")
     if stored is not None:
         # A null time sorts first and equals nothing, so a stored key beats every delivery.
-        arrivals = union_all([arrivals, stored.select(key).join(arrivals, key, "left_semi")])
+        arrivals = union_all([arrivals, _keys_also_in(stored, rows, key)])
     contested = stage(
         arrivals.groupBy(*key, "received_at")
         .count()
@@ -229,3 +234,8 @@ def judge_new_entries(entries: DataFrame, table: Table, existing: DataFrame) ->
         rule = Rule(name, "repeated", F.col("_eligible") & (order > F.col("_first")))
         judged = flag(judged, [rule]).drop("_value", "_first")
     return judged.drop("_eligible")
+
+
+def _keys_also_in(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The stored keys that `rows` bring again. For a small batch, they need no shuffle."""
+    return stored.select(key).join(rows.select(key).distinct(), key, "left_semi")

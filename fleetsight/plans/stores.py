@@ -13,6 +13,7 @@ FIRST_BATCH = "1"
 
 
 def store_with_servers(spark: SparkSession, data_dir: str) -> LogStore:
+    """A store that holds only the registry."""
     store = LogStore.scratch(spark)
     store.servers.insert_missing(read_input(spark, data_dir, SERVERS))
     return store
@@ -26,12 +27,14 @@ def store_with_logs(spark: SparkSession, data_dir: str, *logs: Table) -> LogStor
 
 
 def store_with_earlier_alerts(spark: SparkSession, data_dir: str) -> LogStore:
+    """A store that holds only the alerts exported from an earlier installation."""
     store = LogStore.scratch(spark)
     store.alerts.append(read_input(spark, data_dir, STORED_ALERTS), "imported")
     return store
 
 
 def store_with_earlier_rollup(spark: SparkSession, data_dir: str) -> LogStore:
+    """A store that holds only the rollup exported from an earlier installation."""
     store = LogStore.scratch(spark)
     store.hourly_rollup.insert_missing(read_input(spark, data_dir, STORED_ROLLUP))
     return store

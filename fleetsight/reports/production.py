@@ -97,7 +97,6 @@ def crash_context(
     )
     readings = (
         metrics.where(present("metric_timestamp"))
-        .join(crashes, list(SESSION_KEY), "left_semi")
         .groupBy(*SESSION_KEY, F.col("metric_timestamp").alias("reading_time"))
         .agg(F.max(CPU).alias("cpu_pct"), F.max(MEMORY).alias("memory_mb"))
     )

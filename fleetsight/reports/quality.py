@@ -83,7 +83,7 @@ def check_session_links(child_logs: Logs, sessions: DataFrame) -> DataFrame:
     links = _for_each(
         child_logs, lambda table, rows: rows.select("server_id", _row_id(table), "log_id")
     )
-    known = sessions.select(*SESSION_KEY).distinct()
+    known = stage(sessions.select(*SESSION_KEY).distinct())
     return links.join(known, list(SESSION_KEY), "left_anti").select(links.columns)
 
 

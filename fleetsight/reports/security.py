@@ -42,6 +42,7 @@ def attempts(security_logs: DataFrame, rule: BurstRule = BurstRule()) -> DataFra
 
 
 def attempt_summary() -> list[Column]:
+    """Aggregates for the number of attempts in a group and the time they span."""
     return [
         F.count("*").alias("attempt_count"),
         F.min("sec_timestamp").alias("first_attempt"),
@@ -196,8 +197,8 @@ def attack_campaigns(security_logs: DataFrame, rule: BurstRule = BurstRule()) ->
         .groupBy(*CLIENT_KEY, slot_of("minute_start", HOUR).alias("hour"))
         .count()
     )
-    leaders = strikes.groupBy("server_id", "hour").agg(F.min("client_ip").alias("target"))
-    links = strikes.join(leaders, ["server_id", "hour"]).withColumnRenamed("client_ip", "source")
+    leaders = stage(strikes.groupBy("server_id", "hour").agg(F.min("client_ip").alias("target")))
+    links = strikes.withColumnRenamed("client_ip", "source").join(leaders, ["server_id", "hour"])
     members = (
         strikes.groupBy("client_ip")
         .agg(F.sum("count").alias("burst_count"))
@@ -207,6 +208,6 @@ def attack_campaigns(security_logs: DataFrame, rule: BurstRule = BurstRule()) ->
     campaigns = members.groupBy("component").agg(
         F.min("client_ip").alias("campaign"), F.count("*").alias("campaign_size")
     )
-    return members.join(campaigns, "component").select(
+    return members.join(stage(campaigns), "component").select(
         "client_ip", "campaign", "campaign_size", "burst_count"
     )

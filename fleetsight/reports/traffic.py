@@ -23,6 +23,7 @@ ALL = "(all)"
 
 
 def request_counts() -> list[Column]:
+    """Aggregates for the requests in a group and how many of them failed."""
     return [
         F.count("*").alias("request_count"),
         F.count_if(is_failed_request()).alias("error_count"),

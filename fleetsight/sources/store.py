@@ -39,6 +39,7 @@ class LogStore:
         return self.servers.path.exists()
 
     def log(self, table: Table) -> ServerTable:
+        """The stored rows of a log."""
         return ServerTable(self.root / table.name, table)
 
     def quarantine(self, table: Table) -> BatchTable:
@@ -47,6 +48,7 @@ class LogStore:
         return BatchTable(self.root / "quarantine" / table.name, with_reasons)
 
     def tables(self) -> list[ParquetTable]:
+        """The nine tables that every store has."""
         logs = [self.log(table) for table in LOGS]
         return [self.servers, self.event_types, *logs, self.alerts, self.hourly_rollup]
 
@@ -56,6 +58,7 @@ class LogStore:
             stored.read().createOrReplaceTempView(stored.table.name)
 
     def is_finished(self, batch: str) -> bool:
+        """Whether all tables of `batch` have been written."""
         return self._marker(batch).exists()
 
     def mark_finished(self, batch: str) -> None:

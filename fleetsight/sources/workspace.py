@@ -30,8 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark knows.
 
-    Staging the small side of a join lets Spark broadcast it, if it does prove small, without
-    first shuffling the large side. In a loop, it keeps size estimates from multiplying.
+    Stage a summary before joining it to rows with a hot key. If it proves small, Spark broadcasts
+    it without first shuffling the rows. If not, Spark can split the hot key, which it cannot do
+    while the join reuses the partitioning of an aggregate. In a loop, staging also keeps size
+    estimates from multiplying.
     """
     path = str(_new_folder(rows.sparkSession))
     rows.write.parquet(path)

@@ -37,6 +37,7 @@ RESOURCE_SPIKES = Table.of(
 
 
 def health_board(store: LogStore) -> KeyedTable:
+    """The table that `start_health_board` keeps."""
     return KeyedTable(live_path(store, HEALTH_BOARD), HEALTH_BOARD, IN_ONE_PIECE)
 
 

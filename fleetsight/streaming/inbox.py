@@ -25,11 +25,13 @@ class Inbox:
         self.root = SharedPath(spark, str(root))
 
     def stream(self, table: Table) -> DataFrame:
+        """The rows of `table` as a stream, with its declared schema."""
         folder = self.root / table.name
         folder.make_folder()
         return self.spark.readStream.schema(table.schema).parquet(str(folder))
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to the folder of `table` as new files."""
         rows.write.mode("append").parquet(str(self.root / table.name))
 
 

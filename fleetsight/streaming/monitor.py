@@ -97,8 +97,8 @@ class _Monitor:
     def _recheck_minutes_of(self, new_attempts: DataFrame) -> None:
         """Look for bursts among all stored events that share a minute with a new attempt."""
         minute = floor_time("sec_timestamp", MINUTE).alias("minute")
-        touched = new_attempts.select(*CLIENT_KEY, minute).distinct()
-        oldest = new_attempts.agg(F.min(minute)).first()[0]
+        touched = materialize(new_attempts.select(*CLIENT_KEY, minute).distinct())
+        oldest = touched.agg(F.min("minute")).first()[0]
         if oldest is None:
             return
         related = (

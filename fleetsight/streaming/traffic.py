@@ -48,6 +48,7 @@ def start_hourly_rollup(
 
 
 def multi_server_ips(store: LogStore) -> KeyedTable:
+    """The table that `start_multi_server_ips` keeps."""
     return KeyedTable(live_path(store, MULTI_SERVER_IPS), MULTI_SERVER_IPS, BY_WEEK)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetsight.concurrency import shuffle_partitions
 from fleetsight.functions.clock import DAY, HOUR
 from fleetsight.jobs.fleet import fleet_status
+from fleetsight.operators.copies import repeat_rows
 from fleetsight.streaming import health, monitor, security, traffic
 from fleetsight.streaming.inbox import Inbox
 from fleetsight.streaming.lateness import set_aside_table
@@ -181,3 +183,10 @@ def test_a_running_job_takes_deliveries_until_it_is_stopped(store, inbox, delive
     finally:
         job.stop()
     assert not job.queries[0].isActive
+
+
+def test_copies_of_a_reading_take_little_state_and_all_count(store, inbox, rows, deliver, catch_up):
+    inbox.deliver(METRICS, repeat_rows(rows(METRICS, {}), F.lit(50_000)))
+    deliver(METRICS, 1, 1, **{MEMORY: 9000})
+    assert state_rows(catch_up(health.start_resource_spikes, METRICS)) < 100
+    assert read_appended(store, health.RESOURCE_SPIKES).count() == 100_000
