@@ -6,13 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from fleetsight.jobs import fleet, loading, publishing, quarantine, registry, retention
 from fleetsight.plans.catalog import all_plans
-from fleetsight.plans.defaults import PERIOD_END, PERIOD_START
 from fleetsight.session import build_session
 from fleetsight.sources.inputs import has_input, read_input, read_inputs
 from fleetsight.sources.seeds import seed_dimensions
@@ -91,9 +90,8 @@ def refusals(options: Options) -> None:
 
 def report(options: Options) -> None:
     """Run one standard report on the store."""
-    reports = publishing.standard_reports(
-        _open_store(options), options.start, options.end, options.server
-    )
+    store = _open_store(options)
+    reports = publishing.standard_reports(store, *_cost_period(options), options.server)
     if options.name not in reports:
         raise SystemExit(f"Choose one of: {', '.join(reports)}")
     _emit(reports[options.name], options)
@@ -102,7 +100,7 @@ def report(options: Options) -> None:
 def publish(options: Options) -> None:
     """Write all standard reports to a new folder."""
     store = _open_store(options)
-    publishing.publish_report_pack(store, options.folder, options.start, options.end).show()
+    publishing.publish_report_pack(store, options.folder, *_cost_period(options)).show()
 
 
 def sql(options: Options) -> None:
@@ -145,8 +143,8 @@ _ARGUMENTS = {
     },
     "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "date to count from"},
     "--keep-days": {"type": int, "required": True, "help": "days of logs to keep"},
-    "--start": {"type": datetime.fromisoformat, "default": PERIOD_START, "help": "costs from"},
-    "--end": {"type": datetime.fromisoformat, "default": PERIOD_END, "help": "costs until"},
+    "--start": {"type": datetime.fromisoformat, "help": "costs from; the month before --end"},
+    "--end": {"type": datetime.fromisoformat, "help": "costs until; the start of this month"},
     "--server": {"type": int, "action": "append", "help": "read only this server; may repeat"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 40, "help": "rows to show when there is no --output"},
@@ -194,6 +192,16 @@ def _open_store(options: Options) -> LogStore:
     return store
 
 
+def _cost_period(options: Options) -> tuple[datetime, datetime]:
+    """The period asked for, which by default is the last whole month."""
+
+    def month_of(time: datetime) -> datetime:
+        return datetime(time.year, time.month, 1)
+
+    end = options.end or month_of(datetime.now())
+    return options.start or month_of(end - timedelta(days=1)), end
+
+
 def _emit(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsight.concurrency import run_together
+from fleetsight.functions.signals import is_one_of
 from fleetsight.jobs.alerting import detect_brute_force
 from fleetsight.jobs.loading import load_batches
 from fleetsight.jobs.registry import create_store
@@ -92,7 +93,7 @@ def fleet_status(store: LogStore) -> DataFrame:
     )
 
     def alerts_of(alert_type: str, *counts: Column) -> DataFrame:
-        alerts = store.alerts.read().where(F.col("alert_type") == alert_type)
+        alerts = store.alerts.read().where(is_one_of("alert_type", [alert_type]))
         return alerts.groupBy("server_id").agg(*counts)
 
     return attach(

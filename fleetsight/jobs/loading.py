@@ -41,7 +41,7 @@ def store_log(
 ) -> None:
     """Clean `rows`, append the valid ones to their log and quarantine the others with reasons.
 
-    Every row lands in exactly one of the two, and writing a batch again replaces it.
+    Every row lands in exactly one of the two, also if the same batch is written again.
     """
     with cached(judge_log(rows, table, servers, _stored_before(store, table, batch))) as judged:
         # The log comes last: writing it makes Spark drop the cache, which was read from it.
@@ -56,10 +56,8 @@ def write_batch(store: LogStore, batch: str, deliveries: Deliveries) -> None:
         store.spark,
         (partial(store_log, store, *delivery, batch, servers) for delivery in deliveries.items()),
     )
-    if SESSIONS in deliveries:
-        update_last_seen(store, store.log(SESSIONS).read_batch(batch))
-    if SECURITY_LOGS in deliveries:
-        raise_security_alerts(store, store.log(SECURITY_LOGS).read_batch(batch), batch)
+    # Not before now: the registry must stay as it is while logs are being checked against it.
+    run_together(store.spark, (partial(_follow_up, store, table, batch) for table in deliveries))
 
 
 def load_batches(
@@ -113,7 +111,7 @@ def reconcile(store: LogStore, batches: Mapping[str, Deliveries]) -> DataFrame:
 def store_log_strictly(
     store: LogStore, table: Table, rows: DataFrame, batch: str, servers: DataFrame
 ) -> None:
-    """Like `store_log`, but one bad row sends its server's whole delivery to the quarantine."""
+    """Store rows uncleaned, unless one bad row sends their whole delivery to the quarantine."""
     judged = judge_deliveries(rows, table, servers, _stored_before(store, table, batch))
     with cached(judged):
         store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
@@ -143,6 +141,13 @@ def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
     )
 
 
+def _follow_up(store: LogStore, table: Table, batch: str) -> None:
+    if table == SESSIONS:
+        update_last_seen(store, store.log(table).read_batch(batch))
+    elif table == SECURITY_LOGS:
+        raise_security_alerts(store, store.log(table).read_batch(batch), batch)
+
+
 def _require_faultless(store: LogStore, batch: str, deliveries: Deliveries) -> None:
     for table, rows in deliveries.items():
         judged = judge_log(rows, table, store.servers.read(), _stored_before(store, table, batch))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetsight.functions.clock import MINUTE, moment, seconds_between, slot_of, slot_start
 from fleetsight.functions.signals import client_address, is_flagged, is_sign_in, present
 from fleetsight.models.classifier import score_later_cases, signed_log
+from fleetsight.operators.frames import aggregate_joined
 from fleetsight.operators.temporal import has_neighbour
 from fleetsight.operators.validation import without_impossible_values
 from fleetsight.reports.scoring import BRUTE_FORCE, CRASH, SPIKE
@@ -76,7 +77,7 @@ def learn_spike_readings(
     A spike stands above the lows both before and after it. Slow growth stands above only those
     before, and noise lifts a single reading but not its neighbours.
     """
-    times = (
+    times = stage(
         _plausible_readings(metrics)
         .groupBy(*SESSION_KEY, "metric_timestamp")
         .agg(*(F.max(measure).alias(measure) for measure in _NOTICEABLE))
@@ -132,19 +133,17 @@ def learn_crash_risk(
     """Score each session's risk of crashing from the levels and trends of its first readings."""
     readings = _plausible_readings(metrics)
     starts = readings.groupBy(*SESSION_KEY).agg(F.min("metric_timestamp").alias("first_reading"))
-    openings = (
+    early_readings = (
         readings.join(stage(starts), list(SESSION_KEY))
         .withColumn("elapsed", seconds_between("first_reading", "metric_timestamp"))
         .where(F.col("elapsed") <= observe_seconds)
-        .groupBy(*SESSION_KEY, "first_reading")
-        .agg(
-            *(F.avg(measure).alias(measure) for measure in _NOTICEABLE),
-            *(
-                (F.regr_slope(measure, "elapsed") * observe_seconds).alias(f"{measure}_change")
-                for measure in _NOTICEABLE
-            ),
-        )
     )
+    levels = [F.avg(measure).alias(measure) for measure in _NOTICEABLE]
+    changes = [
+        (F.regr_slope(measure, "elapsed") * observe_seconds).alias(f"{measure}_change")
+        for measure in _NOTICEABLE
+    ]
+    openings = aggregate_joined(early_readings, [*SESSION_KEY, "first_reading"], *levels, *changes)
     features = [signed_log(F.col(measure)) for measure in _NOTICEABLE]
     features += [F.tanh(f"{measure}_change") for measure in _NOTICEABLE]
     # Memory that climbs while the load stays level is the mark of a leak.

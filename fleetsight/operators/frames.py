@@ -44,6 +44,16 @@ def attach(rows: DataFrame, keys: Sequence[str], *summaries: DataFrame) -> DataF
     return reduce(lambda joined, more: joined.join(more, list(keys), "left"), summaries, rows)
 
 
+def aggregate_joined(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for the result of a join on some of `keys`.
+
+    A plain aggregate would reuse the join's partitioning, and to keep that, Spark leaves a hot key
+    in one task. Grouping by a struct takes its own shuffle, so the join is free to be split.
+    """
+    groups = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return groups.select("_keys.*", *groups.columns[1:])
+
+
 def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows that are few compared with the work of finding them.
 

@@ -59,11 +59,12 @@ def has_neighbour(
     No pairs are formed. Each slot learns the latest time in it or the slot before, and the
     earliest in the slot after, and those two decide for every row in it.
     """
-    width = max(within_seconds, 1)
-    reach = duration(within_seconds)
+    if within_seconds < 1:
+        raise ValueError("within_seconds must be at least 1")
+    slot, reach = slot_key(time, within_seconds), duration(within_seconds)
     nearest = (
         others.select(*keys, time, F.explode(F.lit([-1, 0, 1])).alias("_shift"))
-        .groupBy(*keys, (slot_key(time, width) + F.col("_shift")).alias("_slot"))
+        .groupBy(*keys, (slot + F.col("_shift")).alias("_slot"))
         .agg(
             F.max(F.when(F.col("_shift") >= 0, F.col(time))).alias("_behind"),
             F.min(F.when(F.col("_shift") < 0, F.col(time))).alias("_ahead"),
@@ -72,7 +73,7 @@ def has_neighbour(
     distance = F.least(F.col(time) - F.col("_behind"), F.col("_ahead") - F.col(time))
     is_near = distance <= reach if ends_included else distance < reach
     return (
-        rows.withColumn("_slot", slot_key(time, width))
+        rows.withColumn("_slot", slot)
         .join(nearest, [*keys, "_slot"], "left")
         .select(*rows.columns, F.coalesce(is_near, F.lit(False)).alias(name))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import DAY, HOUR, MINUTE, seconds_between
 from fleetsight.functions.signals import any_of, present
-from fleetsight.operators.frames import union_all
+from fleetsight.operators.frames import aggregate_joined, union_all
 from fleetsight.operators.ordered import fold_earlier, greatest, slice_evenly
 from fleetsight.operators.validation import Rule, domain_rules, range_rules, required_rules
 from fleetsight.sources.workspace import stage
@@ -54,10 +54,10 @@ def check_key_collisions(logs: Logs) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), *_received_span())
         .where(F.col("deliveries") > 1)
     )
+    contents = _for_each(logs, lambda table, rows: rows.select(_row_id(table), *table.content))
+    deliveries = contents.join(repeated, key)
     return (
-        _for_each(logs, lambda table, rows: rows.select(_row_id(table), *table.content))
-        .join(repeated, key)
-        .distinct()
+        aggregate_joined(deliveries, deliveries.columns, F.count("*").alias("copies"))
         .groupBy(repeated.columns)
         .agg(F.count("*").alias("versions"))
         .select(*key, "deliveries", "versions", "first_received", "last_received")

@@ -17,6 +17,7 @@ from fleetsight.functions.signals import (
     present,
 )
 from fleetsight.operators.temporal import label_chains
+from fleetsight.sources.workspace import materialize
 
 UNKNOWN = "(unknown)"
 ALL = "(all)"
@@ -205,7 +206,7 @@ def traffic_subtotals(app_logs: DataFrame, servers: DataFrame, event_types: Data
 
 def client_visits(app_logs: DataFrame, idle_seconds: int = 30 * MINUTE) -> DataFrame:
     """Each address's requests, across all servers, cut into visits at longer pauses."""
-    spans = (
+    spans = materialize(
         app_logs.where(present("client_ip", "app_timestamp"))
         .groupBy(client_address(), "server_id", slot_of("app_timestamp", idle_seconds))
         .agg(

@@ -7,7 +7,7 @@ import pytest
 
 from fleetsight.cli import main
 from fleetsight.plans.catalog import all_plans
-from fleetsight.tables import APP_LOGS
+from fleetsight.tables import APP_LOGS, SESSIONS
 
 
 @pytest.fixture
@@ -39,6 +39,12 @@ def test_a_day_in_the_life_of_a_store(fleetsight, rows, tmp_path):
     assert sorted(expired.split()) == [f"{store}/app_logs/server_id={n}" for n in (1, 2)]
 
 
+@pytest.mark.parametrize("end, is_billed", [("2025-04-01", True), ("2025-05-01", False)])
+def test_costs_cover_the_month_before_their_end(fleetsight, store, rows, end, is_billed):
+    store.log(SESSIONS).append(rows(SESSIONS, {}), "march")
+    assert ("North" in fleetsight("report", store.root, "server_cost", "--end", end)) == is_billed
+
+
 def test_plans_are_listed_and_run(fleetsight, sample_dir):
     assert len(fleetsight("plans").splitlines()) == len(all_plans())
     assert "request_count" in fleetsight("run", "total_requests", sample_dir)
