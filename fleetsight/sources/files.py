@@ -43,10 +43,13 @@ class SharedPath:
         self.file_system.mkdirs(self.hadoop_path)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, and any missing folders above it. Fails if the file exists."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
