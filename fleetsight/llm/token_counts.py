@@ -18,6 +18,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetsight.llm.arrays import Texts, changes, offsets_of, ranges
@@ -55,15 +57,16 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     definition = Path(tokenizer_file or default_tokenizer()).read_text("utf-8")
     _require_supported(json.loads(definition))
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    rows = documents.drop("n_bytes", "n_tokens").withColumn("text", whole_text())
-    passed = rows.drop("text").schema
+    others = F.struct("*").withField("text", F.lit(0)).alias("others")
+    rows = documents.drop("n_bytes", "n_tokens").select(others, whole_text())
+    schema = StructType([rows.schema["others"]]).add("n_bytes", "long").add("n_tokens", "long")
 
     def count(slab: pa.RecordBatch) -> Columns:
         texts = Texts.of(slab["text"])
-        counts = {"n_bytes": texts.lengths, "n_tokens": compile_counter(shared.value).count(texts)}
-        return {name: slab[name] for name in slab.column_names if name != "text"} | counts
+        counts = compile_counter(shared.value).count(texts)
+        return {"others": slab["others"], "n_bytes": texts.lengths, "n_tokens": counts}
 
-    return map_slabs(rows, count, passed.add("n_bytes", "long").add("n_tokens", "long"))
+    return map_slabs(rows, count, schema).select("others.*", "n_bytes", "n_tokens").drop("text")
 
 
 @lru_cache(maxsize=1)
