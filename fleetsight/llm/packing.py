@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from fleetsight.llm.tasks import Columns, map_groups
 from fleetsight.llm.token_counts import count_tokens
 from fleetsight.sources.workspace import stage
 
+_DOMINANT_SHARE = 0.25
 _PLACEMENTS = (
     "sequence_id bigint, position bigint, n_tokens bigint, doc_id bigint, first_token bigint, "
     "source string, cluster_id bigint"
@@ -46,7 +48,8 @@ def pack_sequences(
     other, nor more than `max_per_source` of one source.
 
     Pieces are dealt at random into shards, which spreads a dominant source or cluster over all of
-    them. Each shard places its pieces, longest first, in the fullest sequence that can take them.
+    them. Each shard places its pieces in the fullest sequence that can take them: longest first,
+    beginning with those of a source or cluster that by itself needs many of the sequences.
 
     A null or negative length is 0, and still gets a place. A null source or cluster conflicts with
     nothing. Ties go by id, and repeated rows are each placed. Other columns are ignored; no rows
@@ -113,7 +116,13 @@ def best_fit(
 
 def _pack(capacity: int, max_per_source: int, shard: pa.Table) -> Columns:
     ties = ("doc_id", "first_token", "source", "cluster_id")
-    shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in ties)])
+    # Left to the end, the short pieces of a dominant group would each have to open a bin.
+    bins_needed = np.maximum(_peers(shard["source"]) / max_per_source, _peers(shard["cluster_id"]))
+    many_bins = max(_DOMINANT_SHARE * shard["n_tokens"].to_numpy().sum() / capacity, 1)
+    shard = shard.append_column("dominant", [bins_needed > many_bins]).sort_by(
+        [(name, "descending") for name in ("dominant", "n_tokens")]
+        + [(name, "ascending") for name in ties]
+    )
     pieces = zip(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster_id"]))
     bins, positions = np.array(list(best_fit(pieces, capacity, max_per_source))).T
     return {
@@ -123,6 +132,12 @@ def _pack(capacity: int, max_per_source: int, shard: pa.Table) -> Columns:
     }
 
 
+def _peers(values: pa.ChunkedArray) -> np.ndarray:
+    """How often each value occurs, and 0 for null."""
+    counts = Counter(values.drop_null().to_pylist())
+    return np.array([counts[value] for value in values.to_pylist()])
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value, and none for null."""
     bits: dict[object, int] = {None: 0}
