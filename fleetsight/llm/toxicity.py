@@ -52,12 +52,7 @@ def fit_toxicity(
     is kept for toxic ones. Null labels are ignored, a document labelled both ways is toxic, and
     copies and most near copies count once. Without labels of both kinds, no span is tagged.
     """
-    texts, is_toxic, stands_for = _sample(documents, labels, max_documents, max_bytes)
-    originals = _Tokens(texts).first_of_near_copies(is_toxic)
-    tokens, is_toxic = _Tokens(texts.take(originals)), is_toxic[originals]
-    model = _fit_field(tokens, _label_tokens(tokens, is_toxic))
-    evidence = _evidence(tokens, tokens.marginals(model))
-    return replace(model, calibration=_fit_logistic(evidence, is_toxic, stands_for[originals]))
+    return _fit(*_sample(documents, labels, max_documents, max_bytes))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -191,28 +186,51 @@ def _sample(
     return sample["text"].combine_chunks(), is_toxic, labelled / sampled
 
 
+def _fit(texts: pa.Array, is_toxic: np.ndarray, stands_for: np.ndarray) -> ToxicityModel:
+    originals = _Tokens(texts).first_of_near_copies(is_toxic)
+    tokens, is_toxic = _Tokens(texts.take(originals)), is_toxic[originals]
+    model = _fit_field(tokens, _label_tokens(tokens, is_toxic))
+    evidence = _evidence(tokens, tokens.marginals(model))
+    return replace(model, calibration=_fit_logistic(evidence, is_toxic, stands_for[originals]))
+
+
 def _label_tokens(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Mark, in toxic documents, the words with a form that is a cue.
 
-    A form is a cue if its documents are likelier under "nearly all are toxic" than under "it falls
-    like any word", by a factor above the number of distinct words, any of which might pass by luck.
+    The search is repeated on the toxic documents that no cue explains yet, among which the cues
+    of a rare language stand out.
     """
     in_toxic = is_toxic[tokens.documents]
-    chance = in_toxic.mean() if len(in_toxic) else 0
+    tags = np.zeros(len(in_toxic), bool)
+    unexplained = is_toxic
+    while (found := _cues(tokens, unexplained, ~is_toxic)).any():
+        tags |= in_toxic & found[tokens.terms]
+        unexplained = is_toxic & (np.bincount(tokens.documents, tags) == 0)
+    return tags
+
+
+def _cues(tokens: _Tokens, is_toxic: np.ndarray, is_clean: np.ndarray) -> np.ndarray:
+    """Which distinct words have a form that sets the toxic documents apart from the clean ones.
+
+    A form does if its documents are likelier under "nearly all are toxic" than under "it falls like
+    any word", by a factor above the number of distinct words, any of which might pass by luck.
+    """
+    chance = tokens.lengths @ is_toxic / max(tokens.lengths @ (is_toxic | is_clean), 1)
+    has_cue = np.zeros(tokens.forms.shape[1], bool)
     if not 0 < chance < _CUE_PURITY:
-        return np.zeros(len(in_toxic), bool)
-    votes = np.log(np.where(is_toxic, _CUE_PURITY / chance, (1 - _CUE_PURITY) / (1 - chance)))
+        return has_cue
+    for_cue, against = np.log([_CUE_PURITY / chance, (1 - chance) / (1 - _CUE_PURITY)])
+    votes = for_cue * is_toxic - against * is_clean
     uses, counts = np.unique_counts(tokens.terms.astype(np.int64) << 32 | tokens.documents)
-    has_cue = np.zeros(tokens.forms.shape[1], bool)
     for forms in tokens.forms:
-        _, numbers = np.unique(forms, return_inverse=True)
+        numbers = np.unique_inverse(forms).inverse_indices
         holdings, owners = np.unique_inverse(numbers[uses >> 32] << 32 | uses & 0xFFFFFFFF)
+        held, holders = holdings >> 32, holdings & 0xFFFFFFFF
         # Repeats in one document say more than a single use, but less than separate documents.
-        strength = 1 + np.log(np.bincount(owners, counts))
-        support = np.bincount(holdings >> 32, votes[holdings & 0xFFFFFFFF] * strength)
-        is_cue = (support > np.log(len(forms))) & (np.bincount(holdings >> 32) > 1)
+        support = np.bincount(held, votes[holders] * (1 + np.log(np.bincount(owners, counts))))
+        is_cue = (support > np.log(len(forms))) & (np.bincount(held, is_toxic[holders]) > 1)
         has_cue |= is_cue[numbers] & (forms != 0)
-    return in_toxic & has_cue[tokens.terms]
+    return has_cue
 
 
 def _fit_field(tokens: _Tokens, tags: np.ndarray) -> ToxicityModel:
