@@ -58,7 +58,7 @@ def extract_main_text(
         located.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
     )
     cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url"), "cohorts"))
-    dealt = located.join(large_hosts, "host", "left").select(*located.columns, cohort.alias("cohort"))
+    dealt = located.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
     return map_groups(
         dealt, ["host", "cohort"], _extract_cohort, "page_id bigint, url string, text string"
     )
@@ -71,7 +71,8 @@ def main_texts(sources: Sequence[str]) -> list[str]:
     for source in dict.fromkeys(sources):
         shape = shapes[source] = _Shape.of([_without_furniture(parse(source))])
         wrapper.absorb(shape)
-        witnesses.setdefault(tuple(line.text for leaf in shape.leaves for line in leaf.nodes), shape)
+        lines = tuple(line.text for leaf in shape.leaves for line in leaf.nodes)
+        witnesses.setdefault(lines, shape)
     for shape in witnesses.values():
         for leaf in shape.leaves:
             leaf.slot.fillings.append(leaf.nodes)
@@ -134,6 +135,7 @@ class _Slot:
     element: Element
     children: list[_Slot] = field(default_factory=list)
     fillings: list[list[Node]] = field(default_factory=list)
+    is_repeated: bool = False
     is_content: bool = True
     constant_lines: frozenset[str] = frozenset()
     weight: float = 0.0
@@ -141,6 +143,7 @@ class _Slot:
     def absorb(self, shape: _Shape, alignment: _Alignment | None = None) -> None:
         """Give each node of `shape` its slot, inserting slots for nodes that match none."""
         shape.slot = self
+        self.is_repeated |= len(shape.nodes) > 1
         matched = simple_tree_matching(self, shape)[1] if alignment is None else alignment
         slots, merged, done = self.children, [], 0
         for number, child in enumerate(shape.children):
@@ -219,22 +222,25 @@ def _without_furniture(page: Node) -> Node:
     def size(node: Node) -> int:
         return sum(len(line.text) - line.linked_chars for line in node.descendants())
 
-    def holds_article(node: Node, in_article: bool) -> bool:
+    def holds_article(node: Node, parent: Node) -> bool:
         inside = {part.element.tag for part in (node, *node.descendants())}
-        return "main" in inside or "h1" in inside and (in_article or 2 * size(node) > size(page))
+        if "h1" not in inside:
+            return "main" in inside
+        beside_prose = parent is not page and any(c.element.tag == "p" for c in parent.children)
+        heads_article = parent.element.tag in ("main", "article") or beside_prose
+        return "main" in inside or heads_article or 2 * size(node) > size(page)
 
-    def prune(node: Node, in_article: bool) -> None:
-        in_article = in_article or node.element.tag in ("main", "article")
+    def prune(node: Node) -> None:
         node.children = [
             child
             for child in node.children
-            if not child.element.is_furniture or holds_article(child, in_article)
+            if not child.element.is_furniture or holds_article(child, node)
         ]
         for child in node.children:
             if child.children:
-                prune(child, in_article)
+                prune(child)
 
-    prune(page, in_article=False)
+    prune(page)
     return page
 
 
@@ -246,36 +252,57 @@ def _content_of(page: _Shape) -> str:
 
 def _main_region(shape: _Shape) -> list[_Shape]:
     """The innermost part that holds most of the content, with its headline and lead."""
-    inner = None if shape.element.tag == "article" else _dominant_child(shape)
+    parts = _without_discussion(shape.children)
+    inner = None if shape.element.tag == "article" else _dominant(parts)
     if inner is None:
-        return [shape]
+        return parts
     region = _main_region(inner)
     if not any(_has_headline(part) for part in region):
-        before = shape.children[: shape.children.index(inner)]
+        before = parts[: parts.index(inner)]
         headlines = [headline for part in before for headline in part.outermost("h1")]
         region += headlines[-1:]
         if headlines and headlines[-1] in before:
-            region += [part for part in shape.children if part.element == Element("p")]
+            region += [part for part in parts if part.element == Element("p")]
     return region
 
 
-def _dominant_child(shape: _Shape) -> _Shape | None:
-    """The child that the markup names as the article, or else one that outweighs all others."""
-    total = shape.weight()
+def _without_discussion(parts: list[_Shape]) -> list[_Shape]:
+    """Leave out lists of records, such as comments, that follow a headline and its text."""
+    total, weight_before, has_headline, kept = sum(map(_Shape.weight, parts)), 0.0, False, []
+    for part in parts:
+        if not (has_headline and 5 * weight_before > total and _holds_records(part)):
+            kept.append(part)
+            weight_before += part.weight() - sum(map(_Shape.weight, part.outermost("h1")))
+            has_headline = has_headline or _has_headline(part)
+    return kept
+
+
+def _holds_records(shape: _Shape) -> bool:
+    """A record repeats under one name and has several fields; a chapter would have a heading."""
+    if shape.element.tag in ("table", "figure", "pre"):
+        return False
+    if shape.slot.is_repeated and shape.element.name and len(shape.children) > 1:
+        return not any(child.element.tag in ("h2", "h3") for child in shape.children)
+    records = filter(_holds_records, shape.children)
+    return any(2 * child.weight() > shape.weight() for child in records)
+
+
+def _dominant(parts: list[_Shape]) -> _Shape | None:
+    """The part that the markup names as the article, or else one that outweighs all others."""
+    total = sum(map(_Shape.weight, parts))
+
+    def is_substantial(shape: _Shape) -> bool:
+        return _has_headline(shape) or 4 * shape.weight() > total
+
     for tag in ("main", "article"):
-        named = [
-            child
-            for child in shape.children
-            if any(_has_headline(part) or 4 * part.weight() > total for part in child.outermost(tag))
-        ]
-        if named:
-            return max(named, key=lambda child: (_has_headline(child), child.weight()))
-    heaviest = max(shape.children, key=_Shape.weight, default=None)
+        if named := [part for part in parts if any(map(is_substantial, part.outermost(tag)))]:
+            return max(named, key=lambda part: (_has_headline(part), part.weight()))
+    heaviest = max(parts, key=_Shape.weight, default=None)
     if heaviest is None or 2 * heaviest.weight() <= total:
         return None
     element = heaviest.element
     is_block = all(child.element is TEXT for child in heaviest.children)
-    has_peers = sum(child.element == element for child in shape.children) > 1
+    has_peers = sum(part.element == element for part in parts) > 1
     is_prose = element is TEXT or element.tag in FLOW_TAGS and not element.name
     return None if is_prose or is_block and has_peers else heaviest
 

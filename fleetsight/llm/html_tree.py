@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# With its page's number in it, as in "post-1017", a name would align with no other.
+_SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=post-)\d+|(?<=page-)\d+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of HTML element.
@@ -112,8 +114,7 @@ def _element(tag: str, attributes: str) -> Element:
     words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
     return Element(
         tag,
-        # An id is often numbered by page, as in "post-17", and would then align with no other.
-        values.get("class") or " ".join(words),
+        _SERIAL_NUMBER.sub("", values.get("class") or values.get("id") or values.get("role", "")),
         is_furniture=tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),
         is_hidden=tag in _SILENT_TAGS
         or "hidden" in values

@@ -29,6 +29,8 @@ LAYOUTS = {
         <tr><td>{advert}<td><select><option>{comment}</select></table></form>""",
     "misnamed": """<body class=has-sidebar><div class="page with-sidebar"><div class=sidebar>{comment}
         </div><div id=post-{number}><h1>{title}</h1>{body}</div></div>""",
+    "discussed": """<div class=x><div class=x-header><h1>{title}</h1></div>{body}<div class=y>
+        <div class=z><b>Ann</b><p>{comment}</div><div class=z><b>Bo</b><p>{comment}</div></div></div>""",
     "flat": "<p>Welcome back</p><h1>{title}</h1>{body}<ul><li>{menu}</ul><p>Made by hand</p>",
 }
 
