@@ -8,6 +8,8 @@ bits with that bit as a wildcard; fingerprints that share a variant are joined a
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 from itertools import repeat
@@ -27,6 +29,9 @@ from fleetsight.sources.workspace import stage
 
 _BITS = 64
 _HASH_SEED = 42
+_VARIANTS_BY_FREE_BITS = (
+    "map<string, array<struct<compared: bigint, wildcard: bigint, still_free: bigint>>>"
+)
 
 
 class _Variant(NamedTuple):
@@ -146,17 +151,22 @@ def _variants(free: int, segments: int) -> Iterable[_Variant]:
 
 def _signatures(members: DataFrame, variants: list[_Variant]) -> DataFrame:
     """A row per member and variant. `side` is the bit under the wildcard, or null without one."""
-    masks = np.array(variants, np.uint64).view(np.int64)
-    # The number of variants depends on the distance alone, not on the data.
-    table = members.sparkSession.createDataFrame(pa.table(list(masks.T), list(_Variant._fields)))
-    value = F.col("fingerprint")
-    return members.join(F.broadcast(table), "free").select(
-        value,
-        F.xxhash64("bucket", "compared", "wildcard", value.bitwiseAND(F.col("compared"))).alias(
-            "bucket"
-        ),
-        F.when(F.col("wildcard") != 0, value.bitwiseAND(F.col("wildcard")) != 0).alias("side"),
-        F.col("still_free").alias("free"),
+    by_free = defaultdict(list)
+    for masks in np.array(variants, np.uint64).view(np.int64).tolist():
+        by_free[masks[0]].append(_Variant(*masks)._asdict())
+    table = F.from_json(F.lit(json.dumps(by_free)), _VARIANTS_BY_FREE_BITS)
+    value, compared, wildcard = F.col("fingerprint"), F.col("compared"), F.col("wildcard")
+    # Few bytes of fingerprints make many signatures, so they are spread over all tasks first.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        members.repartition(tasks, value)
+        .select(value, "bucket", F.inline(table[F.col("free").cast("string")]))
+        .select(
+            value,
+            F.xxhash64("bucket", compared, wildcard, value.bitwiseAND(compared)).alias("bucket"),
+            F.when(wildcard != 0, value.bitwiseAND(wildcard) != 0).alias("side"),
+            F.col("still_free").alias("free"),
+        )
     )
 
 
