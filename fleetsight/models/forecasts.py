@@ -17,63 +17,73 @@ _HOURS_PER_DAY = 24
 _DAYS_PER_WEEK = 7
 _HOURS_PER_WEEK = _DAYS_PER_WEEK * _HOURS_PER_DAY
 
-# The share of requests that wrong clocks may have dated before the log really began.
-_STRAY_SHARE = 0.005
+# A day with less than this share of the usual volume, such as one that only a wrong clock has
+# visited, counts as that much less than a whole day of records.
+_FULL_DAY_SHARE = 0.25
 
 # Trends count days from a recent date, which keeps fractions of a second within double precision.
 _TREND_ORIGIN = datetime(2025, 1, 1)
 
 
 def forecast_hourly_traffic(
-    app_logs: DataFrame, start: datetime, history_weeks: int = 8
+    app_logs: DataFrame, start: datetime, half_life_weeks: float = 8
 ) -> DataFrame:
     """Each known server's expected requests in every hour of the week from `start`.
 
     One server's hours are too noisy to reveal a weekly shape, since it is only up part of the
-    time. So the shape is learned from the whole fleet and scaled by the server's share of it.
+    time. So the shape is learned from the whole fleet and scaled by the server's share of it. All
+    earlier requests count, each half as much for every `half_life_weeks` of its age.
     """
-    age = (slot_of(moment(start), HOUR) - slot_of("app_timestamp", HOUR)).alias("age")
+    hour = (slot_of("app_timestamp", HOUR) - slot_of(moment(start), HOUR)).alias("hour")
     hourly = materialize(
-        app_logs.where(F.col("app_timestamp") < moment(start)).groupBy("server_id", age).count()
+        app_logs.where(F.col("app_timestamp") < moment(start)).groupBy("server_id", hour).count()
     )
-    history = np.zeros(history_weeks * _HOURS_PER_WEEK)
-    is_recent = F.col("age").between(1, len(history))
-    for hours_ago, requests in hourly.where(is_recent).groupBy("age").sum("count").collect():
-        history[-hours_ago] = requests
+    day = F.floor(F.col("hour") / _HOURS_PER_DAY)
+    days_old = (hourly.agg(F.max(day)).first()[0] or 0) - day
+    weight = F.pow(0.5, days_old / (half_life_weeks * _DAYS_PER_WEEK))
+    requests = weight * F.col("count")
+    weighted = hourly.withColumns({"day": day, "weight": weight, "requests": requests})
 
-    per_past_request = F.lit(_weekly_shape(history).tolist())
+    per_past_request = F.lit(_weekly_shape(weighted).tolist())
     return (
-        hourly.groupBy("server_id")
-        .agg(F.sum(F.when(is_recent, F.col("count")).otherwise(0)).alias("past_requests"))
+        weighted.groupBy("server_id")
+        .agg(F.sum("requests").alias("past_requests"))
         .select("*", F.posexplode(per_past_request).alias("hour", "rate"))
         .select(
             "server_id",
             (moment(start) + F.col("hour") * duration(HOUR)).alias("hour_bucket"),
-            (F.col("past_requests") * F.col("rate")).alias("predicted_requests"),
+            F.round(F.col("past_requests") * F.col("rate"), 9).alias("predicted_requests"),
         )
     )
 
 
-def _weekly_shape(history: np.ndarray) -> np.ndarray:
-    """Requests expected in each hour of the next week, per request in whole weeks of `history`.
+def _weekly_shape(weighted: DataFrame) -> np.ndarray:
+    """Requests expected in each hour of the next week, per weighted request of the past.
 
-    A weekday's mean volume times the hour's share of a day. Days before the log begins are left
-    out, and a weekday never recorded gets the mean of the others.
+    A weekday's mean volume times the hour's share of a day. A weekday with hardly any record leans
+    on the mean of all days.
     """
-    total = history.sum()
-    if total == 0:
+
+    def totals(rows: DataFrame, key: str, period: int, *values: Column) -> np.ndarray:
+        sums = np.zeros((period, len(values)))
+        groups = rows.groupBy(F.pmod(key, F.lit(period))).agg(*map(F.sum, values))
+        for index, *found in groups.collect():
+            sums[index] = found
+        return sums.T
+
+    requests = F.col("requests")
+    (by_hour,) = totals(weighted, "hour", _HOURS_PER_DAY, requests)
+    if not by_hour.any():
         return np.zeros(_HOURS_PER_WEEK)
-    by_day = history.reshape(-1, _HOURS_PER_DAY)
-    volumes = by_day.sum(axis=1)
-    is_recorded = volumes.cumsum() > _STRAY_SHARE * total
-    days_recorded = is_recorded.reshape(-1, _DAYS_PER_WEEK).sum(axis=0)
-    weekday_means = np.divide(
-        volumes.reshape(-1, _DAYS_PER_WEEK).sum(axis=0),
-        days_recorded,
-        out=np.full(_DAYS_PER_WEEK, total / days_recorded.sum()),
-        where=days_recorded > 0,
+    days = weighted.groupBy("day", "weight").agg(
+        F.sum("count").alias("volume"), F.sum(requests).alias("requests")
     )
-    return np.outer(weekday_means / total, by_day.sum(axis=0) / total).ravel()
+    usual_volume = days.agg(F.sum(requests * F.col("volume"))).first()[0] / by_hour.sum()
+    recorded = F.least(F.col("volume") / (_FULL_DAY_SHARE * usual_volume), F.lit(1.0))
+    volumes, days_seen = totals(days, "day", _DAYS_PER_WEEK, requests, recorded * F.col("weight"))
+    unseen = np.maximum(_FULL_DAY_SHARE - days_seen, 0)
+    means = (volumes + unseen * volumes.sum() / days_seen.sum()) / (days_seen + unseen)
+    return np.outer(means, by_hour).ravel() / by_hour.sum() ** 2
 
 
 def forecast_disk_growth(
