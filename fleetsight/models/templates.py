@@ -3,7 +3,7 @@
 Every line of a message gets a template, so stack traces are covered too. The fixed words of a
 template recur at the same position in many different lines, while each parameter value is seen in
 few. Parameters with only a handful of values, such as service names, are found afterwards by
-merging templates that differ in a single word.
+merging templates that differ in a single word, until none are left to merge.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ WILDCARD = "<*>"
 _PARAMETER_SHARE = 0.5
 # Templates that differ in one word are merged if this many different words stand there.
 _MIN_VARIANTS = 3
-_MERGE_PASSES = 2
 
 
 def mine_message_templates(
@@ -37,8 +36,8 @@ def mine_message_templates(
     """
     lines = stage(_distinct_lines(production_logs, recent_seconds))
     templates = stage(_combine(_mask_rare_words(lines)))
-    for _ in range(_MERGE_PASSES):
-        templates = stage(_combine(_mask_varying_words(templates)))
+    while not (parameters := stage(_varying_words(templates))).isEmpty():
+        templates = stage(_combine(_mask(templates, parameters)))
 
     recent, earlier = F.col("recent_count"), F.col("line_count") - F.col("recent_count")
     growth = templates.agg(F.try_divide(F.sum(recent), F.sum(earlier))).scalar()
@@ -88,7 +87,7 @@ def _mask_rare_words(lines: DataFrame) -> DataFrame:
     return _mask(lines, parameters)
 
 
-def _mask_varying_words(templates: DataFrame) -> DataFrame:
+def _varying_words(templates: DataFrame) -> DataFrame:
     # Hashes of placed words are combined by XOR, so leaving one word out takes a single step.
     placed = F.transform("words", lambda word, position: F.xxhash64(position, word))
     whole = F.aggregate(placed, F.xxhash64(F.size("words")), lambda a, b: a.bitwiseXOR(b))
@@ -105,13 +104,12 @@ def _mask_varying_words(templates: DataFrame) -> DataFrame:
         .where("varies")
     )
     # One word per pass, since masking two at once could leave a template with no fixed word.
-    parameters = (
+    return (
         words.where(~is_wildcard)
         .join(stage(varying), "rest", "left_semi")
         .groupBy("id")
         .agg(F.array(F.min("position")).alias("positions"))
     )
-    return _mask(templates, parameters)
 
 
 def _id() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import DAY, HOUR, moment
 from fleetsight.models import detectors, forecasts, templates, workloads
-from fleetsight.plans import models
+from fleetsight.plans import fleet, models
 from fleetsight.plans.defaults import TRAIN_BEFORE
 from fleetsight.sources.inputs import read_input
 from fleetsight.tables import (
@@ -141,6 +142,13 @@ def test_a_daily_habit_is_forecast_whatever_happens_later(rows):
     assert busy == [(1, at(day * DAY + HOUR), pytest.approx(1)) for day in range(7)]
 
 
+def test_old_history_still_shapes_the_forecast(rows):
+    requests = ({"app_timestamp": at(-day * DAY)} for day in range(57, 157))
+    forecast = forecasts.forecast_hourly_traffic(rows(APP_LOGS, *requests), at(0))
+    busy = values(forecast.where("predicted_requests > 0"), "hour_bucket", "predicted_requests")
+    assert busy == [(at(day * DAY), pytest.approx(1)) for day in range(7)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_load_profiles_are_tight(spark, request, folder):
     sessions = models.cluster_session_loads(spark, request.getfixturevalue(folder)).toPandas()
@@ -216,6 +224,13 @@ def test_templates_are_learned_and_flagged(rows):
     ]
 
 
+def test_a_template_with_many_few_valued_parameters_comes_out_as_one(rows):
+    slots = ["cart mail search", "north south west", "red green blue", "fast slow late"]
+    wordings = product(*map(str.split, slots))
+    logs = rows(PRODUCTION_LOGS, *({"message": " ".join([*words, "moved"])} for words in wordings))
+    assert values(templates.mine_message_templates(logs), "template") == ["<*> <*> <*> <*> moved"]
+
+
 def test_every_line_fits_the_template_it_is_counted_under(spark, awkward_dir):
     logged = run_sql("SELECT message FROM production_logs WHERE message NOT NULL", awkward_dir)
     lines = [line for text in logged["message"].to_pylist() for line in text.split("\n")]
@@ -224,3 +239,21 @@ def test_every_line_fits_the_template_it_is_counted_under(spark, awkward_dir):
     for row in mined:
         for slot, word in zip(row.template.split(), row.example.lower().split(), strict=True):
             assert slot in (word, templates.WILDCARD)
+
+
+def test_dependency_ranks_solve_the_pagerank_equations(spark, sample_dir):
+    calls = run_sql(
+        """SELECT caller.server_id AS source, called.server_id AS target
+           FROM app_logs AS called JOIN servers AS caller ON lower(client_ip) = lower(ip_address)
+           WHERE source <> target""",
+        sample_dir,
+    ).to_pandas()
+    ranks = fleet.server_dependency_rank(spark, sample_dir).toPandas().set_index("server_id")
+    table = pd.crosstab(calls.source, calls.target)
+    weights = table.reindex(index=ranks.index, columns=ranks.index, fill_value=0).to_numpy()
+    assert weights.sum() > 0 and list(ranks.calls_received) == list(weights.sum(axis=0))
+
+    links = weights + (weights.sum(axis=1, keepdims=True) == 0)
+    passed_on = 0.85 * (links / links.sum(axis=1, keepdims=True)).T
+    exact = np.linalg.solve(np.eye(len(ranks)) - passed_on, np.full(len(ranks), 0.15 / len(ranks)))
+    assert ranks.score.to_numpy() == pytest.approx(exact)
