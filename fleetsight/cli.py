@@ -11,11 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from fleetsight.jobs import fleet, loading, publishing, quarantine, registry, retention
+from fleetsight.jobs.lookups import look_up
 from fleetsight.plans.catalog import all_plans
 from fleetsight.session import build_session
 from fleetsight.sources.inputs import has_input, read_input, read_inputs
 from fleetsight.sources.seeds import seed_dimensions
 from fleetsight.sources.store import LogStore
+from fleetsight.sources.workspace import releasing_staged_tables
 from fleetsight.streaming.inbox import Inbox
 from fleetsight.streaming.monitor import MONITORED_LOGS, start_fleet_monitor
 from fleetsight.streaming.queries import UNTIL_CAUGHT_UP
@@ -57,8 +59,10 @@ def readmit(options: Options) -> None:
 
 
 def maintain(options: Options) -> None:
-    """Recount the hourly rollup and alert on new bursts of password guessing."""
-    fleet.run_maintenance(_open_store(options))
+    """Recount the hourly rollup, alert on new password guessing and merge small files."""
+    store = _open_store(options)
+    fleet.run_maintenance(store)
+    retention.compact_store(store)
 
 
 def monitor(options: Options) -> None:
@@ -69,12 +73,22 @@ def monitor(options: Options) -> None:
 
 
 def expire(options: Options) -> None:
-    """Rewrite partly expired partitions, and print the wholly expired folders to delete."""
+    """Take old rows out of the four child logs, and merge the store's small files."""
+    dropped = retention.maintain_store(_open_store(options), options.as_of, options.keep_days)
+    _emit(dropped.orderBy("table_name", "server_id"), options)
+
+
+def unused(options: Options) -> None:
+    """Print the files and folders that the store no longer needs, for you to delete."""
+    for path in retention.unused_paths(_open_store(options)):
+        print(path)
+
+
+def lookup(options: Options) -> None:
+    """Show one server's rows from one client address, or in one period."""
     store = _open_store(options)
-    for table in CHILD_LOGS:
-        expiry = retention.apply_retention(store.log(table), options.as_of, options.keep_days)
-        for folder in expiry.expired_folders():
-            print(folder)
+    found = look_up(store, options.server_id, options.address, options.since, options.until)
+    _emit(found.orderBy("event_time", "table_name", "row_id"), options)
 
 
 def status(options: Options) -> None:
@@ -89,9 +103,10 @@ def refusals(options: Options) -> None:
 
 
 def report(options: Options) -> None:
-    """Run one standard report on the store."""
+    """Run one standard report or quick check on the store."""
     store = _open_store(options)
     reports = publishing.standard_reports(store, *_cost_period(options), options.server)
+    reports |= publishing.quick_checks(store, options.server, options.method, options.cpu_above)
     if options.name not in reports:
         raise SystemExit(f"Choose one of: {', '.join(reports)}")
     _emit(reports[options.name], options)
@@ -130,12 +145,18 @@ _ARGUMENTS = {
     "name": {"help": "name of the report or plan"},
     "folder": {"help": "where to write; must not hold an earlier edition"},
     "query": {"help": "text of the query"},
+    "server_id": {"type": int, "help": "the server to look at"},
+    "--address": {"help": "only rows from this client address"},
+    "--since": {"type": datetime.fromisoformat, "help": "only rows dated from then on"},
+    "--until": {"type": datetime.fromisoformat, "help": "only rows dated before then"},
+    "--method": {"default": "GET", "help": "HTTP method for requests_by_method"},
+    "--cpu-above": {"type": int, "default": 90, "help": "percentage for high_cpu_readings"},
     "--input": {"help": "folder with servers.parquet and event_types.parquet"},
     "--batch": {"required": True, "help": "name of this delivery; a finished one is skipped"},
     "--on-error": {
-        "choices": ["quarantine", "fail"],
+        "choices": ["quarantine", "refuse-delivery", "fail"],
         "default": "quarantine",
-        "help": "set bad rows aside, or refuse the whole batch",
+        "help": "set aside a bad row, or its whole delivery, or refuse the whole batch",
     },
     "--every": {
         "default": UNTIL_CAUGHT_UP,
@@ -158,10 +179,12 @@ _COMMANDS = {
     readmit: ("store", "--batch"),
     maintain: ("store",),
     monitor: ("store", "inbox", "--every"),
-    expire: ("store", "--as-of", "--keep-days"),
+    expire: ("store", "--as-of", "--keep-days", *_RESULT),
+    unused: ("store",),
+    lookup: ("store", "server_id", "--address", "--since", "--until", *_RESULT),
     status: ("store", *_RESULT),
     refusals: ("store", *_RESULT),
-    report: ("store", "name", "--server", *_PERIOD, *_RESULT),
+    report: ("store", "name", "--server", "--method", "--cpu-above", *_PERIOD, *_RESULT),
     publish: ("store", "folder", *_PERIOD),
     sql: ("store", "query", *_RESULT),
     plans: (),
@@ -182,7 +205,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetsight").setLevel(logging.INFO)
-    options.command(options)
+    with releasing_staged_tables():
+        options.command(options)
 
 
 def _open_store(options: Options) -> LogStore:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     All jobs end before this returns their results, in order, or raises the first failure.
     """
     with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]
 
 
@@ -39,6 +42,15 @@ def tasks_for(rows: DataFrame) -> int:
     return min(configured, max(cores, rows.rdd.getNumPartitions()))
 
 
+def session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session with other shuffle partitions, so that no other query is affected."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    return copy
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Change the session's shuffle partitions inside the block.

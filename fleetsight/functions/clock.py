@@ -7,7 +7,7 @@ same answer in every session.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +55,11 @@ def slot_of(time: Time, width: int) -> Column:
     return div(seconds, width)
 
 
+def second_of(time: datetime) -> int:
+    """What `slot_of` gives for `time` and a width of one second."""
+    return (time - _ORIGIN) // timedelta(seconds=1)
+
+
 def slot_key(time: Time, width: int) -> Column:
     """`slot_of` for join keys, with a null time in slot -1.
 

@@ -1,9 +1,9 @@
-"""Appending numbered alerts to the store's alert table."""
+"""Appending numbered alerts to the store's one alert table."""
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +11,62 @@ from pyspark.sql import functions as F
 from fleetsight.operators.ordered import assign_ids
 from fleetsight.reports.alerts import brute_force_alerts, security_alerts
 from fleetsight.reports.security import BurstRule, find_bursts
+from fleetsight.sources.parquet_tables import Marks
 from fleetsight.sources.store import LogStore
-from fleetsight.tables import ALERTS
+from fleetsight.tables import ALERTS, SECURITY_LOGS
 
 _NUMBERING_ORDER = ("detected_at", "server_id", "sec_log_id", "details", "client_ip")
+# The mark of an alert table to which alerts on unvalidated events have been added.
+_RAISED_ON_ARRIVAL = "raised_on_arrival"
+# What tells which delivery of which event an alert is about.
+_DELIVERED_EVENT = [*SECURITY_LOGS.key, "detected_at"]
 
 
-def append_alerts(store: LogStore, alerts: DataFrame, batch: str) -> DataFrame:
+def append_alerts(store: LogStore, alerts: DataFrame, batch: str, marks: Marks = None) -> DataFrame:
     """Store `alerts` under ids that continue without a gap, and return them as stored.
 
     A batch that is already there is left alone, so that alerts keep their ids.
     """
-    if not store.alerts.has_batch(batch):
-        unnumbered = alerts.to(ALERTS.schema).drop("alert_id")
-        order = [F.asc_nulls_last(name) for name in _NUMBERING_ORDER]
-        numbered = assign_ids(unnumbered, "alert_id", order, store.alerts.read(), per=())
-        store.alerts.append(numbered, batch)
+    with store.alerts.folder.lock:
+        if not store.alerts.has_batch(batch):
+            unnumbered = alerts.to(ALERTS.schema).drop("alert_id")
+            order = [F.asc_nulls_last(name) for name in _NUMBERING_ORDER]
+            numbered = assign_ids(unnumbered, "alert_id", order, per=())
+            alert_id = F.col("alert_id") + (store.alerts.highest_id() or 0)
+            store.alerts.append(numbered.withColumn("alert_id", alert_id), batch, marks)
     return store.alerts.read_batch(batch)
 
 
 def raise_security_alerts(store: LogStore, security_logs: DataFrame, batch: str) -> DataFrame:
-    """Append and return an alert for every Suspicious or Blocked event."""
-    return append_alerts(store, security_alerts(security_logs), batch)
+    """Append and return an alert for every Suspicious or Blocked event, as it was delivered.
+
+    An event that is also loaded into the store, before or afterwards, is alerted only once.
+    """
+    with store.alerts.folder.lock:
+        alerts = security_alerts(security_logs)
+        if store.alerts.mark(SECURITY_LOGS.name):
+            alerts = _not_yet_raised(store, security_logs, alerts)
+        return append_alerts(store, alerts, batch, {_RAISED_ON_ARRIVAL: 1})
 
 
-def alert_on_bursts(store: LogStore, bursts: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Append and return an alert for each of `bursts` that has none yet."""
-    new_alerts = brute_force_alerts(bursts, store.alerts.read(), now)
-    return append_alerts(store, new_alerts, f"bursts-{uuid.uuid4().hex}")
+def alert_on_stored_events(store: LogStore, security_logs: DataFrame, marks: Marks) -> None:
+    """Append an alert for every Suspicious or Blocked event that has just been stored."""
+    alerts = security_alerts(security_logs)
+    if store.alerts.mark(_RAISED_ON_ARRIVAL):
+        alerts = _not_yet_raised(store, security_logs, alerts)
+    append_alerts(store, alerts, f"events-{uuid.uuid4().hex}", marks)
+
+
+def alert_on_bursts(
+    store: LogStore, bursts: DataFrame, now: datetime | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Append and return an alert for each of `bursts` that has none yet.
+
+    If no burst begins before `since`, alerts about earlier times are not read.
+    """
+    with store.alerts.folder.lock:
+        new_alerts = brute_force_alerts(bursts, store.alerts.read_since(since), now)
+        return append_alerts(store, new_alerts, f"bursts-{uuid.uuid4().hex}")
 
 
 def detect_brute_force(
@@ -46,6 +74,14 @@ def detect_brute_force(
     security_logs: DataFrame,
     now: datetime | None = None,
     rule: BurstRule = BurstRule(),
+    since: datetime | None = None,
 ) -> DataFrame:
     """Scan events for bursts of password guessing and alert on the new ones."""
-    return alert_on_bursts(store, find_bursts(security_logs, rule), now)
+    return alert_on_bursts(store, find_bursts(security_logs, rule), now, since)
+
+
+def _not_yet_raised(store: LogStore, events: DataFrame, alerts: DataFrame) -> DataFrame:
+    oldest = events.agg(F.min("sec_timestamp")).first()[0]
+    # Stored times are rounded, and delivered ones are printed without their fraction.
+    raised = store.alerts.read_since(oldest and oldest - timedelta(seconds=1))
+    return alerts.join(raised, _DELIVERED_EVENT, "left_anti")

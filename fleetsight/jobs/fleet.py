@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetsight.concurrency import run_together
 from fleetsight.functions.signals import is_one_of
 from fleetsight.jobs.alerting import detect_brute_force
+from fleetsight.jobs.follow_ups import follow_up
 from fleetsight.jobs.loading import load_batches
 from fleetsight.jobs.registry import create_store
 from fleetsight.jobs.rollups import refresh_hourly_rollup
@@ -52,6 +53,8 @@ def run_fleet(
 
 def run_maintenance(store: LogStore, now: datetime | None = None) -> None:
     """Recount the hourly rollup and look for new bursts, both over all stored rows."""
+    # Requests that a stopped load has not yet added would otherwise be added after the recount.
+    follow_up(store, APP_LOGS)
     run_together(
         store.spark,
         [

@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.concurrency import run_together
-from fleetsight.jobs.alerting import raise_security_alerts
-from fleetsight.jobs.registry import update_last_seen
+from fleetsight.jobs.follow_ups import follow_up
 from fleetsight.operators.frames import cached, literal_rows, union_all
 from fleetsight.operators.validation import (
     REASONS,
     REFUSED_WITH_DELIVERY,
     accepted,
+    conform,
     judge_deliveries,
     judge_log,
     rejected,
 )
 from fleetsight.reports.uptime import latest_deliveries
-from fleetsight.sources.parquet_tables import BATCH, BY_SERVER_GROUP, KeyedTable
+from fleetsight.sources.parquet_tables import BATCH, KeyedTable
 from fleetsight.sources.store import LogStore
-from fleetsight.tables import SECURITY_LOGS, SESSIONS, Table
+from fleetsight.tables import SESSIONS, Table
 
 logger = logging.getLogger(__name__)
 
 Deliveries = Mapping[Table, DataFrame]
+OnError = Literal["quarantine", "refuse-delivery", "fail"]
 
 
 class BatchRefusedError(ValueError):
@@ -41,43 +42,61 @@ def store_log(
 ) -> None:
     """Clean `rows`, append the valid ones to their log and quarantine the others with reasons.
 
-    Every row lands in exactly one of the two, also if the same batch is written again.
+    Every row lands in exactly one of the two. The log is written last, and once it has the batch,
+    a repeat does nothing; until then, a repeat replaces what the quarantine got.
     """
-    with cached(judge_log(rows, table, servers, _stored_before(store, table, batch))) as judged:
-        # The log comes last: writing it makes Spark drop the cache, which was read from it.
-        store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
-        store.log(table).append(accepted(judged), batch)
+    log = store.log(table)
+    if not log.has_batch(batch):
+        with cached(judge_log(rows, table, servers, log.stored_keys(rows))) as judged:
+            store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
+            log.append(accepted(judged), batch)
+    follow_up(store, table)
+
 
+def store_log_strictly(
+    store: LogStore, table: Table, rows: DataFrame, batch: str, servers: DataFrame
+) -> None:
+    """Like `store_log`, but one bad row sends its whole delivery to the quarantine."""
+    log = store.log(table)
+    if not log.has_batch(batch):
+        with cached(judge_deliveries(rows, table, servers, log.stored_keys(rows))) as judged:
+            store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
+            log.arrange_and_append(conform(accepted(judged), table), batch)
+    follow_up(store, table)
 
-def write_batch(store: LogStore, batch: str, deliveries: Deliveries) -> None:
-    """Store each delivered log, then advance last-seen times and raise alerts for what got in."""
+
+def write_batch(
+    store: LogStore, batch: str, deliveries: Deliveries, on_error: OnError = "quarantine"
+) -> None:
+    """Store each delivered log, and bring last-seen times, the rollup and alerts up to date."""
     servers = store.servers.read()
-    run_together(
-        store.spark,
-        (partial(store_log, store, *delivery, batch, servers) for delivery in deliveries.items()),
-    )
-    # Not before now: the registry must stay as it is while logs are being checked against it.
-    run_together(store.spark, (partial(_follow_up, store, table, batch) for table in deliveries))
+
+    def write(table: Table, rows: DataFrame) -> None:
+        if on_error == "refuse-delivery":
+            store_log_strictly(store, table, conform(rows, table), batch, servers)
+        else:
+            store_log(store, table, rows, batch, servers)
+
+    if on_error == "fail":
+        _require_faultless(store, batch, deliveries)
+    run_together(store.spark, (partial(write, *delivery) for delivery in deliveries.items()))
 
 
 def load_batches(
-    store: LogStore,
-    batches: Mapping[str, Deliveries],
-    on_error: Literal["quarantine", "fail"] = "quarantine",
+    store: LogStore, batches: Mapping[str, Deliveries], on_error: OnError = "quarantine"
 ) -> None:
     """Load named batches in order, picking up where an earlier call stopped.
 
     A batch is finished only once all its tables have it. Finished batches are skipped, and an
-    unfinished one is written again in full. With `on_error="fail"`, a batch with any bad row
-    raises `BatchRefusedError` before anything of it is written.
+    unfinished one is completed. A bad row is quarantined by itself, or with all that its server
+    delivered at the same moment ("refuse-delivery"). With "fail", it raises `BatchRefusedError`
+    before anything of its batch is written.
     """
     for batch, deliveries in batches.items():
         if store.is_finished(batch):
             logger.info("Batch %s is already in %s", batch, store.root)
             continue
-        if on_error == "fail":
-            _require_faultless(store, batch, deliveries)
-        write_batch(store, batch, deliveries)
+        write_batch(store, batch, deliveries, on_error)
         store.mark_finished(batch)
         logger.info("Loaded batch %s into %s", batch, store.root)
 
@@ -108,16 +127,6 @@ def reconcile(store: LogStore, batches: Mapping[str, Deliveries]) -> DataFrame:
     return listed.join(counts, listed.columns, "left").fillna(0)
 
 
-def store_log_strictly(
-    store: LogStore, table: Table, rows: DataFrame, batch: str, servers: DataFrame
-) -> None:
-    """Store rows uncleaned, unless one bad row sends their whole delivery to the quarantine."""
-    judged = judge_deliveries(rows, table, servers, _stored_before(store, table, batch))
-    with cached(judged):
-        store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
-        store.log(table).arrange_and_append(accepted(judged), batch)
-
-
 def delivery_verdicts(store: LogStore, table: Table) -> DataFrame:
     """One row per strictly loaded delivery: its size, its bad rows and whether it got in."""
     at_fault = ~F.array_contains(REASONS, REFUSED_WITH_DELIVERY)
@@ -131,7 +140,7 @@ def delivery_verdicts(store: LogStore, table: Table) -> DataFrame:
 
 def current_sessions(store: LogStore) -> KeyedTable:
     """Sessions as last delivered. The session log, by contrast, keeps the first delivery."""
-    return KeyedTable(store.root / "current_sessions", SESSIONS, BY_SERVER_GROUP)
+    return KeyedTable(store.root / "current_sessions", SESSIONS)
 
 
 def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
@@ -141,21 +150,11 @@ def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
     )
 
 
-def _follow_up(store: LogStore, table: Table, batch: str) -> None:
-    if table == SESSIONS:
-        update_last_seen(store, store.log(table).read_batch(batch))
-    elif table == SECURITY_LOGS:
-        raise_security_alerts(store, store.log(table).read_batch(batch), batch)
-
-
 def _require_faultless(store: LogStore, batch: str, deliveries: Deliveries) -> None:
     for table, rows in deliveries.items():
-        judged = judge_log(rows, table, store.servers.read(), _stored_before(store, table, batch))
+        if store.log(table).has_batch(batch):
+            continue
+        judged = judge_log(rows, table, store.servers.read(), store.log(table).stored_keys(rows))
         fault = rejected(judged).select(*table.key, REASONS).first()
         if fault is not None:
             raise BatchRefusedError(f"Batch {batch} has a bad row in {table.name}: {fault}")
-
-
-def _stored_before(store: LogStore, table: Table, batch: str) -> DataFrame | None:
-    log = store.log(table)
-    return log.read_except(batch) if log.has_rows() else None

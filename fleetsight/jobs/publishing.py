@@ -48,6 +48,21 @@ def standard_reports(
     }
 
 
+def quick_checks(
+    store: LogStore, server_ids: Sequence[int] | None, method: str = "GET", cpu_above: int = 90
+) -> dict[str, DataFrame]:
+    """Counts and filters, by name, that read only the folders of the servers asked about."""
+    requests = store.log(APP_LOGS).read(server_ids)
+    metrics = store.log(METRICS).read(server_ids)
+    return {
+        "total_requests": traffic.total_requests(requests),
+        "requests_per_server": traffic.requests_per_server(requests),
+        "server_status_summary": traffic.server_status_summary(requests, None),
+        "requests_by_method": traffic.requests_by_method(requests, None, method),
+        "high_cpu_readings": health.high_cpu_readings(metrics, None, cpu_above),
+    }
+
+
 def publish_report_pack(
     store: LogStore, output_dir: str, cost_from: datetime, cost_until: datetime
 ) -> DataFrame:

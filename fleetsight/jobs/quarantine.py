@@ -43,12 +43,13 @@ def readmit_registered_servers(store: LogStore, batch: str, logs: Iterable[Table
     """
 
     def waiting(table: Table) -> DataFrame:
-        return stage(
+        refused = (
             store.quarantine(table)
             .read()
             .where(F.col(REASONS) == F.lit([UNREGISTERED]))
             .join(store.servers.read(), "server_id", "left_semi")
-            .join(store.log(table).read_except(batch), list(table.key), "left_anti")
         )
+        taken = store.log(table).stored_keys(refused)
+        return stage(refused if taken is None else refused.join(taken, taken.columns, "left_anti"))
 
     load_batches(store, {batch: {table: waiting(table) for table in logs}})

@@ -11,7 +11,7 @@ from fleetsight.concurrency import run_together
 from fleetsight.operators.frames import attach
 from fleetsight.operators.validation import accepted, judge_new_entries, rejected
 from fleetsight.reports.traffic import requests_per_server
-from fleetsight.sources.parquet_tables import BatchTable
+from fleetsight.sources.parquet_tables import BatchTable, Marks
 from fleetsight.sources.store import LogStore
 from fleetsight.sources.workspace import materialize
 from fleetsight.tables import NEW_SERVERS
@@ -40,9 +40,9 @@ def with_last_seen(servers: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def update_last_seen(store: LogStore, sessions: DataFrame) -> None:
+def update_last_seen(store: LogStore, sessions: DataFrame, marks: Marks = None) -> None:
     """Record the startups in `sessions` in the registry. Their order and repeats do not matter."""
-    store.servers.merge(sessions, with_last_seen)
+    store.servers.merge(sessions, with_last_seen, marks)
 
 
 def registrations(store: LogStore) -> BatchTable:

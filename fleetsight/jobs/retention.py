@@ -1,22 +1,26 @@
-"""Keeping the store small: expiring old rows and archiving a thinned request log."""
+"""Keeping the store small: expiring old rows, merging small files, archiving thinned requests."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, ShortType
 
-from fleetsight.functions.clock import moment
+from fleetsight.concurrency import run_together
+from fleetsight.jobs.follow_ups import follow_up
+from fleetsight.operators.frames import attach, union_all
 from fleetsight.reports.traffic import thin_requests
 from fleetsight.sources.files import SharedPath
-from fleetsight.sources.parquet_tables import BATCH, BatchTable, ServerTable
+from fleetsight.sources.parquet_tables import BatchTable, ServerTable
 from fleetsight.sources.store import LogStore
 from fleetsight.sources.workspace import stage
-from fleetsight.tables import BIGINT, TEXT, TIME, Table
+from fleetsight.tables import BIGINT, CHILD_LOGS, LOGS, SECURITY_LOGS, TEXT, TIME, Table
+
+_LOG_AND_SERVER = ["table_name", "server_id"]
 
 THINNED_REQUESTS = Table.of(
     "thinned_requests",
@@ -30,63 +34,77 @@ THINNED_REQUESTS = Table.of(
 )
 
 
-@dataclass(frozen=True)
-class Expiry:
-    """What retention found in a log: `kept_rows` and `dropped_rows` per partition."""
-
-    log: ServerTable
-    partitions: DataFrame
+def apply_retention(log: ServerTable, as_of: datetime, keep_days: int) -> DataFrame:
+    """Expire the rows dated over `keep_days` before `as_of`, and those without a date.
 
-    def expired_folders(self) -> Iterator[SharedPath]:
-        """The folders, of whole servers or of single batches, that hold only expired rows."""
-        servers = self.partitions.groupBy("server_id").agg(F.sum("kept_rows").alias("still_kept"))
-        folder = F.concat_ws(
-            "/",
-            F.concat(F.lit("server_id="), "server_id"),
-            F.when(F.col("still_kept") > 0, F.concat(F.lit(f"{BATCH}="), BATCH)),
-        )
-        expired = self.partitions.where(F.col("kept_rows") == 0).join(servers, "server_id")
-        for (name,) in expired.select(folder).distinct().toLocalIterator():
-            yield self.log.path / name
+    They can no longer be read, and their keys are free again. Segments without such rows are not
+    opened. Returns the `dropped_rows` of each server that lost any.
+    """
+    cutoff = as_of - timedelta(days=keep_days)
+    dropped = stage(_per_server(log.table, log.expired(cutoff), "dropped_rows"))
+    log.expire(cutoff)
+    log.folder.release()
+    return dropped
 
 
-def apply_retention(log: ServerTable, as_of: datetime, keep_days: int) -> Expiry:
-    """Expire the rows dated over `keep_days` before `as_of`, and those without a date.
+def maintain_store(store: LogStore, as_of: datetime, keep_days: int) -> DataFrame:
+    """Expire the four child logs and then compact the store, returning what was dropped.
 
-    Partitions with both expired and current rows are rewritten, and current ones are not touched.
-    Wholly expired ones need no job, only deleting, and that is left to whoever owns the store: see
-    `Expiry.expired_folders`. Their rows stay readable until then.
+    Each step takes effect whole or not at all, so a stopped run can simply be started again.
     """
-    is_kept = F.col(log.table.time) >= moment(as_of - timedelta(days=keep_days))
-    layout = list(log.partitions)
-    rows = log.scan()
-    partitions = stage(
-        rows.groupBy(layout).agg(
-            F.count_if(is_kept).alias("kept_rows"),
-            (F.count("*") - F.count_if(is_kept)).alias("dropped_rows"),
+
+    def expire(table: Table) -> DataFrame:
+        follow_up(store, table)
+        return apply_retention(store.log(table), as_of, keep_days)
+
+    dropped = union_all(run_together(store.spark, (partial(expire, log) for log in CHILD_LOGS)))
+    compact_store(store)
+    return dropped
+
+
+def compact_store(store: LogStore, logs: Sequence[Table] = LOGS) -> None:
+    """Merge the small files that batches have left in `logs`, their quarantine and their alerts."""
+
+    def compact(table: Table) -> None:
+        # Once merged, a batch could no longer be told from those that have been followed up.
+        follow_up(store, table)
+        log, quarantine = store.log(table), store.quarantine(table)
+        log.compact()
+        quarantine.compact(is_final=log.has_batch)
+        if table == SECURITY_LOGS:
+            store.alerts.compact()
+        for merged in (log, quarantine):
+            merged.folder.release()
+
+    run_together(store.spark, (partial(compact, table) for table in logs))
+
+
+def unused_paths(store: LogStore) -> list[SharedPath]:
+    """What earlier runs wrote and no table needs any more. Deleting it is up to the owner."""
+    tables = [*store.tables(), *map(store.quarantine, LOGS)]
+    return [path for table in tables for path in table.folder.release()]
+
+
+def retention_summary(log: ServerTable, dropped: DataFrame) -> DataFrame:
+    """Per server that had rows: how many `apply_retention` dropped, and what is left."""
+    left = _per_server(log.table, log.read(), "kept_rows", oldest="oldest_kept")
+    summary = left.join(dropped, _LOG_AND_SERVER, "full").fillna(0, ["kept_rows", "dropped_rows"])
+    return summary.select(*_LOG_AND_SERVER, "kept_rows", "dropped_rows", "oldest_kept")
+
+
+def row_fates(store: LogStore, logs: Mapping[Table, DataFrame], dropped: DataFrame) -> DataFrame:
+    """Per log and server: how many of the delivered rows are quarantined, expired and stored."""
+
+    def fates(table: Table, delivered: DataFrame) -> DataFrame:
+        return attach(
+            _per_server(table, delivered, "delivered"),
+            _LOG_AND_SERVER,
+            _per_server(table, store.quarantine(table).read(), "quarantined_rows"),
+            dropped.withColumnRenamed("dropped_rows", "expired_rows"),
+            _per_server(table, store.log(table).read(), "stored_rows", oldest="oldest_stored"),
         )
-    )
-    mixed = partitions.where((F.col("kept_rows") > 0) & (F.col("dropped_rows") > 0))
-    log.replace_partitions(rows.where(is_kept).join(mixed, layout, "left_semi"))
-    return Expiry(log, partitions)
-
-
-def retention_summary(expiry: Expiry) -> DataFrame:
-    """Per server that had rows: how many were dropped, and what the log holds now."""
-    table = expiry.log.table
-    dropped = expiry.partitions.groupBy("server_id").agg(F.sum("dropped_rows").alias("dropped"))
-    left = (
-        expiry.log.read()
-        .groupBy("server_id")
-        .agg(F.count("*").alias("kept"), F.min(table.time).alias("oldest_kept"))
-    )
-    return dropped.join(left, "server_id", "left").select(
-        F.lit(table.name).alias("table_name"),
-        "server_id",
-        F.zeroifnull("kept").alias("kept_rows"),
-        F.col("dropped").alias("dropped_rows"),
-        "oldest_kept",
-    )
+
+    return union_all(fates(*log) for log in logs.items()).fillna(0)
 
 
 def thinned_requests(store: LogStore) -> BatchTable:
@@ -99,3 +117,9 @@ def archive_thinned_requests(
 ) -> None:
     """Add the errors of `app_logs`, and a sample of its clients, to the archive as `batch`."""
     thinned_requests(store).append(thin_requests(app_logs, keep_one_in), batch)
+
+
+def _per_server(table: Table, rows: DataFrame, count: str, oldest: str | None = None) -> DataFrame:
+    times = [F.min(table.time).alias(oldest)] if oldest else []
+    counts = rows.groupBy("server_id").agg(F.count("*").alias(count), *times)
+    return counts.select(F.lit(table.name).alias("table_name"), "*")

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, DateType
 from fleetsight.functions.clock import moment
 from fleetsight.reports.estimates import daily_client_sketches
 from fleetsight.reports.traffic import hourly_traffic, summed_counts
-from fleetsight.sources.parquet_tables import BY_WEEK, KeyedTable
+from fleetsight.sources.parquet_tables import KeyedTable, Marks
 from fleetsight.sources.store import LogStore
 from fleetsight.tables import BIGINT, HOURLY_ROLLUP, TEXT, Table
 
@@ -39,12 +39,17 @@ def refresh_hourly_rollup(
 
 
 def add_to_hourly_rollup(
-    store: LogStore, new_requests: DataFrame, run: int, now: datetime | None = None
+    store: LogStore,
+    new_requests: DataFrame,
+    run: int | None = None,
+    now: datetime | None = None,
+    marks: Marks = None,
 ) -> None:
     """Add newly delivered requests to their server-hours, however old, without reading history.
 
-    `run` must grow from one delivery to the next. Each row remembers the last run that added to
-    it, so a run that is repeated after a stop counts nothing twice.
+    Loads do this by themselves. For requests that are counted without being stored, give a `run`
+    that grows from one delivery to the next. Each row remembers the last run that added to it, so
+    a run that is repeated after a stop counts nothing twice.
     """
     key = list(HOURLY_ROLLUP.key)
 
@@ -61,13 +66,14 @@ def add_to_hourly_rollup(
             )
         )
 
-    stamps = {"last_refreshed": moment(now), "first_run": F.lit(run), "last_run": F.lit(run)}
-    store.hourly_rollup.merge(hourly_traffic(new_requests).withColumns(stamps), add)
+    number = F.lit(run).cast("int")
+    stamps = {"last_refreshed": moment(now), "first_run": number, "last_run": number}
+    store.hourly_rollup.merge(hourly_traffic(new_requests).withColumns(stamps), add, marks)
 
 
 def site_sketches(store: LogStore) -> KeyedTable:
     """One small summary of requests and clients per site and day."""
-    return KeyedTable(store.root / SITE_SKETCHES.name, SITE_SKETCHES, BY_WEEK)
+    return KeyedTable(store.root / SITE_SKETCHES.name, SITE_SKETCHES)
 
 
 def refresh_site_sketches(store: LogStore, app_logs: DataFrame, servers: DataFrame) -> None:

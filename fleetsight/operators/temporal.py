@@ -12,12 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsight.functions.clock import HOUR, MINUTE, duration, slot_key, slot_start
+from fleetsight.functions.clock import HOUR, MINUTE, as_instant, duration, slot_key, slot_start
 from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import SLICE, fold_earlier, greatest, least, total
 from fleetsight.sources.workspace import materialize, stage
 
 _COUNT_SLOT = 10 * MINUTE
+_PAIRS_PER_ROW = 16
+_SALTS_PER_TASK = 4
 
 
 def interval_join(
@@ -27,21 +29,42 @@ def interval_join(
     earlier_time: str,
     later_time: str,
     within_seconds: int,
+    stream_salts: int = 1,
 ) -> DataFrame:
     """Pair rows of one key whose times are 0 to `within_seconds` apart, both ends included.
 
-    Each row of `later` is sent to two slots, so it should be the smaller side. Streams are joined
-    on their watermarked columns, which lets Spark evict the rows that can no longer match.
+    Each row of `later` is sent to two slots, so it should be the smaller side. A slot with many of
+    them makes far more pairs than its size shows, so it is salted: its rows of `earlier` are dealt
+    over several tasks, and those of `later` copied to each. A stream cannot count its slots first,
+    and gives each `stream_salts`. Streams are joined on their watermarked columns, which lets Spark
+    evict the rows that can no longer match.
     """
     width = max(within_seconds, 1)
-    own_slot = slot_key(later_time, width)
-    doubled = later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
+    own_slot, place = slot_key(later_time, width), [*keys, "_slot"]
+    later = later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
+    earlier = earlier.withColumn("_slot", slot_key(earlier_time, width))
+    if later.isStreaming:
+        earlier, later = _salted(earlier, later, F.lit(stream_salts))
+    else:
+        tasks = int(later.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        needed = F.least(F.ceil(F.count("*") / _PAIRS_PER_ROW), F.lit(_SALTS_PER_TASK * tasks))
+        slots = later.groupBy(place).agg(needed.alias("_salts"))
+        salted = _salted(earlier.join(slots, place), later.join(slots, place), F.col("_salts"))
+        # With a stated number of tasks, Spark does not merge them again for being small.
+        earlier, later = (rows.repartition(tasks, *place, "_salt") for rows in salted)
     latest = F.col(earlier_time) + duration(within_seconds)
     return (
-        earlier.withColumn("_slot", slot_key(earlier_time, width))
-        .join(doubled, [*keys, "_slot"])
+        earlier.join(later, [*place, "_salt"])
         .where(F.col(later_time).between(F.col(earlier_time), latest))
-        .drop("_slot")
+        .drop("_slot", "_salt")
+    )
+
+
+def _salted(dealt: DataFrame, copied: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
+    return (
+        dealt.withColumn("_salt", F.pmod(F.xxhash64(*dealt.columns), salts)).drop("_salts"),
+        copied.withColumn("_salt", every_salt).drop("_salts"),
     )
 
 
@@ -195,10 +218,10 @@ def trailing_minima(
 ) -> DataFrame:
     """Add the least values among strictly earlier rows at most `seconds` old, or nulls.
 
-    `rows` holds one row per key and time; `minima` maps each new column to its source.
+    `minima` maps each new column to its source.
     """
     in_slot = Window.partitionBy(*keys, "_slot")
-    arrived = in_slot.orderBy("_time").rowsBetween(Window.unboundedPreceding, -1)
+    arrived = in_slot.orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
     yet_to_expire = in_slot.orderBy(F.desc("_time"))
     lowest = {
         name: F.least(
@@ -209,6 +232,7 @@ def trailing_minima(
     }
     return (
         _with_expiries(rows, time, seconds)
+        .withColumn("_micros", F.unix_micros(as_instant("_time")))
         .withColumns(lowest)
         .where(~F.col("_expiry"))
         .select(*rows.columns, *minima)

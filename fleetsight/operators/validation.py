@@ -156,7 +156,7 @@ def flag_repeated_keys(
     key = list(table.key)
     contenders = judged.withColumn("_stored", F.lit(False))
     if stored is not None:
-        taken = _keys_also_in(stored, judged, key).withColumn("_stored", F.lit(True))
+        taken = stored.select(key).withColumn("_stored", F.lit(True))
         contenders = union_all([contenders, taken])
     values = ["received_at", *(name for name in table.content if name not in key)]
     order = [F.desc("_stored"), F.asc_nulls_first(REASONS), *map(F.asc_nulls_last, values)]
@@ -189,7 +189,7 @@ def judge_deliveries(
     arrivals = rows.select(*key, "received_at")
     if stored is not None:
         # A null time sorts first and equals nothing, so a stored key beats every delivery.
-        arrivals = union_all([arrivals, _keys_also_in(stored, rows, key)])
+        arrivals = union_all([arrivals, stored.select(key)])
     contested = stage(
         arrivals.groupBy(*key, "received_at")
         .count()
@@ -234,8 +234,3 @@ def judge_new_entries(entries: DataFrame, table: Table, existing: DataFrame) ->
         rule = Rule(name, "repeated", F.col("_eligible") & (order > F.col("_first")))
         judged = flag(judged, [rule]).drop("_value", "_first")
     return judged.drop("_eligible")
-
-
-def _keys_also_in(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The stored keys that `rows` bring again. For a small batch, they need no shuffle."""
-    return stored.select(key).join(rows.select(key).distinct(), key, "left_semi")

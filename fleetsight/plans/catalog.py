@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from fleetsight.plans import (
     fleet,
     health,
+    lifecycle,
     loading,
     maintenance,
     models,
@@ -26,6 +27,7 @@ Plan = Callable[..., DataFrame]
 _MODULES = (
     loading,
     maintenance,
+    lifecycle,
     quality,
     health,
     traffic,

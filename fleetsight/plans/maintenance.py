@@ -22,7 +22,6 @@ from fleetsight.plans.stores import (
 )
 from fleetsight.sources.inputs import cut_by_arrival, read_input, read_inputs
 from fleetsight.sources.store import LogStore
-from fleetsight.sources.workspace import Workspace
 from fleetsight.tables import APP_LOGS, CHILD_LOGS, SECURITY_LOGS, SESSIONS, Table
 
 
@@ -85,16 +84,12 @@ def apply_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 8), keep_days: int = 30
 ) -> DataFrame:
     """Store the four child logs, expire their old rows and report what each server has left."""
-    workspace = Workspace(spark)
-    store = LogStore(spark, workspace.root)
+    store = LogStore.scratch(spark)
 
     def store_and_expire(table: Table) -> DataFrame:
         log = store.log(table)
         log.arrange_and_append(read_input(spark, data_dir, table), FIRST_BATCH)
-        expiry = retention.apply_retention(log, as_of, keep_days)
-        for folder in expiry.expired_folders():
-            workspace.discard(folder)
-        return retention.retention_summary(expiry)
+        return retention.retention_summary(log, retention.apply_retention(log, as_of, keep_days))
 
     return union_all(run_together(spark, (partial(store_and_expire, log) for log in CHILD_LOGS)))
 

@@ -10,14 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsight.concurrency import shuffle_partitions, tasks_for
 from fleetsight.jobs.fleet import fleet_status
-from fleetsight.plans.stores import store_with_earlier_rollup, store_with_servers
+from fleetsight.plans.stores import replay_into, store_with_earlier_rollup, store_with_servers
 from fleetsight.sources.inputs import read_inputs
 from fleetsight.sources.store import LogStore
 from fleetsight.streaming import health, monitor, security, traffic
-from fleetsight.streaming.inbox import Inbox, replay
-from fleetsight.streaming.queries import UNTIL_CAUGHT_UP, StreamingJob, read_appended
+from fleetsight.streaming.queries import StreamingJob, read_appended
 from fleetsight.tables import APP_LOGS, METRICS, SECURITY_LOGS, SESSIONS, Table
 
 
@@ -60,7 +58,8 @@ def stream_security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised on flagged events the moment they arrive."""
     store = LogStore.scratch(spark)
     _replay(store, data_dir, security.start_security_alerts, SECURITY_LOGS)
-    return read_appended(store, security.SECURITY_ALERTS)
+    shown = ["server_id", "sec_log_id", "alert_type", "client_ip", "detected_at", "details"]
+    return store.alerts.read().select(shown)
 
 
 def stream_brute_force_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +100,4 @@ def stream_resource_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(
     store: LogStore, data_dir: str, start: Callable[..., StreamingJob], *logs: Table
 ) -> None:
-    inbox = Inbox(store.spark, store.root / "inbox")
-    streams = [inbox.stream(table) for table in logs]
-    archive = read_inputs(store.spark, data_dir, logs)
-    with shuffle_partitions(store.spark, max(map(tasks_for, archive.values()))):
-        replay(inbox, archive, partial(start, store, *streams, every=UNTIL_CAUGHT_UP))
+    replay_into(store, read_inputs(store.spark, data_dir, logs), start)

@@ -1,12 +1,18 @@
-"""The scratch stores that plans start from."""
+"""The scratch stores that plans start from, and feeding streams into them."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetsight.concurrency import session_with_partitions, tasks_for
 from fleetsight.jobs.loading import load_batches
 from fleetsight.sources.inputs import read_input, read_inputs
 from fleetsight.sources.store import LogStore
+from fleetsight.streaming.inbox import Inbox, replay
+from fleetsight.streaming.queries import UNTIL_CAUGHT_UP, StreamingJob
 from fleetsight.tables import SERVERS, STORED_ALERTS, STORED_ROLLUP, Table
 
 FIRST_BATCH = "1"
@@ -38,3 +44,17 @@ def store_with_earlier_rollup(spark: SparkSession, data_dir: str) -> LogStore:
     store = LogStore.scratch(spark)
     store.hourly_rollup.insert_missing(read_input(spark, data_dir, STORED_ROLLUP))
     return store
+
+
+def replay_into(
+    store: LogStore,
+    logs: Mapping[Table, DataFrame],
+    start: Callable[..., StreamingJob],
+    deliveries: int = 3,
+) -> None:
+    """Stream `logs` through the job that `start` makes, with as much state as suits their size."""
+    spark = session_with_partitions(store.spark, max(map(tasks_for, logs.values())))
+    inbox = Inbox(spark, store.root / "inbox")
+    streams = [inbox.stream(table) for table in logs]
+    catch_up = partial(start, LogStore(spark, store.root), *streams, every=UNTIL_CAUGHT_UP)
+    replay(inbox, logs, catch_up, deliveries)

@@ -110,6 +110,12 @@ def alerted_minute() -> Column:
     return F.substring_index(F.regexp_extract("details", _PRINTED_TIME, 1), ":", 2)
 
 
+def latest_time_mentioned() -> Column:
+    """The last moment that an alert's details speak of, or null."""
+    printed = F.regexp_extract_all("details", F.lit(_PRINTED_TIME), 1)
+    return F.array_max(F.transform(printed, lambda time: time.try_cast("timestamp_ntz")))
+
+
 def _burst_details() -> Column:
     times = print_time("first_attempt"), print_time("last_attempt")
     return F.format_string(BRUTE_FORCE_DETAILS, "attempt_count", *times).alias("details")

@@ -101,8 +101,9 @@ def spike_pairs(
         "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
         COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
     }
+    later = readings if readings.isStreaming else _ending_a_spike(readings, rule)
     return (
-        interval_join(earlier, readings, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
+        interval_join(earlier, later, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
         .where(F.col(time) > F.col(f"previous_{time}"))
         .withColumns(compared)
         .where(rule.is_met(F.col("cpu_spike"), F.col("mem_jump")))
@@ -117,25 +118,24 @@ def resource_spikes(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFr
 
 def spike_times(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
     """The distinct sessions and times at which a spike ends, found without forming pairs."""
-    extremes = (
-        metrics.where(present("log_id", "metric_timestamp"))
-        .groupBy(*SESSION_KEY, "metric_timestamp")
-        .agg(
-            F.min(CPU).alias("low_cpu"),
-            F.max(CPU).alias("high_cpu"),
-            F.min(MEMORY).alias("low_memory"),
-            F.max(MEMORY).alias("high_memory"),
-        )
-    )
-    floors = {"cpu_floor": "low_cpu", "memory_floor": "low_memory"}
-    cpu_rise = F.col("high_cpu") - F.col("cpu_floor")
+    ends = _ending_a_spike(distinct_readings(metrics), rule)
+    return ends.select(*SESSION_KEY, F.col("reading_time").alias("metric_timestamp")).distinct()
+
+
+def _ending_a_spike(readings: DataFrame, rule: SpikeRule) -> DataFrame:
+    """The readings that meet `rule` against the lowest values shortly before them."""
+    floors = {"cpu_floor": CPU, "memory_floor": MEMORY}
     return (
-        trailing_minima(extremes, SESSION_KEY, "metric_timestamp", rule.within_seconds, floors)
-        .where(rule.is_met(cpu_rise, F.try_subtract("high_memory", "memory_floor")))
-        .select(*SESSION_KEY, "metric_timestamp")
+        trailing_minima(readings, SESSION_KEY, "reading_time", rule.within_seconds, floors)
+        .where(rule.is_met(F.col(CPU) - F.col("cpu_floor"), _wide(MEMORY) - _wide("memory_floor")))
+        .drop(*floors)
     )
 
 
+def _wide(name: str) -> Column:
+    return F.col(name).cast("decimal(20,0)")
+
+
 def overload_episodes(metrics: DataFrame, limits: HealthLimits = MODERATE_LIMITS) -> DataFrame:
     """Runs of consecutive overloaded reading times in a session, and when each run recovered."""
     times = (

@@ -17,7 +17,7 @@ from fleetsight.functions.signals import (
     is_sign_in,
     present,
 )
-from fleetsight.operators.frames import sort_result
+from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.graph import connected_components
 from fleetsight.operators.temporal import interval_join, trailing_sum
 from fleetsight.reports.traffic import request_counts
@@ -93,30 +93,26 @@ def sliding_brute_force(security_logs: DataFrame, rule: BurstRule = BurstRule())
     )
 
 
+def distinct_client_rows(log: DataFrame, time: str, *details: str) -> DataFrame:
+    """A log's server, lower-cased address, `time` and `details`, with copies counted."""
+    known = log.where(present("client_ip", time))
+    return count_copies(known.select("server_id", client_address(), time, *details))
+
+
 def request_event_pairs(
-    app_logs: DataFrame,
-    security_logs: DataFrame,
-    level: str,
+    requests: DataFrame,
+    events: DataFrame,
     within_seconds: int,
     times: tuple[str, str] = ("app_timestamp", "sec_timestamp"),
+    stream_salts: int = 1,
 ) -> DataFrame:
-    """Each request with every event of `level` from its server and address soon after it.
+    """Each request with every event from its server and address soon after it, with its copies.
 
-    `end_point` is the request's and `event_type_id` the event's. For streams, `times` names their
-    watermarked columns.
+    Both sides are `distinct_client_rows`. For streams, `times` names their watermarked columns.
     """
-    requests = (
-        app_logs.where(present("client_ip", "app_timestamp"))
-        .withColumn("client_ip", client_address())
-        .drop("log_id", "received_at", "event_type_id")
-    )
-    events = (
-        security_logs.where(present("client_ip", "sec_timestamp"))
-        .where(is_one_of("security_level", [level]))
-        .withColumns({"client_ip": client_address(), "security_level": F.lit(level)})
-        .drop("log_id", "received_at", "end_point")
-    )
-    return interval_join(requests, events, CLIENT_KEY, *times, within_seconds)
+    events = events.withColumnRenamed(COPIES, "event_copies")
+    pairs = interval_join(requests, events, CLIENT_KEY, *times, within_seconds, stream_salts)
+    return pairs.withColumn(COPIES, F.col(COPIES) * F.col("event_copies")).drop("event_copies")
 
 
 def correlate_security(
@@ -126,9 +122,15 @@ def correlate_security(
     within_seconds: int = 10 * MINUTE,
 ) -> DataFrame:
     """The requests that came shortly before serious security events, in order of time."""
-    pairs = request_event_pairs(app_logs, security_logs, level, within_seconds)
+    serious = security_logs.where(is_one_of("security_level", [level]))
+    pairs = request_event_pairs(
+        distinct_client_rows(app_logs, "app_timestamp", "end_point"),
+        distinct_client_rows(serious, "sec_timestamp", "event_type_id"),
+        within_seconds,
+    )
+    ordered = repeat_rows(pairs, F.col(COPIES), [*CLIENT_KEY, "app_timestamp"])
     shown = ["end_point", "app_timestamp", "sec_timestamp", "security_level", "event_type_id"]
-    return sort_result(pairs.select(*CLIENT_KEY, *shown), *CLIENT_KEY, "app_timestamp")
+    return ordered.withColumn("security_level", F.lit(level)).select(*CLIENT_KEY, *shown)
 
 
 def signins_after_bursts(

@@ -35,9 +35,14 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything in this folder matches the glob `pattern`."""
-        return bool(self.file_system.globStatus((self / pattern).hadoop_path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match the glob `pattern`."""
+        matches = self.file_system.globStatus((self / pattern).hadoop_path) or ()
+        return sorted(match.getPath().getName() for match in matches)
+
+    def rename(self, target: SharedPath) -> bool:
+        """Give the file another name, unless that one is taken."""
+        return not target.exists() and self.file_system.rename(self.hadoop_path, target.hadoop_path)
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)

@@ -1,34 +1,43 @@
-"""Partitioned Parquet tables that can be appended to or upserted more than once, harmlessly.
+"""Parquet tables that can be appended to or upserted more than once, harmlessly.
 
-Every write is a dynamic partition overwrite: Spark stages the new files and swaps them in only
-when all tasks have succeeded. A failed job therefore leaves a table as it was, and a job may read
-the partitions that it replaces. A table takes one writer at a time.
+No file is ever changed in place: see `manifests`. The cost of a write follows the rows that it
+brings, not the rows that the table holds. A table takes one writing process at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from fleetsight.functions.clock import WEEK, floor_time
+from fleetsight.functions.clock import DAY, moment, second_of, slot_key, slot_of
 from fleetsight.operators.frames import cached, no_rows, union_all
+from fleetsight.operators.key_sets import KEY_SET, key_set, keys_in, toggled
 from fleetsight.operators.ordered import greatest_row
 from fleetsight.sources.files import SharedPath
-from fleetsight.tables import BIGINT, TEXT, Table
+from fleetsight.sources.manifests import (
+    SEGMENT,
+    Manifest,
+    Segment,
+    TableFolder,
+    due_for_merging,
+    overlaps,
+)
+from fleetsight.tables import TEXT, TIME, Table
 
 BATCH = "batch"
 _MAX_ROWS_PER_FILE = 20_000_000
-_SERVER_GROUPS = 16
+_ROWS_PER_SEGMENT = 500_000_000
 _SCHEMA_FILE = "_schema.json"
-_ANY_PARTITION = "*=*"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+Marks = Mapping[str, int] | None
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def checked_batch_name(batch: str) -> str:
     """`batch`, if it is safe to use as part of a path."""
@@ -38,12 +47,18 @@ def checked_batch_name(batch: str) -> str:
 
 
 class ParquetTable:
-    """A table in the folder `path`, with one level of subfolders for each of `partitions`."""
+    """A table in the folder `path`. `dated_by` gives a row's time if no one column does."""
 
-    def __init__(self, path: SharedPath, table: Table, partitions: dict[str, DataType]) -> None:
+    _partitions: tuple[str, ...] = ()
+    _options: Mapping[str, object] = {}
+
+    def __init__(
+        self, path: SharedPath, table: Table, dated_by: Callable[[], Column] | None = None
+    ) -> None:
         self.path = path
         self.table = table
-        self.partitions = partitions
+        self.folder = TableFolder(path)
+        self._dated_by = dated_by
 
     def create(self) -> None:
         """Record the declared schema beside the data, or check the one recorded earlier."""
@@ -54,133 +69,262 @@ class ParquetTable:
         elif recorded.read_text() != declared:
             raise ValueError(f"{self.path} holds a table with other columns")
 
+    def segments(self) -> list[Segment]:
+        return self.folder.current().segments
+
     def has_rows(self) -> bool:
-        return self.path.holds(_ANY_PARTITION)
+        return any(segment.rows for segment in self.segments())
 
-    def scan(self) -> DataFrame:
-        """All rows, with their partition columns."""
-        return self._scan_folders([self.path] if self.has_rows() else [])
+    def mark(self, source: str) -> int:
+        """What was last recorded for `source` together with a write, or 0."""
+        return self.folder.current().marks.get(source, 0)
 
     def read(self) -> DataFrame:
-        return self.scan().select(self.table.columns)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall in, leaving all others."""
-        by_time = [self.table.time] if self.table.time else []
-        (
-            rows.sortWithinPartitions(*self.partitions, *by_time)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-            .partitionBy(*self.partitions)
-            .parquet(str(self.path))
-        )
+        return self._scan(self.segments()).select(self.table.columns)
+
+    def _time(self) -> Column:
+        if self._dated_by:
+            return self._dated_by()
+        return (F.col(self.table.time) if self.table.time else F.lit(None)).cast(TIME)
+
+    def _id(self) -> Column:
+        has_id = self.table.key and self.table.row_id != self.table.time
+        return (F.col(self.table.row_id) if has_id else F.lit(None)).cast("bigint")
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._scan_folders([self.path / s.folder for s in segments if s.rows])
 
     def _scan_folders(self, folders: Sequence[SharedPath]) -> DataFrame:
-        schema = self.table.schema
-        for name, data_type in self.partitions.items():
-            if name not in self.table.columns:
-                schema.add(name, data_type)
-        spark = self.path.spark
+        spark, schema = self.path.spark, self.table.schema.add(SEGMENT, TEXT)
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", str(self.path))
         return reader.parquet(*map(str, folders))
 
+    def _write(self, rows: DataFrame, manifest: Manifest, batch: str = "") -> Segment:
+        """Write `rows` as they are partitioned now: each task makes its own files."""
+        name = self.folder.new_name(SEGMENT, manifest, batch)
+        observed, describe = _described(rows.select(self.table.columns), self._time(), self._id())
+        if self.table.time:
+            observed = observed.sortWithinPartitions(*self._partitions, self.table.time)
+        writer = observed.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **self._options)
+        writer.partitionBy(list(self._partitions)).parquet(str(self.path / name))
+        return describe(name, manifest.version, batch)
+
 
 class BatchTable(ParquetTable):
     """An append-only table. Rows are added in named batches, and a repeat replaces its batch."""
 
-    def __init__(self, path: SharedPath, table: Table, **outer_partitions: DataType) -> None:
-        super().__init__(path, table, {**outer_partitions, BATCH: TEXT})
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add `rows` as they are partitioned now: each task writes its own files."""
-        name = F.lit(checked_batch_name(batch)).alias(BATCH)
-        self.replace_partitions(rows.select(*self.table.columns, name))
+    def append(self, rows: DataFrame, batch: str, marks: Marks = None) -> None:
+        if self._merged_marker(batch).exists():
+            raise ValueError(f"Batch {batch} has been merged with others and cannot be replaced")
+        with self.folder.next_version() as manifest:
+            added = self._write(rows, manifest, batch)
+            replaced = [segment for segment in manifest.segments if segment.batch == batch]
+            self._note_change(manifest, [*replaced, added])
+            manifest.segments = [s for s in manifest.segments if s.batch != batch] + [added]
+            manifest.marks.update(marks or {})
 
     def has_batch(self, batch: str) -> bool:
-        outer_folders = f"{_ANY_PARTITION}/" * (len(self.partitions) - 1)
-        return self.path.holds(f"{outer_folders}{BATCH}={checked_batch_name(batch)}")
-
-    def read_batch(self, batch: str) -> DataFrame:
-        return self.scan().where(F.col(BATCH) == batch).select(self.table.columns)
+        is_listed = any(segment.batch == batch for segment in self.segments())
+        return is_listed or self._merged_marker(batch).exists()
 
-    def read_except(self, batch: str) -> DataFrame:
-        """The table without whatever an earlier, interrupted attempt at `batch` wrote."""
-        return self.scan().where(F.col(BATCH) != batch).select(self.table.columns)
+    def highest_id(self) -> int | None:
+        return max((s.ids[1] for s in self.segments() if s.ids[1] is not None), default=None)
 
+    def scan(self) -> DataFrame:
+        """All rows with their `BATCH`, which is empty once they have been merged."""
+        batch = F.regexp_replace(SEGMENT, r"^\d+-\w+-", "").alias(BATCH)
+        return self._scan(self.segments()).select(*self.table.columns, batch)
 
-class ServerTable(BatchTable):
-    """An append-only table with a folder for each server."""
-
-    def __init__(self, path: SharedPath, table: Table) -> None:
-        super().__init__(path, table, server_id=BIGINT)
+    def read_batch(self, batch: str) -> DataFrame:
+        segments = [segment for segment in self.segments() if segment.batch == batch]
+        return self._scan(segments).select(self.table.columns)
+
+    def read_since(self, start: datetime | None) -> DataFrame:
+        """At least the rows dated `start` or later. Segments with none of them are skipped."""
+        return self._scan(self._segments_within(start, None)).select(self.table.columns)
+
+    def added_after(self, version: int) -> tuple[DataFrame, int]:
+        """The batches appended after a version of the table, and the last version to add rows."""
+        added = [s for s in self.segments() if s.batch and s.rows and s.version > version]
+        reached = max((segment.version for segment in added), default=version)
+        return self._scan(added).select(self.table.columns), reached
+
+    def expired(self, cutoff: datetime) -> DataFrame:
+        """The rows dated before `cutoff`, and those without a date."""
+        rows = self._scan(self._holding_expired(cutoff))
+        return rows.where(~self._is_current(cutoff)).select(self.table.columns)
+
+    def expire(self, cutoff: datetime) -> None:
+        """Take the `expired` rows out. Only segments that also hold other rows are rewritten."""
+        with self.folder.lock:
+            if affected := self._holding_expired(cutoff):
+                mixed = [s for s in affected if overlaps(s.times, second_of(cutoff), None)]
+                with self.folder.next_version() as manifest:
+                    self._note_change(manifest, affected, ~self._is_current(cutoff))
+                    kept = self._scan(mixed).where(self._is_current(cutoff))
+                    self._rewrite(manifest, affected, kept, _ROWS_PER_SEGMENT)
+
+    def compact(
+        self,
+        rows_per_segment: int = _ROWS_PER_SEGMENT,
+        is_final: Callable[[str], bool] = lambda batch: True,
+    ) -> None:
+        """Merge small segments into ones of consecutive days, but for batches not yet final."""
+        with self.folder.lock:
+            final = [s for s in self.segments() if not s.batch or is_final(s.batch)]
+            small = [segment for segment in final if 2 * segment.rows < rows_per_segment]
+            if len(small) > 1:
+                with self.folder.next_version() as manifest:
+                    self._rewrite(manifest, small, self._scan(small), rows_per_segment)
+
+    def _rewrite(
+        self, manifest: Manifest, old: list[Segment], rows: DataFrame, rows_per_segment: int
+    ) -> None:
+        day = slot_key(self._time(), DAY)
+        # One row per calendar day.
+        days = sorted(rows.groupBy(day).count().collect())
+        manifest.segments = [segment for segment in manifest.segments if segment not in old]
+        first, gathered = 0, 0
+        for last, (_, count) in enumerate(days):
+            gathered += count
+            if gathered >= rows_per_segment or last == len(days) - 1:
+                period = rows.where(day.between(days[first][0], days[last][0]))
+                manifest.segments.append(self._write(self._arranged(period), manifest))
+                first, gathered = last + 1, 0
+        for marker in (self._merged_marker(segment.batch) for segment in old if segment.batch):
+            if not marker.exists():
+                marker.write_text("")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Range partitioning packs quiet servers together and splits a busy one over many tasks."""
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+            *self._partitions, self._time(), "_origin"
+        )
 
-    def arrange_and_append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows that come in any order, sorted by server and time into few, even files.
+    def _note_change(
+        self, manifest: Manifest, segments: list[Segment], changed: Column | None = None
+    ) -> None:
+        """Called when the rows of `segments`, or those that are `changed`, enter or leave."""
 
-        Range partitioning packs quiet servers together and splits a busy one over many tasks.
-        """
-        arranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-            "server_id", self.table.time, "_origin"
-        )
-        self.append(arranged, batch)
+    def _segments_within(self, start: datetime | None, end: datetime | None) -> list[Segment]:
+        low, high = (time and second_of(time) for time in (start, end))
+        return [segment for segment in self.segments() if overlaps(segment.times, low, high)]
 
-    def read(self, server_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some servers, or of all. Other servers' folders are not even listed."""
-        if server_ids is None:
-            return super().read()
-        folders = (self.path / f"server_id={server_id}" for server_id in sorted(set(server_ids)))
-        rows = self._scan_folders([folder for folder in folders if folder.holds(_ANY_PARTITION)])
-        return rows.where(F.col("server_id").isin(list(server_ids))).select(self.table.columns)
+    def _holding_expired(self, cutoff: datetime) -> list[Segment]:
+        last = second_of(cutoff - datetime.resolution)
+        return [s for s in self.segments() if s.undated_rows or overlaps(s.times, None, last)]
 
+    def _is_current(self, cutoff: datetime) -> Column:
+        return self._time().isNotNull() & (self._time() >= moment(cutoff))
 
-@dataclass(frozen=True)
-class Partitioning:
-    """How a keyed table is split. `value` must depend on key columns only."""
+    def _merged_marker(self, batch: str) -> SharedPath:
+        return self.path / "_merged_batches" / checked_batch_name(batch)
 
-    column: str
-    type: DataType
-    value: Callable[[Table], Column]
 
+class ServerTable(BatchTable):
+    """An append-only table with a folder for each server, and a compact set of its keys."""
 
-IN_ONE_PIECE = Partitioning("snapshot", TEXT, lambda table: F.lit("current"))
-BY_SERVER_GROUP = Partitioning(
-    "server_group", BIGINT, lambda table: F.pmod("server_id", F.lit(_SERVER_GROUPS))
-)
-BY_WEEK = Partitioning(
-    "week", TEXT, lambda table: F.to_date(floor_time(table.time, WEEK)).cast("string")
-)
+    _partitions = ("server_id",)
+    _options = {
+        "parquet.bloom.filter.enabled#client_ip": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+    def arrange_and_append(self, rows: DataFrame, batch: str) -> None:
+        """Add rows that come in any order, sorted by server and time into few, even files."""
+        self.append(self._arranged(rows), batch)
+
+    def read(
+        self,
+        server_ids: Sequence[int] | None = None,
+        start: datetime | None = None,
+        end: datetime | None = None,
+    ) -> DataFrame:
+        """The rows of some servers, or of all, dated from `start` until `end` if these are given.
+
+        Other servers' folders, and segments of other times, are not even listed.
+        """
+        segments = self._segments_within(start, end)
+        if server_ids is None:
+            rows = self._scan(segments)
+        else:
+            names = [f"server_id={server_id}" for server_id in sorted(set(server_ids))]
+            folders = (self.path / segment.folder / name for segment in segments for name in names)
+            rows = self._scan_folders([folder for folder in folders if folder.exists()])
+        if start is not None:
+            rows = rows.where(self._time() >= moment(start))
+        if end is not None:
+            rows = rows.where(self._time() < moment(end))
+        return rows.select(self.table.columns)
+
+    def stored_keys(self, rows: DataFrame) -> DataFrame | None:
+        """The keys of `rows` that the table holds, or None if it is empty. No stored row is read.
+
+        This relies on no key having been appended twice, which validation sees to.
+        """
+        key_sets = [segment for segment in self.folder.current().key_sets if segment.rows]
+        if not key_sets:
+            return None
+        keys = rows.select(*(F.col(name).try_cast("bigint").alias(name) for name in self.table.key))
+        return keys_in(self._read_key_sets(key_sets), keys, self.table.row_id)
+
+    def _note_change(
+        self, manifest: Manifest, segments: list[Segment], changed: Column | None = None
+    ) -> None:
+        if not self.table.key or not any(segment.rows for segment in segments):
+            return
+        rows = self._scan(segments).where(F.lit(True) if changed is None else changed)
+        merged = due_for_merging(manifest.key_sets, at_least=3)
+        keys = toggled(self._read_key_sets(merged).union(key_set(rows, self.table.row_id)))
+        name = self.folder.new_name("_keys", manifest)
+        observed, describe = _described(keys, F.lit(None).cast(TIME), F.col("word"))
+        observed.sortWithinPartitions("word").write.parquet(str(self.path / name))
+        kept = [segment for segment in manifest.key_sets if segment not in merged]
+        manifest.key_sets = [*kept, describe(name, manifest.version, "")]
+
+    def _read_key_sets(self, segments: list[Segment]) -> DataFrame:
+        folders = [str(self.path / segment.folder) for segment in segments]
+        spark = self.path.spark
+        return spark.read.schema(KEY_SET).parquet(*folders) if folders else no_rows(spark, KEY_SET)
 
 
 class KeyedTable(ParquetTable):
-    """A table with one row per key. A change rewrites only the partitions that it touches."""
+    """A table with one row per key. A change is appended, and a read takes the latest per key."""
 
-    def __init__(self, path: SharedPath, table: Table, partitioning: Partitioning) -> None:
-        super().__init__(path, table, {partitioning.column: partitioning.type})
-        self._partitioning = partitioning
+    def read(self) -> DataFrame:
+        segments = [segment for segment in self.segments() if segment.rows]
+        rows = self._scan(segments)
+        return self._latest(rows) if len(segments) > 1 else rows.select(self.table.columns)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace the rows with these keys, add those with new keys and keep all others."""
-        self.merge(rows, partial(self._one_per_key, keep_stored=False))
+        """Replace the rows with these keys, which must differ, add new keys and keep all others."""
+        self._add(rows, marks=None)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows with new keys, leaving every stored row as it is."""
         self.merge(rows, partial(self._one_per_key, keep_stored=True))
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(their rows, changes)`."""
-        if self._partitioning is IN_ONE_PIECE or not self.has_rows():
-            self._write(combine(self.read(), changes))
-            return
-        with cached(changes):
-            # One value per partition, of which a table has few.
-            touched = changes.select(self._partitioning.value(self.table)).distinct().collect()
-            in_touched = F.col(self._partitioning.column).isin([row[0] for row in touched])
-            self._write(combine(self.scan().where(in_touched).select(self.table.columns), changes))
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks = None) -> None:
+        """Upsert `combine(stored rows with the keys of changes, changes)`."""
+        with self.folder.lock:
+            if not self.has_rows():
+                self._add(combine(self.read(), changes), marks)
+                return
+            with cached(changes):
+                self._add(combine(self._rows_with_keys_of(changes), changes), marks)
+
+    def _rows_with_keys_of(self, changes: DataFrame) -> DataFrame:
+        by_time = self.table.row_id == self.table.time
+        place = slot_of(self._time(), 1) if by_time else self._id()
+        low, high = changes.agg(F.min(place), F.max(place)).first()
+        near = [s for s in self.segments() if overlaps(s.times if by_time else s.ids, low, high)]
+        return self._latest(self._scan(near).join(changes, list(self.table.key), "left_semi"))
+
+    def _latest(self, rows: DataFrame, rank: str = SEGMENT) -> DataFrame:
+        values = [name for name in self.table.columns if name not in self.table.key]
+        return greatest_row(rows, self.table.key, [rank, *values]).select(self.table.columns)
 
     def _one_per_key(self, stored: DataFrame, changes: DataFrame, keep_stored: bool) -> DataFrame:
         # Unlike an anti-join, this reads a micro-batch only once. And starting from `stored` runs
@@ -189,12 +333,48 @@ class KeyedTable(ParquetTable):
             rows.withColumn("_preferred", F.lit(preferred))
             for rows, preferred in [(stored, keep_stored), (changes, not keep_stored)]
         )
-        values = [name for name in self.table.columns if name not in self.table.key]
-        return greatest_row(ranked, self.table.key, ["_preferred", *values])
-
-    def _write(self, rows: DataFrame) -> None:
-        column = self._partitioning.column
-        placed = rows.to(self.table.schema).withColumn(column, self._partitioning.value(self.table))
-        if self._partitioning is not IN_ONE_PIECE:
-            placed = placed.hint("rebalance", column)
-        self.replace_partitions(placed)
+        return self._latest(ranked, "_preferred")
+
+    def _add(self, rows: DataFrame, marks: Marks) -> None:
+        with self.folder.next_version() as manifest:
+            manifest.segments.append(self._write(rows.to(self.table.schema), manifest))
+            manifest.marks.update(marks or {})
+            if merged := due_for_merging(manifest.segments):
+                latest = self._latest(self._scan(merged))
+                manifest.segments[-len(merged) :] = [self._write(latest, manifest)]
+
+
+class SnapshotTable(KeyedTable):
+    """A keyed table that is small enough to be written whole, so that reading needs no merge."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.merge(rows, partial(self._one_per_key, keep_stored=False))
+
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks = None) -> None:
+        """Make `combine(all stored rows, changes)` the table's content."""
+        with self.folder.next_version() as manifest:
+            combined = combine(self.read(), changes).to(self.table.schema)
+            manifest.segments = [self._write(combined, manifest)]
+            manifest.marks.update(marks or {})
+
+
+def _described(
+    rows: DataFrame, time: Column, row_id: Column
+) -> tuple[DataFrame, Callable[[str, int, str], Segment]]:
+    """`rows`, and a function that gives their segment once they are written, at no extra job."""
+    observation = Observation()
+    measures = {
+        "rows": F.count("*"),
+        "dated": F.count(time),
+        "earliest": slot_of(F.min(time), 1),
+        "latest": slot_of(F.max(time), 1),
+        "lowest": F.min(row_id),
+        "highest": F.max(row_id),
+    }
+
+    def describe(folder: str, version: int, batch: str) -> Segment:
+        count, dated, *ranges = (observation.get[name] for name in measures)
+        return Segment(folder, version, batch, count, count - dated, ranges[:2], ranges[2:])
+
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    return rows.observe(observation, *aggregates), describe

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType
 
+from fleetsight.reports.alerts import latest_time_mentioned
 from fleetsight.sources.files import SharedPath
 from fleetsight.sources.parquet_tables import (
-    BY_WEEK,
-    IN_ONE_PIECE,
     BatchTable,
     KeyedTable,
     ParquetTable,
     ServerTable,
+    SnapshotTable,
     checked_batch_name,
 )
 from fleetsight.sources.workspace import Workspace
@@ -20,15 +20,15 @@ from fleetsight.tables import ALERTS, EVENT_TYPES, HOURLY_ROLLUP, LOGS, SERVERS,
 
 
 class LogStore:
-    """The tables under one root folder. Any Parquet reader can open them directly."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: SharedPath | str) -> None:
         self.spark = spark
         self.root = SharedPath(spark, str(root))
-        self.servers = KeyedTable(self.root / SERVERS.name, SERVERS, IN_ONE_PIECE)
-        self.event_types = KeyedTable(self.root / EVENT_TYPES.name, EVENT_TYPES, IN_ONE_PIECE)
-        self.alerts = BatchTable(self.root / ALERTS.name, ALERTS)
-        self.hourly_rollup = KeyedTable(self.root / HOURLY_ROLLUP.name, HOURLY_ROLLUP, BY_WEEK)
+        self.servers = SnapshotTable(self.root / SERVERS.name, SERVERS)
+        self.event_types = SnapshotTable(self.root / EVENT_TYPES.name, EVENT_TYPES)
+        self.alerts = BatchTable(self.root / ALERTS.name, ALERTS, dated_by=latest_time_mentioned)
+        self.hourly_rollup = KeyedTable(self.root / HOURLY_ROLLUP.name, HOURLY_ROLLUP)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> LogStore:

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsight.sources.files import SharedPath
 
+_staged: ContextVar[list[SharedPath]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,9 +40,23 @@ def stage(rows: DataFrame) -> DataFrame:
     while the join reuses the partitioning of an aggregate. In a loop, staging also keeps size
     estimates from multiplying.
     """
-    path = str(_new_folder(rows.sparkSession))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    _staged.get([]).append(folder)
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def releasing_staged_tables() -> Iterator[None]:
+    """Delete, at the end of the block, the folders that `stage` made inside it."""
+    folders: list[SharedPath] = []
+    outer = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in folders:
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
 def _new_folder(spark: SparkSession) -> SharedPath:

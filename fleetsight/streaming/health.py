@@ -10,7 +10,7 @@ from fleetsight.functions.clock import HOUR
 from fleetsight.functions.signals import health_grade, health_label, present, reaches
 from fleetsight.operators.copies import COPIES, repeat_rows
 from fleetsight.reports.health import SpikeRule, distinct_readings, spike_pairs
-from fleetsight.sources.parquet_tables import IN_ONE_PIECE, KeyedTable
+from fleetsight.sources.parquet_tables import SnapshotTable
 from fleetsight.sources.store import LogStore
 from fleetsight.streaming.lateness import disorder_seconds, timely_rows, with_watermark
 from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob, live_path
@@ -36,9 +36,9 @@ RESOURCE_SPIKES = Table.of(
 )
 
 
-def health_board(store: LogStore) -> KeyedTable:
+def health_board(store: LogStore) -> SnapshotTable:
     """The table that `start_health_board` keeps."""
-    return KeyedTable(live_path(store, HEALTH_BOARD), HEALTH_BOARD, IN_ONE_PIECE)
+    return SnapshotTable(live_path(store, HEALTH_BOARD), HEALTH_BOARD)
 
 
 def start_health_board(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
@@ -18,21 +20,41 @@ from fleetsight.tables import Table
 
 
 class Inbox:
-    """A folder per log, into which Parquet files are delivered."""
+    """A folder per log, into which Parquet files are delivered.
 
-    def __init__(self, spark: SparkSession, root: SharedPath | str) -> None:
+    A backlog is taken oldest file first, in micro-batches of about `batch_bytes`, so that the state
+    of a stream follows its lateness limit and not the length of an outage.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: SharedPath | str, batch_bytes: int = 4 << 30
+    ) -> None:
         self.spark = spark
         self.root = SharedPath(spark, str(root))
+        self._batch_bytes = batch_bytes
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of `table` as a stream, with its declared schema."""
         folder = self.root / table.name
         folder.make_folder()
-        return self.spark.readStream.schema(table.schema).parquet(str(folder))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self._batch_bytes)
+        return reader.schema(table.schema).parquet(str(folder))
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` to the folder of `table` as new files."""
-        rows.write.mode("append").parquet(str(self.root / table.name))
+        """Add `rows` as files in the order of `received_at`, with equal times in one file.
+
+        A micro-batch may then end after any file.
+        """
+        folder, draft = self.root / table.name, self.root / "_drafts" / uuid.uuid4().hex
+        rows.repartitionByRange("received_at").write.parquet(str(draft))
+        folder.make_folder()
+        for name in draft.names("part-*"):
+            # Spark orders files by their time of change, in milliseconds.
+            time.sleep(0.002)
+            draft.file_system.setTimes((draft / name).hadoop_path, time.time_ns() // 10**6, -1)
+            if not (draft / name).rename(folder / name):
+                raise OSError(f"Could not deliver {draft / name} to {folder}")
+        draft.file_system.delete(draft.hadoop_path, True)
 
 
 def replay(

@@ -1,40 +1,37 @@
 """Validating and storing logs as they arrive, and keeping the store's derived tables current.
 
 Spark repeats a micro-batch that a stop interrupted. Each is therefore stored under a name made
-from its number, and every step that follows is harmless to repeat.
+from its stream and number, and every step that follows is harmless to repeat.
 """
 
 from __future__ import annotations
 
-import threading
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsight.functions.clock import MINUTE, floor_time, moment
-from fleetsight.jobs.alerting import detect_brute_force, raise_security_alerts
+from fleetsight.functions.clock import MINUTE, floor_time
+from fleetsight.jobs.alerting import detect_brute_force
 from fleetsight.jobs.loading import store_log
 from fleetsight.jobs.registry import update_last_seen
-from fleetsight.jobs.rollups import add_to_hourly_rollup
+from fleetsight.jobs.retention import compact_store
 from fleetsight.reports.security import CLIENT_KEY, attempts
 from fleetsight.sources.store import LogStore
 from fleetsight.sources.workspace import materialize
-from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob
+from fleetsight.streaming.queries import CONTINUOUSLY, MicroBatch, StreamingJob
 from fleetsight.tables import APP_LOGS, SECURITY_LOGS, SESSIONS, Table
 
 MONITORED_LOGS = (SESSIONS, APP_LOGS, SECURITY_LOGS)
+_BATCHES_BETWEEN_COMPACTIONS = 100
 
 
 def start_ingest(
     store: LogStore, rows: DataFrame, table: Table, every: str = CONTINUOUSLY
 ) -> StreamingJob:
-    """Validate and store one log. A key that is already stored is refused, however old."""
-
-    def ingest(arrived: DataFrame, batch_id: int) -> None:
-        store_log(store, table, arrived, f"ingest-{batch_id}", store.servers.read())
-
+    """Validate and store one log, as a load does. A stored key is refused, however old."""
     with StreamingJob.starting(store, every) as job:
-        job.for_each_batch(f"ingest_{table.name}", rows, ingest)
+        job.for_each_batch(f"ingest_{table.name}", rows, partial(_ingest, store, table))
     return job
 
 
@@ -60,56 +57,33 @@ def start_fleet_monitor(
 
     Each log has its own query, so that alerts never wait for a large batch of requests.
     """
-    monitor = _Monitor(store)
+
+    def on_security_events(arrived: DataFrame, batch: MicroBatch) -> None:
+        _ingest(store, SECURITY_LOGS, arrived, batch)
+        _recheck_minutes_of(store, attempts(store.log(SECURITY_LOGS).read_batch(batch.name)))
+
     with StreamingJob.starting(store, every) as job:
-        job.for_each_batch("monitor_sessions", sessions, monitor.on_sessions)
-        job.for_each_batch("monitor_requests", app_logs, monitor.on_requests)
-        job.for_each_batch("monitor_security_events", security_logs, monitor.on_security_events)
+        job.for_each_batch("monitor_sessions", sessions, partial(_ingest, store, SESSIONS))
+        job.for_each_batch("monitor_requests", app_logs, partial(_ingest, store, APP_LOGS))
+        job.for_each_batch("monitor_security_events", security_logs, on_security_events)
     return job
 
 
-class _Monitor:
-    """The work for each micro-batch. Only the registry is shared between the three queries."""
-
-    def __init__(self, store: LogStore) -> None:
-        self._store = store
-        self._registry_lock = threading.Lock()
-
-    def on_sessions(self, arrived: DataFrame, batch_id: int) -> None:
-        stored = self._ingest(SESSIONS, arrived, batch_id)
-        with self._registry_lock:
-            update_last_seen(self._store, stored)
-
-    def on_requests(self, arrived: DataFrame, batch_id: int) -> None:
-        add_to_hourly_rollup(self._store, self._ingest(APP_LOGS, arrived, batch_id), run=batch_id)
-
-    def on_security_events(self, arrived: DataFrame, batch_id: int) -> None:
-        stored = self._ingest(SECURITY_LOGS, arrived, batch_id)
-        raise_security_alerts(self._store, stored, self._batch(batch_id))
-        self._recheck_minutes_of(attempts(stored))
-
-    def _ingest(self, table: Table, arrived: DataFrame, batch_id: int) -> DataFrame:
-        with self._registry_lock:
-            servers = materialize(self._store.servers.read())
-        store_log(self._store, table, arrived, self._batch(batch_id), servers)
-        return self._store.log(table).read_batch(self._batch(batch_id))
-
-    def _recheck_minutes_of(self, new_attempts: DataFrame) -> None:
-        """Look for bursts among all stored events that share a minute with a new attempt."""
-        minute = floor_time("sec_timestamp", MINUTE).alias("minute")
-        touched = materialize(new_attempts.select(*CLIENT_KEY, minute).distinct())
-        oldest = touched.agg(F.min("minute")).first()[0]
-        if oldest is None:
-            return
-        related = (
-            self._store.log(SECURITY_LOGS)
-            .read()
-            .where(F.col("sec_timestamp") >= moment(oldest))
-            .select("*", minute)
-            .join(touched, touched.columns, "left_semi")
-        )
-        detect_brute_force(self._store, related)
-
-    @staticmethod
-    def _batch(batch_id: int) -> str:
-        return f"monitor-{batch_id}"
+def _ingest(store: LogStore, table: Table, arrived: DataFrame, batch: MicroBatch) -> None:
+    is_due = (batch.number + 1) % _BATCHES_BETWEEN_COMPACTIONS == 0
+    if is_due and not store.log(table).has_batch(batch.name):
+        compact_store(store, [table])
+    # A copy, because another query may replace the registry while this batch is being checked.
+    with store.servers.folder.lock:
+        servers = materialize(store.servers.read())
+    store_log(store, table, arrived, batch.name, servers)
+
+
+def _recheck_minutes_of(store: LogStore, new_attempts: DataFrame) -> None:
+    """Look for bursts among all stored events that share a minute with a new attempt."""
+    minute = floor_time("sec_timestamp", MINUTE).alias("minute")
+    touched = materialize(new_attempts.select(*CLIENT_KEY, minute).distinct())
+    oldest = touched.agg(F.min("minute")).first()[0]
+    if oldest is not None:
+        recent = store.log(SECURITY_LOGS).read(start=oldest).select("*", minute)
+        detect_brute_force(store, recent.join(touched, touched.columns, "left_semi"), since=oldest)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsight.sources.files import SharedPath
 from fleetsight.sources.store import LogStore
+from fleetsight.sources.workspace import releasing_staged_tables
 from fleetsight.tables import Table
 
 # Values for a job's `every`, besides an interval such as "5 minutes".
@@ -19,6 +22,17 @@ UNTIL_CAUGHT_UP = "until caught up"
 _SECONDS_BETWEEN_CHECKS = 1
 
 
+class MicroBatch(NamedTuple):
+    """`number` counts from 0 in each checkpoint. `name` recurs only if the batch is repeated."""
+
+    number: int
+    name: str
+
+
+class RowsDroppedError(RuntimeError):
+    """A delivery came out of order, after a stream had let go of the state that it needed."""
+
+
 def live_path(store: LogStore, table: Table) -> SharedPath:
     """Where a table that only a streaming job writes is kept."""
     return store.root / "live" / table.name
@@ -57,13 +71,23 @@ class StreamingJob:
         self._start(table.name, writer)
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, MicroBatch], None]
     ) -> None:
         """Pass each micro-batch's new or changed rows to `write`, which must be repeatable."""
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(write))
+
+        def write_named(changed: DataFrame, number: int) -> None:
+            stream_id = json.loads((self._checkpoint(name) / "metadata").read_text())["id"]
+            with releasing_staged_tables():
+                write(changed, MicroBatch(number, f"stream-{stream_id[-12:]}-{number}"))
+
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(write_named))
 
     def await_termination(self) -> None:
-        """Wait until all queries end. If one fails, stop the others and raise its error."""
+        """Wait until all queries end. If one fails, stop the others and raise its error.
+
+        Spark only counts the rows that it drops behind a watermark; here they raise
+        `RowsDroppedError`. They are still in the inbox, and a restart carries on after them.
+        """
         try:
             running = self.queries
             while running:
@@ -72,6 +96,7 @@ class StreamingJob:
                     for query in running
                     if not query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
                 ]
+                self._require_nothing_dropped()
         finally:
             self.stop()
 
@@ -79,8 +104,19 @@ class StreamingJob:
         for query in self.queries:
             query.stop()
 
+    def _require_nothing_dropped(self) -> None:
+        for progress in (batch for query in self.queries for batch in query.recentProgress):
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                raise RowsDroppedError(
+                    f"Batch {progress.batchId} of {progress.sources[0].description} held rows from "
+                    f"before {progress.eventTime['watermark']}, which were left out"
+                )
+
+    def _checkpoint(self, name: str) -> SharedPath:
+        return self._store.root / "_checkpoints" / name
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        checkpoint = str(self._store.root / "_checkpoints" / name)
+        checkpoint = str(self._checkpoint(name))
         self.queries.append(
             writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
         )

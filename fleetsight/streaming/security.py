@@ -8,35 +8,25 @@ from pyspark.sql.types import BooleanType
 
 from fleetsight.concurrency import tasks_for
 from fleetsight.functions.clock import HOUR, MINUTE, duration, floor_time
-from fleetsight.functions.signals import client_address, is_flagged, present
-from fleetsight.jobs.alerting import alert_on_bursts
-from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
+from fleetsight.functions.signals import client_address, is_flagged, is_one_of, present
+from fleetsight.jobs.alerting import alert_on_bursts, raise_security_alerts
+from fleetsight.operators.copies import COPIES, repeat_rows
 from fleetsight.operators.frames import cached
 from fleetsight.operators.temporal import label_chains
-from fleetsight.reports.alerts import security_alerts
 from fleetsight.reports.security import (
     CLIENT_KEY,
     BurstRule,
     attempt_summary,
     attempts,
+    distinct_client_rows,
     request_event_pairs,
 )
-from fleetsight.sources.parquet_tables import BATCH, BY_WEEK, BatchTable, KeyedTable
+from fleetsight.sources.parquet_tables import BATCH, BatchTable, KeyedTable
 from fleetsight.sources.store import LogStore
 from fleetsight.streaming.lateness import disorder_seconds, timely_rows, with_watermark
-from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob, live_path
+from fleetsight.streaming.queries import CONTINUOUSLY, MicroBatch, StreamingJob, live_path
 from fleetsight.tables import APP_LOGS, BIGINT, SECURITY_LOGS, TEXT, TIME, Table
 
-SECURITY_ALERTS = Table.of(
-    "security_alerts",
-    server_id=BIGINT,
-    sec_log_id=BIGINT,
-    alert_type=TEXT,
-    client_ip=TEXT,
-    detected_at=TIME,
-    details=TEXT,
-)
-
 ALERTED_BURSTS = Table.of(
     "alerted_bursts",
     key=(*CLIENT_KEY, "minute_start"),
@@ -74,15 +64,19 @@ ALERT_EPISODES = Table.of(
 def start_security_alerts(
     store: LogStore, security_logs: DataFrame, every: str = CONTINUOUSLY
 ) -> StreamingJob:
-    """Append an alert to `SECURITY_ALERTS` for each Suspicious or Blocked event, however late."""
+    """Add an alert to the store for each Suspicious or Blocked event, however late."""
+
+    def alert(events: DataFrame, batch: MicroBatch) -> None:
+        raise_security_alerts(store, events, batch.name)
+
     with StreamingJob.starting(store, every) as job:
-        job.append_to(SECURITY_ALERTS, security_alerts(security_logs))
+        job.for_each_batch("security_alerts", security_logs, alert)
     return job
 
 
 def alerted_bursts(store: LogStore) -> KeyedTable:
     """The bursts alerted so far, counting also the attempts that came after the alert."""
-    return KeyedTable(live_path(store, ALERTED_BURSTS), ALERTED_BURSTS, BY_WEEK)
+    return KeyedTable(live_path(store, ALERTED_BURSTS), ALERTED_BURSTS)
 
 
 def start_brute_force_alerts(
@@ -98,10 +92,10 @@ def start_brute_force_alerts(
     server, address and minute with an attempt.
     """
 
-    def record(bursts: DataFrame, _: int) -> None:
+    def record(bursts: DataFrame, _: MicroBatch) -> None:
         with cached(bursts):
             alerted_bursts(store).upsert(bursts)
-            alert_on_bursts(store, bursts)
+            alert_on_bursts(store, bursts, since=bursts.agg(F.min("first_attempt")).first()[0])
 
     with StreamingJob.starting(store, every) as job:
         groups = list(ALERTED_BURSTS.key)
@@ -128,23 +122,30 @@ def start_correlate_security(
     lateness_seconds: int = HOUR,
     level: str = "High",
     within_seconds: int = 10 * MINUTE,
+    salts: int = 8,
 ) -> StreamingJob:
-    """Append requests and the events that followed them to `CORRELATED_REQUESTS`."""
+    """Append requests and the events that followed them to `CORRELATED_REQUESTS`.
+
+    The requests of one address and moment are spread over as many as `salts` tasks.
+    """
     with StreamingJob.starting(store, every) as job:
 
-        def bounded(log: Table, rows: DataFrame, detail: str, instant: str) -> DataFrame:
-            timely = timely_rows(job, CORRELATED_REQUESTS, log, rows, lateness_seconds)
-            counted = count_copies(timely.select(*CLIENT_KEY, log.row_id, log.time, detail))
+        def bounded(log: Table, rows: DataFrame, instant: str, *details: str) -> DataFrame:
+            counted = distinct_client_rows(rows, log.time, log.row_id, *details)
             return with_watermark(counted, log.time, instant, disorder_seconds(lateness_seconds))
 
-        requests = bounded(APP_LOGS, app_logs, "end_point", "requested")
-        events = bounded(SECURITY_LOGS, security_logs, "security_level", "graded")
-        events = events.withColumnRenamed(COPIES, "event_copies")
+        requests, events = (
+            timely_rows(job, CORRELATED_REQUESTS, log, rows, lateness_seconds)
+            for log, rows in [(APP_LOGS, app_logs), (SECURITY_LOGS, security_logs)]
+        )
         pairs = request_event_pairs(
-            requests, events, level, within_seconds, times=("requested", "graded")
+            bounded(APP_LOGS, requests, "requested", "end_point"),
+            bounded(SECURITY_LOGS, events.where(is_one_of("security_level", [level])), "graded"),
+            within_seconds,
+            ("requested", "graded"),
+            salts,
         )
-        copies = F.col(COPIES) * F.col("event_copies")
-        job.append_to(CORRELATED_REQUESTS, repeat_rows(pairs, copies))
+        job.append_to(CORRELATED_REQUESTS, repeat_rows(pairs, F.col(COPIES)))
     return job
 
 
@@ -171,14 +172,14 @@ def start_alert_episodes(
     table = _episode_batches(store)
     reach = duration(disorder_seconds(lateness_seconds) + gap_seconds)
 
-    def fold(events: DataFrame, batch_id: int) -> None:
+    def fold(events: DataFrame, batch: MicroBatch) -> None:
         moments = events.groupBy(
             "server_id",
             client_address(),
             F.col("sec_timestamp").alias("first_event"),
             F.col("sec_timestamp").alias("last_event"),
         ).agg(F.count("*").alias("event_count"))
-        previous_batch, this_batch = str(batch_id), str(batch_id + 1)
+        previous_batch, this_batch = str(batch.number), str(batch.number + 1)
         left_open = table.read_batch(previous_batch).where("is_open").drop("is_open")
         with cached(moments.unionByName(left_open).coalesce(tasks_for(events))) as spans:
             newest = spans.agg(F.max("last_event")).scalar()

@@ -9,7 +9,7 @@ from fleetsight.functions.clock import HOUR, floor_time
 from fleetsight.functions.signals import client_address, present
 from fleetsight.jobs.rollups import replace_hours
 from fleetsight.reports.traffic import request_counts
-from fleetsight.sources.parquet_tables import BY_WEEK, KeyedTable
+from fleetsight.sources.parquet_tables import KeyedTable
 from fleetsight.sources.store import LogStore
 from fleetsight.streaming.lateness import disorder_seconds, timely_rows, with_watermark
 from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob, live_path
@@ -49,7 +49,7 @@ def start_hourly_rollup(
 
 def multi_server_ips(store: LogStore) -> KeyedTable:
     """The table that `start_multi_server_ips` keeps."""
-    return KeyedTable(live_path(store, MULTI_SERVER_IPS), MULTI_SERVER_IPS, BY_WEEK)
+    return KeyedTable(live_path(store, MULTI_SERVER_IPS), MULTI_SERVER_IPS)
 
 
 def start_multi_server_ips(

@@ -35,8 +35,13 @@ def test_a_day_in_the_life_of_a_store(fleetsight, rows, tmp_path):
     hits = fleetsight("report", store, "endpoint_hits", "--server", 2)
     assert "/cart" in hits and "/login" not in hits
     assert "FIREWALL_BLOCK" in fleetsight("sql", store, "SELECT * FROM event_types")
-    expired = fleetsight("expire", store, "--as-of", "2026-01-01", "--keep-days", 30)
-    assert sorted(expired.split()) == [f"{store}/app_logs/server_id={n}" for n in (1, 2)]
+    assert "/cart" in fleetsight("report", store, "requests_by_method", "--server", 2)
+    assert "/cart" not in fleetsight("report", store, "requests_by_method", "--method", "PUT")
+    assert "/cart" in fleetsight("lookup", store, 2, "--since", "2025-03-09")
+
+    fleetsight("expire", store, "--as-of", "2026-01-01", "--keep-days", 30)
+    assert "/" not in fleetsight("sql", store, "SELECT end_point FROM app_logs")
+    assert not fleetsight("unused", store)
 
 
 @pytest.mark.parametrize("end, is_billed", [("2025-04-01", True), ("2025-05-01", False)])

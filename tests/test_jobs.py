@@ -27,7 +27,6 @@ from fleetsight.reports import quality
 from fleetsight.reports.traffic import endpoint_hits
 from fleetsight.sources.inputs import read_inputs
 from fleetsight.sources.store import LogStore
-from fleetsight.sources.workspace import Workspace
 from fleetsight.tables import APP_LOGS, HOURLY_ROLLUP, LOGS, NEW_SERVERS, SECURITY_LOGS, SESSIONS
 from tests.builders import at, values
 
@@ -160,29 +159,22 @@ def test_event_alerts_keep_their_ids_when_raised_again(store, rows):
     assert values(store.alerts.read(), "alert_id") == [1, 2, 3, 4]
 
 
-def test_retention_rewrites_only_partly_expired_partitions(spark, rows):
-    workspace = Workspace(spark)
-    log = LogStore(spark, workspace.root).log(APP_LOGS)
+def test_retention_rewrites_only_partly_expired_segments(store, rows):
+    log = store.log(APP_LOGS)
     dated = {"old": [(1, at(-1)), (1, at(0)), (2, None), (3, at(-1))], "new": [(3, at(5))]}
     for batch, requests in dated.items():
         changes = ({"server_id": server, "app_timestamp": time} for server, time in requests)
         log.append(rows(APP_LOGS, *changes), batch)
-    (current_file,) = (file for file in log.read().inputFiles() if "batch=new" in file)
-
-    expiry = retention.apply_retention(log, as_of=at(30 * DAY), keep_days=30)
-    expired = sorted(expiry.expired_folders(), key=str)
-    assert [str(folder).removeprefix(f"{log.path}/") for folder in expired] == [
-        "server_id=2",
-        "server_id=3/batch=old",
-    ]
-    for folder in expired:
-        assert folder.exists()
-        workspace.discard(folder)
+    (current_file,) = log.read_batch("new").inputFiles()
+    assert current_file not in log.expired(at(0)).inputFiles()
 
+    dropped = retention.apply_retention(log, as_of=at(30 * DAY), keep_days=30)
+    assert values(dropped, "server_id", "dropped_rows") == [(1, 1), (2, 1), (3, 1)]
+    assert not list(Path(str(log.path)).glob("*/server_id=2"))
     assert values(log.read(), "server_id", "app_timestamp") == [(1, at(0)), (3, at(5))]
     assert current_file in log.read().inputFiles()
     again = retention.apply_retention(log, as_of=at(30 * DAY), keep_days=30)
-    assert values(retention.retention_summary(again), "dropped_rows") == [0, 0]
+    assert values(retention.retention_summary(log, again), "dropped_rows") == [0, 0]
 
 
 def test_early_rows_of_a_new_server_are_readmitted_once(store, rows):

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from fleetsight.plans import loading, maintenance, replays, sql
+from fleetsight.plans import lifecycle, loading, maintenance, replays, sql
 from fleetsight.plans.catalog import all_plans
 from tests.comparison import assert_matches_sql
 
 PLANS = all_plans()
 STATEMENTS = sql.statements()
 
-_WRITING_MODULES = {loading.__name__, maintenance.__name__, replays.__name__}
+_WRITING_MODULES = {module.__name__ for module in (lifecycle, loading, maintenance, replays)}
 REPORTS = [name for name in STATEMENTS if PLANS[name].__module__ not in _WRITING_MODULES]
 CASES = [
     *((name, "awkward") for name in STATEMENTS),
@@ -61,14 +63,25 @@ def test_plan_without_sql_is_empty_on_empty_tables(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("name", ORDERS)
-def test_report_is_sorted(spark, awkward_dir, name):
+def is_sorted(report: pa.Table, name: str) -> bool:
     order = [
         (column.lstrip("-"), "descending" if column.startswith("-") else "ascending")
         for column in ORDERS[name]
     ]
-    keys = PLANS[name](spark, awkward_dir).toArrow().select([column for column, _ in order])
-    assert keys.equals(keys.sort_by(order))
+    keys = report.select([column for column, _ in order])
+    return keys.equals(keys.sort_by(order))
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_report_is_sorted(spark, awkward_dir, name):
+    assert is_sorted(PLANS[name](spark, awkward_dir).toArrow(), name)
+
+
+def test_the_report_pack_is_written_in_order(spark, awkward_dir, tmp_path):
+    assert PLANS["publish_report_pack"](spark, awkward_dir, str(tmp_path)).count() == 13
+    for name in ORDERS:
+        files = sorted((tmp_path / name).glob("*.parquet"))
+        assert is_sorted(pa.concat_tables(map(pq.read_table, files)), name)
 
 
 @pytest.mark.parametrize("name, logs", CASES)

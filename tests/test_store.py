@@ -57,14 +57,21 @@ def test_writing_a_batch_again_replaces_it(store, rows):
     assert log.has_batch("01") and not log.has_batch("2")
 
 
-def test_an_upsert_rewrites_only_the_weeks_it_touches(store, rows):
+def test_an_upsert_rewrites_no_stored_file(store, rows):
     rollup = store.hourly_rollup
     rollup.upsert(rows(HOURLY_ROLLUP, hour(-WEEK, 1), hour(0, 2), hour(HOUR, 3)))
     files_before = set(rollup.read().inputFiles())
     rollup.upsert(rows(HOURLY_ROLLUP, hour(HOUR, 30), hour(2 * HOUR, 40)))
     assert values(rollup.read(), "request_count") == [1, 2, 30, 40]
-    (untouched,) = files_before & set(rollup.read().inputFiles())
-    assert "week=2025-02-24" in untouched
+    assert files_before < set(rollup.read().inputFiles())
+
+
+def test_upserts_are_merged_before_they_pile_up(store, rows):
+    rollup = store.hourly_rollup
+    for count in range(1, 9):
+        rollup.upsert(rows(HOURLY_ROLLUP, hour(0, -count), hour(count * HOUR, count)))
+    assert values(rollup.read(), "request_count") == [-8, *range(1, 9)]
+    assert len(rollup.segments()) < 4
 
 
 def test_a_failed_upsert_changes_nothing(store, rows):

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetsight.concurrency import shuffle_partitions
 from fleetsight.functions.clock import DAY, HOUR
+from fleetsight.jobs import follow_ups, loading, rollups
 from fleetsight.jobs.fleet import fleet_status
 from fleetsight.operators.copies import repeat_rows
 from fleetsight.streaming import health, monitor, security, traffic
 from fleetsight.streaming.inbox import Inbox
 from fleetsight.streaming.lateness import set_aside_table
-from fleetsight.streaming.queries import UNTIL_CAUGHT_UP, read_appended
+from fleetsight.streaming.queries import (
+    UNTIL_CAUGHT_UP,
+    RowsDroppedError,
+    StreamingJob,
+    read_appended,
+)
 from fleetsight.tables import APP_LOGS, HOURLY_ROLLUP, MEMORY, METRICS, SECURITY_LOGS, SESSIONS
 from tests.builders import at, values
 
@@ -146,21 +154,23 @@ def test_old_hours_leave_the_multi_server_state(store, deliver, catch_up):
     assert sizes == [1, 2, 2]
 
 
-@pytest.mark.parametrize("last_step", ["add_to_hourly_rollup", "detect_brute_force"])
+@pytest.mark.parametrize(
+    "caller, last_step", [(follow_ups, "add_to_hourly_rollup"), (monitor, "detect_brute_force")]
+)
 def test_the_monitor_doubles_nothing_when_a_written_batch_is_repeated(
-    spark, store, deliver, catch_up, monkeypatch, last_step
+    spark, store, deliver, catch_up, monkeypatch, caller, last_step
 ):
     deliver(SESSIONS, 5)
     deliver(APP_LOGS, 1, 2, 2)
     deliver(SECURITY_LOGS, 1, 2, 3)
-    step = getattr(monitor, last_step)
+    step = getattr(caller, last_step)
 
     def write_and_fail(*arguments, **options):
         step(*arguments, **options)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch:
-        patch.setattr(monitor, last_step, write_and_fail)
+        patch.setattr(caller, last_step, write_and_fail)
         with pytest.raises(StreamingQueryException, match="power cut"):
             catch_up(monitor.start_fleet_monitor, *monitor.MONITORED_LOGS)
     assert not spark.streams.active
@@ -179,7 +189,7 @@ def test_a_running_job_takes_deliveries_until_it_is_stopped(store, inbox, delive
         for second in (1, 2):
             deliver(SECURITY_LOGS, second)
             job.queries[0].processAllAvailable()
-            assert read_appended(store, security.SECURITY_ALERTS).count() == second
+            assert store.alerts.read().count() == second
     finally:
         job.stop()
     assert not job.queries[0].isActive
@@ -190,3 +200,60 @@ def test_copies_of_a_reading_take_little_state_and_all_count(store, inbox, rows,
     deliver(METRICS, 1, 1, **{MEMORY: 9000})
     assert state_rows(catch_up(health.start_resource_spikes, METRICS)) < 100
     assert read_appended(store, health.RESOURCE_SPIKES).count() == 100_000
+
+
+def test_the_monitor_adds_to_an_incremental_run_and_survives_a_new_checkpoint(
+    store, rows, deliver, catch_up, monkeypatch
+):
+    rollups.add_to_hourly_rollup(store, rows(APP_LOGS, {}), run=1)
+    deliver(APP_LOGS, 1, 2)
+    catch_up(monitor.start_fleet_monitor, *monitor.MONITORED_LOGS)
+    assert values(store.hourly_rollup.read(), "request_count") == [3]
+
+    monkeypatch.setattr(StreamingJob, "_checkpoint", lambda job, name: store.root / "_new" / name)
+    deliver(APP_LOGS, 3)
+    catch_up(monitor.start_fleet_monitor, *monitor.MONITORED_LOGS)
+    assert values(store.log(APP_LOGS).read(), "app_log_id") == [1, 2, 3]
+    assert values(store.hourly_rollup.read(), "request_count") == [4]
+
+
+@pytest.mark.parametrize("way_in", ["quarantine", "refuse-delivery", "ingest"])
+def test_every_way_in_has_the_same_follow_ups(spark, store, inbox, deliver, catch_up, way_in):
+    for table in monitor.MONITORED_LOGS:
+        deliver(table, 4, 5)
+        if way_in == "ingest":
+            catch_up(monitor.start_ingest, table, table=table)
+        else:
+            delivered = spark.read.parquet(str(inbox.root / table.name))
+            loading.load_batches(store, {table.name: {table: delivered}}, on_error=way_in)
+    status = fleet_status(store).where("server_id = 1")
+    assert values(status, "last_seen", "requests", "block_alerts") == [(at(5), 2, 2)]
+
+
+def test_an_event_that_is_both_streamed_and_stored_is_alerted_once(store, deliver, catch_up):
+    alert = security.start_security_alerts
+    ingest = partial(monitor.start_ingest, table=SECURITY_LOGS)
+    for second, jobs in enumerate([(alert, ingest), (ingest, alert)]):
+        deliver(SECURITY_LOGS, second + 0.6)
+        for job in jobs:
+            catch_up(job, SECURITY_LOGS)
+    assert values(store.alerts.read(), "alert_id", "sec_log_id") == [(1, 0), (2, 1)]
+
+
+def test_a_delivery_out_of_order_is_reported(deliver, catch_up):
+    for day in (2, 3):
+        deliver(APP_LOGS, day * DAY)
+        catch_up(traffic.start_multi_server_ips, APP_LOGS)
+    deliver(APP_LOGS, 1)
+    with pytest.raises(RowsDroppedError):
+        catch_up(traffic.start_multi_server_ips, APP_LOGS)
+
+
+def test_state_follows_the_lateness_limit_and_not_the_backlog(spark, store, inbox, deliver):
+    for day in range(8):
+        deliver(METRICS, *range(day * DAY, day * DAY + 50))
+    in_small_batches = Inbox(spark, inbox.root, batch_bytes=1).stream(METRICS)
+    job = health.start_resource_spikes(store, in_small_batches, UNTIL_CAUGHT_UP)
+    job.await_termination()
+    sizes = [batch.stateOperators[0].numRowsTotal for batch in job.queries[-1].recentProgress]
+    assert len(sizes) >= 8 and max(sizes) <= 3 * 2 * 50
