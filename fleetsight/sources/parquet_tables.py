@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import DAY, moment, second_of, slot_key, slot_of
@@ -104,12 +105,20 @@ class ParquetTable:
     def _write(self, rows: DataFrame, manifest: Manifest, batch: str = "") -> Segment:
         """Write `rows` as they are partitioned now: each task makes its own files."""
         name = self.folder.new_name(SEGMENT, manifest, batch)
-        observed, describe = _described(rows.select(self.table.columns), self._time(), self._id())
+        rows = rows.select(self.table.columns)
         if self.table.time:
-            observed = observed.sortWithinPartitions(*self._partitions, self.table.time)
-        writer = observed.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **self._options)
+            rows = rows.sortWithinPartitions(*self._partitions, self.table.time)
+        writer = rows.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **self._options)
         writer.partitionBy(list(self._partitions)).parquet(str(self.path / name))
-        return describe(name, manifest.version, batch)
+        return Segment(name, manifest.version, batch, *self._extent(self.path / name))
+
+    def _extent(self, folder: SharedPath) -> tuple:
+        """What a `Segment` notes of its rows: how many, how many undated, their times and ids."""
+        time, row_id = self._time(), self._id()
+        seconds = (slot_of(extreme(time), 1) for extreme in (F.min, F.max))
+        measures = F.count("*"), F.count(time), *seconds, F.min(row_id), F.max(row_id)
+        ((rows, dated, *ranges),) = self._scan_folders([folder]).agg(*measures).collect()
+        return rows, rows - dated, ranges[:2], ranges[2:]
 
 
 class BatchTable(ParquetTable):
@@ -278,11 +287,10 @@ class ServerTable(BatchTable):
         rows = self._scan(segments).where(F.lit(True) if changed is None else changed)
         merged = due_for_merging(manifest.key_sets, at_least=3)
         keys = toggled(self._read_key_sets(merged).union(key_set(rows, self.table.row_id)))
-        name = self.folder.new_name("_keys", manifest)
-        observed, describe = _described(keys, F.lit(None).cast(TIME), F.col("word"))
-        observed.sortWithinPartitions("word").write.parquet(str(self.path / name))
+        written = Segment(self.folder.new_name("_keys", manifest), manifest.version)
+        keys.sortWithinPartitions("word").write.parquet(str(self.path / written.folder))
         kept = [segment for segment in manifest.key_sets if segment not in merged]
-        manifest.key_sets = [*kept, describe(name, manifest.version, "")]
+        manifest.key_sets = [*kept, replace(written, rows=self._read_key_sets([written]).count())]
 
     def _read_key_sets(self, segments: list[Segment]) -> DataFrame:
         folders = [str(self.path / segment.folder) for segment in segments]
@@ -356,25 +364,3 @@ class SnapshotTable(KeyedTable):
             combined = combine(self.read(), changes).to(self.table.schema)
             manifest.segments = [self._write(combined, manifest)]
             manifest.marks.update(marks or {})
-
-
-def _described(
-    rows: DataFrame, time: Column, row_id: Column
-) -> tuple[DataFrame, Callable[[str, int, str], Segment]]:
-    """`rows`, and a function that gives their segment once they are written, at no extra job."""
-    observation = Observation()
-    measures = {
-        "rows": F.count("*"),
-        "dated": F.count(time),
-        "earliest": slot_of(F.min(time), 1),
-        "latest": slot_of(F.max(time), 1),
-        "lowest": F.min(row_id),
-        "highest": F.max(row_id),
-    }
-
-    def describe(folder: str, version: int, batch: str) -> Segment:
-        count, dated, *ranges = (observation.get[name] for name in measures)
-        return Segment(folder, version, batch, count, count - dated, ranges[:2], ranges[2:])
-
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    return rows.observe(observation, *aggregates), describe
