@@ -167,7 +167,8 @@ class _Segment:
         own_terms[known[known >= 0]] = np.flatnonzero(known >= 0)
         terms = own_terms[windows.words.terms]
         absent = offsets_of(terms < 0)
-        possible = np.flatnonzero(absent[windows.firsts] == absent[windows.firsts + windows.lengths])
+        ends = windows.firsts + windows.lengths
+        possible = np.flatnonzero(absent[windows.firsts] == absent[ends])
         if not len(possible):
             return
 
@@ -196,7 +197,8 @@ class _Segment:
             reach = slop * (step > 0)
             lowest = np.maximum(starts + step - reach, self.document_offsets[documents])
             highest = np.minimum(starts + step + reach, self.document_offsets[documents + 1] - 1)
-            is_there = self.postings[np.searchsorted(self.postings, term + lowest)] <= term + highest
+            nearest = self.postings[np.searchsorted(self.postings, term + lowest)]
+            is_there = nearest <= term + highest
             rows, starts, documents = rows[is_there], starts[is_there], documents[is_there]
         return rows, starts
 

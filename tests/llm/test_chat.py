@@ -17,7 +17,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def assert_round_trip(formatted, rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        conversations[conv_id].append((float("inf") if turn is None else turn, role or "", text or ""))
+        place = float("inf") if turn is None else turn
+        conversations[conv_id].append((place, role or "", text or ""))
     expected = {}
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
@@ -29,19 +30,19 @@ def assert_round_trip(formatted, rows):
 
 def test_the_template_and_its_mask(spark):
     rows = [(1, 1, "assistant", r"é \ </turn>"), (1, 0, "user", "#### ü")]
-    formatted = format_conversations(table(spark, rows, TURNS)).first()
-    assert formatted.text == "### user:\n#\\#\\## ü</turn>\n### assistant:\né \\\\ <\\/turn></turn>\n"
-    assert [formatted.text[start:end] for start, end in formatted.loss_spans] == [r"é \\ <\/turn>"]
+    *_, text, loss_spans = format_conversations(table(spark, rows, TURNS)).first()
+    assert text == "### user:\n#\\#\\## ü</turn>\n### assistant:\né \\\\ <\\/turn></turn>\n"
+    assert [text[start:end] for start, end in loss_spans] == [r"é \\ <\/turn>"]
 
 
 def test_the_sample_reads_back(spark, sample_dir):
     formatted = format_conversations(read_table(spark, sample_dir, "conversations"))
-    assert_round_trip(formatted, [tuple(row.values()) for row in sample(sample_dir, "conversations")])
+    assert_round_trip(formatted, [row.values() for row in sample(sample_dir, "conversations")])
 
 
 def test_control_strings_nulls_ties_and_repeats_read_back(spark):
     draw = random.Random(1)
-    pieces = ["#", "###", "### assistant:\n", "</turn>", "</turn", "\\", "\n", ":", " ", "😀", "a"]
+    pieces = ["#", "###", "### assistant:\n", "</turn>", "</turn", *"\\\n: 😀a"]
 
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(6)))
@@ -59,7 +60,8 @@ def test_control_strings_nulls_ties_and_repeats_read_back(spark):
 
 def test_a_huge_conversation_is_cut_into_bounded_parts(spark):
     rows = [(1, min(turn, 900), "assistant", f"say {turn}") for turn in range(2000)]
-    formatted = format_conversations(table(spark, rows, TURNS), turns_per_part=100, bytes_per_part=2000)
+    turns = table(spark, rows, TURNS)
+    formatted = format_conversations(turns, turns_per_part=100, bytes_per_part=2000)
     assert max(len(row.text) for row in formatted.collect()) < 2100
     assert_round_trip(formatted, rows)
 

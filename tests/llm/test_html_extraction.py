@@ -19,18 +19,22 @@ PAGES = "page_id bigint, url string, html string"
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>
         <header><h1>{title}</h1></header>{body}<aside>{advert}</aside></article>
-        <section id=comments><article><p>{comment}</article></section></main><footer>Bye</footer>""",
+        <section id=comments><article><p>{comment}</article></section></main>
+        <footer>Bye</footer>""",
     "opaque": """<div class=a1>{menu}</div><div class=a2>We use biscuits</div><div class=a3>
-        <div class=b1><h1>{title}</h1>{body}<p>Tell your friends</p><div class=c1>{advert}</div></div>
-        <div class=b2><div class=c2><p>{comment}</div><div class=c2><p>{comment}</div></div></div>""",
+        <div class=b1><h1>{title}</h1>{body}<p>Tell your friends</p>
+        <div class=c1>{advert}</div></div><div class=b2>
+        <div class=c2><p>{comment}</div><div class=c2><p>{comment}</div></div></div>""",
     "nameless": """<div><div>{menu}</div><div><h1>{title}</h1><div>{body}</div></div>
         <div><p>{advert}</p></div></div><div>All rights reserved</div>""",
     "table": """<form><table><tr><td colspan=2>Welcome<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{advert}<td><select><option>{comment}</select></table></form>""",
-    "misnamed": """<body class=has-sidebar><div class="page with-sidebar"><div class=sidebar>{comment}
-        </div><div id=post-{number}><h1>{title}</h1>{body}</div></div>""",
+    "misnamed": """<body class=has-sidebar><div class="page with-sidebar">
+        <div class=sidebar>{comment}</div>
+        <div id=post-{number}><h1>{title}</h1>{body}</div></div>""",
     "discussed": """<div class=x><div class=x-header><h1>{title}</h1></div>{body}<div class=y>
-        <div class=z><b>Ann</b><p>{comment}</div><div class=z><b>Bo</b><p>{comment}</div></div></div>""",
+        <div class=z><b>Ann</b><p>{comment}</div>
+        <div class=z><b>Bo</b><p>{comment}</div></div></div>""",
     "flat": "<p>Welcome back</p><h1>{title}</h1>{body}<ul><li>{menu}</ul><p>Made by hand</p>",
 }
 
@@ -107,7 +111,8 @@ def test_the_sample_gives_its_articles(spark, large_sample_dir):
 def test_odd_rows(spark):
     lines = [prose(n, 5) for n in range(20_000)]
     long = "".join(f"<div>{line}</div>" for line in lines)
-    rows = [(None, None, "<p>a"), (1, "x", None), (2, "http://h/", long), *[(3, "http://h/", "b")] * 2]
+    rows = [(None, None, "<p>a"), (1, "x", None), (2, "://h", long), *[(3, "://h", "b")] * 2]
     found = extract_main_text(with_clashing_columns(table(spark, rows, PAGES)), cohort_pages=2)
-    assert [row.text for row in found.orderBy("page_id").collect()] == ["a", "", "\n".join(lines), "b", "b"]
+    texts = [row.text for row in found.orderBy("page_id").collect()]
+    assert texts == ["a", "", "\n".join(lines), "b", "b"]
     assert extract_main_text(table(spark, [], PAGES)).count() == 0

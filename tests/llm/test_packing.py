@@ -61,7 +61,10 @@ def test_the_sample_is_packed_tightly(spark, sample_dir):
 
 def test_a_dominant_source_and_cluster_are_spread_over_shards(spark):
     draw = random.Random(1)
-    rows = [(n, draw.randrange(150), f"s{n % 3 and n % 7}", n % 3 != 1 and n or 0) for n in range(3000)]
+    rows = [
+        (n, draw.randrange(150), f"s{n % 7 if n % 3 else 0}", 0 if n % 3 == 1 else n)
+        for n in range(3000)
+    ]
     sizes = table(spark, rows, SIZES)
     placements = pack_sequences(sizes, 100, 1, pieces_per_shard=400).collect()
     assert assert_valid(placements, {row[0]: row[1] for row in rows}, 100, 1) > 0.9
@@ -75,6 +78,6 @@ def test_odd_rows(spark):
     placed = pack_documents(with_clashing_columns(table(spark, rows, DOCUMENTS)), 10).collect()
     assert sorted(piece.n_tokens for piece in placed) == [0, 1, 2, 2, 5, 10, 10]
     assert len({piece.sequence_id for piece in placed if piece.doc_id == 3}) == 2
-    unknown = table(spark, [(n, length, None, None) for n, length in enumerate([None, -1, 3])], SIZES)
+    unknown = table(spark, [(*row, None, None) for row in enumerate([None, -1, 3])], SIZES)
     assert pack_sequences(unknown, 10, 1).select("sequence_id").distinct().count() == 1
     assert pack_documents(documents(spark, [])).count() == 0

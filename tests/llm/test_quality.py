@@ -19,7 +19,7 @@ def test_the_sample_matches_sql_without_running_python(spark, sample_dir):
 
 def test_awkward_texts_match_sql(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ["a", "b", "é😀", "#", "<|>", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", "7"]
+    pieces = ["a", "b", "é😀", "#", "<|>", *"   \n", "\r\n", *"\t\x0b\xa0", "7"]
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(150))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     judged = queries.document_quality(spark, str(tmp_path))

@@ -27,7 +27,8 @@ def distance(one: int, other: int) -> int:
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample(sample_dir, "documents")}
+    rows = sample(sample_dir, "documents")
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     groups = {doc_id: {doc_id} for doc_id in prints}
     for one, other in combinations(prints, 2):
         if distance(prints[one], prints[other]) <= 3:
@@ -52,7 +53,8 @@ def test_no_pair_is_lost_even_in_crowded_buckets(spark, max_distance, max_partne
 
 def test_odd_rows(spark):
     long = prose(1, 70_000)
-    rows = [(5, None), (4, " \n"), (3, "ÉA b"), (3, "ÉA b"), (2, long), (1, f"{long} x"), (None, "z")]
+    rows = [(5, None), (4, " \n"), (3, "ÉA b"), (3, "ÉA b")]
+    rows += [(2, long), (1, f"{long} x"), (None, "z")]
     corpus = with_clashing_columns(table(spark, [(*row, None) for row in rows], DOCUMENTS))
     groups = near_duplicate_groups(corpus).orderBy("doc_id").collect()
     assert [row.component_id for row in groups] == [None, 1, 1, 3, 3, 4, 4]

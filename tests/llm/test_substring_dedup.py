@@ -71,7 +71,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == expected
 
 
-@pytest.mark.parametrize("length, block_bytes, fan_in", [(50, 1 << 22, 8), (50, 9000, 3), (17, 20_000, 2)])
+@pytest.mark.parametrize(
+    "length, block_bytes, fan_in", [(50, 1 << 22, 8), (50, 9000, 3), (17, 20_000, 2)]
+)
 def test_the_layout_changes_no_result(spark, length, block_bytes, fan_in):
     draw = random.Random(length)
     stock = [prose("common", 9), prose("rare", 60), "é漢😀" * 20, "a" * 130, "\0" * 60]
@@ -93,7 +95,8 @@ def test_the_layout_changes_no_result(spark, length, block_bytes, fan_in):
 
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     shared = prose(1, 20)
-    cut = by_id(remove_repeated_passages(documents(spark, [f"é{shared}😀", f"<ĩ{shared}😁>"])))[1]
+    corpus = documents(spark, [f"é{shared}😀", f"<ĩ{shared}😁>"])
+    cut = by_id(remove_repeated_passages(corpus))[1]
     assert (cut["text"], len(cut["kept_bytes"])) == ("<>", 4)
 
 
@@ -103,6 +106,7 @@ def test_odd_rows(spark):
     corpus = with_clashing_columns(table(spark, [(*row, None) for row in rows], DOCUMENTS))
     found = remove_repeated_passages(corpus).select("doc_id", "text", "block", "`a.b`").collect()
     expected = [(None, ""), (1, short * 2), (1, short * 2), (2, ""), (3, long), (4, "#")]
-    assert sorted(found, key=lambda row: row[0] or 0) == [(*row, "mine", "mine") for row in expected]
+    found.sort(key=lambda row: row.doc_id or 0)
+    assert found == [(*row, "mine", "mine") for row in expected]
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     assert remove_repeated_passages(documents(spark, [None, ""])).where("text = ''").count() == 2

@@ -15,7 +15,8 @@ from fleetsight.llm.arrays import Texts
 from fleetsight.llm.token_counts import compile_counter, count_tokens, default_tokenizer
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample, table, with_clashing_columns
 
-PIECES = [*"'''srevlmdt  \n\t\xa0\x1c\x85\0aé漢😀1²!=-", "'ll", "'re", "<|endoftext|>", "<|endof", "text|>"]
+PIECES = [*"'''srevlmdt  \n\t\xa0\x1c\x85\0aé漢😀1²!=-", "'ll", "'re"]
+PIECES += ["<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def test_any_text(compiled_counts, library_counts, texts):
 
 
 def test_words_that_span_many_chunks(compiled_counts, library_counts):
-    runs = [lead + unit * 3001 for lead in ("", "b", " ?") for unit in ("a", "=", "-", " ", "ab", "01")]
+    runs = [lead + unit * 3001 for lead in ("", "b", " ?") for unit in (*"a=- ", "ab", "01")]
     texts = [*runs, prose(1, 5000).replace(" ", ""), "<|endof", "text|>"]
     assert compiled_counts(texts) == library_counts(texts)
 
@@ -58,7 +59,8 @@ def test_the_sample(spark, sample_dir, library_counts):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "one two", None), (1, None, "s"), (2, " the" * 400_000, "s"), *[(3, "", "s")] * 2]
+    rows = [(None, "one two", None), (1, None, "s"), (2, " the" * 400_000, "s")]
+    rows += [(3, "", "s")] * 2
     counted = count_tokens(with_clashing_columns(table(spark, rows, DOCUMENTS)))
     found = counted.select("n_tokens", "`a.b`").collect()
     assert sorted(found) == [(count, "mine") for count in (0, 0, 0, 2, 400_000)]

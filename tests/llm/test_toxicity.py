@@ -24,9 +24,10 @@ from tests.llm.corpus import (
 )
 
 LABELS = "doc_id bigint, toxic int"
+TOKENS = st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=9)
 
 
-@given(st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=9), st.floats(-5, 5))
+@given(TOKENS, st.floats(-5, 5))
 def test_marginals_equal_a_sum_over_all_taggings(tokens, coupling):
     emissions, follows = map(np.array, zip(*tokens))
     follows[0] = False
@@ -77,7 +78,8 @@ def model(spark):
 def test_spans_give_the_offending_code_points(spark, model):
     text = "é😀 you GRÜMPFACE grümpnose, said the grümpbag to the groom"
     toxic, clean = sorted(score_toxicity(documents(spark, [text, prose("x")]), model).collect())
-    assert [text[span.start : span.end] for span in toxic.spans] == ["GRÜMPFACE grümpnose", "grümpbag"]
+    offending = [text[span.start : span.end] for span in toxic.spans]
+    assert offending == ["GRÜMPFACE grümpnose", "grümpbag"]
     assert clean.score < 0.5 < toxic.score and not clean.spans
 
 

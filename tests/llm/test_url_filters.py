@@ -33,14 +33,14 @@ def test_the_list_decides_on_the_sample(spark, sample_dir):
         ]
         row = found.pop(page["page_id"])
         _, rule, verdict = max(fitting, default=(0, None, row["verdict"]))
-        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
+        assert list(row.values())[1:5] == [host, path, rule, verdict]
         assert verdict in ("allow", "block")
     assert not found
 
 
 def test_mined_rules_are_those_of_brute_force_and_judge_new_urls(spark):
     labels = [
-        (f"http://{one}-{other}.test/{n}", "block" if (one, other) == ("free", "chips") else "allow")
+        (f"http://{one}-{other}.test/{n}", "block" if one + other == "freechips" else "allow")
         for one in ("free", "fish")
         for other in ("chips", "books")
         for n in range(5)
@@ -81,7 +81,8 @@ def test_odd_rows(spark, no_rules):
         f"http://{deep}/": (deep, "/", "net/"),
     }
     pages = with_clashing_columns(table(spark, [(None, url) for url in expected] * 2, PAGES))
-    listed = table(spark, [*queries.LISTED_URLS, ("net", "/", "allow"), (None, "", "block")], LISTED)
+    entries = [*queries.LISTED_URLS, ("net", "/", "allow"), (None, "", "block")]
+    listed = table(spark, entries, LISTED)
     judged = filter_urls(pages, listed, no_rules).collect()
     assert len(judged) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule) for row in judged} == expected
