@@ -57,7 +57,7 @@ def extract_main_text(
     large_hosts = stage(
         located.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
     )
-    cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url"), "cohorts"))
+    cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts"))
     dealt = located.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
     return map_groups(
         dealt, ["host", "cohort"], _extract_cohort, "page_id bigint, url string, text string"
