@@ -10,6 +10,7 @@ one with the near duplicates.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from fleetsight.llm.quality import judge_quality
 from fleetsight.llm.queries import read_table
 from fleetsight.llm.simhash import drop_near_duplicates
 from fleetsight.llm.substring_dedup import remove_repeated_passages
-from fleetsight.sources.workspace import stage
+from fleetsight.session import build_session
+from fleetsight.sources.workspace import releasing_staged_tables, stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +68,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table in `sf_dir`, which also holds `benchmark`."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the cleaned documents and their placements")
+    options = parser.parse_args()
+    spark = build_session()
+    with releasing_staged_tables():
+        docs = _apply(STAGES[:-1], spark, options.input)
+        docs.write.parquet(f"{options.output}/documents.parquet")
+        pack(spark, docs, options.input).write.parquet(f"{options.output}/placements.parquet")
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
 
@@ -83,3 +101,7 @@ def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -
     return rewritten.select(
         *(changed.get(name.lower(), F.col("own")[name]).alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    main()
