@@ -21,7 +21,7 @@ from fleetsight.sources.workspace import releasing_staged_tables
 from fleetsight.streaming.inbox import Inbox
 from fleetsight.streaming.monitor import MONITORED_LOGS, start_fleet_monitor
 from fleetsight.streaming.queries import UNTIL_CAUGHT_UP
-from fleetsight.tables import CHILD_LOGS, EVENT_TYPES, LOGS, NEW_SERVERS, SERVERS
+from fleetsight.tables import EVENT_TYPES, LOGS, NEW_SERVERS, SERVERS
 
 Options = argparse.Namespace
 

@@ -94,7 +94,7 @@ def stream_resource_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rises in CPU or memory, reported as their readings arrive."""
     store = LogStore.scratch(spark)
     _replay(store, data_dir, health.start_resource_spikes, METRICS)
-    return read_appended(store, health.RESOURCE_SPIKES)
+    return health.resource_spikes(store).read()
 
 
 def _replay(

@@ -85,13 +85,11 @@ def distinct_readings(metrics: DataFrame) -> DataFrame:
     return count_copies(dated.select(*SESSION_KEY, time, CPU, MEMORY))
 
 
-def spike_pairs(
-    readings: DataFrame, rule: SpikeRule = SpikeRule(), time: str = "reading_time"
-) -> DataFrame:
+def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
     """The pairs of `distinct_readings` that meet `rule`, with their number of copies.
 
     Besides `SPIKE_COLUMNS`, the result has the later reading's columns, and the earlier one's
-    under the prefix `previous_`. For a stream, `time` names its watermarked column.
+    under the prefix `previous_`. Only readings that end a spike are compared with earlier ones.
     """
     earlier = readings.toDF(
         *(name if name in SESSION_KEY else f"previous_{name}" for name in readings.columns)
@@ -101,7 +99,7 @@ def spike_pairs(
         "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
         COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
     }
-    later = readings if readings.isStreaming else _ending_a_spike(readings, rule)
+    later, time = _ending_a_spike(readings, rule), "reading_time"
     return (
         interval_join(earlier, later, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
         .where(F.col(time) > F.col(f"previous_{time}"))

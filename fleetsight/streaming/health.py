@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fleetsight.functions.clock import HOUR
+from fleetsight.functions.clock import HOUR, duration, moment
 from fleetsight.functions.signals import health_grade, health_label, present, reaches
 from fleetsight.operators.copies import COPIES, repeat_rows
+from fleetsight.operators.frames import union_all
 from fleetsight.reports.health import SpikeRule, distinct_readings, spike_pairs
-from fleetsight.sources.parquet_tables import SnapshotTable
+from fleetsight.sources.parquet_tables import BatchTable, SnapshotTable
 from fleetsight.sources.store import LogStore
-from fleetsight.streaming.lateness import disorder_seconds, timely_rows, with_watermark
-from fleetsight.streaming.queries import CONTINUOUSLY, StreamingJob, live_path
+from fleetsight.sources.workspace import stage
+from fleetsight.streaming.lateness import disorder_seconds, timely_rows
+from fleetsight.streaming.queries import CONTINUOUSLY, MicroBatch, StreamingJob, live_path
 from fleetsight.tables import BIGINT, CPU, DISK, MEMORY, METRICS, TEMPERATURE, TEXT, TIME, Table
 
 HEALTH_BOARD = Table.of(
@@ -35,6 +39,14 @@ RESOURCE_SPIKES = Table.of(
     mem_jump=BIGINT,
 )
 
+RECENT_READINGS = Table.of(
+    "recent_readings",
+    server_id=BIGINT,
+    log_id=BIGINT,
+    reading_time=TIME,
+    **{CPU: METRICS.schema[CPU].dataType, MEMORY: BIGINT, COPIES: BIGINT},
+)
+
 
 def health_board(store: LogStore) -> SnapshotTable:
     """The table that `start_health_board` keeps."""
@@ -65,6 +77,22 @@ def start_health_board(
     return job
 
 
+def resource_spikes(store: LogStore) -> BatchTable:
+    """The table that `start_resource_spikes` appends to."""
+    return BatchTable(live_path(store, RESOURCE_SPIKES), RESOURCE_SPIKES)
+
+
+def recent_readings(store: LogStore) -> SnapshotTable:
+    """The readings that one yet to arrive could still be paired with."""
+    return SnapshotTable(live_path(store, RECENT_READINGS), RECENT_READINGS)
+
+
+def out_of_order_readings(store: LogStore) -> BatchTable:
+    """The readings that may lack some of their pairs."""
+    table = replace(RECENT_READINGS, name="out_of_order_readings")
+    return BatchTable(live_path(store, table), table)
+
+
 def start_resource_spikes(
     store: LogStore,
     metrics: DataFrame,
@@ -72,12 +100,41 @@ def start_resource_spikes(
     lateness_seconds: int = HOUR,
     rule: SpikeRule = SpikeRule(),
 ) -> StreamingJob:
-    """Append each spike to `RESOURCE_SPIKES` as soon as both of its readings have arrived."""
+    """Append each spike to `resource_spikes` as soon as both of its readings have arrived.
+
+    A stream-to-stream join would compare all readings of a busy session with each other. Here each
+    micro-batch runs the batch search on its own readings and the `recent_readings`, and keeps the
+    pairs that are new. A reading from a delivery so far out of order that its partners may have
+    been let go is also listed in `out_of_order_readings`.
+    """
+    recent = recent_readings(store)
+    time, disorder = F.col("reading_time"), disorder_seconds(lateness_seconds)
+
+    def detect(arrived: DataFrame, batch: MicroBatch) -> None:
+        if recent.mark(batch.stream) > batch.number:
+            return
+        known = stage(
+            union_all(
+                rows.withColumn("is_new", F.lit(is_new))
+                for rows, is_new in [(recent.read(), False), (distinct_readings(arrived), True)]
+            )
+        )
+        is_new = F.col("is_new")
+        pairs = spike_pairs(known, rule).where(is_new | F.col("previous_is_new"))
+        resource_spikes(store).append(repeat_rows(pairs, F.col(COPIES)), batch.name)
+
+        oldest_new, expected_from, keep_from = known.agg(
+            F.min(F.when(is_new, time)),
+            F.max(F.when(~is_new, time)) - duration(disorder),
+            F.max(time) - duration(disorder + rule.within_seconds),
+        ).first()
+        if oldest_new and expected_from and oldest_new < expected_from:
+            behind = known.where(is_new & (time < moment(expected_from)))
+            out_of_order_readings(store).append(behind, batch.name)
+        kept = known.where(time >= moment(keep_from))
+        recent.merge(kept, lambda _, rows: rows, {batch.stream: batch.number + 1})
+
     with StreamingJob.starting(store, every) as job:
         timely = timely_rows(job, RESOURCE_SPIKES, METRICS, metrics, lateness_seconds)
-        readings = with_watermark(
-            distinct_readings(timely), "reading_time", "instant", disorder_seconds(lateness_seconds)
-        )
-        pairs = spike_pairs(readings, rule, time="instant")
-        job.append_to(RESOURCE_SPIKES, repeat_rows(pairs, F.col(COPIES)))
+        job.for_each_batch(RESOURCE_SPIKES.name, timely, detect)
     return job

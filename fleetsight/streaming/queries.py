@@ -23,10 +23,15 @@ _SECONDS_BETWEEN_CHECKS = 1
 
 
 class MicroBatch(NamedTuple):
-    """`number` counts from 0 in each checkpoint. `name` recurs only if the batch is repeated."""
+    """`stream` is new with each checkpoint, within which `number` counts from 0."""
 
+    stream: str
     number: int
-    name: str
+
+    @property
+    def name(self) -> str:
+        """A name that recurs only if the batch is repeated."""
+        return f"{self.stream}-{self.number}"
 
 
 class RowsDroppedError(RuntimeError):
@@ -78,7 +83,7 @@ class StreamingJob:
         def write_named(changed: DataFrame, number: int) -> None:
             stream_id = json.loads((self._checkpoint(name) / "metadata").read_text())["id"]
             with releasing_staged_tables():
-                write(changed, MicroBatch(number, f"stream-{stream_id[-12:]}-{number}"))
+                write(changed, MicroBatch(f"stream-{stream_id[-12:]}", number))
 
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(write_named))
 

@@ -123,11 +123,16 @@ def test_spike_state_outlasts_the_worst_disorder_and_is_then_evicted(store, deli
     sizes = []
     for seconds, received, memory in deliveries:
         deliver(METRICS, *seconds, received=received, **{MEMORY: memory})
-        sizes.append(state_rows(catch_up(health.start_resource_spikes, METRICS)))
-    spikes = read_appended(store, health.RESOURCE_SPIKES)
+        catch_up(health.start_resource_spikes, METRICS)
+        sizes.append(health.recent_readings(store).read().count())
+    spikes = health.resource_spikes(store).read()
     assert values(spikes, "previous_reading_time") == [at(0), at(100), at(200)]
     assert sizes[-1] < sizes[0]
 
+    deliver(METRICS, 7)
+    catch_up(health.start_resource_spikes, METRICS)
+    assert values(health.out_of_order_readings(store).read(), "reading_time") == [at(7)]
+
 
 def test_an_event_may_arrive_before_its_request(store, deliver, catch_up):
     def correlate():
@@ -198,8 +203,9 @@ def test_a_running_job_takes_deliveries_until_it_is_stopped(store, inbox, delive
 def test_copies_of_a_reading_take_little_state_and_all_count(store, inbox, rows, deliver, catch_up):
     inbox.deliver(METRICS, repeat_rows(rows(METRICS, {}), F.lit(50_000)))
     deliver(METRICS, 1, 1, **{MEMORY: 9000})
-    assert state_rows(catch_up(health.start_resource_spikes, METRICS)) < 100
-    assert read_appended(store, health.RESOURCE_SPIKES).count() == 100_000
+    catch_up(health.start_resource_spikes, METRICS)
+    assert health.recent_readings(store).read().count() < 100
+    assert health.resource_spikes(store).read().count() == 100_000
 
 
 def test_the_monitor_adds_to_an_incremental_run_and_survives_a_new_checkpoint(
@@ -251,9 +257,11 @@ def test_a_delivery_out_of_order_is_reported(deliver, catch_up):
 
 def test_state_follows_the_lateness_limit_and_not_the_backlog(spark, store, inbox, deliver):
     for day in range(8):
-        deliver(METRICS, *range(day * DAY, day * DAY + 50))
-    in_small_batches = Inbox(spark, inbox.root, batch_bytes=1).stream(METRICS)
-    job = health.start_resource_spikes(store, in_small_batches, UNTIL_CAUGHT_UP)
+        deliver(APP_LOGS, *range(day * DAY, day * DAY + 50))
+        deliver(SECURITY_LOGS, day * DAY + 9, security_level="High")
+    streams = map(Inbox(spark, inbox.root, batch_bytes=1).stream, (APP_LOGS, SECURITY_LOGS))
+    job = security.start_correlate_security(store, *streams, UNTIL_CAUGHT_UP, salts=1)
     job.await_termination()
     sizes = [batch.stateOperators[0].numRowsTotal for batch in job.queries[-1].recentProgress]
-    assert len(sizes) >= 8 and max(sizes) <= 3 * 2 * 50
+    assert len(sizes) >= 8 and max(sizes) < 4 * 50
+    assert read_appended(store, security.CORRELATED_REQUESTS).count() == 8 * 10
