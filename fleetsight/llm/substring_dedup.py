@@ -156,7 +156,7 @@ class _Layout:
         return self._announce(block, self._crowded_windows(block, runs, notes), by_window=True)
 
     def cut_passages(self, rows: pa.Table, answers: pa.Table) -> Columns:
-        """The passages that may be repeats, after those with one home have met in the block."""
+        """The passages that may be repeats, after the crowded ones have met in the block."""
         block = _Block(rows)
         runs = _anchored_runs(block.texts, self.length)
         notes = self._look_up(runs, answers, by_window=False)
@@ -169,8 +169,9 @@ class _Layout:
         shared = shared[np.argsort(starts[shared], kind="stable")]
         starts, windows = starts[shared], windows[shared]
         homes = notes["lot"][shared].astype(np.int64) % (self.blocks * _HOMES_PER_BLOCK)
+        is_crowded = notes["documents"][shared] >= _CROWDED_DOCUMENTS
         # Runs that follow each other without a gap have skipped the same number of windows.
-        firsts = np.flatnonzero(changes(homes, starts - offsets_of(windows)[:-1]))
+        firsts = np.flatnonzero(changes(homes, is_crowded, starts - offsets_of(windows)[:-1]))
         starts, windows, homes = starts[firsts], np.add.reduceat(windows, firsts), homes[firsts]
         passages = pa.table(
             {
@@ -182,11 +183,7 @@ class _Layout:
                 "data": self._bytes_of(block.texts.data, starts, windows),
             }
         )
-        visitors = passages.group_by("home", use_threads=False).aggregate(
-            [("doc_id", "count_distinct")]
-        )
-        contested = visitors.filter(pc.field("doc_id_count_distinct") > 1)["home"]
-        meet_here = np.isin(homes, contested.to_numpy())
+        meet_here = is_crowded[firsts]
         played = pa.table(self.play_heat(passages.filter(meet_here)))
         return _columns(pa.concat_tables([passages.filter(~meet_here), played]))
 
@@ -288,13 +285,9 @@ class _Layout:
         """The note on each run's hash. It counts no documents unless the hash is shared."""
         answers = answers.filter(pc.equal(answers["by_window"], by_window)).sort_by("bucket")
         buckets, notes = _unpack(answers, "bucket")
-        shared = np.append(buckets << 32 | notes["code"], _LAST_ID)
-        keys = self._keys(runs)
-        places = np.searchsorted(shared, keys)
-        is_shared = shared[places] == keys
-        found = np.zeros(len(keys), _NOTE)
-        found[is_shared] = notes[places[is_shared]]
-        return found
+        shared = pa.array(buckets << 32 | notes["code"])
+        places = pc.index_in(self._keys(runs), shared).fill_null(len(notes))
+        return np.append(notes, np.zeros(1, _NOTE)).take(places.to_numpy())
 
     def _crowded_windows(self, block: _Block, runs: _Runs, notes: np.ndarray) -> _Runs:
         crowded = notes["documents"] >= _CROWDED_DOCUMENTS
