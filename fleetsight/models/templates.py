@@ -1,9 +1,9 @@
 """Message templates learned from word frequencies, with no hand-written masks.
 
-Every line of a message gets a template, so stack traces are covered too. The fixed words of a
-template recur at the same position in many different lines, while each parameter value is seen in
-few. Parameters with only a handful of values, such as service names, are found afterwards by
-merging templates that differ in a single word, until none are left to merge.
+Every line of a message gets a template, so stack traces are covered too. A place in a line varies
+if otherwise equal lines have several different words there. A kind of word that often stands in
+such places, be it one name or all words shaped like `0x1f`, is a parameter wherever it stands, also
+in lines too rare to show it. Parameters are masked, and the search goes on until it finds no more.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from fleetsight.sources.workspace import stage
 
 WILDCARD = "<*>"
 
-# A word is a parameter if it is less than this share as common as the line's median word.
-_PARAMETER_SHARE = 0.5
-# Templates that differ in one word are merged if this many different words stand there.
+# A place varies if this many different words stand there.
 _MIN_VARIANTS = 3
+# A kind of word is a parameter if more than this share of its uses are in varying places.
+_PARAMETER_SHARE = 1 / 3
+# Letters and inner hyphens, with any punctuation around them.
+_PLAIN_WORD = r"^[^\p{L}\p{N}_]*(\p{L}(?:[\p{L}-]*\p{L})?)[^\p{L}\p{N}_]*$"
 
 
 def mine_message_templates(
@@ -34,9 +36,8 @@ def mine_message_templates(
     marks an older one whose share of all lines in that period is `surge_factor` times its share
     before. A message without a credible time is dated by its arrival.
     """
-    lines = stage(_distinct_lines(production_logs, recent_seconds))
-    templates = stage(_combine(_mask_rare_words(lines)))
-    while not (parameters := stage(_varying_words(templates))).isEmpty():
+    templates = stage(_combine(_distinct_lines(production_logs, recent_seconds)))
+    while not (parameters := stage(_parameters(templates))).isEmpty():
         templates = stage(_combine(_mask(templates, parameters)))
 
     recent, earlier = F.col("recent_count"), F.col("line_count") - F.col("recent_count")
@@ -72,43 +73,24 @@ def _distinct_lines(production_logs: DataFrame, recent_seconds: int) -> DataFram
     )
 
 
-def _mask_rare_words(lines: DataFrame) -> DataFrame:
-    words = _words(lines).withColumn("place", F.xxhash64("length", "position", "word"))
-    supports = words.groupBy("place").agg(F.count("*").alias("support"))
-    by_support = F.sort_array(F.collect_list(F.struct("support", "position")))
-    median = F.get("ranked", F.floor(F.size("ranked") / 2).cast("int"))["support"]
-    rare = F.filter("ranked", lambda word: word["support"] < _PARAMETER_SHARE * median)
-    parameters = (
-        words.join(stage(supports), "place")
-        .groupBy("id")
-        .agg(by_support.alias("ranked"))
-        .select("id", rare["position"].alias("positions"))
-    )
-    return _mask(lines, parameters)
-
-
-def _varying_words(templates: DataFrame) -> DataFrame:
-    # Hashes of placed words are combined by XOR, so leaving one word out takes a single step.
-    placed = F.transform("words", lambda word, position: F.xxhash64(position, word))
-    whole = F.aggregate(placed, F.xxhash64(F.size("words")), lambda a, b: a.bitwiseXOR(b))
-    fixed_words = F.size(F.array_remove("words", WILDCARD))
-    is_wildcard = F.col("word") == WILDCARD
-    words = (
-        _words(templates, whole.alias("whole"), fixed_words.alias("fixed_words"))
-        .where(F.col("fixed_words") > F.when(is_wildcard, 0).otherwise(1))
-        .withColumn("rest", F.col("whole").bitwiseXOR(F.xxhash64("position", "word")))
-    )
-    varying = (
-        words.groupBy("rest")
-        .agg(((F.count("*") >= _MIN_VARIANTS) | F.bool_or(is_wildcard)).alias("varies"))
-        .where("varies")
+def _parameters(templates: DataFrame) -> DataFrame:
+    """The `positions` of the parameters that each template has not yet masked."""
+    words, is_wildcard = _words(templates), F.col("word") == WILDCARD
+    has_variants = (F.count_distinct("word") >= _MIN_VARIANTS) | F.bool_or(is_wildcard)
+    places = words.groupBy("place").agg(has_variants.alias("varies")).where("varies")
+    judged = stage(
+        words.where(~is_wildcard)
+        .join(stage(places), "place", "left")
+        .withColumn("varies", F.col("varies").isNotNull() & F.col("has_context"))
+        .drop("place", "word")
     )
-    # One word per pass, since masking two at once could leave a template with no fixed word.
+    share = F.sum(F.when(F.col("varies"), F.col("line_count"))) / F.sum("line_count")
+    kinds = judged.groupBy("kind").agg((share > _PARAMETER_SHARE).alias("is_parameter"))
     return (
-        words.where(~is_wildcard)
-        .join(stage(varying), "rest", "left_semi")
+        judged.join(stage(kinds.where("is_parameter")), "kind", "left")
+        .where(F.col("varies") | F.col("is_parameter"))
         .groupBy("id")
-        .agg(F.array(F.min("position")).alias("positions"))
+        .agg(F.collect_list("position").alias("positions"))
     )
 
 
@@ -116,9 +98,32 @@ def _id() -> Column:
     return F.unhex(F.md5("example")).alias("id")
 
 
-def _words(lines: DataFrame, *carried: Column) -> DataFrame:
-    described = lines.select(_id(), F.size("words").alias("length"), *carried, "words")
-    return described.select("*", F.posexplode("words").alias("position", "word")).drop("words")
+def _words(templates: DataFrame) -> DataFrame:
+    """Each word with its kind, and its `place`: a hash of its position and the other plain words.
+
+    Numbers and codes are left out of a place, or no two lines would share one.
+    """
+
+    def placed(word: Column, position: Column) -> Column:
+        return F.when(word.rlike(_PLAIN_WORD), F.xxhash64(position, word)).otherwise(0)
+
+    # Hashes of placed words are combined by XOR, so leaving one word out takes a single step.
+    nothing = F.lit(0).cast("bigint")
+    whole = F.aggregate(F.transform("words", placed), nothing, lambda a, b: a.bitwiseXOR(b))
+    word, position = F.col("word"), F.col("position")
+    context = F.col("whole").bitwiseXOR(placed(word, position))
+    shape = F.regexp_replace(F.regexp_replace(word, r"\p{L}+", "a"), r"a?\p{N}[a\p{N}]*", "0")
+    name = F.nullif(F.regexp_extract(word, _PLAIN_WORD, 1), F.lit(""))
+    return (
+        templates.select(_id(), "*", whole.alias("whole"), F.size("words").alias("length"))
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .select(
+            *("id", "line_count", "position", "word"),
+            F.xxhash64("length", position, context).alias("place"),
+            (context != 0).alias("has_context"),
+            F.coalesce(name, shape).alias("kind"),
+        )
+    )
 
 
 def _mask(lines: DataFrame, parameters: DataFrame) -> DataFrame:

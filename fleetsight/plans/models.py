@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsight.models import detectors, forecasts, templates, workloads
 from fleetsight.plans.defaults import PERIOD_END, TRAIN_BEFORE
 from fleetsight.sources.inputs import read_input
-from fleetsight.tables import APP_LOGS, INCIDENTS, METRICS, PRODUCTION_LOGS, SECURITY_LOGS
+from fleetsight.tables import APP_LOGS, INCIDENTS, METRICS, PRODUCTION_LOGS, SECURITY_LOGS, Table
 
 
 def learn_brute_force(
@@ -61,6 +61,8 @@ def metric_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return workloads.metric_anomaly_scores(read_input(spark, data_dir, METRICS))
 
 
-def mine_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_message_templates(
+    spark: SparkSession, data_dir: str, log: Table = PRODUCTION_LOGS
+) -> DataFrame:
     """The templates behind the process messages, marking the new and the surging ones."""
-    return templates.mine_message_templates(read_input(spark, data_dir, PRODUCTION_LOGS))
+    return templates.mine_message_templates(read_input(spark, data_dir, log))

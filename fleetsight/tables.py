@@ -178,6 +178,9 @@ PRODUCTION_LOGS = _child_log(
     Field("message", TEXT, max_length=500),
 )
 
+# Messages from processes on a trial release. No store holds them.
+ROLLOUT_LOGS = replace(PRODUCTION_LOGS, name="rollout_logs")
+
 CHILD_LOGS = (METRICS, APP_LOGS, SECURITY_LOGS, PRODUCTION_LOGS)
 LOGS = (SESSIONS, *CHILD_LOGS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -23,6 +25,7 @@ from fleetsight.tables import (
     MEMORY,
     METRICS,
     PRODUCTION_LOGS,
+    ROLLOUT_LOGS,
     SECURITY_LOGS,
     SESSION_KEY,
     TEMPERATURE,
@@ -231,6 +234,23 @@ def test_a_template_with_many_few_valued_parameters_comes_out_as_one(rows):
     assert values(templates.mine_message_templates(logs), "template") == ["<*> <*> <*> <*> moved"]
 
 
+def test_the_templates_of_trial_releases_are_recovered(spark, sample_dir):
+    # The services, regions and tracks that the sample's messages name.
+    names = (
+        "tallyd|parcel-router|quotebook|shelf-index|mailspool|tillgate|thumbnailer|ledger-sync|"
+        "brackwater|eastmere|fennhollow|highcairn|lövdal|amber|teal|violet"
+    )
+    variable = re.compile(f".*[0-9@/].*|({names})[:,]?")
+    logged = run_sql("SELECT message FROM rollout_logs WHERE message NOT NULL", sample_dir)
+    expected = Counter(
+        " ".join(templates.WILDCARD if variable.fullmatch(word) else word for word in line.split())
+        for text in logged["message"].to_pylist()
+        for line in filter(str.strip, text.lower().split("\n"))
+    )
+    mined = models.mine_message_templates(spark, sample_dir, ROLLOUT_LOGS)
+    assert dict(values(mined, "template", "line_count")) == expected
+
+
 def test_every_line_fits_the_template_it_is_counted_under(spark, awkward_dir):
     logged = run_sql("SELECT message FROM production_logs WHERE message NOT NULL", awkward_dir)
     lines = [line for text in logged["message"].to_pylist() for line in text.split("\n")]
