@@ -256,14 +256,14 @@ def _main_region(shape: _Shape) -> list[_Shape]:
     inner = None if shape.element.tag == "article" else _dominant(parts)
     if inner is None:
         return parts
-    region = _main_region(inner)
-    if not any(_has_headline(part) for part in region):
-        before = parts[: parts.index(inner)]
-        headlines = [headline for part in before for headline in part.outermost("h1")]
-        region += headlines[-1:]
-        if headlines and headlines[-1] in before:
-            region += [part for part in parts if part.element == Element("p")]
-    return region
+    end = parts.index(inner) + 1
+    headed = [place for place, part in enumerate(parts[:end]) if _has_headline(part)]
+    if not headed or parts[headed[-1]] is inner:
+        return _main_region(inner)
+    if parts[headed[-1]].element.tag != "h1":
+        return [*parts[headed[-1]].outermost("h1"), *_main_region(inner)]
+    # A headline that stands right here opens the article, which goes on as long as there is prose.
+    return parts[headed[-1] : end] + list(filter(_is_prose, parts[end:]))
 
 
 def _without_discussion(parts: list[_Shape]) -> list[_Shape]:
@@ -300,11 +300,15 @@ def _dominant(parts: list[_Shape]) -> _Shape | None:
     heaviest = max(parts, key=_Shape.weight, default=None)
     if heaviest is None or 2 * heaviest.weight() <= total:
         return None
-    element = heaviest.element
     is_block = all(child.element is TEXT for child in heaviest.children)
-    has_peers = sum(part.element == element for part in parts) > 1
-    is_prose = element is TEXT or element.tag in FLOW_TAGS and not element.name
-    return None if is_prose or is_block and has_peers else heaviest
+    has_peers = sum(part.element == heaviest.element for part in parts) > 1
+    return None if _is_prose(heaviest) or is_block and has_peers else heaviest
+
+
+def _is_prose(shape: _Shape) -> bool:
+    element = shape.element
+    is_named_section = element.tag == "section" and element.name
+    return element is TEXT or element.tag in FLOW_TAGS and not is_named_section
 
 
 def _has_headline(shape: _Shape) -> bool:

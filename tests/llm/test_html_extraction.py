@@ -86,6 +86,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<title>no</title><p hidden>no<p>yes<button><span>no</span></button>!", "yes!"),
         ("<div><button>never closed</div></span></div>plain<p class=", "plain"),
         ("<ul><li>one<ul><li>two</ul><li>three</ul>", "one\ntwo\nthree"),
+        ("<div><p id=ab>short<p id=cd>much, much longer</div>", "short\nmuch, much longer"),
+        ("<h1>a</h1><table><tr><td>long cell<tr><td>b</table><h2>c</h2>", "a\nlong cell\nb\nc"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )
