@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetsight.llm.arrays import Texts, offsets_of, owner_of, ranges, struct_lists
 from fleetsight.llm.columns import whole_text
 from fleetsight.llm.tasks import Columns, map_slabs
+from fleetsight.sources.workspace import stage
 
 _TURN_MARK, _ROLE_END, _TURN_END = "###", ":\n", "</turn>"
 _OPENING, _CLOSING = f"{_TURN_MARK} ", f"{_TURN_END}\n"
@@ -31,8 +32,8 @@ _ESCAPE = ord("\\")
 _TURN = re.compile(f"{_OPENING}(.*?){_ROLE_END}(.*?){_CLOSING}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _FORMATTED = (
-    "conv_id bigint, part struct<turn_range: bigint, piece: bigint>, n_turns bigint, text string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, part struct<turn_range: bigint, piece: bigint>, is_whole boolean, "
+    "n_turns bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 
 
@@ -46,8 +47,8 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `n_turns`, the formatted `text`, and `loss_spans`: the code points,
     from `start` up to `end`, of the text of each turn by one of `learned_roles`. A conversation is
-    one row, unless it outgrows `turns_per_part` turn numbers or `bytes_per_part`. It is then cut
-    between turns, and its rows in the order of `part` make up the whole.
+    one row, marked `is_whole`, unless it outgrows `turns_per_part` turn numbers or
+    `bytes_per_part`. It is then cut between turns, and its rows follow the order of `part`.
 
     A null role or text is empty. A null turn comes last, and equal turns go by role, then text.
     Repeated rows are repeated turns. Rows with a null id form one conversation. Other columns are
@@ -60,21 +61,27 @@ def format_conversations(
         .orderBy("turn", "role", "text")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    ranged = turns.select(
+        F.col("conv_id").cast("bigint").alias("conv_id"),
+        F.floor(turn / turns_per_part).alias("turn_range"),
+        turn.alias("turn"),
+        whole_text("role"),
+        whole_text(),
+    )
+    is_long = (F.min("turn_range") < F.max("turn_range")) | (F.sum(size) > bytes_per_part)
+    lengths = ranged.groupBy(F.col("conv_id").alias("long_id")).agg(is_long.alias("is_long"))
     parts = (
-        turns.select(
-            F.col("conv_id").cast("bigint").alias("conv_id"),
-            F.floor(turn / turns_per_part).alias("turn_range"),
-            turn.alias("turn"),
-            whole_text("role"),
-            whole_text(),
+        ranged.join(
+            stage(lengths.where("is_long")), F.col("conv_id").eqNullSafe(F.col("long_id")), "left"
         )
         .withColumn("piece", F.floor(F.zeroifnull(F.sum(size).over(earlier)) / bytes_per_part))
         .groupBy("conv_id", "turn_range", "piece")
         .agg(
             F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
             F.sum(size).alias("size"),
+            F.max("is_long").isNull().alias("is_whole"),
         )
-        .select("conv_id", F.struct("turn_range", "piece").alias("part"), "turns", "size")
+        .withColumn("part", F.struct("turn_range", "piece"))
     )
     return map_slabs(
         parts, partial(_assemble, list(learned_roles)), _FORMATTED, sizes=lambda rows: rows["size"]
@@ -117,6 +124,7 @@ def _assemble(learned_roles: list[str], parts: pa.RecordBatch) -> Columns:
     return {
         "conv_id": parts["conv_id"],
         "part": parts["part"],
+        "is_whole": parts["is_whole"],
         "n_turns": np.diff(first_turns),
         "text": Texts(output, part_offsets).to_arrow(),
         "loss_spans": struct_lists(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetsight.llm.chat import parse_turns, unescape
 from fleetsight.llm.tasks import arrow_layout, ship_library
+from fleetsight.operators.frames import union_all
 
 _ROWS_PER_BATCH = 1000
 _DIGESTS = (
@@ -25,7 +26,7 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` covers the role, a newline, the text and a newline of each parsed turn.
     `loss_chars` and `loss_sha256` cover the unescaped text under the mask. A digest cannot be
-    split, so a conversation's parts stream through one task, which holds only one at a time.
+    split, so the parts of a cut conversation stream through one task, a batch at a time.
     """
     ship_library(formatted.sparkSession)
     layout = arrow_layout(formatted.sparkSession, _DIGESTS)
@@ -36,8 +37,9 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(digests, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, layout)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest_each, _DIGESTS)
+    cut = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = formatted.where("is_whole"), cut.sortWithinPartitions("conv_id", "part")
+    return union_all(parts.mapInArrow(digest_each, _DIGESTS) for parts in in_order)
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
