@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -43,23 +42,12 @@ def tasks_for(rows: DataFrame) -> int:
 
 
 def session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session with other shuffle partitions, so that no other query is affected."""
+    """A copy of the session with other shuffle partitions, so that no other query is affected.
+
+    A stream keeps its state in as many partitions as were set when it first started.
+    """
     copy = spark.newSession()
     for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
         copy.conf.set(name, value)
     copy.conf.set(_SHUFFLE_PARTITIONS, partitions)
     return copy
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the session's shuffle partitions inside the block.
-
-    A stream keeps its state in as many partitions as were set when it first started.
-    """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

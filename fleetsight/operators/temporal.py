@@ -39,10 +39,8 @@ def interval_join(
     and gives each `stream_salts`. Streams are joined on their watermarked columns, which lets Spark
     evict the rows that can no longer match.
     """
-    width = max(within_seconds, 1)
-    own_slot, place = slot_key(later_time, width), [*keys, "_slot"]
-    later = later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
-    earlier = earlier.withColumn("_slot", slot_key(earlier_time, width))
+    earlier, later = _slotted(earlier, later, earlier_time, later_time, within_seconds)
+    place = [*keys, "_slot"]
     if later.isStreaming:
         earlier, later = _salted(earlier, later, F.lit(stream_salts))
     else:
@@ -60,6 +58,30 @@ def interval_join(
     )
 
 
+def possibly_followed(
+    earlier: DataFrame,
+    later: DataFrame,
+    keys: Sequence[str],
+    earlier_time: str,
+    later_time: str,
+    within_seconds: int,
+) -> DataFrame:
+    """The rows of `earlier` that `interval_join` would compare with any row of `later`."""
+    earlier, later = _slotted(earlier, later, earlier_time, later_time, within_seconds)
+    return earlier.join(later, [*keys, "_slot"], "left_semi").drop("_slot")
+
+
+def _slotted(
+    earlier: DataFrame, later: DataFrame, earlier_time: str, later_time: str, within_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    width = max(within_seconds, 1)
+    own_slot = slot_key(later_time, width)
+    return (
+        earlier.withColumn("_slot", slot_key(earlier_time, width)),
+        later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot))),
+    )
+
+
 def _salted(dealt: DataFrame, copied: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     return (

@@ -19,7 +19,7 @@ from fleetsight.functions.signals import (
 )
 from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.graph import connected_components
-from fleetsight.operators.temporal import interval_join, trailing_sum
+from fleetsight.operators.temporal import interval_join, possibly_followed, trailing_sum
 from fleetsight.reports.traffic import request_counts
 from fleetsight.sources.workspace import stage
 
@@ -93,10 +93,10 @@ def sliding_brute_force(security_logs: DataFrame, rule: BurstRule = BurstRule())
     )
 
 
-def distinct_client_rows(log: DataFrame, time: str, *details: str) -> DataFrame:
-    """A log's server, lower-cased address, `time` and `details`, with copies counted."""
+def client_rows(log: DataFrame, time: str, *details: str) -> DataFrame:
+    """A log's server, lower-cased address, `time` and `details` for rows that have an address."""
     known = log.where(present("client_ip", time))
-    return count_copies(known.select("server_id", client_address(), time, *details))
+    return known.select("server_id", client_address(), time, *details)
 
 
 def request_event_pairs(
@@ -108,7 +108,7 @@ def request_event_pairs(
 ) -> DataFrame:
     """Each request with every event from its server and address soon after it, with its copies.
 
-    Both sides are `distinct_client_rows`. For streams, `times` names their watermarked columns.
+    Both sides are counted `client_rows`. For streams, `times` names their watermarked columns.
     """
     events = events.withColumnRenamed(COPIES, "event_copies")
     pairs = interval_join(requests, events, CLIENT_KEY, *times, within_seconds, stream_salts)
@@ -123,11 +123,13 @@ def correlate_security(
 ) -> DataFrame:
     """The requests that came shortly before serious security events, in order of time."""
     serious = security_logs.where(is_one_of("security_level", [level]))
-    pairs = request_event_pairs(
-        distinct_client_rows(app_logs, "app_timestamp", "end_point"),
-        distinct_client_rows(serious, "sec_timestamp", "event_type_id"),
-        within_seconds,
+    events = client_rows(serious, "sec_timestamp", "event_type_id")
+    requests = client_rows(app_logs, "app_timestamp", "end_point")
+    # Few requests precede an event, so only those are worth a shuffle to count their copies.
+    requests = possibly_followed(
+        requests, events, CLIENT_KEY, "app_timestamp", "sec_timestamp", within_seconds
     )
+    pairs = request_event_pairs(count_copies(requests), count_copies(events), within_seconds)
     ordered = repeat_rows(pairs, F.col(COPIES), [*CLIENT_KEY, "app_timestamp"])
     shown = ["end_point", "app_timestamp", "sec_timestamp", "security_level", "event_type_id"]
     return ordered.withColumn("security_level", F.lit(level)).select(*CLIENT_KEY, *shown)

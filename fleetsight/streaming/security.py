@@ -10,7 +10,7 @@ from fleetsight.concurrency import tasks_for
 from fleetsight.functions.clock import HOUR, MINUTE, duration, floor_time
 from fleetsight.functions.signals import client_address, is_flagged, is_one_of, present
 from fleetsight.jobs.alerting import alert_on_bursts, raise_security_alerts
-from fleetsight.operators.copies import COPIES, repeat_rows
+from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.frames import cached
 from fleetsight.operators.temporal import label_chains
 from fleetsight.reports.security import (
@@ -18,7 +18,7 @@ from fleetsight.reports.security import (
     BurstRule,
     attempt_summary,
     attempts,
-    distinct_client_rows,
+    client_rows,
     request_event_pairs,
 )
 from fleetsight.sources.parquet_tables import BATCH, BatchTable, KeyedTable
@@ -122,7 +122,7 @@ def start_correlate_security(
     lateness_seconds: int = HOUR,
     level: str = "High",
     within_seconds: int = 10 * MINUTE,
-    salts: int = 8,
+    salts: int = 4,
 ) -> StreamingJob:
     """Append requests and the events that followed them to `CORRELATED_REQUESTS`.
 
@@ -131,7 +131,7 @@ def start_correlate_security(
     with StreamingJob.starting(store, every) as job:
 
         def bounded(log: Table, rows: DataFrame, instant: str, *details: str) -> DataFrame:
-            counted = distinct_client_rows(rows, log.time, log.row_id, *details)
+            counted = count_copies(client_rows(rows, log.time, log.row_id, *details))
             return with_watermark(counted, log.time, instant, disorder_seconds(lateness_seconds))
 
         requests, events = (

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from fleetsight.functions.clock import duration
-from fleetsight.operators.copies import COPIES
+from fleetsight.operators.copies import COPIES, count_copies
 from fleetsight.reports import health, security
 from fleetsight.tables import APP_LOGS, MEMORY, METRICS, SECURITY_LOGS
 
@@ -20,10 +20,10 @@ def many(rows, table, count: int, seconds_apart: float):
 
 def hot_pairs(rows, seconds_apart: float):
     requests, events = (
-        security.distinct_client_rows(many(rows, table, count, sign * seconds_apart), table.time)
+        security.client_rows(many(rows, table, count, sign * seconds_apart), table.time)
         for table, count, sign in [(APP_LOGS, 2000, -1), (SECURITY_LOGS, 500, 1)]
     )
-    return security.request_event_pairs(requests, events, 600)
+    return security.request_event_pairs(count_copies(requests), count_copies(events), 600)
 
 
 def test_dense_readings_without_spikes_are_never_paired(rows):

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetsight.concurrency import shuffle_partitions
 from fleetsight.functions.clock import DAY, HOUR
 from fleetsight.jobs import follow_ups, loading, rollups
 from fleetsight.jobs.fleet import fleet_status
@@ -28,8 +27,10 @@ from tests.builders import at, values
 
 @pytest.fixture(scope="module", autouse=True)
 def few_state_partitions(spark):
-    with shuffle_partitions(spark, 2):
-        yield
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", configured)
 
 
 @pytest.fixture
