@@ -74,7 +74,7 @@ class ParquetTable:
         return self.folder.current().segments
 
     def has_rows(self) -> bool:
-        return any(segment.rows for segment in self.segments())
+        return any(segment.rows != 0 for segment in self.segments())
 
     def mark(self, source: str) -> int:
         """What was last recorded for `source` together with a write, or 0."""
@@ -93,7 +93,7 @@ class ParquetTable:
         return (F.col(self.table.row_id) if has_id else F.lit(None)).cast("bigint")
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        return self._scan_folders([self.path / s.folder for s in segments if s.rows])
+        return self._scan_folders([self.path / s.folder for s in segments if s.rows != 0])
 
     def _scan_folders(self, folders: Sequence[SharedPath]) -> DataFrame:
         spark, schema = self.path.spark, self.table.schema.add(SEGMENT, TEXT)
@@ -302,7 +302,7 @@ class KeyedTable(ParquetTable):
     """A table with one row per key. A change is appended, and a read takes the latest per key."""
 
     def read(self) -> DataFrame:
-        segments = [segment for segment in self.segments() if segment.rows]
+        segments = [segment for segment in self.segments() if segment.rows != 0]
         rows = self._scan(segments)
         return self._latest(rows) if len(segments) > 1 else rows.select(self.table.columns)
 
@@ -364,3 +364,7 @@ class SnapshotTable(KeyedTable):
             combined = combine(self.read(), changes).to(self.table.schema)
             manifest.segments = [self._write(combined, manifest)]
             manifest.marks.update(marks or {})
+
+    def _extent(self, folder: SharedPath) -> tuple:
+        """The one segment is always read, so no job is spent on measuring it."""
+        return ()
