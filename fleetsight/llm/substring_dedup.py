@@ -11,8 +11,9 @@ so the windows are dealt out to many small ones, called homes, such that equal w
 3. The home of a shared anchor is drawn from one of its holders. A copied passage therefore travels
    in one piece, and the shuffle is about as large as the repeated text.
 4. Each home sorts its suffixes. A window goes if its longest previous factor, among documents of a
-   smaller id, is the whole window. This is a tournament: a block plays first, then `fan_in`
-   blocks, and so on, and only first copies advance. No task sees all copies of a passage.
+   smaller id, is the whole window. This is a tournament: crowded windows meet within their
+   block first, then all within `fan_in` blocks, and so on, and only first copies advance. No task
+   sees all copies of a common passage.
 
 Hashes only route windows. Whether two are equal is decided by their bytes.
 """
@@ -98,15 +99,14 @@ def remove_repeated_passages(
     windows = map_cogroups(blocks, shared, "block", layout.announce_crowded_windows, _NOTES)
     shared = shared.union(map_groups(windows, ["bucket"], _answer, _NOTES))
     passages = map_cogroups(blocks, shared, "block", layout.cut_passages, _PASSAGES)
-    blocks_per_heat = 1
+    blocks_per_heat = fan_in
     while blocks_per_heat < layout.blocks:
-        blocks_per_heat *= fan_in
         heats = passages.withColumn("heat", F.floor(F.col("block") / blocks_per_heat))
-        final = blocks_per_heat >= layout.blocks
-        play = layout.play_final if final else layout.play_heat
-        passages = map_groups(heats, ["home", "heat"], play, _PASSAGES)
+        passages = map_groups(heats, ["home", "heat"], layout.play_heat, _PASSAGES)
+        blocks_per_heat *= fan_in
+    settled = map_groups(passages, ["home"], layout.play_final, _PASSAGES)
 
-    repeats = passages.where(F.col("data").isNull()).select("block", "start", "windows")
+    repeats = settled.select("block", "start", "windows")
     schema = StructType([blocks.schema["carried"], *StructType.fromDDL(_RESULT)])
     kept_text = F.coalesce("trimmed_text", "kept_bytes").cast("string")
     return map_cogroups(blocks, repeats, "block", layout.remove, schema).select(
