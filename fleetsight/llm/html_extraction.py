@@ -168,7 +168,9 @@ class _Slot:
         enough = max(_MIN_WITNESSES * (1 + in_article), pages / 4)
         values = Counter(tuple(line.text for line in lines) for lines in self.fillings)
         recurring = sum(count for count in values.values() if count > 1)
-        is_constant = recurring >= max(enough, _RECURRING_SLOT_SHARE * len(self.fillings))
+        # Headlines recur among near copies of an article, but never rotate as adverts do.
+        many = max(enough, _RECURRING_SLOT_SHARE * len(self.fillings))
+        is_constant = recurring >= many and ancestors[-1] != "h1"
         holders = Counter(text for value in values.elements() for text in set(value))
         most = max(enough, _CONSTANT_LINE_SHARE * len(self.fillings))
         self.constant_lines = frozenset(text for text, count in holders.items() if count >= most)

@@ -100,6 +100,11 @@ def test_copies_of_an_article_are_not_a_template():
     assert main_texts(pages) == [prose(1)] * 9
 
 
+def test_near_copies_keep_their_shared_headlines():
+    pages = [f"<article><h1>Story {n % 2}</h1><p>{prose(n)}</article>" for n in range(12)]
+    assert main_texts(pages) == [f"Story {n % 2}\n{prose(n)}" for n in range(12)]
+
+
 def test_the_sample_gives_its_articles(spark, large_sample_dir):
     found = by_id(queries.page_texts(spark, large_sample_dir), "page_id")
     for page in sample(large_sample_dir, "pages"):
