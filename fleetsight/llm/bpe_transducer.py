@@ -9,6 +9,8 @@ annotated with the tokens that its byte adds to the encoding, which is zero or l
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 
 START = 0
@@ -23,8 +25,9 @@ _COUNT_BITS = 9
 _COUNT_BIAS = 1 << _COUNT_BITS - 1
 
 # An unfinished entry: its node in the trie, the token before it, and the tokens counted since.
-State = tuple[tuple[int, int, int], ...]
-_START_STATE: State = ((0, _NO_TOKEN, 0),)
+# A state is its entries packed end to end, which takes far less memory than tuples.
+_ENTRY = struct.Struct("<iih")
+_START_STATE = _ENTRY.pack(0, _NO_TOKEN, 0)
 
 
 class BpeTransducer:
@@ -65,7 +68,6 @@ class BpeTransducer:
         """Free the compiled states, whose numbers then lose their meaning."""
         self._states = [_START_STATE]
         self._numbers = {_START_STATE: START}
-        self._entries: dict[tuple[int, int, int], tuple[int, int, int]] = {}
         # A state and the high nibble of a byte lead to a row of transitions, one per low nibble.
         # The first row stays empty and stands for all that are not yet made.
         self._rows = np.zeros(_NIBBLE, np.int32)
@@ -110,12 +112,12 @@ class BpeTransducer:
         row = self._rows[state * _NIBBLE + high]
         self._transitions[row + low] = number << _COUNT_BITS | added + _COUNT_BIAS
 
-    def _step(self, state: State, byte: int) -> tuple[State, int]:
+    def _step(self, state: bytes, byte: int) -> tuple[bytes, int]:
         if byte == PADDING:
             return _START_STATE, 0
         grown = [
             (child, before, since)
-            for node, before, since in state
+            for node, before, since in _ENTRY.iter_unpack(state)
             if (child := self._edges.get(node * _BYTES + byte))
         ]
         last, added = next(
@@ -125,10 +127,11 @@ class BpeTransducer:
             and (before == _NO_TOKEN or self._stay_apart(before, token))
         )
         unfinished = [
-            (node, before, since + added) for node, before, since in grown if self._has_edges[node]
+            _ENTRY.pack(node, before, since + added)
+            for node, before, since in grown
+            if self._has_edges[node]
         ]
-        unfinished.append((0, last, 0))
-        return tuple(map(self._entries.setdefault, unfinished, unfinished)), added
+        return b"".join([*unfinished, _ENTRY.pack(0, last, 0)]), added
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens, side by side, are encoded as those two tokens.

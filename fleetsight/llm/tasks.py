@@ -61,6 +61,7 @@ def map_slabs(
         for batch in batches:
             for slab in bounded_slices(sizes(batch).to_numpy(), slab_bytes):
                 yield pa.record_batch(work(batch[slab]), schema=layout)
+            _return_freed_memory()
 
     return rows.mapInArrow(over_slabs, schema)
 
@@ -71,9 +72,7 @@ def map_groups(
     """Apply `work` to the rows of each key. The caller chooses keys whose groups are bounded."""
     ship_library(rows.sparkSession)
     layout = arrow_layout(rows.sparkSession, schema)
-    return rows.groupBy(keys).applyInArrow(
-        lambda group: pa.table(work(group), schema=layout), schema
-    )
+    return rows.groupBy(keys).applyInArrow(lambda group: _result(work(group), layout), schema)
 
 
 def map_cogroups(
@@ -89,7 +88,7 @@ def map_cogroups(
     return (
         left.groupBy(key)
         .cogroup(right.groupBy(key))
-        .applyInArrow(lambda one, other: pa.table(work(one, other), schema=layout), schema)
+        .applyInArrow(lambda one, other: _result(work(one, other), layout), schema)
     )
 
 
@@ -98,3 +97,14 @@ def arrow_layout(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return to_arrow_schema(parsed, prefers_large_types=large)
+
+
+def _result(columns: Columns, layout: pa.Schema) -> pa.Table:
+    _return_freed_memory()
+    return pa.table(columns, schema=layout)
+
+
+def _return_freed_memory() -> None:
+    """Workers are reused, and each allocator would otherwise keep the most that it ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
