@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.llm.columns import unused_name
+from fleetsight.operators.frames import union_all
 from fleetsight.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -38,7 +40,8 @@ def filter_urls(
     """
     urls = stage(pages.select("url").where(F.col("url").isNotNull()).distinct())
     strongest = F.max(F.struct("confidence", "support", "verdict", "tokens"))
-    by_mining = _matches(urls, mined).groupBy("url").agg(strongest.alias("mined"))
+    tokenised = urls.withColumn("url_tokens", url_tokens())
+    by_mining = _matches(tokenised, mined).groupBy("url").agg(strongest.alias("mined"))
     findings = by_mining.join(_listed_verdicts(urls, listed), "url", "full")
     key, name = (unused_name(pages, purpose) for purpose in ("url", "findings"))
     findings = stage(findings.select("url", F.struct("listed", "mined")).toDF(key, name))
@@ -84,48 +87,33 @@ def mine_url_rules(
     and a `confidence` of `min_confidence`. One that only adds tokens to another is pruned. Rows
     with a null are ignored, and repeats count once.
 
-    FP-growth enumerates all subsets of a frequent URL, so it is fitted on the `max_fitted_tokens`
-    most specific frequent tokens of each. Its rules are then counted again on all tokens.
+    FP-growth enumerates all subsets of a frequent URL, so it takes the URLs with up to
+    `max_fitted_tokens` frequent tokens. The rules that a wordier URL supports are grown a token at
+    a time instead. Both kinds are counted on all URLs, so that number does not change the result.
     """
-    examples = stage(labels.select("url", "verdict").dropna().distinct())
-    total = examples.count()
-    needed = max(min_urls, min_support * total)
+    examples = stage(labels.select("url", F.col("verdict").alias("label")).dropna().distinct())
+    needed = max(min_urls, min_support * examples.count())
     occurrences = examples.select("*", F.explode(url_tokens()).alias("token"))
     frequent = stage(occurrences.groupBy("token").count().where(F.col("count") >= needed))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    verdict_item = F.concat(F.lit(_VERDICT_ITEM), "verdict")
-    transactions = stage(
-        occurrences.join(frequent, "token")
-        .groupBy("url", "verdict")
-        .agg(F.slice(rarest_first, 1, max_fitted_tokens).alias("tokens"))
-        .select(F.array_append("tokens", verdict_item).alias("items"))
+    baskets = stage(
+        occurrences.join(frequent, "token", "left_semi")
+        .groupBy("url", "label")
+        .agg(F.sort_array(F.collect_list("token")).alias("url_tokens"))
+        .drop("url")
     )
-    # Half a URL less, so that rounding cannot raise the bar.
-    share = min((needed - 0.5) / max(transactions.count(), 1), 1.0)
-    model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(transactions)
-    conclusion = F.col("consequent")[0]
-    proposed = stage(
-        model.associationRules.where(conclusion.startswith(_VERDICT_ITEM))
-        .where(F.size("antecedent") <= max_rule_tokens)
-        .select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.substr(conclusion, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
-        )
-    )
-    indexed = stage(
-        _most_general(proposed)
-        .withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy("tokens", "verdict")
-        .agg(rarest_first[0].alias("rarest_token"))
-    )
-    agreeing = F.count_if(F.col("label") == F.col("verdict"))
-    return stage(
-        _matches(examples.withColumnRenamed("verdict", "label"), indexed)
-        .groupBy(indexed.columns)
-        .agg(agreeing.alias("support"), (agreeing / F.count("*")).alias("confidence"))
-        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+    distinct = stage(baskets.groupBy("url_tokens", "label").agg(F.count("*").alias("urls")))
+    supported = partial(_supported, distinct, frequent, needed)
+    is_wordy = F.size("url_tokens") > max_fitted_tokens
+    is_sure = F.col("confidence") >= min_confidence
+
+    fitted = _fp_growth_rules(baskets.where(~is_wordy), needed, min_confidence)
+    rules = union_all(
+        [
+            supported(fitted.where(F.size("tokens") <= max_rule_tokens)),
+            *_grown_rules(distinct.where(is_wordy), supported, is_sure, max_rule_tokens),
+        ]
     )
+    return stage(_most_general(rules.where(is_sure).distinct()))
 
 
 def url_host() -> Column:
@@ -143,19 +131,78 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(*map(marked, parts)))
 
 
+def _fp_growth_rules(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """The `tokens` and `verdict` of each rule that holds among `baskets`."""
+    items = F.array_append("url_tokens", F.concat(F.lit(_VERDICT_ITEM), "label"))
+    # Half a URL less, so that rounding cannot raise the bar.
+    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+    miner = FPGrowth(minSupport=share, minConfidence=min_confidence)
+    rules = miner.fit(baskets.select(items.alias("items"))).associationRules
+    conclusion = F.col("consequent")[0]
+    return rules.where(conclusion.startswith(_VERDICT_ITEM)).select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.substr(conclusion, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
+    )
+
+
+def _grown_rules(
+    baskets: DataFrame,
+    supported: Callable[[DataFrame], DataFrame],
+    is_sure: Column,
+    max_tokens: int,
+) -> Iterator[DataFrame]:
+    """The supported rules that one of `baskets` agrees with, by size. Sure ones grow no further."""
+    stems = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(max_tokens):
+        if stems.isEmpty():
+            return
+        rules = supported(
+            stems.select("tokens", "label", F.explode("url_tokens").alias("token"))
+            .where(F.forall("tokens", lambda earlier: earlier < F.col("token")))
+            .select(F.array_append("tokens", F.col("token")), "label")
+            .toDF("tokens", "verdict")
+            .distinct()
+        )
+        yield rules
+        stems = _matches(baskets, rules.where(~is_sure)).where(F.col("label") == F.col("verdict"))
+
+
+def _supported(
+    baskets: DataFrame, token_counts: DataFrame, needed: float, candidates: DataFrame
+) -> DataFrame:
+    """The candidates that `needed` URLs agree with, indexed, with their support and confidence."""
+    indexed = stage(
+        candidates.withColumn("token", F.explode("tokens"))
+        .join(token_counts, "token")
+        .groupBy("tokens", "verdict")
+        .agg(F.min(F.struct("count", "token"))["token"].alias("rarest_token"))
+    )
+    agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("urls")))
+    return stage(
+        _matches(baskets, indexed)
+        .groupBy(indexed.columns)
+        .agg(agreeing.alias("support"), (agreeing / F.sum("urls")).alias("confidence"))
+        .where(F.col("support") >= needed)
+    )
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with each rule that it meets, found by an inverted index on `rarest_token`."""
+    """Each row with each rule that its `url_tokens` meet, by an index on `rarest_token`."""
     return (
-        urls.withColumn("url_tokens", url_tokens())
-        .withColumn("rarest_token", F.explode("url_tokens"))
+        urls.withColumn("rarest_token", F.explode("url_tokens"))
         .join(rules, "rarest_token")
         .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
     )
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    redundant = rules.withColumn("shorter", F.explode(shortened)).join(
+    """The rules of which no proper subset of tokens is a rule with the same verdict."""
+
+    def subset(mask: Column) -> Column:
+        return F.filter("tokens", lambda _, place: F.bit_get(mask, place) == 1)
+
+    masks = F.sequence(F.lit(0), F.pow(2, F.size("tokens")).cast("int") - 2)
+    redundant = rules.withColumn("shorter", F.explode(F.transform(masks, subset))).join(
         rules.withColumnRenamed("tokens", "shorter"), ["shorter", "verdict"], "left_semi"
     )
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")

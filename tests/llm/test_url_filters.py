@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -22,6 +24,36 @@ def no_rules(spark):
     return mine_url_rules(table(spark, [], LABELS))
 
 
+def as_set(mined):
+    rules = [(tuple(rule.tokens), rule.verdict, rule.support) for rule in mined.collect()]
+    assert len(rules) == len(set(rules))
+    return set(rules)
+
+
+def brute_force_rules(labels):
+    counts = Counter(
+        (subset, outcome)
+        for url, verdict in labels
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(f"host:{w}" for w in re.findall("[a-z]+", url)[1:]), size)
+        for outcome in (verdict, None)
+    )
+    sure = {
+        (tokens, verdict)
+        for (tokens, verdict), count in counts.items()
+        if verdict and count >= 3 and count / counts[tokens, None] >= 0.95
+    }
+    return {
+        (tokens, verdict, counts[tokens, verdict])
+        for tokens, verdict in sure
+        if not any(
+            (fewer, verdict) in sure
+            for size in range(len(tokens))
+            for fewer in combinations(tokens, size)
+        )
+    }
+
+
 def test_the_list_decides_on_the_sample(spark, sample_dir):
     found = by_id(queries.url_verdicts(spark, sample_dir), "page_id")
     for page in sample(sample_dir, "pages"):
@@ -46,19 +78,7 @@ def test_mined_rules_are_those_of_brute_force_and_judge_new_urls(spark):
         for n in range(5)
     ]
     mined = mine_url_rules(table(spark, [*labels, labels[0], (None, "block"), ("x", None)], LABELS))
-    counts = Counter(
-        (subset, outcome)
-        for url, verdict in labels
-        for size in (1, 2, 3)
-        for subset in combinations(sorted(f"host:{w}" for w in re.findall("[a-z]+", url)[1:]), size)
-        for outcome in (verdict, None)
-    )
-    sure = {rule for rule, count in counts.items() if rule[1] and count == counts[rule[0], None]}
-    assert {(tuple(rule.tokens), rule.verdict, rule.support) for rule in mined.collect()} == {
-        (tokens, verdict, counts[tokens, verdict])
-        for tokens, verdict in sure
-        if not any(set(other) < set(tokens) for other, same in sure if same == verdict)
-    }
+    assert as_set(mined) == brute_force_rules(labels)
 
     urls = ["http://chips.free.other/", "http://free.other/", "http://free-chips.trusted/a"]
     listed = table(spark, [("trusted", "/", "allow")], LISTED)
@@ -66,6 +86,17 @@ def test_mined_rules_are_those_of_brute_force_and_judge_new_urls(spark):
     assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow", "allow"]
 
 
+def test_no_rule_is_lost_in_wordy_urls(spark):
+    chance, labels = random.Random(1), []
+    for n in range(120):
+        cues = [word for word in ("free", "chips") if chance.random() < 0.7]
+        words = cues + chance.sample(string.ascii_lowercase, chance.choice([2, 5, 20]))
+        labels.append((f"http://{'-'.join(words)}/{n}", "block" if len(cues) == 2 else "allow"))
+    expected = brute_force_rules(labels)
+    assert ("host:chips", "host:free") in {tokens for tokens, _, _ in expected}
+    assert as_set(mine_url_rules(table(spark, labels, LABELS))) == expected
+
+
 def test_odd_rows(spark, no_rules):
     deep = "a." * 100_000 + "net"
     expected = {
