@@ -24,7 +24,7 @@ from fleetsight.llm.columns import doc_id, whole_text
 from fleetsight.llm.tasks import Columns, map_slabs
 from fleetsight.llm.words import Words, split_words
 from fleetsight.operators.frames import union_all
-from fleetsight.sources.workspace import Workspace
+from fleetsight.sources.workspace import Workspace, stage
 
 _POSITION_BITS = 32
 # `postings` is a compressed Arrow table of each `term` and its `positions`, which count the
@@ -69,27 +69,36 @@ class PositionalIndex:
 
         Returns one row per indexed id, null included: `doc_id`, `n_words` and `matches`. A match
         says that the words from `start` up to `end` lie in windows of `item_id`. Rows that share
-        an id pool their matches and report their greatest length. Items are broadcast in blocks of
-        about `block_bytes`, and the index is read once for each block.
+        an id pool their matches and report their greatest length. Items are searched in blocks of
+        about `block_bytes`. Each is broadcast, and released once its matches are written, so
+        memory does not grow with the number of items.
         """
         if window_words < 1 or slop < 0:
             raise ValueError("window_words must be positive, and slop must not be negative")
-        broadcast = items.sparkSession.sparkContext.broadcast
+        # The first block lists every document; the others add only those that they match.
         found = union_all(
-            map_slabs(
-                self.segments,
-                partial(_search_segment, broadcast(_Windows.of(block, window_words)), slop),
-                _MATCHES,
-                slab_bytes=0,
-                sizes=lambda segments: pc.binary_length(segments["postings"]),
-            )
-            for block in _blocks(items, block_bytes)
+            self._search_block(_Windows.of(block, window_words), slop, only_matched=number > 0)
+            for number, block in enumerate(_blocks(items, block_bytes))
         )
         return found.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches")))).alias("matches"),
         )
 
+    def _search_block(self, windows: _Windows, slop: int, only_matched: bool) -> DataFrame:
+        shared = self.segments.sparkSession.sparkContext.broadcast(windows)
+        try:
+            found = map_slabs(
+                self.segments,
+                partial(_search_segment, shared, slop),
+                _MATCHES,
+                slab_bytes=0,
+                sizes=lambda segments: pc.binary_length(segments["postings"]),
+            )
+            return stage(found.where(F.size("matches") > 0) if only_matched else found)
+        finally:
+            shared.destroy()
+
 
 def _index_segment(documents: pa.RecordBatch) -> Columns:
     words = split_words(documents["text"])

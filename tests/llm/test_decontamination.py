@@ -8,6 +8,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from fleetsight.llm import queries
 from fleetsight.llm.decontamination import drop_contaminated, find_contamination
@@ -82,6 +83,21 @@ def test_phrase_and_proximity_search_of_a_stored_index(spark, tmp_path, slop):
     }
 
 
+def test_one_block_of_items_is_broadcast_at_a_time(spark, monkeypatch):
+    calls = []
+
+    def record(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.append(name) or method(*given))
+
+    index = PositionalIndex.build(documents(spark, ["clean", "second", "first"]))
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    found = index.search(table(spark, [(1, "first"), (2, "second")], ITEMS), block_bytes=1)
+    assert calls == ["broadcast", "destroy"] * 2
+    assert {key: len(row["matches"]) for key, row in by_id(found).items()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_odd_rows(spark):
     quote = prose("quote", 12)
     items = table(spark, [(10, quote), (9, quote), (9, quote), (None, "Q7"), (2, None)], ITEMS)
