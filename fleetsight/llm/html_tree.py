@@ -24,6 +24,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # With its page's number in it, as in "post-1017", a name would align with no other.
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=post-)\d+|(?<=page-)\d+")
+# Python refuses to read thousands of digits as a number, and eight already exceed every code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of HTML element.
@@ -136,7 +138,7 @@ class _Builder:
 
     def add_text(self, source: str) -> None:
         if not self._hiding_depth:
-            self._pieces.append(unescape(source))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             if self._in_link:
                 self._linked_chars += len(self._pieces[-1].strip())
 

@@ -123,3 +123,9 @@ def test_odd_rows(spark):
     texts = [row.text for row in found.orderBy("page_id").collect()]
     assert texts == ["a", "", "\n".join(lines), "b", "b"]
     assert extract_main_text(table(spark, [], PAGES)).count() == 0
+
+
+def test_character_references_of_any_length():
+    # Deliberately corrupted markup, made up for the test.
+    page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0; &#1114109;"
+    assert main_texts([page]) == ["A \ufffd \ufffd \U0010fffd"]
