@@ -17,6 +17,9 @@ from fleetsight.sources.workspace import materialize, stage
 
 SLICE = "_slice"
 _ORIGIN = "_origin"
+_BUCKETS_PER_TASK = 64
+_CROWDS_PER_TASK = 4
+_SMALLEST_CROWD = 1000
 
 Order = Sequence[Column | str]
 
@@ -133,21 +136,39 @@ def mark_first(
 ) -> DataFrame:
     """Add a boolean column that is true for exactly one row of each key: the first in `order`.
 
-    Rows first compete with those from the same input partition, and only the winners meet, so a
-    key that is repeated everywhere is never gathered in one task. The result is cut into
-    `partitions` even ranges of keys, ready to be written.
+    The result is cut into `partitions` even ranges of keys, ready to be written, and most rows take
+    only that shuffle. Those of a heavily repeated key first compete with the rows from the same
+    input partition, and only the winners meet, so the key is never gathered in one task.
     """
     is_first = F.row_number().over(Window.partitionBy(*keys, _ORIGIN).orderBy(*order)) == 1
-    return (
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
+    is_crowded = _in_crowded_bucket(rows, keys, partitions)
+    after_heats = (
+        rows.where(is_crowded)
+        .withColumn(_ORIGIN, F.spark_partition_id())
         .repartition(partitions, *keys, _ORIGIN)
         .withColumn(_ORIGIN, F.when(~is_first, F.col(_ORIGIN)))
+    )
+    return (
+        union_all([after_heats, rows.where(~is_crowded)])
         .repartitionByRange(partitions, *keys, _ORIGIN)
         .withColumn(name, F.col(_ORIGIN).isNull() & is_first)
         .drop(_ORIGIN)
     )
 
 
+def _in_crowded_bucket(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """True for every key that would fill a good part of a task, and for the few that hash alike.
+
+    Buckets are counted in place of keys, so that the counts combine before their shuffle. Fewer
+    than `_CROWDS_PER_TASK` buckets per task can be crowded, which bounds what is fetched.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS_PER_TASK * tasks)
+    sizes, size = rows.groupBy(bucket).count(), F.col("count")
+    limit = sizes.agg(F.sum(size)).scalar() / (_CROWDS_PER_TASK * tasks)
+    crowded = sizes.where((size >= _SMALLEST_CROWD) & (size > limit))
+    return bucket.isin([number for number, _ in crowded.collect()])
+
+
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the values of `order` from the row where they are greatest, null being lowest."""
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"))

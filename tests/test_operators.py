@@ -182,6 +182,13 @@ def test_one_row_per_key_is_first_without_a_hot_task(half_copies):
     assert largest_partition(marked) < 2000
 
 
+def test_rows_without_a_hot_key_are_ranked_in_one_shuffle(spark):
+    pairs = spark.range(8000).select((F.col("id") % 4000).alias("key"), "id")
+    marked = ordered.mark_first(pairs, ["key"], ["id"], "first", partitions=8)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert values(marked.where("first"), "id") == list(range(4000))
+
+
 def test_a_sort_spreads_tied_rows(half_copies):
     in_order = sort_result(half_copies, "key")
     assert in_order.toArrow()["key"].to_pylist() == values(half_copies, "key")
