@@ -60,6 +60,10 @@ ALERT_EPISODES = Table.of(
     is_open=BooleanType(),
 )
 
+OUT_OF_ORDER_EVENTS = Table.of(
+    "out_of_order_events", server_id=BIGINT, client_ip=TEXT, sec_timestamp=TIME, event_count=BIGINT
+)
+
 
 def start_security_alerts(
     store: LogStore, security_logs: DataFrame, every: str = CONTINUOUSLY
@@ -156,6 +160,11 @@ def read_alert_episodes(store: LogStore) -> DataFrame:
     return written.where(~F.col("is_open") | is_latest).drop("is_open", BATCH)
 
 
+def out_of_order_events(store: LogStore) -> BatchTable:
+    """The events that may belong to an episode that had closed before they came."""
+    return BatchTable(live_path(store, OUT_OF_ORDER_EVENTS), OUT_OF_ORDER_EVENTS)
+
+
 def start_alert_episodes(
     store: LogStore,
     security_logs: DataFrame,
@@ -167,10 +176,12 @@ def start_alert_episodes(
 
     Spark's session windows reveal an episode only after it has ended. Here each micro-batch merges
     its events with the episodes that the one before left open, and writes all of them, so a storm
-    is visible while it lasts. An episode closes once no timely event could still join it.
+    is visible while it lasts. An episode closes once no timely event could still join it. An event
+    from a delivery too far out of order still counts, possibly in an episode of its own, and is
+    also listed in `out_of_order_events`.
     """
-    table = _episode_batches(store)
-    reach = duration(disorder_seconds(lateness_seconds) + gap_seconds)
+    table, disorder = _episode_batches(store), disorder_seconds(lateness_seconds)
+    reach = duration(disorder + gap_seconds)
 
     def fold(events: DataFrame, batch: MicroBatch) -> None:
         moments = events.groupBy(
@@ -181,6 +192,11 @@ def start_alert_episodes(
         ).agg(F.count("*").alias("event_count"))
         previous_batch, this_batch = str(batch.number), str(batch.number + 1)
         left_open = table.read_batch(previous_batch).where("is_open").drop("is_open")
+        expected_from = left_open.agg(F.max("last_event")).scalar() - duration(disorder)
+        behind = moments.where(F.col("last_event") < expected_from)
+        if not behind.isEmpty():
+            listed = behind.withColumnRenamed("last_event", "sec_timestamp")
+            out_of_order_events(store).append(listed, batch.name)
         with cached(moments.unionByName(left_open).coalesce(tasks_for(events))) as spans:
             newest = spans.agg(F.max("last_event")).scalar()
             episodes = (

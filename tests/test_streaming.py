@@ -110,6 +110,15 @@ def test_a_late_event_joins_two_episodes(store, deliver, catch_up):
     assert episodes() == [(at(0), 3), (at(300 + 2 * HOUR), 1)]
     deliver(SECURITY_LOGS, DAY, security_level="Low")
     assert episodes() == [(at(0), 3), (at(300 + 2 * HOUR), 1)]
+    assert security.out_of_order_events(store).read().isEmpty()
+
+
+def test_an_event_that_misses_its_closed_episode_is_listed(store, deliver, catch_up):
+    for second in (0, DAY, 7):
+        deliver(SECURITY_LOGS, second)
+        catch_up(security.start_alert_episodes, SECURITY_LOGS)
+    assert values(security.read_alert_episodes(store), "event_count") == [1, 1, 1]
+    assert values(security.out_of_order_events(store).read(), "sec_timestamp") == [at(7)]
 
 
 def test_spike_state_outlasts_the_worst_disorder_and_is_then_evicted(store, deliver, catch_up):
