@@ -22,6 +22,7 @@ from fleetsight.functions.signals import (
 from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
 from fleetsight.operators.ordered import SLICE, fold_earlier, least
 from fleetsight.operators.temporal import count_between, interval_join, trailing_minima
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import CPU, DISK, MEMORY, SESSION_KEY, TEMPERATURE
 
 SPIKE_COLUMNS = (*SESSION_KEY, "reading_time", "previous_reading_time", "cpu_spike", "mem_jump")
@@ -99,7 +100,8 @@ def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame
         "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
         COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
     }
-    later, time = _ending_a_spike(readings, rule), "reading_time"
+    # The join reads these few rows to size its slots too, and must not find them a second time.
+    later, time = stage(_ending_a_spike(readings, rule)), "reading_time"
     return (
         interval_join(earlier, later, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
         .where(F.col(time) > F.col(f"previous_{time}"))
