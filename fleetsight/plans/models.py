@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsight.models import detectors, forecasts, templates, workloads
 from fleetsight.plans.defaults import PERIOD_END, TRAIN_BEFORE
 from fleetsight.sources.inputs import read_input
-from fleetsight.tables import APP_LOGS, INCIDENTS, METRICS, PRODUCTION_LOGS, SECURITY_LOGS, Table
+from fleetsight.tables import (
+    APP_LOGS,
+    INCIDENTS,
+    METRICS,
+    PRODUCTION_LOGS,
+    ROLLOUT_LOGS,
+    SECURITY_LOGS,
+    Table,
+)
 
 
 def learn_brute_force(
@@ -66,3 +74,8 @@ def mine_message_templates(
 ) -> DataFrame:
     """The templates behind the process messages, marking the new and the surging ones."""
     return templates.mine_message_templates(read_input(spark, data_dir, log))
+
+
+def mine_rollout_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates behind a trial release's messages, to see what it says that is new."""
+    return mine_message_templates(spark, data_dir, ROLLOUT_LOGS)

@@ -25,7 +25,6 @@ from fleetsight.tables import (
     MEMORY,
     METRICS,
     PRODUCTION_LOGS,
-    ROLLOUT_LOGS,
     SECURITY_LOGS,
     SESSION_KEY,
     TEMPERATURE,
@@ -247,7 +246,7 @@ def test_the_templates_of_trial_releases_are_recovered(spark, sample_dir):
         for text in logged["message"].to_pylist()
         for line in filter(str.strip, text.lower().split("\n"))
     )
-    mined = models.mine_message_templates(spark, sample_dir, ROLLOUT_LOGS)
+    mined = models.mine_rollout_templates(spark, sample_dir)
     assert dict(values(mined, "template", "line_count")) == expected
 
 
