@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from fleetsight.session import build_session
 from fleetsight.sources.store import LogStore
-from fleetsight.tables import SERVERS
+from fleetsight.tables import ROLLOUT_LOGS, SERVERS
 from tests.awkward_fleet import awkward_fleet
 from tests.builders import frame, write_tables
 
@@ -53,7 +53,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_fleet(1), []))
+    tables = dict.fromkeys([*awkward_fleet(1), ROLLOUT_LOGS], [])
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture(scope="session")
