@@ -21,6 +21,8 @@ ABUSE_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _VERDICT_ITEM = "verdict="
+_MAX_BROADCAST_BYTES = 16 << 20
+_SALTS = 32
 
 
 def filter_urls(
@@ -187,12 +189,20 @@ def _supported(
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule that its `url_tokens` meet, by an index on `rarest_token`."""
-    return (
-        urls.withColumn("rarest_token", F.explode("url_tokens"))
-        .join(rules, "rarest_token")
-        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
-    )
+    """Each row with each rule that its `url_tokens` meet, by an index on `rarest_token`.
+
+    Most URLs may share a token. So an index that measures small is sent to them, and the URLs of
+    each token are otherwise dealt over several tasks, which each get that token's rules.
+    """
+    probes = urls.withColumn("rarest_token", F.explode("url_tokens"))
+    size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= _MAX_BROADCAST_BYTES:
+        met = probes.join(F.broadcast(rules), "rarest_token")
+    else:
+        dealt = probes.withColumn("salt", F.pmod(F.hash(*urls.columns), _SALTS))
+        copied = rules.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        met = dealt.join(copied.hint("merge"), ["rarest_token", "salt"]).drop("salt")
+    return met.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
 def _most_general(rules: DataFrame) -> DataFrame:

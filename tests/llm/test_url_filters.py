@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from fleetsight.llm import queries
+from fleetsight.llm import queries, url_filters
 from fleetsight.llm.url_filters import filter_urls, mine_url_rules
 from tests.llm.corpus import by_id, sample, table, with_clashing_columns
 
@@ -70,7 +70,10 @@ def test_the_list_decides_on_the_sample(spark, sample_dir):
     assert not found
 
 
-def test_mined_rules_are_those_of_brute_force_and_judge_new_urls(spark):
+@pytest.mark.parametrize("index", ["broadcast", "salted"])
+def test_mined_rules_are_those_of_brute_force_and_judge_new_urls(spark, monkeypatch, index):
+    if index == "salted":
+        monkeypatch.setattr(url_filters, "_MAX_BROADCAST_BYTES", 0)
     labels = [
         (f"http://{one}-{other}.test/{n}", "block" if one + other == "freechips" else "allow")
         for one in ("free", "fish")
