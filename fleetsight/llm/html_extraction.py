@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.llm.columns import whole_text
+from fleetsight.llm.dealing import SALT, salt_repeats
 from fleetsight.llm.html_tree import FLOW_TAGS, TEXT, Element, Node, parse
 from fleetsight.llm.tasks import Columns, map_groups
 from fleetsight.llm.url_filters import url_host
@@ -43,8 +44,9 @@ def extract_main_text(
     kept, and none that the markup names as furniture. That is also all that a lone page can go by.
 
     Null or empty html gives an empty text. URLs that are null or have no host count as one host.
-    Repeated rows are each returned, and copies of a page are no evidence of a template. Other
-    columns are ignored. Pages of any length and depth are read whole; no rows give no rows.
+    Repeated rows are each returned, and are dealt like any others if they are many. Copies of a
+    page are no evidence of a template. Other columns are ignored. Pages of any length and depth
+    are read whole; no rows give no rows.
     """
     located = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
@@ -57,8 +59,12 @@ def extract_main_text(
     large_hosts = stage(
         located.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
     )
-    cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts"))
-    dealt = located.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+    cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html", SALT), "cohorts"))
+    dealt = (
+        salt_repeats(located, "page_id", "url")
+        .join(large_hosts, "host", "left")
+        .select(*located.columns, cohort.alias("cohort"))
+    )
     return map_groups(
         dealt, ["host", "cohort"], _extract_cohort, "page_id bigint, url string, text string"
     )

@@ -41,6 +41,7 @@ from fleetsight.llm.arrays import (
     struct_lists,
     true_runs,
 )
+from fleetsight.llm.dealing import SALT, salt_repeats
 from fleetsight.llm.suffix_arrays import longest_previous_factors, overlapping_words
 from fleetsight.llm.tasks import Columns, map_cogroups, map_groups
 
@@ -86,13 +87,14 @@ def remove_repeated_passages(
     layout = _Layout(min_length, math.ceil(total_bytes / block_bytes))
 
     carried = documents.drop("n_bytes", "removed", "kept_bytes")
-    # Four steps read the blocks, and all of them reuse this one shuffle.
-    blocks = carried.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(layout.blocks)).alias("block"),
+    rows = carried.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
         text.alias("text"),
         F.struct("*").dropFields("text").alias("carried"),
-    ).repartition("block")
+    )
+    block = F.pmod(F.xxhash64("doc_id", "text", SALT), F.lit(layout.blocks)).alias("block")
+    # Four steps read the blocks, and all of them reuse this one shuffle.
+    blocks = salt_repeats(rows, "doc_id").select(block, *rows.columns).repartition("block")
 
     anchors = map_groups(blocks, ["block"], layout.announce_anchors, _NOTES)
     shared = map_groups(anchors, ["bucket"], _answer, _NOTES).repartition("block")
