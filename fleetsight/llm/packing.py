@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsight.llm.columns import doc_id
@@ -33,10 +33,15 @@ def pack_documents(
     tokenizer_file: str | None = None,
 ) -> DataFrame:
     """`pack_sequences` for documents with a `source`, where equal texts form a cluster."""
-    clustered = documents.select("doc_id", "source", "text", F.xxhash64("text").alias("cluster_id"))
+    clustered = documents.select("doc_id", "source", "text", text_cluster())
     return pack_sequences(count_tokens(clustered, tokenizer_file), capacity, max_per_source)
 
 
+def text_cluster() -> Column:
+    """The `cluster_id` that all documents with the same `text` share."""
+    return F.xxhash64("text").alias("cluster_id")
+
+
 def pack_sequences(
     sizes: DataFrame, capacity: int = 2048, max_per_source: int = 4, pieces_per_shard: int = 4096
 ) -> DataFrame:
