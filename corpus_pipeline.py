@@ -20,6 +20,7 @@ from fleetsight.llm.decontamination import drop_contaminated
 from fleetsight.llm.packing import pack_documents
 from fleetsight.llm.quality import judge_quality
 from fleetsight.llm.queries import read_table
+from fleetsight.llm.sequences import assemble_sequences
 from fleetsight.llm.simhash import drop_near_duplicates
 from fleetsight.llm.substring_dedup import remove_repeated_passages
 from fleetsight.session import build_session
@@ -74,13 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the cleaned documents and their placements")
+    parser.add_argument("output", help="new folder for the documents, placements and sequences")
     options = parser.parse_args()
     spark = build_session()
     with releasing_staged_tables():
         docs = _apply(STAGES[:-1], spark, options.input)
         docs.write.parquet(f"{options.output}/documents.parquet")
         pack(spark, docs, options.input).write.parquet(f"{options.output}/placements.parquet")
+        placements = read_table(spark, options.output, "placements")
+        assemble_sequences(docs, placements).write.parquet(f"{options.output}/sequences.parquet")
 
 
 def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
