@@ -10,6 +10,7 @@ cumulative offsets, and each column is scattered into one preallocated Arrow buf
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -28,6 +29,8 @@ from fleetsight.sources.workspace import stage
 _TURN_MARK, _ROLE_END, _TURN_END = "###", ":\n", "</turn>"
 _OPENING, _CLOSING = f"{_TURN_MARK} ", f"{_TURN_END}\n"
 _ESCAPE = ord("\\")
+_PARTS_PER_SLICE = 32
+_PIECE_BITS = 32
 
 _TURN = re.compile(f"{_OPENING}(.*?){_ROLE_END}(.*?){_CLOSING}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -51,13 +54,14 @@ def format_conversations(
     `bytes_per_part`. It is then cut between turns, and its rows follow the order of `part`.
 
     A null role or text is empty. A null turn comes last, and equal turns go by role, then text.
-    Repeated rows are repeated turns. Rows with a null id form one conversation. Other columns are
-    ignored. Texts of any length are kept whole; no rows give no rows.
+    Repeated rows are repeated turns, and are spread over tasks however many share a number. Rows
+    with a null id form one conversation. Other columns are ignored. Texts of any length are kept
+    whole; no rows give no rows.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max))
     size = F.octet_length("role") + F.octet_length("text") + len(_OPENING + _ROLE_END + _CLOSING)
     earlier = (
-        Window.partitionBy("conv_id", "turn_range")
+        Window.partitionBy("conv_id", "turn_range", "slice")
         .orderBy("turn", "role", "text")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -70,12 +74,14 @@ def format_conversations(
     )
     is_long = (F.min("turn_range") < F.max("turn_range")) | (F.sum(size) > bytes_per_part)
     lengths = ranged.groupBy(F.col("conv_id").alias("long_id")).agg(is_long.alias("is_long"))
+    marked = ranged.withColumn("size", size).join(
+        stage(lengths.where("is_long")), F.col("conv_id").eqNullSafe(F.col("long_id")), "left"
+    )
+    piece_in_slice = F.floor(F.zeroifnull(F.sum(size).over(earlier)) / bytes_per_part)
     parts = (
-        ranged.join(
-            stage(lengths.where("is_long")), F.col("conv_id").eqNullSafe(F.col("long_id")), "left"
-        )
-        .withColumn("piece", F.floor(F.zeroifnull(F.sum(size).over(earlier)) / bytes_per_part))
-        .groupBy("conv_id", "turn_range", "piece")
+        _with_slices(marked, _PARTS_PER_SLICE * bytes_per_part)
+        .withColumn("piece", F.shiftleft("slice", _PIECE_BITS) + piece_in_slice)
+        .groupBy("conv_id", "turn_range", "slice", "piece")
         .agg(
             F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
             F.sum(size).alias("size"),
@@ -98,6 +104,28 @@ def unescape(escaped: str) -> str:
     return _ESCAPED.sub(r"\1", escaped)
 
 
+def _with_slices(turns: DataFrame, slice_bytes: int) -> DataFrame:
+    """Add a `slice`, which ascends within a range of turn numbers that is too large for one task.
+
+    Any number of turns may tie, so such ranges are cut by sorting. Identical turns are numbered and
+    staged first, so that a task that runs again sends each to the slice it went to before.
+    """
+    keyed = turns.withColumn("range", F.struct("conv_id", "turn_range"))
+    sizes = keyed.where("is_long").groupBy("range").agg(F.sum("size").alias("bytes"))
+    crowded = stage(sizes.where(F.col("bytes") > slice_bytes))
+    slices = math.ceil((crowded.agg(F.sum("bytes")).first()[0] or 0) / slice_bytes)
+    uncut = keyed.withColumn("slice", F.lit(0).cast("bigint"))
+    if not slices:
+        return uncut
+    tied = uncut.join(crowded, "range", "left_semi")
+    cut = (
+        stage(tied.withColumn("slice", F.monotonically_increasing_id()))
+        .repartitionByRange(slices, "conv_id", "turn", "role", "text", "slice")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    return uncut.join(crowded, "range", "left_anti").union(stage(cut))
+
+
 def _assemble(learned_roles: list[str], parts: pa.RecordBatch) -> Columns:
     turns = parts["turns"].flatten()
     first_turns = offsets_of(parts["turns"].value_lengths().to_numpy())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 from fleetsight.llm.chat import format_conversations
@@ -66,5 +66,17 @@ def test_a_huge_conversation_is_cut_into_bounded_parts(spark):
     assert_round_trip(formatted, rows)
 
 
+def test_turns_that_all_tie_are_sorted_in_many_slices(spark):
+    rows = [(1, None, "assistant", f"say {number}") for number in range(1500)]
+    rows += [(1, 0, "user", "first"), (2, 0, "user", "short"), *[(None, 7, "user", "again")] * 1500]
+    formatted = format_conversations(table(spark, rows, TURNS), bytes_per_part=200)
+    turns_per_slice = Counter()
+    for row in formatted.collect():
+        turns_per_slice[row.conv_id, row.part.piece >> 32] += row.n_turns
+        assert row.is_whole == (row.conv_id == 2)
+    assert max(turns_per_slice.values()) < 400
+    assert_round_trip(formatted, rows)
+
+
 def test_no_turns(spark):
     assert read_back_digests(format_conversations(table(spark, [], TURNS))).count() == 0
