@@ -56,7 +56,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the requests, cleaned and in a folder per server."""
+    """Load the requests, cleaned and laid out by server."""
     return _stored(store_with_logs(spark, data_dir, APP_LOGS), APP_LOGS)
 
 

@@ -7,6 +7,7 @@ brings, not the rows that the table holds. A table takes one writing process at
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -31,6 +32,9 @@ from fleetsight.sources.manifests import (
 from fleetsight.tables import TEXT, TIME, Table
 
 BATCH = "batch"
+_SERVER_RANGE = "server_range"
+# Spark lists up to this many folders directly. For more, every read first runs a task per folder.
+_MAX_FOLDERS_PER_SEGMENT = 32
 _MAX_ROWS_PER_FILE = 20_000_000
 _ROWS_PER_SEGMENT = 500_000_000
 _SCHEMA_FILE = "_schema.json"
@@ -100,35 +104,57 @@ class ParquetTable:
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*map(str, folders))
+        return reader.parquet(*map(str, folders)).drop(_SERVER_RANGE)
 
-    def _write(self, rows: DataFrame, manifest: Manifest, batch: str = "") -> Segment:
-        """Write `rows` as they are partitioned now: each task makes its own files."""
+    def _write(
+        self, rows: DataFrame, manifest: Manifest, batch: str = "", arrange: bool = False
+    ) -> Segment:
+        """Write `rows`, arranged or as they are partitioned now: each task makes its own files."""
         name = self.folder.new_name(SEGMENT, manifest, batch)
-        rows = rows.select(self.table.columns)
+        segment = Segment(name, manifest.version, batch, server_cuts=self._server_cuts(rows))
+        rows = (self._arranged(rows) if arrange else rows).select(self.table.columns)
+        folders, order = self._partitions, [*self._partitions]
         if self.table.time:
-            rows = rows.sortWithinPartitions(*self._partitions, self.table.time)
+            order.append(self.table.time)
+        if segment.server_cuts:
+            rows = rows.withColumn(_SERVER_RANGE, _server_range(segment.server_cuts))
+            folders, order = (_SERVER_RANGE,), [_SERVER_RANGE, *order]
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         writer = rows.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **self._options)
-        writer.partitionBy(list(self._partitions)).parquet(str(self.path / name))
-        return Segment(name, manifest.version, batch, *self._extent(self.path / name))
+        writer.partitionBy(list(folders)).parquet(str(self.path / name))
+        return self._measured(segment)
 
-    def _extent(self, folder: SharedPath) -> tuple:
-        """What a `Segment` notes of its rows: how many, how many undated, their times and ids."""
+    def _server_cuts(self, rows: DataFrame) -> list[int]:
+        """The `Segment.server_cuts` with which to write `rows`."""
+        return []
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Range partitioning packs quiet servers together and splits a busy one over many tasks."""
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+            *self._partitions, self._time(), "_origin"
+        )
+
+    def _measured(self, segment: Segment) -> Segment:
+        """`segment` with how many rows it holds, how many undated, and their times and ids."""
         time, row_id = self._time(), self._id()
         seconds = (slot_of(extreme(time), 1) for extreme in (F.min, F.max))
         measures = F.count("*"), F.count(time), *seconds, F.min(row_id), F.max(row_id)
-        ((rows, dated, *ranges),) = self._scan_folders([folder]).agg(*measures).collect()
-        return rows, rows - dated, ranges[:2], ranges[2:]
+        ((rows, dated, *spans),) = self._scan([segment]).agg(*measures).collect()
+        undated = rows - dated
+        return replace(segment, rows=rows, undated_rows=undated, times=spans[:2], ids=spans[2:])
 
 
 class BatchTable(ParquetTable):
     """An append-only table. Rows are added in named batches, and a repeat replaces its batch."""
 
-    def append(self, rows: DataFrame, batch: str, marks: Marks = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str, marks: Marks = None, arrange: bool = False
+    ) -> None:
         if self._merged_marker(batch).exists():
             raise ValueError(f"Batch {batch} has been merged with others and cannot be replaced")
         with self.folder.next_version() as manifest:
-            added = self._write(rows, manifest, batch)
+            added = self._write(rows, manifest, batch, arrange)
             replaced = [segment for segment in manifest.segments if segment.batch == batch]
             self._note_change(manifest, [*replaced, added])
             manifest.segments = [s for s in manifest.segments if s.batch != batch] + [added]
@@ -200,18 +226,12 @@ class BatchTable(ParquetTable):
             gathered += count
             if gathered >= rows_per_segment or last == len(days) - 1:
                 period = rows.where(day.between(days[first][0], days[last][0]))
-                manifest.segments.append(self._write(self._arranged(period), manifest))
+                manifest.segments.append(self._write(period, manifest, arrange=True))
                 first, gathered = last + 1, 0
         for marker in (self._merged_marker(segment.batch) for segment in old if segment.batch):
             if not marker.exists():
                 marker.write_text("")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Range partitioning packs quiet servers together and splits a busy one over many tasks."""
-        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-            *self._partitions, self._time(), "_origin"
-        )
-
     def _note_change(
         self, manifest: Manifest, segments: list[Segment], changed: Column | None = None
     ) -> None:
@@ -233,17 +253,23 @@ class BatchTable(ParquetTable):
 
 
 class ServerTable(BatchTable):
-    """An append-only table with a folder for each server, and a compact set of its keys."""
+    """An append-only table laid out by server, with a compact set of its keys.
+
+    A segment has a folder for each server or, if these are many, for each range of server ids, with
+    its files sorted by server and time. So files grow in number with the rows, not with the fleet.
+    """
 
     _partitions = ("server_id",)
     _options = {
         "parquet.bloom.filter.enabled#client_ip": True,
         "parquet.bloom.filter.adaptive.enabled": True,
+        # Small row groups, so that a read can skip most of a file that servers share.
+        "parquet.block.size": 8 << 20,
     }
 
     def arrange_and_append(self, rows: DataFrame, batch: str) -> None:
         """Add rows that come in any order, sorted by server and time into few, even files."""
-        self.append(self._arranged(rows), batch)
+        self.append(rows, batch, arrange=True)
 
     def read(
         self,
@@ -253,15 +279,10 @@ class ServerTable(BatchTable):
     ) -> DataFrame:
         """The rows of some servers, or of all, dated from `start` until `end` if these are given.
 
-        Other servers' folders, and segments of other times, are not even listed.
+        Other servers' folders, and segments of other times, are not even listed. In a folder that
+        servers share, Parquet skips the row groups and pages of the others.
         """
-        segments = self._segments_within(start, end)
-        if server_ids is None:
-            rows = self._scan(segments)
-        else:
-            names = [f"server_id={server_id}" for server_id in sorted(set(server_ids))]
-            folders = (self.path / segment.folder / name for segment in segments for name in names)
-            rows = self._scan_folders([folder for folder in folders if folder.exists()])
+        rows = self._scan(self._segments_within(start, end), server_ids)
         if start is not None:
             rows = rows.where(self._time() >= moment(start))
         if end is not None:
@@ -279,6 +300,37 @@ class ServerTable(BatchTable):
         keys = rows.select(*(F.col(name).try_cast("bigint").alias(name) for name in self.table.key))
         return keys_in(self._read_key_sets(key_sets), keys, self.table.row_id)
 
+    def _scan(
+        self, segments: Sequence[Segment], server_ids: Sequence[int] | None = None
+    ) -> DataFrame:
+        own, shared = [], []
+        for segment in segments:
+            if segment.rows != 0:
+                (shared if segment.server_cuts else own).extend(self._folders(segment, server_ids))
+        if not shared:
+            return self._scan_folders(own)
+        rows = self._scan_folders(shared)
+        if server_ids is not None:
+            rows = rows.where(F.col("server_id").isin(list(server_ids)))
+        return rows.unionByName(self._scan_folders(own)) if own else rows
+
+    def _folders(self, segment: Segment, server_ids: Sequence[int] | None) -> list[SharedPath]:
+        """Where `segment` keeps the rows of some servers, or of all."""
+        root, cuts = self.path / segment.folder, segment.server_cuts
+        if server_ids is None:
+            return [root]
+        names = {
+            f"{_SERVER_RANGE}={bisect_right(cuts, server_id)}" if cuts else f"server_id={server_id}"
+            for server_id in server_ids
+        }
+        return [root / name for name in sorted(names) if (root / name).exists()]
+
+    def _server_cuts(self, rows: DataFrame) -> list[int]:
+        shares = [n / _MAX_FOLDERS_PER_SEGMENT for n in range(1, _MAX_FOLDERS_PER_SEGMENT)]
+        measures = F.count("*"), F.percentile_approx("server_id", shares)
+        ((servers, cuts),) = rows.select("server_id").distinct().agg(*measures).collect()
+        return sorted(set(cuts)) if servers > _MAX_FOLDERS_PER_SEGMENT else []
+
     def _note_change(
         self, manifest: Manifest, segments: list[Segment], changed: Column | None = None
     ) -> None:
@@ -365,6 +417,13 @@ class SnapshotTable(KeyedTable):
             manifest.segments = [self._write(combined, manifest)]
             manifest.marks.update(marks or {})
 
-    def _extent(self, folder: SharedPath) -> tuple:
+    def _measured(self, segment: Segment) -> Segment:
         """The one segment is always read, so no job is spent on measuring it."""
-        return ()
+        return segment
+
+
+def _server_range(cuts: Sequence[int]) -> Column:
+    """How many of the sorted `cuts` a row's server has reached. A null server comes last."""
+    server_id = F.col("server_id")
+    below = (F.when(server_id < cut, number) for number, cut in enumerate(cuts))
+    return F.coalesce(*below, F.lit(len(cuts)))
