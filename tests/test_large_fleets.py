@@ -23,6 +23,7 @@ from tests.comparison import assert_matches_sql
 FLEET = list(range(1, 201))
 STORING_PLANS = [
     "maintain_log_store",
+    "backfill_then_stream",
 ]
 
 
