@@ -24,6 +24,7 @@ FLEET = list(range(1, 201))
 STORING_PLANS = [
     "maintain_log_store",
     "backfill_then_stream",
+    "resume_interrupted_load",
 ]
 
 
