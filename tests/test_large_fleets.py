@@ -25,6 +25,7 @@ STORING_PLANS = [
     "maintain_log_store",
     "backfill_then_stream",
     "resume_interrupted_load",
+    "stream_fleet_monitor",
 ]
 
 
