@@ -26,6 +26,7 @@ STORING_PLANS = [
     "backfill_then_stream",
     "resume_interrupted_load",
     "stream_fleet_monitor",
+    "apply_retention",
 ]
 
 
