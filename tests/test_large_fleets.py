@@ -27,6 +27,7 @@ STORING_PLANS = [
     "resume_interrupted_load",
     "stream_fleet_monitor",
     "apply_retention",
+    "fleet_end_to_end_run",
 ]
 
 
