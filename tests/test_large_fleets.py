@@ -28,6 +28,7 @@ STORING_PLANS = [
     "stream_fleet_monitor",
     "apply_retention",
     "fleet_end_to_end_run",
+    "unified_alert_table",
 ]
 
 
