@@ -29,6 +29,7 @@ STORING_PLANS = [
     "apply_retention",
     "fleet_end_to_end_run",
     "unified_alert_table",
+    "publish_report_pack",
 ]
 
 
