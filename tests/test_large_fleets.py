@@ -30,6 +30,7 @@ STORING_PLANS = [
     "fleet_end_to_end_run",
     "unified_alert_table",
     "publish_report_pack",
+    "lookup_server_logs",
 ]
 
 
