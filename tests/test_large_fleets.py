@@ -31,6 +31,7 @@ STORING_PLANS = [
     "unified_alert_table",
     "publish_report_pack",
     "lookup_server_logs",
+    "stream_ingest_app_logs",
 ]
 
 
