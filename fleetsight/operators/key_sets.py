@@ -22,13 +22,16 @@ def toggled(sets: DataFrame) -> DataFrame:
 
 
 def keys_in(sets: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
-    """The distinct `keys` that are in `toggled(sets)`. Only their range of ids is read."""
+    """The distinct `keys` that are in `toggled(sets)`. Only their range of ids is read.
+
+    Both sides grow with the logs and are grouped by word anyway, so neither is broadcast.
+    """
     place = ["server_id", "word"]
     low, high = keys.select(_word(row_id)).agg(F.min("word"), F.max("word")).first()
     asked = key_set(keys, row_id).groupBy(place).agg(F.bit_or("bits").alias("asked"))
     found = toggled(
         sets.where(F.col("word").between(low, high))
-        .join(asked, place)
+        .join(asked.hint("merge"), place)
         .withColumn("bits", F.col("bits").bitwiseAND(F.col("asked")))
     )
     return (
