@@ -29,6 +29,7 @@ from fleetsight.sources.manifests import (
     due_for_merging,
     overlaps,
 )
+from fleetsight.sources.workspace import stage
 from fleetsight.tables import TEXT, TIME, Table
 
 BATCH = "batch"
@@ -292,13 +293,14 @@ class ServerTable(BatchTable):
     def stored_keys(self, rows: DataFrame) -> DataFrame | None:
         """The keys of `rows` that the table holds, or None if it is empty. No stored row is read.
 
-        This relies on no key having been appended twice, which validation sees to.
+        This relies on no key having been appended twice, which validation sees to. The result is
+        staged, because validation reads it several times.
         """
         key_sets = [segment for segment in self.folder.current().key_sets if segment.rows]
         if not key_sets:
             return None
         keys = rows.select(*(F.col(name).try_cast("bigint").alias(name) for name in self.table.key))
-        return keys_in(self._read_key_sets(key_sets), keys, self.table.row_id)
+        return stage(keys_in(self._read_key_sets(key_sets), keys, self.table.row_id))
 
     def _scan(
         self, segments: Sequence[Segment], server_ids: Sequence[int] | None = None

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
+from fleetsight.jobs import loading
 from fleetsight.operators import key_sets
+from fleetsight.sources import workspace
+from fleetsight.sources.files import SharedPath
 from fleetsight.tables import APP_LOGS
+from tests.builders import values
 
 
 def test_key_sets_are_compared_without_a_broadcast(rows):
@@ -12,3 +18,17 @@ def test_key_sets_are_compared_without_a_broadcast(rows):
     found = key_sets.keys_in(stored, asked, "app_log_id")
     assert sorted(row.app_log_id for row in found.collect()) == [2, 70]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_keys_are_looked_up_once_and_leave_nothing_behind(
+    spark, store, rows, tmp_path, monkeypatch
+):
+    scratch = SharedPath(spark, str(tmp_path / "scratch"))
+    monkeypatch.setattr(workspace, "_new_folder", lambda _: scratch / uuid.uuid4().hex)
+    first, second = rows(APP_LOGS, {}), rows(APP_LOGS, {}, {})
+    loading.load_batches(store, {"first": {APP_LOGS: first}, "second": {APP_LOGS: second}})
+    assert scratch.names("*") == []
+
+    found = store.log(APP_LOGS).stored_keys(rows(APP_LOGS, {}, {}, {}))
+    assert values(found, "app_log_id") == [1, 2]
+    assert not any("_keys=" in file for file in found.inputFiles())
