@@ -18,6 +18,7 @@ from fleetsight.operators.validation import (
     REFUSED_WITH_DELIVERY,
     accepted,
     conform,
+    is_accepted,
     judge_deliveries,
     judge_log,
     rejected,
@@ -46,11 +47,14 @@ def store_log(
     Every row lands in exactly one of the two. The log is written last, and once it has the batch,
     a repeat does nothing; until then, a repeat replaces what the quarantine got.
     """
+
+    def quarantine(refused: DataFrame) -> None:
+        store.quarantine(table).append(rejected(refused).hint("rebalance"), batch)
+
     log = store.log(table)
     if not log.has_batch(batch):
-        with cached(judge_log(rows, table, servers, log.stored_keys(rows))) as judged:
-            store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
-            log.append(accepted(judged), batch)
+        judged = judge_log(rows, table, servers, log.stored_keys(rows))
+        log.sift_and_append(judged, batch, is_accepted(), quarantine, conform(rows, table))
     follow_up(store, table)
 
 

@@ -34,6 +34,7 @@ from fleetsight.tables import TEXT, TIME, Table
 
 BATCH = "batch"
 _SERVER_RANGE = "server_range"
+_KEPT = "kept"
 # Spark lists up to this many folders directly. For more, every read first runs a task per folder.
 _MAX_FOLDERS_PER_SEGMENT = 32
 _MAX_ROWS_PER_FILE = 20_000_000
@@ -114,17 +115,23 @@ class ParquetTable:
         name = self.folder.new_name(SEGMENT, manifest, batch)
         segment = Segment(name, manifest.version, batch, server_cuts=self._server_cuts(rows))
         rows = (self._arranged(rows) if arrange else rows).select(self.table.columns)
+        self._write_files(rows, self.path / name, segment.server_cuts)
+        return self._measured(segment)
+
+    def _write_files(
+        self, rows: DataFrame, target: SharedPath, server_cuts: Sequence[int], *split_by: str
+    ) -> None:
+        """Lay `rows` out as a segment, or as one for each value of the columns `split_by`."""
         folders, order = self._partitions, [*self._partitions]
         if self.table.time:
             order.append(self.table.time)
-        if segment.server_cuts:
-            rows = rows.withColumn(_SERVER_RANGE, _server_range(segment.server_cuts))
+        if server_cuts:
+            rows = rows.withColumn(_SERVER_RANGE, _server_range(server_cuts))
             folders, order = (_SERVER_RANGE,), [_SERVER_RANGE, *order]
         if order:
-            rows = rows.sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*split_by, *order)
         writer = rows.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **self._options)
-        writer.partitionBy(list(folders)).parquet(str(self.path / name))
-        return self._measured(segment)
+        writer.partitionBy([*split_by, *folders]).parquet(str(target))
 
     def _server_cuts(self, rows: DataFrame) -> list[int]:
         """The `Segment.server_cuts` with which to write `rows`."""
@@ -151,11 +158,16 @@ class BatchTable(ParquetTable):
 
     def append(
         self, rows: DataFrame, batch: str, marks: Marks = None, arrange: bool = False
+    ) -> None:
+        self._add_batch(batch, lambda manifest: self._write(rows, manifest, batch, arrange), marks)
+
+    def _add_batch(
+        self, batch: str, write: Callable[[Manifest], Segment], marks: Marks = None
     ) -> None:
         if self._merged_marker(batch).exists():
             raise ValueError(f"Batch {batch} has been merged with others and cannot be replaced")
         with self.folder.next_version() as manifest:
-            added = self._write(rows, manifest, batch, arrange)
+            added = write(manifest)
             replaced = [segment for segment in manifest.segments if segment.batch == batch]
             self._note_change(manifest, [*replaced, added])
             manifest.segments = [s for s in manifest.segments if s.batch != batch] + [added]
@@ -272,6 +284,37 @@ class ServerTable(BatchTable):
         """Add rows that come in any order, sorted by server and time into few, even files."""
         self.append(rows, batch, arrange=True)
 
+    def sift_and_append(
+        self,
+        rows: DataFrame,
+        batch: str,
+        keep: Column,
+        set_aside: Callable[[DataFrame], None],
+        senders: DataFrame,
+    ) -> None:
+        """Add the `rows` that meet `keep`, once `set_aside` has taken the others.
+
+        One pass writes both kinds, so `rows` is neither computed twice nor cached. For that reason
+        the folders are planned from `senders`, a cheap source of the same `server_id` values, and
+        any further column of `rows` stays in the files, where the table does not read it.
+        """
+
+        def write(manifest: Manifest) -> Segment:
+            name, cuts = self.folder.new_name(SEGMENT, manifest, batch), self._server_cuts(senders)
+            draft = self.path / self.folder.new_name("_draft", manifest)
+            sifted = rows.withColumn(_KEPT, keep.eqNullSafe(True))
+            self._write_files(sifted, draft, cuts, _KEPT)
+            kept, others = draft / f"{_KEPT}=true", draft / f"{_KEPT}=false"
+            for folder in (kept, others):
+                folder.make_folder()
+            set_aside(self.path.spark.read.schema(rows.schema).parquet(str(others))[rows.columns])
+            if not kept.rename(self.path / name):
+                raise OSError(f"Could not move {kept} to {self.path / name}")
+            draft.file_system.delete(draft.hadoop_path, True)
+            return self._measured(Segment(name, manifest.version, batch, server_cuts=cuts))
+
+        self._add_batch(batch, write)
+
     def read(
         self,
         server_ids: Sequence[int] | None = None,

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
+
+import pytest
 
 from fleetsight.jobs import loading
 from fleetsight.operators import key_sets
 from fleetsight.sources import workspace
 from fleetsight.sources.files import SharedPath
+from fleetsight.sources.parquet_tables import BatchTable
 from fleetsight.tables import APP_LOGS
 from tests.builders import values
 
@@ -32,3 +36,36 @@ def test_stored_keys_are_looked_up_once_and_leave_nothing_behind(
     found = store.log(APP_LOGS).stored_keys(rows(APP_LOGS, {}, {}, {}))
     assert values(found, "app_log_id") == [1, 2]
     assert not any("_keys=" in file for file in found.inputFiles())
+
+
+@pytest.mark.parametrize("strangers", [1, 50])
+def test_a_batch_is_stored_and_quarantined_without_being_cached(
+    store, rows, monkeypatch, strangers
+):
+    unknown = [*range(100, 100 + strangers), None]
+    requests = rows(APP_LOGS, {}, {"status_code": 7}, *({"server_id": n} for n in unknown))
+    monkeypatch.setattr(type(requests), "persist", lambda *_: pytest.fail("The batch was cached"))
+    loading.store_log(store, APP_LOGS, requests, "first", store.servers.read())
+
+    log, quarantine = store.log(APP_LOGS), store.quarantine(APP_LOGS).read()
+    assert values(log.read(), "server_id", "app_log_id") == [(1, 1)]
+    assert values(log.read([1]), "app_log_id") == [1] and log.read().schema == APP_LOGS.schema
+    assert values(quarantine, "server_id") == [1, *unknown]
+    assert values(quarantine.where("server_id = 1"), "reasons") == [["status_code:out_of_range"]]
+    assert not list(Path(str(log.path)).glob("_draft*"))
+
+
+def test_a_log_takes_no_batch_whose_quarantine_failed(store, rows, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("The disk is full")
+
+    batches = {"first": {APP_LOGS: rows(APP_LOGS, {}, {"status_code": 7})}}
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(BatchTable, "append", fail)
+        loading.load_batches(store, batches)
+    assert store.log(APP_LOGS).read().isEmpty()
+
+    loading.load_batches(store, batches)
+    assert values(store.log(APP_LOGS).read(), "app_log_id") == [1]
+    assert values(store.quarantine(APP_LOGS).read(), "app_log_id") == [2]
+    assert not list(Path(str(store.log(APP_LOGS).path)).glob("_draft*"))
