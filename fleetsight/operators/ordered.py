@@ -132,15 +132,24 @@ def assign_ids(
 
 
 def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, partitions: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    partitions: int,
+    digest: Column | None = None,
 ) -> DataFrame:
     """Add a boolean column that is true for exactly one row of each key: the first in `order`.
 
     The result is cut into `partitions` even ranges of keys, ready to be written, and most rows take
     only that shuffle. Those of a heavily repeated key first compete with the rows from the same
     input partition, and only the winners meet, so the key is never gathered in one task.
+
+    A sort is fastest when its first column decides. So it helps to give as `digest` a number that
+    is computed from `keys` alone and tells most of them apart; it never changes which row is first.
     """
-    is_first = F.row_number().over(Window.partitionBy(*keys, _ORIGIN).orderBy(*order)) == 1
+    group = keys if digest is None else [digest, *keys]
+    is_first = F.row_number().over(Window.partitionBy(*group, _ORIGIN).orderBy(*order)) == 1
     is_crowded = _in_crowded_bucket(rows, keys, partitions)
     after_heats = (
         rows.where(is_crowded)

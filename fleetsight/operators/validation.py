@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
@@ -23,6 +24,9 @@ REASONS = "reasons"
 UNREGISTERED = "server_id:unregistered"
 REFUSED_WITH_DELIVERY = "delivery:refused"
 
+# Logs compress so well that one split of the input holds more rows than a task can sort in memory.
+_ROWS_PER_TASK = 1_000_000
+
 
 class Rule(NamedTuple):
     """A rule on one column. `broken` is true for rows that break it, else false or null."""
@@ -88,9 +92,11 @@ def flag(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
     Reasons travel as text, null for a faultless row, because that is the cheapest to shuffle.
     """
+    rules = list(rules)
     earlier = [F.col(REASONS)] if REASONS in rows.columns else []
     found = [F.when(rule.broken, f"{rule.column}:{rule.reason}") for rule in rules]
-    return rows.withColumn(REASONS, F.nullif(F.concat_ws(",", *earlier, *found), F.lit("")))
+    has_fault = any_of([*(text != "" for text in earlier), *(rule.broken for rule in rules)])
+    return rows.withColumn(REASONS, F.when(has_fault, F.concat_ws(",", *earlier, *found)))
 
 
 def is_accepted() -> Column:
@@ -160,9 +166,10 @@ def flag_repeated_keys(
         contenders = union_all([contenders, taken])
     values = ["received_at", *(name for name in table.content if name not in key)]
     order = [F.desc("_stored"), F.asc_nulls_first(REASONS), *map(F.asc_nulls_last, values)]
-    ranked = mark_first(contenders, key, order, "_first", partitions).where(~F.col("_stored"))
+    digest = F.shiftleft("server_id", 32).bitwiseXOR(F.col(table.row_id))
+    ranked = mark_first(contenders, key, order, "_first", partitions, digest)
     rule = Rule(table.row_id, "repeated", is_accepted() & ~F.col("_first"))
-    return flag(ranked, [rule]).drop("_stored", "_first")
+    return flag(ranked.where(~F.col("_stored")), [rule]).drop("_stored", "_first")
 
 
 def judge_log(
@@ -172,9 +179,10 @@ def judge_log(
     stored: DataFrame | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Every delivered row, cleaned, with the reasons to refuse it. Sorted by key."""
+    """Every delivered row, cleaned, with the reasons to refuse it, in even ranges of keys."""
     checked = flag_unknown_servers(flag(conform(rows, table, now), value_rules(table)), servers)
-    return flag_repeated_keys(checked, table, stored, tasks_for(rows))
+    tasks = max(tasks_for(rows), math.ceil(rows.count() / _ROWS_PER_TASK))
+    return flag_repeated_keys(checked, table, stored, tasks)
 
 
 def judge_deliveries(

@@ -9,6 +9,7 @@ import pytest
 
 from fleetsight.jobs import loading
 from fleetsight.operators import key_sets
+from fleetsight.operators.validation import accepted, judge_log
 from fleetsight.sources import workspace
 from fleetsight.sources.files import SharedPath
 from fleetsight.sources.parquet_tables import BatchTable
@@ -69,3 +70,17 @@ def test_a_log_takes_no_batch_whose_quarantine_failed(store, rows, monkeypatch):
     assert values(store.log(APP_LOGS).read(), "app_log_id") == [1]
     assert values(store.quarantine(APP_LOGS).read(), "app_log_id") == [2]
     assert not list(Path(str(store.log(APP_LOGS).path)).glob("_draft*"))
+
+
+def test_tasks_follow_the_rows_of_a_batch_and_not_its_splits(store, rows, monkeypatch):
+    monkeypatch.setattr("fleetsight.operators.validation._ROWS_PER_TASK", 10, raising=False)
+    judged = judge_log(rows(APP_LOGS, *[{}] * 200).coalesce(1), APP_LOGS, store.servers.read())
+    assert judged.rdd.getNumPartitions() == 20
+    assert values(accepted(judged), "app_log_id") == list(range(1, 201))
+
+
+def test_keys_that_share_a_digest_are_told_apart(store, rows):
+    keys = [(1, -(2**63)), (1, 5), (1, 1 << 32), (2, 2 << 32), (2, (3 << 32) + 5), (2, 2**63 - 1)]
+    twice = rows(APP_LOGS, *({"server_id": s, "app_log_id": n} for s, n in keys * 2))
+    judged = judge_log(twice, APP_LOGS, store.servers.read())
+    assert values(accepted(judged), "server_id", "app_log_id") == keys
