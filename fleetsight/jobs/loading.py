@@ -24,9 +24,9 @@ from fleetsight.operators.validation import (
     rejected,
 )
 from fleetsight.reports.uptime import latest_deliveries
-from fleetsight.sources.parquet_tables import BATCH, KeyedTable
+from fleetsight.sources.parquet_tables import BATCH, KeyedTable, ServerTable
 from fleetsight.sources.store import LogStore
-from fleetsight.sources.workspace import releasing_staged_tables
+from fleetsight.sources.workspace import releasing_staged_tables, stage
 from fleetsight.tables import SESSIONS, Table
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def store_log(
 
     log = store.log(table)
     if not log.has_batch(batch):
-        judged = judge_log(rows, table, servers, log.stored_keys(rows))
+        judged = judge_log(rows, table, servers, _taken_keys(log, rows))
         log.sift_and_append(judged, batch, is_accepted(), quarantine, conform(rows, table))
     follow_up(store, table)
 
@@ -64,7 +64,7 @@ def store_log_strictly(
     """Like `store_log`, but one bad row sends its whole delivery to the quarantine."""
     log = store.log(table)
     if not log.has_batch(batch):
-        with cached(judge_deliveries(rows, table, servers, log.stored_keys(rows))) as judged:
+        with cached(judge_deliveries(rows, table, servers, _taken_keys(log, rows))) as judged:
             store.quarantine(table).append(rejected(judged).hint("rebalance"), batch)
             log.arrange_and_append(conform(accepted(judged), table), batch)
     follow_up(store, table)
@@ -156,6 +156,12 @@ def upsert_sessions(store: LogStore, sessions: DataFrame) -> None:
     )
 
 
+def _taken_keys(log: ServerTable, rows: DataFrame) -> DataFrame | None:
+    """The keys of `rows` that `log` holds, staged because validation reads them several times."""
+    keys = log.stored_keys(rows)
+    return None if keys is None else stage(keys)
+
+
 def _require_faultless(store: LogStore, batch: str, deliveries: Deliveries) -> None:
     for table, rows in deliveries.items():
         if store.log(table).has_batch(batch):

@@ -30,13 +30,18 @@ def test_stored_keys_are_looked_up_once_and_leave_nothing_behind(
 ):
     scratch = SharedPath(spark, str(tmp_path / "scratch"))
     monkeypatch.setattr(workspace, "_new_folder", lambda _: scratch / uuid.uuid4().hex)
+    files_read = []
+
+    def judge(requests, table, servers, stored):
+        files_read.extend([] if stored is None else stored.inputFiles())
+        return judge_log(requests, table, servers, stored)
+
+    monkeypatch.setattr(loading, "judge_log", judge)
     first, second = rows(APP_LOGS, {}), rows(APP_LOGS, {}, {})
     loading.load_batches(store, {"first": {APP_LOGS: first}, "second": {APP_LOGS: second}})
     assert scratch.names("*") == []
-
-    found = store.log(APP_LOGS).stored_keys(rows(APP_LOGS, {}, {}, {}))
-    assert values(found, "app_log_id") == [1, 2]
-    assert not any("_keys=" in file for file in found.inputFiles())
+    assert values(store.log(APP_LOGS).read(), "app_log_id") == [1, 2]
+    assert files_read and not any("_keys=" in file for file in files_read)
 
 
 @pytest.mark.parametrize("strangers", [1, 50])
