@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _MAX_JOBS_AT_ONCE = 8
+_FEWEST_ROWS_PER_RANGE = 20_000
+_MOST_ROWS_PER_RANGE = 1_000_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -41,6 +44,17 @@ def tasks_for(rows: DataFrame) -> int:
     return min(configured, max(cores, rows.rdd.getNumPartitions()))
 
 
+def ranges_for(rows: DataFrame) -> int:
+    """How many ranges to sort `rows` into: enough to use the cores and to fit each in memory.
+
+    For every range that is asked for, Spark fetches some hundred sample rows, even if it merges the
+    ranges afterwards. So the number follows `rows`, which are counted, and not the session.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, count // _FEWEST_ROWS_PER_RANGE)
+    return max(1, busy_cores, math.ceil(count / _MOST_ROWS_PER_RANGE))
+
+
 def session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A copy of the session with other shuffle partitions, so that no other query is affected.
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsight.concurrency import run_together
+from fleetsight.concurrency import ranges_for, run_together
 from fleetsight.operators.frames import union_all
 from fleetsight.sources.files import SharedPath
 from fleetsight.sources.inputs import cut_by_arrival
@@ -46,7 +46,7 @@ class Inbox:
         A micro-batch may then end after any file.
         """
         folder, draft = self.root / table.name, self.root / "_drafts" / uuid.uuid4().hex
-        rows.repartitionByRange("received_at").write.parquet(str(draft))
+        rows.repartitionByRange(ranges_for(rows), "received_at").write.parquet(str(draft))
         folder.make_folder()
         for name in draft.names("part-*"):
             # Spark orders files by their time of change, in milliseconds.

@@ -86,4 +86,6 @@ def _recheck_minutes_of(store: LogStore, new_attempts: DataFrame) -> None:
     oldest = touched.agg(F.min("minute")).first()[0]
     if oldest is not None:
         recent = store.log(SECURITY_LOGS).read(start=oldest).select("*", minute)
-        detect_brute_force(store, recent.join(touched, touched.columns, "left_semi"), since=oldest)
+        # The minutes grow with the batch and Spark can only guess their size, so none is broadcast.
+        events = recent.join(touched.hint("merge"), touched.columns, "left_semi")
+        detect_brute_force(store, events, since=oldest)
