@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsight.concurrency import ranges_for
 from fleetsight.functions.clock import DAY, moment, second_of, slot_key, slot_of
 from fleetsight.operators.frames import cached, no_rows, union_all
 from fleetsight.operators.key_sets import KEY_SET, key_set, keys_in, toggled
@@ -139,7 +140,7 @@ class ParquetTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Range partitioning packs quiet servers together and splits a busy one over many tasks."""
         return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-            *self._partitions, self._time(), "_origin"
+            ranges_for(rows), *self._partitions, self._time(), "_origin"
         )
 
     def _measured(self, segment: Segment) -> Segment:
