@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsight.concurrency import ranges_for
 from fleetsight.operators.ordered import assign_ids
 from fleetsight.reports.alerts import brute_force_alerts, security_alerts
 from fleetsight.reports.security import BurstRule, find_bursts
 from fleetsight.sources.parquet_tables import Marks
 from fleetsight.sources.store import LogStore
+from fleetsight.sources.workspace import releasing_staged_tables, stage
 from fleetsight.tables import ALERTS, SECURITY_LOGS
 
 _NUMBERING_ORDER = ("detected_at", "server_id", "sec_log_id", "details", "client_ip")
@@ -27,11 +29,13 @@ def append_alerts(store: LogStore, alerts: DataFrame, batch: str, marks: Marks =
 
     A batch that is already there is left alone, so that alerts keep their ids.
     """
-    with store.alerts.folder.lock:
+    with store.alerts.folder.lock, releasing_staged_tables():
         if not store.alerts.has_batch(batch):
-            unnumbered = alerts.to(ALERTS.schema).drop("alert_id")
+            # Staged, because they are counted, sampled and sorted, but should be found only once.
+            unnumbered = stage(alerts.to(ALERTS.schema).drop("alert_id"))
             order = [F.asc_nulls_last(name) for name in _NUMBERING_ORDER]
-            numbered = assign_ids(unnumbered, "alert_id", order, per=())
+            ranges = ranges_for(unnumbered)
+            numbered = assign_ids(unnumbered, "alert_id", order, per=(), partitions=ranges)
             alert_id = F.col("alert_id") + (store.alerts.highest_id() or 0)
             store.alerts.append(numbered.withColumn("alert_id", alert_id), batch, marks)
     return store.alerts.read_batch(batch)

@@ -104,17 +104,22 @@ def assign_ids(
     order: Order,
     existing: DataFrame | None = None,
     per: Sequence[str] = ("server_id",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add `id_column`, counting without gaps from its highest value in `existing`, or from 1.
 
     Each value of `per` has its own sequence, and must not be null; no columns means one sequence
     for all rows. After a distributed sort, each partition counts its own rows and adds the ids
-    that the partitions before it use up.
+    that the partitions before it use up. Spark chooses their number unless `partitions` is given.
     """
     sequence = {name: F.col(name) for name in per} or {"_sequence": F.lit(0)}
     place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ranges, ranking = [partitions] if partitions else [], [*per, *order, _ORIGIN]
     positioned = materialize(
-        rows.orderBy(*per, *order, F.spark_partition_id()).withColumns({**sequence, **place})
+        rows.withColumn(_ORIGIN, F.spark_partition_id())
+        .repartitionByRange(*ranges, *ranking)
+        .sortWithinPartitions(*ranking)
+        .withColumns({**sequence, **place})
     )
     slices = positioned.groupBy(*sequence, SLICE).agg(
         F.count("*").alias("_ids"), F.max("_position").alias("_last_position")

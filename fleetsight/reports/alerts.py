@@ -54,7 +54,8 @@ def brute_force_alerts(
 
     A burst is covered when a brute-force alert for its server and address mentions the time of its
     first attempt, which includes notes written by operators. The times are pulled out of the text
-    first, so that the check is an equality join and not a search through every alert.
+    first, so that the check is an equality join and not a search through every alert. They grow
+    with the alert table, so they are not broadcast.
     """
     mentioned = F.regexp_extract_all("details", F.lit(_PRINTED_TIME), 1)
     covered = existing.where(is_one_of("alert_type", [BRUTE_FORCE])).select(
@@ -62,7 +63,7 @@ def brute_force_alerts(
     )
     return (
         bursts.withColumn("began", print_time("first_attempt"))
-        .join(covered.distinct(), [*CLIENT_KEY, "began"], "left_anti")
+        .join(covered.distinct().hint("merge"), [*CLIENT_KEY, "began"], "left_anti")
         .select(
             "server_id",
             F.lit(BRUTE_FORCE).alias("alert_type"),
