@@ -20,6 +20,8 @@ from fleetsight.sources.workspace import materialize, stage
 _COUNT_SLOT = 10 * MINUTE
 _PAIRS_PER_ROW = 16
 _SALTS_PER_TASK = 4
+_REACHES_PER_WIDE_SLOT = 6
+_MOST_ROWS_PER_WIDE_SLOT = 200
 
 
 def interval_join(
@@ -71,6 +73,47 @@ def possibly_followed(
     return earlier.join(later, [*keys, "_slot"], "left_semi").drop("_slot")
 
 
+def split_by_density(
+    rows: DataFrame, keys: Sequence[str], time: str, within_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that suit `sparse_interval_join`, and those of the keys that do not."""
+    dense = stage(
+        rows.groupBy(*keys, _wide_slot(time, within_seconds))
+        .count()
+        .where(F.col("count") > _MOST_ROWS_PER_WIDE_SLOT)
+        .select(*keys)
+        .distinct()
+    )
+    return rows.join(dense, list(keys), "left_anti"), rows.join(dense, list(keys), "left_semi")
+
+
+def sparse_interval_join(
+    earlier: DataFrame,
+    later: DataFrame,
+    keys: Sequence[str],
+    earlier_time: str,
+    later_time: str,
+    within_seconds: int,
+) -> DataFrame:
+    """`interval_join` in one shuffle, for keys that never have many rows close together.
+
+    Such slots need neither counts nor salts. They are wide, so that few rows are sent to two.
+    """
+    latest = F.col(earlier_time) + duration(within_seconds)
+    reached = F.sequence(*(_wide_slot(time, within_seconds) for time in (earlier_time, "_latest")))
+    reaching = earlier.withColumn("_latest", latest).withColumn("_slot", F.explode(reached))
+    slotted = later.withColumn("_slot", _wide_slot(later_time, within_seconds))
+    return (
+        reaching.join(slotted, [*keys, "_slot"])
+        .where(F.col(later_time).between(F.col(earlier_time), F.col("_latest")))
+        .drop("_slot", "_latest")
+    )
+
+
+def _wide_slot(time: str, within_seconds: int) -> Column:
+    return slot_key(time, _REACHES_PER_WIDE_SLOT * max(within_seconds, 1))
+
+
 def _slotted(
     earlier: DataFrame, later: DataFrame, earlier_time: str, later_time: str, within_seconds: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,15 @@ from fleetsight.functions.signals import (
     reaches,
 )
 from fleetsight.operators.copies import COPIES, count_copies, repeat_rows
+from fleetsight.operators.frames import union_all
 from fleetsight.operators.ordered import SLICE, fold_earlier, least
-from fleetsight.operators.temporal import count_between, interval_join, trailing_minima
+from fleetsight.operators.temporal import (
+    count_between,
+    interval_join,
+    sparse_interval_join,
+    split_by_density,
+    trailing_minima,
+)
 from fleetsight.sources.workspace import stage
 from fleetsight.tables import CPU, DISK, MEMORY, SESSION_KEY, TEMPERATURE
 
@@ -81,9 +89,7 @@ def session_resources(metrics: DataFrame) -> DataFrame:
 
 def distinct_readings(metrics: DataFrame) -> DataFrame:
     """What `spike_pairs` compares, with copies counted so that they never meet each other."""
-    dated = metrics.where(present("log_id", "metric_timestamp"))
-    time = F.col("metric_timestamp").alias("reading_time")
-    return count_copies(dated.select(*SESSION_KEY, time, CPU, MEMORY))
+    return count_copies(_readings(metrics))
 
 
 def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
@@ -92,6 +98,40 @@ def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame
     Besides `SPIKE_COLUMNS`, the result has the later reading's columns, and the earlier one's
     under the prefix `previous_`. Only readings that end a spike are compared with earlier ones.
     """
+    # The join reads these few rows to size its slots too, and must not find them a second time.
+    return _rises(readings, stage(_ending_a_spike(readings, rule)), rule, interval_join)
+
+
+def resource_spikes(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """Every pair of readings in a session that meets `rule`, not only neighbouring ones.
+
+    Where a reading has few neighbours, comparing it with all of them is cheaper than first counting
+    copies and finding the ends of spikes. Only sessions with dense readings take those steps.
+    """
+    readings = _readings(metrics)
+    sparse, dense = split_by_density(readings, SESSION_KEY, "reading_time", rule.within_seconds)
+    sparse = sparse.withColumn(COPIES, F.lit(1).cast("bigint"))
+    pairs = union_all(
+        [_rises(sparse, sparse, rule, sparse_interval_join), spike_pairs(count_copies(dense), rule)]
+    )
+    return repeat_rows(pairs, F.col(COPIES), [*SESSION_KEY, "reading_time"]).select(*SPIKE_COLUMNS)
+
+
+def spike_times(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """The distinct sessions and times at which a spike ends, found without forming pairs."""
+    ends = _ending_a_spike(distinct_readings(metrics), rule)
+    return ends.select(*SESSION_KEY, F.col("reading_time").alias("metric_timestamp")).distinct()
+
+
+def _readings(metrics: DataFrame) -> DataFrame:
+    dated = metrics.where(present("log_id", "metric_timestamp"))
+    return dated.select(*SESSION_KEY, F.col("metric_timestamp").alias("reading_time"), CPU, MEMORY)
+
+
+def _rises(
+    readings: DataFrame, later: DataFrame, rule: SpikeRule, join: Callable[..., DataFrame]
+) -> DataFrame:
+    """The pairs from one of `readings` to one of `later` that meet `rule`."""
     earlier = readings.toDF(
         *(name if name in SESSION_KEY else f"previous_{name}" for name in readings.columns)
     )
@@ -100,28 +140,15 @@ def spike_pairs(readings: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame
         "mem_jump": F.try_subtract(MEMORY, f"previous_{MEMORY}"),
         COPIES: F.col(COPIES) * F.col(f"previous_{COPIES}"),
     }
-    # The join reads these few rows to size its slots too, and must not find them a second time.
-    later, time = stage(_ending_a_spike(readings, rule)), "reading_time"
+    time = "reading_time"
     return (
-        interval_join(earlier, later, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
+        join(earlier, later, SESSION_KEY, f"previous_{time}", time, rule.within_seconds)
         .where(F.col(time) > F.col(f"previous_{time}"))
         .withColumns(compared)
         .where(rule.is_met(F.col("cpu_spike"), F.col("mem_jump")))
     )
 
 
-def resource_spikes(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """Every pair of readings in a session that meets `rule`, not only neighbouring ones."""
-    pairs = spike_pairs(distinct_readings(metrics), rule)
-    return repeat_rows(pairs, F.col(COPIES), [*SESSION_KEY, "reading_time"]).select(*SPIKE_COLUMNS)
-
-
-def spike_times(metrics: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """The distinct sessions and times at which a spike ends, found without forming pairs."""
-    ends = _ending_a_spike(distinct_readings(metrics), rule)
-    return ends.select(*SESSION_KEY, F.col("reading_time").alias("metric_timestamp")).distinct()
-
-
 def _ending_a_spike(readings: DataFrame, rule: SpikeRule) -> DataFrame:
     """The readings that meet `rule` against the lowest values shortly before them."""
     floors = {"cpu_floor": CPU, "memory_floor": MEMORY}
