@@ -424,7 +424,9 @@ class KeyedTable(ParquetTable):
         place = slot_of(self._time(), 1) if by_time else self._id()
         low, high = changes.agg(F.min(place), F.max(place)).first()
         near = [s for s in self.segments() if overlaps(s.times if by_time else s.ids, low, high)]
-        return self._latest(self._scan(near).join(changes, list(self.table.key), "left_semi"))
+        # The stored rows are grouped by key next, so a shuffle serves twice and spares a broadcast.
+        found = self._scan(near).join(changes.hint("merge"), list(self.table.key), "left_semi")
+        return self._latest(found)
 
     def _latest(self, rows: DataFrame, rank: str = SEGMENT) -> DataFrame:
         values = [name for name in self.table.columns if name not in self.table.key]
